@@ -1,0 +1,20 @@
+"""Arithmetic between an array column and a fixed vector.
+
+The terms are written out, because Spark compiles plain arithmetic but interprets ``aggregate``.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def dot(column: str, weights: Iterable[float]) -> Column:
+    """The inner product of the array with ``weights``."""
+    return F.expr(" + ".join(f"{column}[{index}] * {float(weight)!r}d" for index, weight in enumerate(weights)))
+
+
+def squared_distance(column: str, point: Iterable[float]) -> Column:
+    """The squared Euclidean distance from the array to ``point``."""
+    gaps = (f"({column}[{index}] - {float(value)!r}d)" for index, value in enumerate(point))
+    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))

@@ -1,0 +1,22 @@
+"""Keep a model that is a few named matrices as a small Parquet table."""
+
+from collections.abc import Mapping
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from tierwatch.sinks.tables import write_table
+
+_SCHEMA = "name string, matrix array<array<double>>"
+
+
+def save_matrices(spark: SparkSession, matrices: Mapping[str, np.ndarray], path: str) -> None:
+    """Write one row per matrix."""
+    values = pa.array([matrix.tolist() for matrix in matrices.values()], pa.list_(pa.list_(pa.float64())))
+    write_table(spark.createDataFrame(pa.table({"name": list(matrices), "matrix": values})), path)
+
+
+def load_matrices(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    """Read what ``save_matrices`` wrote."""
+    return {name: np.array(matrix) for name, matrix in spark.read.schema(_SCHEMA).parquet(path).collect()}
