@@ -1,43 +1,57 @@
 """Read displayed cells as codes, numbers and dates. A cell that does not read is null, never an error.
 
-The parsers take the name of a text column. They run on every input row, so each tries the usual spelling
-first and pays for the general pattern only on the rest. They are SQL text because every plan holds
-several of them, and one string reaches the JVM fifty times faster than the same tree of ``Column`` calls.
+The parsers take the name of a text column. They run on every input row, so each recognises the usual
+spelling by its first and last byte and casts it, and pays for a regular expression only on the rest. They
+are SQL text because one string reaches the JVM far sooner than the same tree of ``Column`` calls.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Unlike ``trim`` and ``\s``, this covers tabs, no-break spaces and ideographic spaces.
 SPACE = r"\p{IsWhite_Space}"
+# A cast skips ASCII white space by itself, but not these.
+_WIDE_SPACES = "".join(filter(str.isspace, map(chr, range(0x80, 0x3001))))
 
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 # Up to 15 significant digits and a two-digit exponent: text that a double holds without loss.
-_SHORT = r"(?=[+-]?[0.]*+(?:\d\.?){0,15}+[0.]*+(?!\d))"
-_WHOLE = rf"^{SPACE}*+({_SHORT}{_MANTISSA}(?:[eE][+-]?0*\d{{1,2}})?){SPACE}*+\z"
+_SHORT = r"(?=[+-]?+[0.]*+(?:\d\.?){0,15}+[0.]*+(?!\d))"
+_WHOLE = rf"^{SPACE}*+{_SHORT}{_MANTISSA}(?:[eE][+-]?0*\d{{1,2}})?{SPACE}*+\z"
 # The exponent is limited because a cast to decimal expands it digit by digit.
-_DECIMAL = rf"^{SPACE}*+({_MANTISSA}(?:[eE][+-]?0*\d{{1,3}})?){SPACE}*+\z"
+_DECIMAL = rf"^{SPACE}*+{_MANTISSA}(?:[eE][+-]?0*\d{{1,3}})?{SPACE}*+\z"
+# That cast also takes a zero with a large exponent for an overflow.
+_ZERO = rf"^{SPACE}*+[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++{SPACE}*+\z"
 
-_YEAR = r"(?:19|2\d)\d\d"
-_DATE_SPELLINGS = r"(?=\d{8}|\d{4}-\d\d-\d\d|\d{4}/\d\d?/\d)"
-_DATE = rf"^{SPACE}*+{_DATE_SPELLINGS}({_YEAR})[-/]?(\d\d?)[-/]?(\d\d?){SPACE}*+\z"
+_DATE_SPELLINGS = r"(?=\d{8}(?![-/])|\d{4}-\d\d-\d\d|\d{4}/\d\d?/\d)"
+_DATE = rf"^{SPACE}*+{_DATE_SPELLINGS}((?:19|2\d)\d\d)[-/]?(\d\d?)[-/]?(\d\d?){SPACE}*+\z"
+
+
+def _last_byte(text: str) -> str:
+    return f"substr(binary({text}), -1)"
+
+
+def _ends_are_visible_ascii(text: str) -> str:
+    return f"{text} >= '!' AND {text} < '~' AND {_last_byte(text)} BETWEEN binary('!') AND binary('~')"
+
+
+def _ends_are_digits(text: str) -> str:
+    return f"{text} >= '0' AND {text} < ':' AND contains('0123456789', string({_last_byte(text)}))"
 
 
 def clean_text(column: str) -> Column:
     """A code or label without surrounding white space; null if nothing is left."""
-    text = f"trim({column})"
+    text = f"rtrim({column})"
     return F.expr(rf"""
-        CASE WHEN {text} >= '!' AND {text} < '~' AND ascii(substr({text}, -1)) BETWEEN 33 AND 126 THEN {text}
+        CASE WHEN {_ends_are_visible_ascii(text)} THEN {text}
              WHEN {column} RLIKE r'(?U)\S' THEN regexp_extract({column}, r'(?Us)\S(?:.*\S)?', 0) END""")
 
 
 def _whole_number(column: str, digits: int) -> Column:
     text = f"replace({column}, ',', '')"
-    value = f"try_cast(regexp_extract({text}, r'{_WHOLE}', 1) AS DOUBLE)"
-    return F.expr(rf"""
-        CASE WHEN {column} RLIKE r'^\d[\d,]{{0,{digits - 1}}}+\z' THEN try_cast({text} AS BIGINT)
-             WHEN {text} RLIKE r'{_WHOLE}' AND {value} % 1 = 0 AND abs({value}) < 1e{digits}
-             THEN try_cast({value} AS BIGINT) END""")
+    plain = f"octet_length({column}) <= {digits} AND {_ends_are_digits(column)} AND NOT contains({column}, '.')"
+    value = f"try_cast(translate({column}, ',{_WIDE_SPACES}', '') AS DOUBLE)"
+    whole = f"{text} RLIKE r'{_WHOLE}' AND {value} % 1 = 0 AND abs({value}) < 1e{digits}"
+    return F.expr(f"coalesce(try_cast(IF({plain}, {text}, NULL) AS BIGINT), bigint(IF({whole}, {value}, NULL)))")
 
 
 def parse_count(column: str) -> Column:
@@ -53,20 +67,24 @@ def parse_ordinal(column: str) -> Column:
 def parse_percent(column: str) -> Column:
     """A published percent as ``decimal(7,2)``, so that sums are exact. Halves go away from zero."""
     text = f"replace({column}, ',', '')"
+    plain = f"octet_length({column}) <= least(length({column}), 6) AND {_ends_are_digits(column)}"
     return F.expr(rf"""try_cast(
-        CASE WHEN {column} RLIKE r'^\d++\.\d\d\z' THEN {column}
-             WHEN {text} RLIKE r'{_DECIMAL}' THEN regexp_extract({text}, r'{_DECIMAL}', 1) END
+        CASE WHEN {plain} THEN {text}
+             WHEN {text} RLIKE r'{_ZERO}' THEN '0'
+             WHEN {text} RLIKE r'{_DECIMAL}' THEN translate({column}, ',{_WIDE_SPACES}', '') END
         AS DECIMAL(7, 2))""")
 
 
 def parse_date(column: str) -> Column:
     """A real day of the years 1900 to 2999, written ``yyyyMMdd``, ``yyyy-MM-dd`` or ``yyyy/M/d``."""
-    return F.expr(rf"""try_cast(
-        CASE WHEN octet_length({column}) = 8 AND {column} RLIKE r'^2\d{{7}}'
-             THEN concat_ws('-', substr({column}, 1, 4), substr({column}, 5, 2), substr({column}, 7))
-             WHEN {column} RLIKE r'^2\d\d\d-\d\d-\d\d\z' THEN {column}
-             WHEN {column} RLIKE r'{_DATE}' THEN regexp_replace({column}, r'{_DATE}', '$1-$2-$3') END
-        AS DATE)""")
+    plain = f"""
+        CASE WHEN NOT (startswith({column}, '2') AND {_ends_are_digits(column)}) THEN NULL
+             WHEN octet_length({column}) = 8 AND NOT contains({column}, '/')
+             THEN concat(substr({column}, 1, 4), '-', substr({column}, 5, 2), '-', substr({column}, 7))
+             WHEN octet_length({column}) = 10 AND instr({column}, '-') = 5 AND locate('-', {column}, 6) = 8
+             THEN {column} END"""
+    any_spelling = rf"IF({column} RLIKE r'{_DATE}', regexp_replace({column}, r'{_DATE}', '$1-$2-$3'), NULL)"
+    return F.expr(f"try_cast(coalesce({plain}, {any_spelling}) AS DATE)")
 
 
 PARSERS = {
@@ -81,6 +99,6 @@ PARSERS = {
 }
 
 
-def typed(*columns: str) -> list[Column]:
-    """Each of the named text columns read by its parser, under the same name."""
-    return [PARSERS[column](column).alias(column) for column in columns]
+def read_cells(rows: DataFrame, *columns: str) -> DataFrame:
+    """Replace each of the named text columns by what its parser reads."""
+    return rows.withColumns({column: PARSERS[column](column) for column in columns})

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BOM = "﻿"
+BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # A quote that is never closed protects the rest of the line.
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
@@ -14,18 +14,12 @@ def strip_bom(text: Column | str) -> Column:
     return F.regexp_replace(text, f"^{BOM}", "")
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of one line, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",((?:{_QUOTED})?[^,]*+)"), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
-
-
-def unquote(field: Column) -> Column:
-    """The text of one field."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(F.regexp_replace(field, f"^{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def field_at(fields: str, position: Column | int) -> Column:
-    """The text of the field at a position counted from 0; null if the line has no such field."""
-    return unquote(F.get(fields, position))
+def split_fields(line: Column) -> Column:
+    """The text of each field of one line."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",((?:{_QUOTED})?[^,]*)"), 1)
+    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))

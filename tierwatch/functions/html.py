@@ -1,4 +1,7 @@
-"""Pull elements and their text out of flat HTML with closed tags. Tag case and attributes do not matter."""
+"""Pull tables, cells and options out of HTML whose tables are flat and whose tags are closed.
+
+Tag case and attributes do not matter.
+"""
 
 import json
 from html.entities import html5
@@ -6,9 +9,8 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ATTRIBUTE_PIECE = r"""(?>[^>"'\s]++|\s|"[^"]*+"|'[^']*+')"""
-# Matching these first, and capturing nothing, hides markup that a browser would not show.
-_HIDDEN = r"!--.*?-->|script\b.*?</script\s*>"
+_ATTRIBUTES = r"""(?>[^>"']*(?:(?:"[^"]*"|'[^']*'|["'])[^>"']*)*+)"""
+_UP_TO_AN_ATTRIBUTE = r"""(?>[^>"'\s]+|\s|"[^"]*"|'[^']*')*?\s"""
 
 # Map lookups are linear, so the entities for ASCII signs and spaces come first.
 _NAMED_ENTITIES = json.dumps(
@@ -16,28 +18,33 @@ _NAMED_ENTITIES = json.dumps(
 )
 
 
-def _contents(markup: Column | str, tag: str, condition: str = "") -> Column:
-    pattern = rf"(?is)<(?:{_HIDDEN}|{tag}(?=[\s>]){condition}{_ATTRIBUTE_PIECE}*+(>.*?)</{tag}\s*>)"
-    found = F.array_remove(F.regexp_extract_all(markup, F.lit(pattern), 1), "")
-    return F.transform(found, lambda content: F.substr(content, F.lit(2)))
+def shown(markup: Column) -> Column:
+    """The markup without comments and scripts, whose tags a browser ignores."""
+    hides = markup.contains("<!--") | markup.contains("cript") | markup.contains("CRIPT")
+    return F.when(hides, F.regexp_replace(markup, r"(?is)<(?:!--.*?-->|script\b.*?</script\s*>)", "")).otherwise(markup)
+
 
+def sections(markup: Column, tag: str) -> Column:
+    """The markup up to each closing ``tag``, from the one before. Splitting costs less than matching."""
+    pieces = F.split(markup, rf"</(?i:{tag})\s*>")
+    return F.reverse(F.slice(F.reverse(pieces), 2, 2**30))
 
-def elements(markup: Column | str, tag: str) -> Column:
+
+def elements(markup: Column, tag: str) -> Column:
     """The inner markup of each ``tag`` element, in order."""
-    return _contents(markup, tag)
+    return F.regexp_extract_all(markup, F.lit(rf"(?is)<{tag}\b{_ATTRIBUTES}>((?>[^<]*).*?)</{tag}\s*>"), 1)
 
 
-def element_by_id(markup: Column | str, tag: str, element_id: str) -> Column:
-    """The inner markup of the first ``tag`` element with exactly this id; null if there is none."""
-    value = rf"""(?-i:"{element_id}"|'{element_id}'|{element_id}[\s>])"""
-    return F.get(_contents(markup, tag, rf"(?={_ATTRIBUTE_PIECE}*?\sid\s*=\s*{value})"), 0)
+def element_by_id(markup: Column, tag: str, element_id: str) -> Column:
+    """The inner markup of the first ``tag`` element with exactly this id; empty if there is none."""
+    has_id = rf"""(?={_UP_TO_AN_ATTRIBUTE}id\s*=\s*(?-i:"{element_id}"|'{element_id}'|{element_id}[\s>]))"""
+    return F.regexp_extract(markup, rf"(?is)<{tag}\b{has_id}{_ATTRIBUTES}>(.*?)</{tag}\s*>", 1)
 
 
 def option_values(markup: Column) -> Column:
     """The ``value`` attribute of each ``option`` element, as written."""
-    value = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    pattern = rf"(?is)<(?:{_HIDDEN}|option(?=\s){_ATTRIBUTE_PIECE}*?\svalue\s*=\s*+{value})"
-    return F.regexp_extract_all(markup, F.lit(pattern), 1)
+    value = r"""["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
+    return F.regexp_extract_all(markup, F.lit(rf"(?i)<option\b{_UP_TO_AN_ATTRIBUTE}value\s*=\s*+{value}"), 1)
 
 
 def _entity_text(piece: Column) -> Column:
@@ -55,9 +62,7 @@ def _entity_text(piece: Column) -> Column:
 
 def visible_text(markup: Column) -> Column:
     """The markup without inner tags and with entities decoded. Unknown entities stay as they are."""
-    bare = F.regexp_replace(markup, rf"(?is)<(?:{_HIDDEN}|/?[a-z]{_ATTRIBUTE_PIECE}*+>)", "")
-    pieces = F.regexp_extract_all(bare, F.lit(r"&#?\w++;|&|[^&]++"), 0)
-    decoded = F.transform(
-        pieces, lambda piece: F.coalesce(F.when(piece.startswith("&"), _entity_text(piece)), piece)
-    )
-    return F.when(markup.contains("<") | markup.contains("&"), F.array_join(decoded, "")).otherwise(markup)
+    bare = F.regexp_replace(markup, rf"</?[A-Za-z]{_ATTRIBUTES}>", "")
+    pieces = F.regexp_extract_all(bare, F.lit(r"&#?\w+;|&|[^&]+"), 0)
+    decoded = F.transform(pieces, lambda piece: F.coalesce(F.when(piece.startswith("&"), _entity_text(piece)), piece))
+    return F.when(markup.contains("&"), F.array_join(decoded, "")).when(markup.contains("<"), bare).otherwise(markup)

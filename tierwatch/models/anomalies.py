@@ -3,12 +3,12 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwatch.functions.vectors import dot, squared_distance
 from tierwatch.levels import SERIES_KEY, TOP_LEVEL
-from tierwatch.models.saved import load_matrices, save_matrices
+from tierwatch.models.matrices import as_matrix, load_matrices, save_matrices
 
 NOISE_FLOOR = 1e-6
 
@@ -22,11 +22,15 @@ class NormalShapes(NamedTuple):
 
     def score(self, shapes: DataFrame) -> DataFrame:
         """Each shape's ``score``, the length of what the components leave unexplained, and ``is_odd``."""
-        unexplained = squared_distance("shape", self.mean)
-        for component in self.components:
-            unexplained -= F.pow(dot("shape", component) - float(component @ self.mean), 2)
-        score = F.expr(f"IF(unexplained < {NOISE_FLOOR**2}, 0, sqrt(unexplained))")
-        scored = shapes.withColumn("unexplained", unexplained).select(*SERIES_KEY, score.alias("score"))
+        mean, components = self.mean, self.components
+
+        @F.arrow_udf("double")
+        def unexplained(vectors: pa.Array) -> pa.Array:
+            centred = as_matrix(vectors) - mean
+            lengths = np.linalg.norm(centred - centred @ components.T @ components, axis=1)
+            return pa.array(np.where(lengths < NOISE_FLOOR, 0, lengths))
+
+        scored = shapes.select(*SERIES_KEY, unexplained("shape").alias("score"))
         return scored.withColumn("is_odd", F.col("score") > self.threshold)
 
     def save(self, spark: SparkSession, path: str) -> None:

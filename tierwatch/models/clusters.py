@@ -9,27 +9,39 @@ import logging
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwatch.functions.vectors import squared_distance
 from tierwatch.levels import SERIES_KEY, TOP_LEVEL
-from tierwatch.models.saved import load_matrices, save_matrices
+from tierwatch.models.matrices import as_matrix, load_matrices, save_matrices
 from tierwatch.operators.ranking import number_rows
 
 log = logging.getLogger(__name__)
 
-# The mean of equal shapes can miss them by this much, squared, through floating-point sums alone.
-_SAME_SHAPE = 1e-24
+# The mean of equal shapes can miss them by this much through floating-point sums alone.
+_SAME_SHAPE = 1e-12
+
+
+def _distances(centres: np.ndarray) -> Column:
+    """An array of the shape's distance to each centre."""
+
+    @F.arrow_udf("array<double>")
+    def measure(shapes: pa.Array) -> pa.Array:
+        distances = np.linalg.norm(as_matrix(shapes)[:, None] - centres, axis=2)
+        return pa.FixedSizeListArray.from_arrays(distances.ravel(), len(centres)).cast(pa.list_(pa.float64()))
+
+    return measure("shape")
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    """A struct of the squared ``distance`` to the nearest centre and that centre's ``index``."""
-    options = (
-        F.struct(squared_distance("shape", centre).alias("distance"), F.lit(index).alias("index"))
-        for index, centre in enumerate(centres)
-    )
-    return F.array_min(F.array(*options))
+    """The number, from 1, of the centre nearest to the shape."""
+
+    @F.arrow_udf("int")
+    def choose(shapes: pa.Array) -> pa.Array:
+        return pa.array(np.linalg.norm(as_matrix(shapes)[:, None] - centres, axis=2).argmin(axis=1) + 1, pa.int32())
+
+    return choose("shape")
 
 
 class Clusters(NamedTuple):
@@ -40,10 +52,8 @@ class Clusters(NamedTuple):
 
     def assign(self, shapes: DataFrame) -> DataFrame:
         """Each shape's ``cluster_no``, from 1 by rising top-level share, and ``distance`` to that mean."""
-        numbered = shapes.withColumn("cluster_no", _nearest(self.centres)["index"] + 1)
-        distances = F.array(*(squared_distance("shape", mean) for mean in self.means))
-        own = F.sqrt(F.element_at(distances, F.col("cluster_no")))
-        return numbered.select(*SERIES_KEY, "cluster_no", own.alias("distance"))
+        measured = shapes.withColumns({"cluster_no": _nearest(self.centres), "distances": _distances(self.means)})
+        return measured.selectExpr(*SERIES_KEY, "cluster_no", "element_at(distances, cluster_no) AS distance")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Keep the model, so that later weeks can be assigned."""
@@ -55,19 +65,18 @@ class Clusters(NamedTuple):
         return cls(**load_matrices(spark, path))
 
 
-def _summarize(shapes: DataFrame, group: Column, before: Column | None = None) -> tuple[list[int], np.ndarray, float]:
-    """The groups that have shapes, their means, and the fraction of shapes that was elsewhere ``before``."""
-    moved = F.lit(True) if before is None else F.col("cluster") != before
-    mean = F.expr(f"array({', '.join(f'avg(shape[{index}])' for index in range(TOP_LEVEL))})")
-    groups = shapes.withColumn("cluster", group).withColumn("moved", moved).groupBy("cluster")
-    rows = sorted(groups.agg(mean.alias("mean"), F.count("*").alias("size"), F.count_if("moved").alias("moved")).collect())
-    fraction = sum(row.moved for row in rows) / max(1, sum(row.size for row in rows))
-    return [row.cluster for row in rows], np.array([row.mean for row in rows]), fraction
+def _summarize(shapes: DataFrame, cluster_no: Column, before: Column) -> tuple[list[int], np.ndarray, float]:
+    """The indexes of the clusters that have shapes, their means, and the fraction that was elsewhere ``before``."""
+    mean = F.expr(f"array({', '.join(f'avg(shape[{index}])' for index in range(TOP_LEVEL))}) AS mean")
+    groups = shapes.withColumns({"cluster_no": cluster_no, "before": before}).groupBy("cluster_no")
+    rows = sorted(groups.agg(mean, F.expr("count(*) AS size"), F.expr("count_if(cluster_no <> before) AS moved")).collect())
+    moved = sum(row.moved for row in rows) / max(1, sum(row.size for row in rows))
+    return [row.cluster_no - 1 for row in rows], np.array([row.mean for row in rows]), moved
 
 
 def _farthest(shapes: DataFrame, centres: np.ndarray) -> list[list[float]]:
     """The shape farthest from all centres, or nothing if every shape is a centre."""
-    apart = shapes.select(_nearest(centres)["distance"].alias("distance"), "shape")
+    apart = shapes.select(F.array_min(_distances(centres)).alias("distance"), "shape")
     return [row.shape for row in apart.orderBy(F.desc("distance"), "shape").take(1) if row.distance > _SAME_SHAPE]
 
 
@@ -75,23 +84,22 @@ def fit_clusters(shapes: DataFrame, count: int = 5, tolerance: float = 0.01, max
     """Learn ``count`` clusters, or one per shape if there are fewer distinct ones.
 
     Fitting ends when another pass would move at most the fraction ``tolerance`` of the shapes. Each pass
-    reads ``shapes``, which should be materialized.
+    reads ``shapes``, which should be materialized. A cluster that falls empty restarts at the farthest shape.
     """
-    order = [F.col("shape")[TOP_LEVEL - 1], *SERIES_KEY]
-    numbered = number_rows(shapes, order, name="place", size="places")
-    _, centres, _ = _summarize(numbered, F.expr(f"(place - 1) * {count} div places"))
+    nowhere = F.lit(0)
+    numbered = number_rows(shapes, [F.col("shape")[TOP_LEVEL - 1], *SERIES_KEY], name="place", size="places")
+    _, centres, _ = _summarize(numbered, F.expr(f"(place - 1) * {count} div places + 1"), nowhere)
     if not len(centres):
         return Clusters(np.zeros((1, TOP_LEVEL)), np.zeros((1, TOP_LEVEL)))
 
-    model, before = Clusters(centres, centres), None
+    model, before = Clusters(centres, centres), nowhere
     for _ in range(max_passes):
-        used, means, moved = _summarize(shapes, _nearest(centres)["index"], before)
+        used, means, moved = _summarize(shapes, _nearest(centres), before)
         if moved <= tolerance:
             break
         model = Clusters(centres[used], means)
         fresh = _farthest(shapes, means) if len(used) < count else []
-        before = None if fresh else _nearest(model.centres)["index"]
-        centres = np.array([*means, *fresh])
+        centres, before = np.array([*means, *fresh]), nowhere if fresh else _nearest(model.centres)
     else:
         log.warning("clusters were still moving after %d passes", max_passes)
     by_top_level = model.means[:, -1].argsort(kind="stable")

@@ -1,4 +1,4 @@
-"""Keep a model that is a few named matrices as a small Parquet table."""
+"""NumPy matrices: made from Arrow batches, and kept as small Parquet tables."""
 
 from collections.abc import Mapping
 
@@ -11,8 +11,14 @@ from tierwatch.sinks.tables import write_table
 _SCHEMA = "name string, matrix array<array<double>>"
 
 
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty Arrow column of equally long lists as a matrix."""
+    flat = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    return flat.flatten().to_numpy().reshape(len(vectors), -1)
+
+
 def save_matrices(spark: SparkSession, matrices: Mapping[str, np.ndarray], path: str) -> None:
-    """Write one row per matrix."""
+    """Write a model that is a few named matrices, one row each."""
     values = pa.array([matrix.tolist() for matrix in matrices.values()], pa.list_(pa.list_(pa.float64())))
     write_table(spark.createDataFrame(pa.table({"name": list(matrices), "matrix": values})), path)
 

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwatch.models.proximity import RESIDENTS_PER_TILE, as_matrix, close_pairs, pairs_within_reach
+from tierwatch.models.matrices import as_matrix
+from tierwatch.models.proximity import RESIDENTS_PER_TILE, close_pairs, pairs_within_reach
 from tierwatch.operators.ranking import top_rows
 from tierwatch.storage import materialize
 

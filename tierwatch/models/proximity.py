@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwatch.models.matrices import as_matrix
 from tierwatch.storage import materialize
 
 RESIDENTS_PER_TILE = 2048
@@ -20,12 +21,6 @@ _CHUNK_ROWS = 512
 _TOLERANCE = 1e-12
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty Arrow column of equally long lists as a matrix."""
-    flat = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return flat.flatten().to_numpy().reshape(len(vectors), -1)
-
-
 def close_pairs(
     visitors: np.ndarray, residents: np.ndarray, reach: np.ndarray, nearest: int | None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -38,14 +38,15 @@ def _divided_level(scale: Scale, lots: int) -> str:
         if low <= threshold and (high is None or threshold <= high):
             values = [f"holders[{level - 1}]", f"shares[{level - 1}]", low, high or "NULL", threshold]
             return ", ".join([str(lots), level_sum("shares", level + 1), *(f"double({value})" for value in values)])
-    raise ValueError(f"no level of the scale holds {lots} lots")
+    return ", ".join([str(lots), "bigint(NULL)", *["double(NULL)"] * 5])
 
 
 def estimate_custom_tiers(distributions: DataFrame, scale: Scale, lots: Sequence[int] = CUSTOM_LOTS) -> DataFrame:
     """For each distribution and threshold, the percent of shares in holdings of more than that many lots.
 
     ``pct_estimate`` lies between ``pct_low`` and ``pct_high``, and so does the truth. The three are equal
-    at a published threshold and where the divided level has at most one holder.
+    at a published threshold and where the divided level has at most one holder. They are null for a
+    threshold that no level of the scale holds.
     """
     levels = ", ".join(_divided_level(scale, each) for each in lots)
     return (

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwatch.functions.cells import clean_text, parse_date, typed
+from tierwatch.functions.cells import clean_text, parse_date, read_cells
 from tierwatch.functions.evaluation import drop_null, once
 from tierwatch.functions.headers import HISTORY_HEADERS
 from tierwatch.functions.labels import is_summary
@@ -21,7 +21,7 @@ Codes = DataFrame | Sequence[str]
 
 def drop_keyless(rows: DataFrame) -> DataFrame:
     """Read the code and date of text rows, and drop the rows that lack either."""
-    return drop_null(rows.withColumns(dict(zip(SERIES_KEY, typed(*SERIES_KEY)))), SERIES_KEY)
+    return drop_null(read_cells(rows, *SERIES_KEY), SERIES_KEY)
 
 
 def keyless_rows(rows: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def keyless_rows(rows: DataFrame) -> DataFrame:
 
 def typed_snapshots(rows: DataFrame) -> DataFrame:
     """Snapshot rows of text cells as typed rows that have a code and a date."""
-    return drop_keyless(rows).select("row_id", *SERIES_KEY, *typed("level_no", *FIGURES))
+    return read_cells(drop_keyless(rows), "level_no", *FIGURES)
 
 
 def typed_history(rows: DataFrame) -> DataFrame:
@@ -40,8 +40,7 @@ def typed_history(rows: DataFrame) -> DataFrame:
 
     Columns may have their published headers. Raises ``ValueError`` if label, holders or percent is missing.
     """
-    keyed = drop_keyless(HISTORY_HEADERS.resolve_columns(rows))
-    return keyed.select("row_id", *SERIES_KEY, *typed("level_label", "seq_no", *FIGURES))
+    return read_cells(drop_keyless(HISTORY_HEADERS.resolve_columns(rows)), "level_label", "seq_no", *FIGURES)
 
 
 def is_bond(prefix: str = BOND_PREFIX) -> Column:

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwatch.functions.evaluation import once
 from tierwatch.functions.percents import percent, settled
 from tierwatch.levels import BUCKET_LEVELS, SERIES_KEY, TOP_LEVEL
 from tierwatch.operators.calendar import on_previous_date, with_calendar
@@ -37,7 +38,7 @@ def size_scale(holding_levels: DataFrame) -> Scale:
 
 def level_sum(array: str, low: int, high: int = TOP_LEVEL) -> str:
     """SQL for the sum of a per-level array from level ``low`` to level ``high``; 0 if that is no level."""
-    return f"({' + '.join(f'{array}[{level - 1}]' for level in range(low, high + 1)) or '0L'})"
+    return f"aggregate(slice({array}, {low}, {high - low + 1}), 0L, (total, n) -> total + n)"
 
 
 def distributions(snapshots: DataFrame) -> DataFrame:
@@ -47,29 +48,29 @@ def distributions(snapshots: DataFrame) -> DataFrame:
     ``stored`` says which levels had a row.
     """
 
-    def per_level(template: str) -> str:
-        first = (template.format(row=f"IF(level_no = {level}, row_id, NULL)") for level in BUCKET_LEVELS)
-        return f"array({', '.join(first)})"
+    def first_per_level(column: str) -> Column:
+        firsts = (f"min_by({column}, IF(level_no = {level}, row_id, NULL))" for level in BUCKET_LEVELS)
+        return F.expr(f"array({', '.join(firsts)}) AS {column}")
 
-    arrays = snapshots.groupBy(*SERIES_KEY).agg(
-        F.expr(per_level("greatest(min_by(holders, {row}), 0)")).alias("holders"),
-        F.expr(per_level("greatest(min_by(shares, {row}), 0)")).alias("shares"),
+    counts = snapshots.withColumns({name: F.greatest(name, F.lit(0)) for name in ("holders", "shares")})
+    arrays = counts.groupBy(*SERIES_KEY).agg(
+        first_per_level("holders"),
+        first_per_level("shares"),
         F.expr(f"bit_or(IF(level_no >= 1 AND level_no <= {TOP_LEVEL}, shiftleft(1, level_no), 0)) AS levels"),
     )
-    return arrays.where("levels <> 0").selectExpr(
+    filled = arrays.where("levels <> 0").selectExpr(
         *SERIES_KEY,
-        "holders",
-        "shares",
-        f"{level_sum('holders', 1)} AS total_holders",
-        f"{level_sum('shares', 1)} AS total_shares",
-        f"array({', '.join(f'getbit(levels, {level}) = 1' for level in BUCKET_LEVELS)}) AS stored",
+        "transform(holders, n -> coalesce(n, 0)) AS holders",
+        "transform(shares, n -> coalesce(n, 0)) AS shares",
+        f"transform(sequence(1, {TOP_LEVEL}), level -> getbit(levels, level) = 1) AS stored",
     )
+    return filled.withColumns({f"total_{name}": F.expr(level_sum(name, 1)) for name in ("holders", "shares")})
 
 
 def shapes(distributions: DataFrame) -> DataFrame:
     """Each distribution that has shares as a ``shape``: the array of its levels' fractions of them."""
-    fractions = ", ".join(f"shares[{level - 1}] / total_shares" for level in BUCKET_LEVELS)
-    return distributions.where("total_shares > 0").selectExpr(*SERIES_KEY, f"array({fractions}) AS shape")
+    held = distributions.withColumn("total", once(F.col("total_shares"))).where("total > 0")
+    return held.selectExpr(*SERIES_KEY, "transform(shares, n -> n / total) AS shape")
 
 
 def ownership_bands(distributions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwatch.functions.cells import typed
+from tierwatch.functions.cells import read_cells
 from tierwatch.functions.dates import date_array
 from tierwatch.functions.labels import is_summary
 from tierwatch.levels import BUCKET_LEVELS, FIGURES, HISTORY_COLUMNS, HISTORY_KEY, SERIES_KEY
@@ -80,7 +80,7 @@ def missing_dates(codes: DataFrame, calendar: Sequence[date], history: DataFrame
 
 def mark_fetched(pairs: DataFrame, pages: DataFrame) -> DataFrame:
     """Add ``has_page``: whether any page has been fetched for the security and date, good or not."""
-    fetched = stored_dates(pages.select(*typed("stock_id"), "data_date")).withColumn("has_page", F.lit(True))
+    fetched = stored_dates(read_cells(pages, "stock_id")).withColumn("has_page", F.lit(True))
     return pairs.join(fetched, SERIES_KEY, "left").fillna({"has_page": False})
 
 

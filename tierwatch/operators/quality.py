@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwatch.functions.cells import PARSERS, clean_text, typed
+from tierwatch.functions.cells import PARSERS, clean_text, read_cells
 from tierwatch.functions.labels import bucket_lower_bound, is_adjustment, is_total
 from tierwatch.levels import (
     ADJUSTMENT_LEVEL,
@@ -22,10 +22,12 @@ from tierwatch.operators.cleaning import select_levels
 def cell_parse_audit(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each text column, how many cells read, are blank or are garbage, and the commonest garbage."""
     # A cell's flaw is null if it reads, empty if it is blank, and otherwise its trimmed text.
-    flaws = rows.select(
-        *(F.when(PARSERS[name](name).isNull(), F.coalesce(clean_text(name), F.lit(""))).alias(name) for name in columns)
+    unread = rows.select(
+        *(F.when(PARSERS[name](name).isNull(), F.coalesce(name, F.lit(""))).alias(name) for name in columns)
     )
-    counts = flaws.unpivot([], list(columns), "column_name", "flaw").groupBy("column_name", "flaw").count()
+    spellings = unread.unpivot([], list(columns), "column_name", "cell").groupBy("column_name", "cell").count()
+    flaw = F.when(F.col("cell").isNotNull(), F.coalesce(clean_text("cell"), F.lit("")))
+    counts = spellings.groupBy("column_name", flaw.alias("flaw")).agg(F.sum("count").alias("count"))
     every_column = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
     return counts.unionByName(every_column, allowMissingColumns=True).groupBy("column_name").agg(
         F.expr("coalesce(sum(IF(flaw IS NULL, count, 0)), 0) AS readable_cells"),
@@ -52,7 +54,7 @@ def classify_labels(rows: DataFrame, holding_levels: DataFrame) -> DataFrame:
 def bucket_labels(history_rows: DataFrame, holding_levels: DataFrame) -> DataFrame:
     """Every label in text history rows, classified and counted. Spellings are counted before being read."""
     spellings = history_rows.groupBy("level_label").count()
-    labels = spellings.groupBy(*typed("level_label")).agg(F.sum("count").alias("row_count"))
+    labels = read_cells(spellings, "level_label").groupBy("level_label").agg(F.sum("count").alias("row_count"))
     return classify_labels(labels, holding_levels).select("level_label", "kind", "lower_bound", "level_no", "row_count")
 
 

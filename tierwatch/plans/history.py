@@ -76,7 +76,7 @@ def refresh_history(codes: Codes, pages: DataFrame, store: DatedTable, increment
     Tables are extracted only from the pages that are wanted.
     """
     store.finish_rewrite()
-    calendar = distinct_dates(offered_dates(pages))
+    calendar = offered_dates(pages)
     wanted = materialize(merge.missing_dates(code_table(store.spark, codes), calendar, store.read(calendar), incremental))
     wanted_pages = pages.withColumn("stock_id", clean_text("stock_id")).join(wanted, SERIES_KEY, "left_semi")
     incoming = materialize(merge.newest_page_rows(page_rows(wanted_pages)))

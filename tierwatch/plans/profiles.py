@@ -8,14 +8,12 @@ from tierwatch.operators import profile
 from tierwatch.operators.cleaning import Codes, code_table, select_securities
 from tierwatch.operators.concentration import sort_series
 from tierwatch.operators.movers import WATCHLIST_SIZE, watchlist
-from tierwatch.plans.reports import scan_report
+from tierwatch.plans.reports import resolve_codes, scan_report, watchlist_codes
 from tierwatch.sinks.csv import write_csv_per
 from tierwatch.storage import materialize
 
 log = logging.getLogger(__name__)
 
-USAGE = "usage: name one or more security codes, or 'all' together with a change report for its watchlist"
-
 
 def profile_history(history: DataFrame) -> DataFrame:
     """The profile of every security in date order, with a warning if any percent had to be capped."""
@@ -27,10 +25,11 @@ def profile_history(history: DataFrame) -> DataFrame:
 
 def profile_watchlist(report_path: str, history: DataFrame, size: int = WATCHLIST_SIZE) -> DataFrame:
     """The profile of the report's top securities, with their rank, name and change."""
-    top = watchlist(scan_report(history.sparkSession, report_path), size)
-    wanted = top.selectExpr("stock_id", "curr_date AS report_date", "int(rank_no) AS rank_no", "stock_name", "diff_100")
-    codes = [row.stock_id for row in wanted.select("stock_id").take(size)]
-    return profile.profile_securities(select_securities(history, codes), wanted)
+    report = scan_report(history.sparkSession, report_path)
+    wanted = watchlist(report, size).selectExpr(
+        "stock_id", "curr_date AS report_date", "int(rank_no) AS rank_no", "stock_name", "diff_100"
+    )
+    return profile.profile_securities(select_securities(history, watchlist_codes(report, size)), wanted)
 
 
 def profile_requested(codes: Codes | None, history: DataFrame, report_path: str | None = None) -> DataFrame:
@@ -40,12 +39,7 @@ def profile_requested(codes: Codes | None, history: DataFrame, report_path: str
     """
     if isinstance(codes, DataFrame):
         return profile.profile_securities(history, codes)
-    named = [code.strip() for code in ([codes] if isinstance(codes, str) else codes or []) if code.strip()]
-    wants_watchlist = [code.lower() for code in named] == ["all"]
-    if not named or (wants_watchlist and not report_path):
-        raise ValueError(USAGE)
-    if wants_watchlist:
-        return profile_watchlist(report_path, history)
+    named = resolve_codes(history.sparkSession, codes, report_path)
     return profile.profile_securities(select_securities(history, named), code_table(history.sparkSession, named))
 
 

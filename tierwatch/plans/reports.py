@@ -1,6 +1,7 @@
 """Publish change reports, and read them back for the jobs that follow."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tierwatch.operators.concentration import Market, market_concentration, tier
 from tierwatch.sinks.csv import read_csv, write_csv, write_csv_per
 from tierwatch.sinks.dated import DatedTable
 from tierwatch.sinks.tables import empty_table, write_table
-from tierwatch.sources.files import classify_files, snapshot_catalog, snapshot_file_rows
+from tierwatch.sources.files import classify_files, coded_snapshot_rows, snapshot_catalog
 from tierwatch.sources.stored import scan_snapshots
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,23 @@ def scan_report(spark: SparkSession, report_path: str) -> DataFrame:
     return empty_table(spark, REPORT_SCHEMA)
 
 
+def resolve_codes(spark: SparkSession, codes: Sequence[str] | None, report_path: str | None = None) -> list[str]:
+    """The codes that a user named, trimmed; for the one code ``all``, in any case, those of the watchlist.
+
+    Raises ``ValueError`` with a usage message if there are no codes, or no report for ``all``.
+    """
+    named = [code.strip() for code in ([codes] if isinstance(codes, str) else codes or []) if code.strip()]
+    wants_watchlist = [code.lower() for code in named] == ["all"]
+    if not named or (wants_watchlist and not report_path):
+        raise ValueError("usage: name one or more security codes, or 'all' and a change report for its watchlist")
+    return watchlist_codes(scan_report(spark, report_path)) if wants_watchlist else named
+
+
+def watchlist_codes(report: DataFrame, size: int = movers.WATCHLIST_SIZE) -> list[str]:
+    """The report's top codes. As a list, they filter a scan of history instead of joining it."""
+    return [row.stock_id for row in report.orderBy("rank_no").select("stock_id").take(size)]
+
+
 def _newest_two(snapshots: DatedTable | DataFrame) -> Market:
     if isinstance(snapshots, DataFrame):
         return Market.latest(snapshots)
@@ -91,9 +109,9 @@ def publish_desk_reports(files: DataFrame, securities: DataFrame | None, folder:
     usable = newest_two.where("status = 'ok'").withColumns(
         {"usable": F.count("*").over(desk), "prev_date": F.lag("file_date").over(desk.orderBy("file_date"))}
     )
-    lines = snapshot_file_rows(usable.where("usable = 2")).dropna(subset="stock_id")
+    lines = coded_snapshot_rows(usable.where("usable = 2"))
     keys = ["desk", "prev_date", *SERIES_KEY]
-    sums = tier_sums(lines.withColumnsRenamed({"file_date": "data_date", "line_no": "row_id"}), keys=keys)
+    sums = tier_sums(lines, keys=keys)
     changes = movers.compare_periods(market_concentration(sums, keys=keys), securities, by=["desk"])
     report = movers.rank_by_change(changes, ["desk"]).selectExpr(
         "desk", "data_date AS curr_date", "prev_date", *movers.REPORT_COLUMNS

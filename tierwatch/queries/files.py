@@ -24,11 +24,11 @@ def file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load all snapshot files into one typed table, each under its own encoding and header."""
-    found = files.of_kind(Tables(spark, folder).text("archive_files"), "snapshot")
+    found = files.of_kind(Tables(spark, folder).scan("archive_files"), "snapshot")
     rows = files.snapshot_file_rows(screen_files(found))
     return rows.select("file_path", "line_no", "file_date", "stock_id", "level_no", *FIGURES)
 
 
 def scan_history_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load all per-security history files into one typed table, each under its own encoding and header."""
-    return files.history_file_rows(screen_files(files.of_kind(Tables(spark, folder).text("archive_files"), "history")))
+    return files.history_file_rows(screen_files(files.of_kind(Tables(spark, folder).scan("archive_files"), "history")))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tierwatch.levels import HISTORY_COLUMNS
 from tierwatch.operators import history as merge
-from tierwatch.operators.calendar import distinct_dates
 from tierwatch.operators.movers import watchlist
 from tierwatch.plans import history as jobs
 from tierwatch.plans.reports import publish_change_report
@@ -21,33 +20,33 @@ def _origin() -> Column:
 
 def extract_table_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Extract every page's holding table as typed rows, and write the pages that yield nothing to a table."""
-    rows = materialize(pages.page_rows(Tables(spark, folder).text("result_pages"), keep_empty=True))
+    rows = materialize(pages.page_rows(Tables(spark, folder).pages(), keep_empty=True))
     write_table(pages.empty_pages(rows), work_folder(spark, "empty-pages"))
     return pages.extract_table_rows(rows)
 
 
 def extract_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """List the dates that the source offers, from the date selector on its pages."""
-    return pages.extract_calendar(Tables(spark, folder).text("result_pages"))
+    return pages.extract_calendar(Tables(spark, folder).pages())
 
 
 def missing_dates(spark: SparkSession, folder: str, incremental: bool = True) -> DataFrame:
     """Make the fetcher's work list: the offered dates that each requested security's history lacks."""
     tables = Tables(spark, folder)
-    calendar = distinct_dates(pages.offered_dates(tables.text("result_pages")))
+    calendar = pages.offered_dates(tables.pages())
     pairs = merge.missing_dates(tables.requested_codes(), calendar, tables.history(), incremental)
-    return merge.mark_fetched(pairs, tables.scan("result_pages"))
+    return merge.mark_fetched(pairs, tables.pages())
 
 
 def refetch_list(spark: SparkSession, folder: str) -> DataFrame:
     """List the securities and dates that were fetched but never gave a complete table."""
-    return merge.refetch_list(pages.page_rows(Tables(spark, folder).text("result_pages"), keep_empty=True))
+    return merge.refetch_list(pages.page_rows(Tables(spark, folder).pages(), keep_empty=True))
 
 
 def compact_history(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite appended history as a typed store with the newest row per key, and return the store."""
     work = work_folder(spark, "compact")
-    store = jobs.compact_history_rows(Tables(spark, folder).text("history_rows"), f"{work}/history", f"{work}/quarantine")
+    store = jobs.compact_history_rows(Tables(spark, folder).scan("history_rows"), f"{work}/history", f"{work}/quarantine")
     return store.read().select(*HISTORY_COLUMNS, "versions")
 
 
@@ -55,7 +54,7 @@ def refresh_history(spark: SparkSession, folder: str) -> DataFrame:
     """Add the dates that the requested securities lack from fetched pages, and return the whole store."""
     tables, work = Tables(spark, folder), work_folder(spark, "refresh")
     store = jobs.load_history(tables.history(), f"{work}/history")
-    refresh = jobs.refresh_history(tables.requested_codes(), tables.text("result_pages"), store)
+    refresh = jobs.refresh_history(tables.requested_codes(), tables.pages(), store)
     write_table(refresh.unfilled, f"{work}/unfilled")
     return store.read().select(*HISTORY_COLUMNS, _origin())
 
@@ -64,7 +63,7 @@ def reload_history(spark: SparkSession, folder: str) -> DataFrame:
     """Load all offered dates of the requested securities again, and return the store with each row's outcome."""
     tables = Tables(spark, folder)
     store = jobs.load_history(tables.history(), work_folder(spark, "reload"))
-    reload = jobs.refresh_history(tables.requested_codes(), tables.text("result_pages"), store, incremental=False)
+    reload = jobs.refresh_history(tables.requested_codes(), tables.pages(), store, incremental=False)
     return merge.with_outcomes(store.read(), reload.changes).select(*HISTORY_COLUMNS, "outcome")
 
 
@@ -73,7 +72,7 @@ def refresh_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     tables, work = Tables(spark, folder), work_folder(spark, "watchlist")
     report = publish_change_report(tables.snapshots(), tables.securities(), f"{work}/report")
     store = jobs.load_history(tables.history(), f"{work}/history")
-    jobs.refresh_watchlist(f"{work}/report", tables.text("result_pages"), store)
+    jobs.refresh_watchlist(f"{work}/report", tables.pages(), store)
     ranks = watchlist(report).selectExpr("stock_id", "int(rank_no) AS rank_no")
     return store.read().join(F.broadcast(ranks), "stock_id").select(*HISTORY_COLUMNS, "rank_no", _origin())
 

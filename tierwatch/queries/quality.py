@@ -25,7 +25,7 @@ def listing_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def cell_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Count the readable, blank and garbage cells in each number and date column of snapshots and history."""
     snapshots, scraped = (
-        quality.cell_parse_audit(Tables(spark, folder).text(table), ["data_date", ordinal, *FIGURES]).select(
+        quality.cell_parse_audit(Tables(spark, folder).scan(table), ["data_date", ordinal, *FIGURES]).select(
             F.lit(table).alias("table_name"), "*"
         )
         for table, ordinal in (("snapshot_rows", "level_no"), ("history_rows", "seq_no"))

@@ -7,7 +7,7 @@ WITH split AS (
 bare AS (
     SELECT download_id, line_id,
            [$code(name) FOR name IN [replace(field, '"', '') FOR field IN names]] AS headers,
-           [replace(field, '"', '') FOR field IN quoted] AS fields
+           [if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field) FOR field IN quoted] AS fields
     FROM split),
 placed AS (
     SELECT *, list_position(headers, '證券代號') AS code_at, list_position(headers, '持股分級') AS level_at,

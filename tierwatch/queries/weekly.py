@@ -14,5 +14,5 @@ def weekly_run(spark: SparkSession, folder: str) -> DataFrame:
     tables, work = Tables(spark, folder), work_folder(spark, "week")
     snapshots = load_snapshots(tables.snapshots(), f"{work}/snapshots")
     history = load_history(tables.history(), f"{work}/history")
-    pages = tables.text("result_pages")
+    pages = tables.pages()
     return run_week(tables.feed(), pages, tables.securities(), snapshots, history, f"{work}/run").drop("status")

@@ -17,7 +17,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # A bare empty field always reads as null. Moving the null marker to a non-character keeps "" an empty text.
-_NULL_MARKER = "￿"
+_NULL_MARKER = "\uffff"
 
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -35,8 +35,3 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     check_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def read_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """A Parquet table; empty if it has not been written yet."""
-    return spark.read.schema(schema).parquet(path) if storage.exists(spark, path) else empty_table(spark, schema)

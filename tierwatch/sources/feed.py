@@ -5,8 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwatch.functions.cells import SPACE, typed
-from tierwatch.functions.csv import field_at, split_fields, strip_bom, unquote
+from tierwatch.functions.cells import SPACE, read_cells
+from tierwatch.functions.csv import split_fields, strip_bom
 from tierwatch.functions.evaluation import once
 from tierwatch.functions.headers import FEED_HEADERS
 from tierwatch.levels import FIGURES, SERIES_KEY
@@ -38,10 +38,8 @@ def scan_feed(spark: SparkSession, path: str) -> Feed:
 
 def _layouts(downloads: DataFrame) -> DataFrame:
     """Where each role stands, for the downloads whose header names all of them."""
-    headers = F.transform(
-        split_fields(strip_bom("header_line")),
-        lambda header: F.regexp_replace(unquote(header), f"^{SPACE}+|{SPACE}+$", ""),
-    )
+    padding = f"^{SPACE}+|{SPACE}+$"
+    headers = F.transform(split_fields(strip_bom("header_line")), lambda header: F.regexp_replace(header, padding, ""))
     return (
         downloads.select("download_id", headers.alias("headers"))
         .select("download_id", F.size("headers").alias("width"), once(FEED_HEADERS.positions("headers")))
@@ -62,12 +60,11 @@ def parse_feed(feed: Feed) -> DataFrame:
     )
     cells = split.select(
         *LINE_COLUMNS,
-        *(field_at("fields", F.col(f"layout.{role}")).alias(role) for role in FEED_HEADERS.patterns),
+        *(F.get("fields", F.col(f"layout.{role}")).alias(role) for role in FEED_HEADERS.patterns),
         F.when(F.col("width").isNull(), "bad_header")
         .when(~F.array_size("fields").eqNullSafe(F.col("width")), "bad_shape")
         .alias("flaw"),
     )
-    keyed = cells.select(*LINE_COLUMNS, *typed(*SERIES_KEY), "level_no", *FIGURES, "flaw")
     keyless = F.when(F.col("stock_id").isNull() | F.col("data_date").isNull(), "no_key")
-    judged = keyed.select("*", once(F.coalesce("flaw", keyless)).alias("reason"))
-    return judged.select(*LINE_COLUMNS, *SERIES_KEY, *typed("level_no", *FIGURES), "reason")
+    judged = read_cells(cells, *SERIES_KEY).select("*", once(F.coalesce("flaw", keyless)).alias("reason"))
+    return read_cells(judged, "level_no", *FIGURES).drop("flaw")

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierwatch import storage
-from tierwatch.functions.cells import SPACE, parse_date, typed
-from tierwatch.functions.csv import BOM, field_at, split_fields, strip_bom
+from tierwatch.functions.cells import SPACE, parse_date, read_cells
+from tierwatch.functions.csv import BOM, split_fields, strip_bom
 from tierwatch.functions.evaluation import drop_null, once
 from tierwatch.functions.headers import HISTORY_HEADERS, SNAPSHOT_HEADERS, HeaderRules
 from tierwatch.levels import FIGURES, HISTORY_COLUMNS
@@ -143,24 +143,35 @@ def _text_cells(classified: DataFrame, kind: str, rules: HeaderRules) -> DataFra
     """A row of text cells for each non-empty line under a header. The header is ``line_no`` 1."""
     readable = classified.where((F.col("kind") == kind) & (F.col("status") == "ok"))
     carried = readable.drop("kind", "status", "encoding", "text").columns
+    lines = F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n")
     return (
         readable.withColumn("headers", split_fields(F.substring_index("text", "\n", 1)))
         .withColumn("layout", rules.positions("headers"))
-        .select(*carried, "layout", F.posexplode(F.split("text", "\n")).alias("index", "line"))
-        .where((F.col("index") > 0) & ~F.col("line").isin("", "\r"))
+        .select(*carried, "layout", F.posexplode(lines).alias("index", "line"))
+        .where("index > 0 AND line <> ''")
         .withColumn("fields", split_fields(F.col("line")))
         .select(
             *carried,
             (F.col("index") + 1).alias("line_no"),
-            *(field_at("fields", F.col(f"layout.{role}")).alias(role) for role in rules.patterns),
+            *(F.get("fields", F.col(f"layout.{role}")).alias(role) for role in rules.patterns),
         )
     )
 
 
+def _snapshot_cells(classified: DataFrame) -> DataFrame:
+    return _text_cells(classified.withColumn("file_date", _file_date()), "snapshot", SNAPSHOT_HEADERS)
+
+
 def snapshot_file_rows(classified: DataFrame) -> DataFrame:
-    """Every line of the readable snapshot files, typed, and dated by its file's name."""
-    cells = _text_cells(classified.withColumn("file_date", _file_date()), "snapshot", SNAPSHOT_HEADERS)
-    return cells.select(*cells.drop(*SNAPSHOT_HEADERS.patterns).columns, *typed(*SNAPSHOT_HEADERS.patterns))
+    """Every line of the readable snapshot files, typed, with the ``file_date`` in its file's name."""
+    return read_cells(_snapshot_cells(classified), *SNAPSHOT_HEADERS.patterns)
+
+
+def coded_snapshot_rows(classified: DataFrame) -> DataFrame:
+    """The lines that have a code, as typed snapshot rows: dated by their file, and ordered by their line."""
+    coded = drop_null(read_cells(_snapshot_cells(classified), "stock_id"), ["stock_id"])
+    rows = coded.withColumns({"row_id": F.col("line_no").cast("bigint"), "data_date": F.col("file_date")})
+    return read_cells(rows, "level_no", *FIGURES)
 
 
 def history_file_rows(classified: DataFrame, prefix: str = HISTORY_PREFIX) -> DataFrame:
@@ -171,4 +182,4 @@ def history_file_rows(classified: DataFrame, prefix: str = HISTORY_PREFIX) -> Da
     cells = _text_cells(classified.withColumn("file_code", _file_code(prefix)), "history", HISTORY_HEADERS)
     keyed = cells.withColumns({"stock_id": F.col("file_code"), "data_date": parse_date("data_date")})
     dated = drop_null(keyed.select("file_path", "line_no", *HISTORY_COLUMNS), ["data_date"])
-    return dated.select("file_path", "line_no", "stock_id", "data_date", *typed("level_label", "seq_no", *FIGURES))
+    return read_cells(dated, "level_label", "seq_no", *FIGURES)

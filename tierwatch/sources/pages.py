@@ -4,14 +4,17 @@ Pages are ``page_id, stock_id, data_date, fetched_at, html``, and may be deliver
 are dropped after extraction, so that narrow rows are shuffled and the HTML is not.
 """
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwatch.functions.cells import parse_date, typed
+from tierwatch.functions.cells import parse_date, read_cells
 from tierwatch.functions.evaluation import once
 from tierwatch.functions.headers import PAGE_HEADERS
-from tierwatch.functions.html import element_by_id, elements, option_values, visible_text
+from tierwatch.functions.html import element_by_id, elements, option_values, sections, shown, visible_text
 from tierwatch.levels import HISTORY_COLUMNS
+from tierwatch.operators.calendar import distinct_dates
 
 PAGE_COLUMNS = ["page_id", "stock_id", "data_date", "fetched_at"]
 
@@ -25,10 +28,11 @@ def _holding_tables(pages: DataFrame, min_rows: int) -> DataFrame:
 
     A row with fewer cells than headers is null, and so is the whole array if the page is of no use.
     """
-    tables = F.transform(elements("html", "table"), lambda table: elements(table, "tr"))
+    tables = F.transform(sections(shown(F.col("html")), "table"), lambda table: sections(table, "tr"))
     table = F.get(F.filter(tables, lambda rows: F.size(rows) >= min_rows), 0)
     found = (
-        pages.select("page_id", *typed("stock_id"), "data_date", "fetched_at", table.alias("rows"))
+        read_cells(pages, "stock_id")
+        .withColumn("rows", table)
         .withColumn("headers", F.transform(elements(F.get("rows", 0), "th"), visible_text))
         .withColumn("layout", PAGE_HEADERS.positions("headers"))
     )
@@ -51,9 +55,7 @@ def page_rows(pages: DataFrame, min_rows: int = MIN_TABLE_ROWS, keep_empty: bool
     kept = F.filter(numbered, lambda row: row["text"].isNotNull())
     rows = _holding_tables(pages, min_rows).select("*", F.inline_outer(kept) if keep_empty else F.inline(kept))
     cells = (F.get("text", F.col(f"layout.{role}")).alias(role) for role in PAGE_HEADERS.patterns)
-    return rows.select(*PAGE_COLUMNS, "row_no", *cells).select(
-        *PAGE_COLUMNS, "row_no", *typed(*PAGE_HEADERS.patterns)
-    )
+    return read_cells(rows.select(*PAGE_COLUMNS, "row_no", *cells), *PAGE_HEADERS.patterns)
 
 
 def extract_table_rows(rows: DataFrame) -> DataFrame:
@@ -72,24 +74,24 @@ def page_yields(pages: DataFrame) -> DataFrame:
     return _holding_tables(pages, MIN_TABLE_ROWS).select(*PAGE_COLUMNS, row_count.alias("row_count"))
 
 
-def _selectors(pages: DataFrame) -> DataFrame:
-    values = option_values(element_by_id("html", "select", DATE_SELECTOR_ID))
-    return pages.select("page_id", values.alias("options"))
+def _selector() -> Column:
+    return element_by_id(shown(F.col("html")), "select", DATE_SELECTOR_ID).alias("selector")
 
 
 def _offers(selectors: DataFrame) -> DataFrame:
-    """The selectors' columns with each date they offer. Most pages show the same list, which is read once."""
-    options = selectors.select("*", F.explode_outer("options").alias("option"))
-    dated = options.withColumn("option", visible_text(F.col("option")))
-    return dated.select(*selectors.columns, once(parse_date("option")).alias("offered_date")).dropna()
+    """Each selector with each date that it offers. Most pages show the same ones, so these are read once."""
+    options = selectors.select("*", F.explode(option_values(F.col("selector"))).alias("option"))
+    texts = options.withColumn("option", visible_text(F.col("option")))
+    return texts.select(*selectors.columns, once(parse_date("option")).alias("offered_date")).dropna()
 
 
 def extract_calendar(pages: DataFrame) -> DataFrame:
     """``offered_date, page_count``: the dates in the pages' date selectors, and how many pages offer each."""
-    lists = _selectors(pages).groupBy("options").agg(F.count_distinct("page_id").alias("pages"))
-    return _offers(lists).distinct().groupBy("offered_date").agg(F.sum("pages").alias("page_count"))
+    selectors = pages.groupBy(_selector()).agg(F.count_distinct("page_id").alias("pages"))
+    offers = _offers(selectors.withColumn("digest", F.sha2("selector", 256))).drop("selector").distinct()
+    return offers.groupBy("offered_date").agg(F.sum("pages").alias("page_count"))
 
 
-def offered_dates(pages: DataFrame) -> DataFrame:
-    """The dates of ``extract_calendar`` as ``data_date``, with repeats, at less cost than counting pages."""
-    return _offers(_selectors(pages).select("options").distinct()).selectExpr("offered_date AS data_date")
+def offered_dates(pages: DataFrame) -> list[date]:
+    """The dates of ``extract_calendar``, oldest first, at less cost than counting pages."""
+    return distinct_dates(_offers(pages.select(_selector()).distinct()), "offered_date")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwatch.functions.cells import typed
-from tierwatch.functions.csv import field_at, split_fields
+from tierwatch.functions.cells import read_cells
+from tierwatch.functions.csv import split_fields
 from tierwatch.sources.lines import scan_lines
 
 
@@ -12,12 +12,12 @@ def scan_securities(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file headed ``stock_id,stock_name`` as a lookup with one name per code."""
     lines = scan_lines(spark, path).where("line_id > 0")
     split = lines.select("line_id", split_fields(F.col("line_text")).alias("fields"))
-    name = F.nullif(field_at("fields", 1), F.lit(""))
-    return latest_names(split.select("line_id", field_at("fields", 0).alias("stock_id"), name.alias("stock_name")))
+    cells = ["get(fields, 0) AS stock_id", "nullif(get(fields, 1), '') AS stock_name"]
+    return latest_names(split.selectExpr("line_id", *cells))
 
 
-def _coded(security_list: DataFrame) -> DataFrame:
-    return security_list.select("line_id", *typed("stock_id"), "stock_name").dropna(subset="stock_id")
+def _coded(rows: DataFrame) -> DataFrame:
+    return read_cells(rows, "stock_id").dropna(subset="stock_id")
 
 
 def latest_names(security_list: DataFrame) -> DataFrame:
@@ -41,9 +41,9 @@ def security_names(security_list: DataFrame) -> DataFrame:
 
 def distinct_codes(rows: DataFrame) -> DataFrame:
     """The codes in a text column ``stock_id``, trimmed, once each."""
-    return rows.select(*typed("stock_id")).dropna().distinct()
+    return _coded(rows).select("stock_id").distinct()
 
 
 def clean_requests(requests: DataFrame) -> DataFrame:
     """Requests with trimmed codes. One that was delivered twice counts once."""
-    return requests.select("request_id", "requested_at", *typed("stock_id"), "wanted_date").distinct()
+    return read_cells(requests, "stock_id").distinct()

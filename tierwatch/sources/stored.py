@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwatch.levels import FIGURES, HISTORY_COLUMNS
+from tierwatch.levels import FIGURES, HISTORY_COLUMNS, SNAPSHOT_KEY
 from tierwatch.operators.cleaning import typed_history, typed_snapshots
 from tierwatch.operators.ranking import number_rows
 from tierwatch.sinks.stores import history_store, snapshot_store
@@ -38,8 +38,7 @@ def scan_snapshots(spark: SparkSession, pattern: str) -> DataFrame:
         return typed_snapshots(spark.read.parquet(pattern))
     found = files.scan_files(spark, pattern)
     chosen = found.join(files.snapshot_catalog(found), "file_path", "left_semi")
-    lines = files.snapshot_file_rows(screen_files(chosen)).dropna(subset="stock_id")
-    return lines.selectExpr("bigint(line_no) AS row_id", "stock_id", "file_date AS data_date", "level_no", *FIGURES)
+    return files.coded_snapshot_rows(screen_files(chosen)).select("row_id", *SNAPSHOT_KEY, *FIGURES)
 
 
 def scan_history(spark: SparkSession, pattern: str, prefix: str = files.HISTORY_PREFIX) -> DataFrame:

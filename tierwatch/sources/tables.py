@@ -1,93 +1,75 @@
 """The raw input tables, as Parquet files or folders side by side in one folder."""
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierwatch import storage
 from tierwatch.operators.cleaning import typed_history, typed_snapshots
 from tierwatch.sources.feed import Feed
 from tierwatch.sources.securities import clean_requests, distinct_codes, latest_names
 
-
-class Layout(NamedTuple):
-    """A table's columns and, if it is costly to parse, a key that deals its rows out evenly in runs."""
-
-    schema: str
-    run_key: str | None = None
-
-
-LAYOUTS = {
-    "holding_levels": Layout("level_no int, min_shares bigint, max_shares bigint"),
-    "feed_downloads": Layout("download_id bigint, fetched_at timestamp, header_line string"),
-    "feed_lines": Layout("line_id bigint, download_id bigint, line_text string", "line_id div 1024"),
-    "snapshot_rows": Layout(
-        "row_id bigint, stock_id string, data_date string, level_no string, "
-        "holders string, shares string, pct string",
-        "row_id div 1024",
+SCHEMAS = {
+    "holding_levels": "level_no int, min_shares bigint, max_shares bigint",
+    "feed_downloads": "download_id bigint, fetched_at timestamp, header_line string",
+    "feed_lines": "line_id bigint, download_id bigint, line_text string",
+    "snapshot_rows": (
+        "row_id bigint, stock_id string, data_date string, level_no string, holders string, shares string, pct string"
     ),
-    "history_rows": Layout(
+    "history_rows": (
         "row_id bigint, stock_id string, data_date string, seq_no string, level_label string, "
-        "holders string, shares string, pct string",
-        "row_id div 1024",
-    ),
-    "result_pages": Layout(
-        "page_id bigint, stock_id string, data_date date, fetched_at timestamp, html string", "page_id"
+        "holders string, shares string, pct string"
     ),
-    "archive_files": Layout("file_path string, modified_at timestamp, file_bytes binary", "file_path"),
-    "security_list": Layout("line_id bigint, stock_id string, stock_name string"),
-    "watch_requests": Layout("request_id bigint, requested_at timestamp, stock_id string, wanted_date date"),
+    "result_pages": "page_id bigint, stock_id string, data_date date, fetched_at timestamp, html string",
+    "archive_files": "file_path string, modified_at timestamp, file_bytes binary",
+    "security_list": "line_id bigint, stock_id string, stock_name string",
+    "watch_requests": "request_id bigint, requested_at timestamp, stock_id string, wanted_date date",
 }
 
+# Tables that compress to little but take long to parse, with a column that spreads their rows evenly.
+_SPREAD_BY = {"feed_lines": "line_id", "result_pages": "page_id"}
 # Spark makes no input split smaller than this.
 _MIN_SPLIT_BYTES = 4 << 20
-# Below this, one task parses a table sooner than a shuffle could deal it out.
-_WORTH_DEALING_BYTES = 500 << 10
+# Below this, one task parses a table sooner than a shuffle could spread it.
+_WORTH_SPREADING_BYTES = 256 << 10
 
 
 def stream_table(spark: SparkSession, name: str, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land at ``path``, as a stream with the named table's schema."""
-    return spark.readStream.schema(LAYOUTS[name].schema).options(
-        **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
-    ).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
 @dataclass(frozen=True)
 class Tables:
-    """Reads ``<folder>/<name>.parquet`` for the names in ``LAYOUTS``."""
+    """Reads ``<folder>/<name>.parquet`` for the names in ``SCHEMAS``."""
 
     spark: SparkSession
     folder: str
 
     def scan(self, name: str) -> DataFrame:
         """The table as stored."""
-        return self.spark.read.schema(LAYOUTS[name].schema).parquet(self.path(name))
-
-    def text(self, name: str) -> DataFrame:
-        """The table as stored, for a job that will parse it."""
-        return self._dealt(name, self.scan(name))
+        return self._spread(name, self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)))
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream. The braces make the path a glob, which may name a file as well as a folder."""
-        return self._dealt(name, stream_table(self.spark, name, f"{self.folder}/{{{name}.parquet}}"))
-
-    def path(self, name: str) -> str:
-        """Where the table lies."""
-        return f"{self.folder}/{name}.parquet"
+        return self._spread(name, stream_table(self.spark, name, f"{self.folder}/{{{name}.parquet}}"))
 
     def snapshots(self) -> DataFrame:
         """Typed snapshot rows."""
-        return typed_snapshots(self.text("snapshot_rows"))
+        return typed_snapshots(self.scan("snapshot_rows"))
 
     def history(self) -> DataFrame:
         """Typed history rows."""
-        return typed_history(self.text("history_rows"))
+        return typed_history(self.scan("history_rows"))
 
     def feed(self) -> Feed:
         """The landed downloads of the market-wide feed."""
-        return Feed(self.scan("feed_downloads"), self.text("feed_lines"))
+        return Feed(self.scan("feed_downloads"), self.scan("feed_lines"))
+
+    def pages(self) -> DataFrame:
+        """The fetched pages."""
+        return self.scan("result_pages")
 
     def securities(self) -> DataFrame:
         """The listed securities with their names."""
@@ -101,11 +83,14 @@ class Tables:
         """The codes that users have asked for."""
         return distinct_codes(self.scan("watch_requests"))
 
-    def _dealt(self, name: str, rows: DataFrame) -> DataFrame:
-        """Deal out a table whose scan would leave most cores idle. A large table is never shuffled here."""
-        run_key = LAYOUTS[name].run_key
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Spread a table whose scan would leave most cores idle. A large table is never shuffled here."""
+        if name not in _SPREAD_BY:
+            return rows
         cores = self.spark.sparkContext.defaultParallelism
-        size = storage.size_in_bytes(self.spark, self.path(name)) if run_key else 0
-        if _WORTH_DEALING_BYTES < size < _MIN_SPLIT_BYTES * (cores // 2):
-            return rows.repartition(cores, F.expr(run_key))
-        return rows
+        size = storage.size_in_bytes(self.spark, self._path(name))
+        is_narrow = _WORTH_SPREADING_BYTES < size < _MIN_SPLIT_BYTES * cores / 2
+        return rows.repartition(cores, _SPREAD_BY[name]) if is_narrow else rows
