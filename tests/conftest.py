@@ -57,5 +57,6 @@ def settings(spark):
 @pytest.fixture
 def as_if_large(settings):
     """Plan as for large inputs: shuffles keep all their partitions, and nothing is broadcast unasked."""
-    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(large):
         yield

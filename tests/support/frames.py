@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -56,6 +57,12 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
 
 
+def plan(result: DataFrame) -> str:
+    """The text that ``explain("formatted")`` prints."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+@cache
 def stated(folder: str | Path, name: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows that the named DuckDB SQL gives on a folder of tables."""
     with duckdb.connect() as connection:

@@ -18,6 +18,7 @@ CODES = [*TWINS, *FOLLOWERS, "0056", "56", "00056", "y77", "Y88", "9A", "9a", "
 
 _GARBAGE = [None, "", " ", "n/a", "NaN", "Infinity", "１２", "--", "1.5", "1e15", "1 2", "20250230", "-7", "0"]
 _LABELS = [None, "", "其他", "100,001", "400,001 - 600,000", "1000001以上", "合 計", "調 整", "500,001以上-x", "-5"]
+_ENTITIES = str.maketrans({"-": "&#x2D;", ",": "&#44;"})
 _NAMES = [None, "", " 甲 ", '乙, "丙"', "丁*", "戊\n己", "庚\\", "null", "#辛"]
 
 
@@ -71,7 +72,8 @@ class _Market:
             for day in dates:
                 cells = self.damaged([row[2:] for row in render(code, day, self.on(code, day))], rate)
                 keys = [self.padded(code), self.spelled(day)]
-                rows += [(*(self.random.choice([None, " "]) if self.chance(rate) else k for k in keys), *c) for c in cells]
+                for row in cells:
+                    rows.append((*(self.random.choice([None, " "]) if self.chance(rate) else k for k in keys), *row))
         self.random.shuffle(rows)
         return rows
 
@@ -103,7 +105,8 @@ class _Market:
         for download_id, (_, order, dates, codes) in enumerate(downloads, 1):
             for code in codes:
                 for day in dates:
-                    cells = [row[2:] for row in samples.snapshot(code, day, self.on(code, day))] + [("16", "0", "-5", "0")]
+                    cells = [row[2:] for row in samples.snapshot(code, day, self.on(code, day))]
+                    cells.append(("16", "0", "-5", "0"))
                     rows = [(self.spelled(day), self.padded(code), *row) for row in self.damaged(cells, 0.02)]
                     lines += [(download_id, csv_line([row[index] for index in order])) for row in rows]
             stray = [None, "", FEED_HEADER, '20250101,"9', "20250101, ,1,1,1,1", "20250101,1,1,1,1,1,1,1"]
@@ -119,30 +122,34 @@ class _Market:
             samples.table(rows).upper(),
             samples.table([row[::-1] for row in rows], ["比例", "股數", "股東數", "級距", "序"]),
             samples.table([row[1:3] + row[4:] for row in rows], ["<b>持股</b>", "人數", "\n比例&nbsp;(%)"]),
-            samples.table([[f"&nbsp;<i>{c.replace('-', '&#x2D;').replace(',', '&#44;')}</i>" for c in r] for r in rows]),
+            samples.table([[f"&nbsp;<i>{cell.translate(_ENTITIES)}</i>" for cell in row] for row in rows]),
             samples.table([self.random.choice([row, row, row[:4], [*row, "x"]]) for row in rows]),
             samples.table(rows[: self.random.choice([9, 10])]),
             samples.table(rows, TABLE_HEADERS[:4]),
             "<p>查無資料</p>",
         ]
-        return None if self.chance(0.05) else samples.page(self.random.choice(variants), self.random.choices(DATES[:-1], k=6))
+        if self.chance(0.05):
+            return None
+        return samples.page(self.random.choice(variants), self.random.choices(DATES[:-1], k=6))
 
     def pages_and_requests(self) -> tuple[list[tuple], list[tuple]]:
         pages, requests = [], []
-        waits = [timedelta(0), timedelta(days=1), timedelta(days=1, microseconds=1), timedelta(seconds=1.9), -timedelta(1)]
+        waits = [timedelta(seconds=seconds) for seconds in (0, 86400, 86400.000001, 1.9, -86400)]
         for _ in range(260):
             code, day = self.random.choice([*CODES, " ", "7777"]), self.random.choice(DATES[-5:])
             fetched = NOON + timedelta(minutes=30 * self.random.randrange(150))
             pages.append((self.padded(code), day, fetched, self.html()))
             if code not in FOLLOWERS:
-                wanted = self.random.choice([day, day, day, None, day + timedelta(2), DATES[0] - timedelta(1), DATES[0]])
-                requests.append((fetched - self.random.choice(waits), None if self.chance(0.03) else self.padded(code), wanted))
+                wanted = self.random.choice([*[day] * 3, None, day + timedelta(2), DATES[0] - timedelta(1), DATES[0]])
+                requested = fetched - self.random.choice(waits)
+                requests.append((requested, None if self.chance(0.03) else self.padded(code), wanted))
         pages, requests = numbered(pages), numbered(requests)
         return pages + pages[::9], requests + requests[::9]
 
     def file_bytes(self, header: str, rows: list[tuple]) -> bytes | None:
         if self.chance(0.1):
-            return self.random.choice([None, b"", "\ufeff\r\n\u3000".encode(), b"\xff\xfe\x00", b"a,b\n1,2", header.encode()])
+            broken = [None, b"", "\ufeff\r\n\u3000".encode(), b"\xff\xfe\x00", b"a,b\n1,2", header.encode()]
+            return self.random.choice(broken)
         lines = [csv_line(self.random.choice([row] * 20 + [row[:3], (*row, "x"), (), (" ",)])) for row in rows]
         text = self.random.choice(["\n", "\r\n"]).join([header, *lines, ""])
         return text.encode(self.random.choice(["utf-8", "utf-8-sig", "cp950"]), "ignore")
@@ -168,8 +175,9 @@ class _Market:
                     files[f"desk_{desk}/{path}"] = self.file_bytes(header, [[row[i] for i in order] for row in rows])
             header, order = self.random.choice(history_layouts)
             rows = self.stored(samples.history, DATES[:2], ["56"])
-            files[f"desk_{desk}/dep_0056_history.csv"] = self.file_bytes(header, [[row[i] for i in order] for row in rows])
-        return [(path, NOON, content) for path, content in files.items()]
+            cells = [[row[index] for index in order] for row in rows]
+            files[f"desk_{desk}/dep_0056_history.csv"] = self.file_bytes(header, cells)
+        return [(path, NOON - timedelta(self.random.randrange(4)), content) for path, content in files.items()]
 
 
 def csv_line(cells) -> str:
@@ -184,12 +192,13 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
     market = _Market(seed)
     downloads, lines = market.feed()
     pages, requests = market.pages_and_requests()
+    published = [code for code in CODES if code != "56"]
     listed = [None, " ", "7777", *CODES[1:], *CODES[5:12]]
     return {
         "holding_levels": samples.LEVELS,
         "feed_downloads": downloads,
         "feed_lines": lines,
-        "snapshot_rows": numbered(market.stored(samples.snapshot, DATES[:4] + DATES[5:-2], [c for c in CODES if c != "56"])),
+        "snapshot_rows": numbered(market.stored(samples.snapshot, DATES[:4] + DATES[5:-2], published)),
         "history_rows": market.history_rows(),
         "result_pages": pages,
         "archive_files": market.archive_files(),

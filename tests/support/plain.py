@@ -104,15 +104,15 @@ class File:
             if day(on)
         ]
 
-    def percents(self) -> dict[str, list[float]]:
-        """The three tier percents of each security that is present."""
+    def concentration(self) -> dict[str, list]:
+        """The three tiers' shares, the total and the three percents of each security that is present."""
         levels: dict[str, list[tuple[int, int]]] = {}
         for *_, stock, level, _, shares, _ in self.snapshot_rows():
             if stock and level in (10, 11, 12, 13, 14, 15, 17):
                 levels.setdefault(stock, []).append((level, shares or 0))
         result = {}
         for stock, rows in levels.items():
-            total = next((shares for level, shares in rows if level == 17), 0)
+            total = next((shares for level, shares in rows if level == 17), None)
             sums = [sum(shares for level, shares in rows if low <= level <= 15) for low in (10, 12, 15)]
-            result[stock] = [100 * shares / total if total else 0.0 for shares in sums]
+            result[stock] = [*sums, total, *(100 * shares / total if total else 0.0 for shares in sums)]
         return result

@@ -57,6 +57,11 @@ def history(code: str, day: date, counts: Counts) -> list[tuple]:
     return [(code, f"{day:%Y%m%d}", *cells) for cells in displayed(counts)]
 
 
+def rendered(render, *distributions) -> list:
+    """Each (code, week, large-holder percent) in one of the source's forms."""
+    return [row for code, number, percent in distributions for row in render(code, week(number), split(percent))]
+
+
 def table(rows: Sequence[Sequence[str]], headers: Sequence[str] = TABLE_HEADERS) -> str:
     head = "".join(f'<th scope="col">{header}</th>' for header in headers)
     body = "\n".join("<tr>" + "".join(f"<td>{cell}</td>" for cell in row) + "</tr>" for row in rows)

@@ -24,7 +24,8 @@ NUMBERS = st.from_regex(r"\s?[+-]?[0-9,]{0,19}(\.[0-9]?0{0,9})?([eE][+-]?[0-9]{1
 
 
 def evaluate(spark, expression, values, kind="string") -> dict:
-    return dict(tuples(frame(spark, f"x {kind}", [(value,) for value in values]).repartition(4).select("x", expression)))
+    inputs = frame(spark, f"x {kind}", [(value,) for value in values]).repartition(4)
+    return dict(tuples(inputs.select("x", expression)))
 
 
 def assert_follows_rules(spark, texts):
@@ -67,7 +68,8 @@ def assert_follows_rules(spark, texts):
             {
                 **dict.fromkeys(["20240906", "2024-09-06", " 2024/9/6\u3000", "2024/09/06"], date(2024, 9, 6)),
                 "19000101": date(1900, 1, 1),
-                **dict.fromkeys(["20250230", "1131206", "2024-9-6", "18991231", "30000101", "2024-09-06 00:00", "2024"]),
+                **dict.fromkeys(["20250230", "1131206", "2024-9-6", "2024-09-06 00:00", "2024"]),
+                **dict.fromkeys(["18991231", "30000101"]),
             },
         ),
         (
@@ -90,7 +92,8 @@ def test_all_short_texts_follow_the_rules(spark):
 
 def test_dates_with_a_slip_or_two_follow_the_rules(spark):
     def slips(text):
-        return {text[:at] + sign + text[at + cut :] for at in range(len(text) + 1) for sign in ["", *"03-/ T"] for cut in (0, 1)}
+        edits = product(range(len(text) + 1), ["", *"03-/ T"], (0, 1))
+        return {text[:at] + sign + text[at + cut :] for at, sign, cut in edits}
 
     once = set().union(*map(slips, ["20240229", "2024-12-31", "2024/1/9", "1999/10/10"]))
     assert_follows_rules(spark, once.union(*map(slips, once)))

@@ -6,7 +6,7 @@ from threading import Lock
 
 import pytest
 
-from tests.support.frames import assert_same_rows, stated, tuples, write_tables
+from tests.support.frames import assert_same_rows, plan, stated, tuples, write_tables
 from tierwatch.queries import catalog, sql
 
 QUERIES = catalog()
@@ -15,7 +15,8 @@ STATED = [name for name in QUERIES if sql.is_stated(name)]
 
 @pytest.fixture(scope="module")
 def folders(data_dir, messy_folder, tmp_path_factory):
-    return {"sample": str(data_dir / "sf0.01"), "messy": messy_folder, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
+    empty_folder = write_tables(tmp_path_factory.mktemp("empty"))
+    return {"sample": str(data_dir / "sf0.01"), "messy": messy_folder, "empty": empty_folder}
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +27,7 @@ def results(request, spark, folders):
     def run(name: str, tables: str):
         with one_stream_at_a_time if name.startswith("stream_") else nullcontext():
             result = QUERIES[name](spark, folders[tables])
-        return result.columns, tuples(result)
+        return result.columns, tuples(result), plan(result)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
@@ -37,11 +38,12 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["messy", "sample", "empty"])
 def test_query_matches_its_sql(results, folders, name, tables):
-    columns, rows = results[name, tables].result()
+    columns, rows, last_step = results[name, tables].result()
     expected_columns, expected_rows = stated(folders[tables], name)
     assert columns == expected_columns
     assert_same_rows(rows, expected_rows)
     assert rows or tables == "empty"
+    assert "CartesianProduct" not in last_step and "NestedLoopJoin" not in last_step
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])

@@ -52,12 +52,13 @@ def _securities(spark: SparkSession, args: Namespace) -> DataFrame | None:
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge landed feed files into the snapshot store, and write rejected lines to --out."""
     before = snapshot_store(spark, args.snapshots).dates()
-    return snapshots.describe_dates(snapshots.ingest_feed(scan_feed(spark, args.feed), args.snapshots, args.out), before)
+    store = snapshots.ingest_feed(scan_feed(spark, args.feed), args.snapshots, args.out)
+    return snapshots.describe_dates(store, before)
 
 
 def _load_snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fill the snapshot store from existing snapshots."""
-    return snapshots.load_snapshots(scan_snapshots(spark, args.source), args.snapshots).read()
+    return snapshots.load_snapshots(scan_snapshots(spark, args.source).read(), args.snapshots).read()
 
 
 def _load_history(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -67,13 +68,13 @@ def _load_history(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _trend(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the large holders' share week by week."""
-    return concentration_trend(scan_snapshots(spark, args.snapshots), args.codes or None, dict(args.tier or TIERS))
+    rows = scan_snapshots(spark, args.snapshots).read()
+    return concentration_trend(rows, args.codes or None, dict(args.tier or TIERS))
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the change report of the newest two snapshots."""
-    store = snapshot_store(spark, args.snapshots)
-    source = store if store.dates() else scan_snapshots(spark, args.snapshots)
+    source = scan_snapshots(spark, args.snapshots)
     return movers.display_columns(reports.publish_change_report(source, _securities(spark, args), args.out))
 
 

@@ -5,9 +5,14 @@ spelling by its first and last byte and casts it, and pays for a regular express
 are SQL text because one string reaches the JVM far sooner than the same tree of ``Column`` calls.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwatch.functions.evaluation import compiled_apart
+
 # Unlike ``trim`` and ``\s``, this covers tabs, no-break spaces and ideographic spaces.
 SPACE = r"\p{IsWhite_Space}"
 # A cast skips ASCII white space by itself, but not these.
@@ -67,7 +72,7 @@ def parse_ordinal(column: str) -> Column:
 def parse_percent(column: str) -> Column:
     """A published percent as ``decimal(7,2)``, so that sums are exact. Halves go away from zero."""
     text = f"replace({column}, ',', '')"
-    plain = f"octet_length({column}) <= least(length({column}), 6) AND {_ends_are_digits(column)}"
+    plain = f"instr({column}, '.') = greatest(octet_length({column}) - 2, 1) AND {_ends_are_digits(column)}"
     return F.expr(rf"""try_cast(
         CASE WHEN {plain} THEN {text}
              WHEN {text} RLIKE r'{_ZERO}' THEN '0'
@@ -87,6 +92,12 @@ def parse_date(column: str) -> Column:
     return F.expr(f"try_cast(coalesce({plain}, {any_spelling}) AS DATE)")
 
 
+def may_spell(column: str, dates: Iterable[date]) -> Column:
+    """A test that Parquet can apply, and that passes at least the cells which read as one of a few ``dates``."""
+    spellings = {day.strftime(form) for day in dates for form in ("%Y%m%d", "%Y-%m-%d", "%Y/%m/", f"%Y/{day.month}/")}
+    return F.expr(" OR ".join(f"contains({column}, '{text}')" for text in sorted(spellings)) or "false")
+
+
 PARSERS = {
     "stock_id": clean_text,
     "data_date": parse_date,
@@ -101,4 +112,4 @@ PARSERS = {
 
 def read_cells(rows: DataFrame, *columns: str) -> DataFrame:
     """Replace each of the named text columns by what its parser reads."""
-    return rows.withColumns({column: PARSERS[column](column) for column in columns})
+    return rows.withColumns({column: compiled_apart(PARSERS[column](column)) for column in columns})

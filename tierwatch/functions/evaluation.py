@@ -1,15 +1,23 @@
-"""Keep costly expressions from being evaluated twice.
-
-Spark pushes a filter below the projection that computes its column by copying the expression into the
-filter. For a parser that doubles the work per row. A filter cannot be pushed below a generator.
-"""
+"""Steer how Spark evaluates costly expressions, such as the cell parsers. None of this changes a result."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def compiled_apart(value: Column) -> Column:
+    """``value`` in a generated method of its own, which Spark gives to an expression that occurs twice.
+
+    Five parsers in one method take the JVM seconds to compile, and come close to the size at which it gives up.
+    """
+    return F.greatest(value, value)
+
+
 def once(value: Column) -> Column:
-    """``value`` as a one-row generator, to be named in a ``select`` and filtered on afterwards."""
+    """``value`` as a one-row generator, to be named in a ``select`` and filtered on afterwards.
+
+    Spark pushes a filter below the projection that computes its column by copying the expression into the
+    filter, which doubles the work per row. A filter cannot be pushed below a generator.
+    """
     return F.explode(F.array(value))
 
 

@@ -9,6 +9,8 @@ from tierwatch.functions.cells import SPACE, parse_count
 TOTAL_WORD = "合計"
 ADJUSTMENT_WORD = "調整"
 OPEN_RANGE_WORD = "以上"
+# The total row's label as pages print it.
+TOTAL_LABEL = "合\N{IDEOGRAPHIC SPACE}計"
 
 
 def _has_word(column: str, word: str) -> Column:
@@ -17,7 +19,7 @@ def _has_word(column: str, word: str) -> Column:
 
 
 def is_total(column: str) -> Column:
-    """Whether the label marks the total row, which pages print with a wide space inside the word."""
+    """Whether the label marks the total row, whatever white space stands inside the word."""
     return _has_word(column, TOTAL_WORD)
 
 
@@ -31,6 +33,12 @@ def is_summary(column: str) -> Column:
     return is_total(column) | is_adjustment(column)
 
 
+def bucket_label(min_shares: str, max_shares: str) -> Column:
+    """The label that the source shows for a level with these bounds. A null maximum gives the open range."""
+    upper = F.coalesce(F.concat(F.lit("-"), F.format_number(max_shares, 0)), F.lit(OPEN_RANGE_WORD))
+    return F.concat(F.format_number(min_shares, 0), upper)
+
+
 def bucket_lower_bound(column: str) -> Column:
     """The smallest holding under a label such as ``400,001-600,000`` or ``1,000,001以上``; otherwise 0."""
     start = f"substring_index(substring_index({column}, '-', 1), '{OPEN_RANGE_WORD}', 1)"

@@ -69,7 +69,8 @@ def _summarize(shapes: DataFrame, cluster_no: Column, before: Column) -> tuple[l
     """The indexes of the clusters that have shapes, their means, and the fraction that was elsewhere ``before``."""
     mean = F.expr(f"array({', '.join(f'avg(shape[{index}])' for index in range(TOP_LEVEL))}) AS mean")
     groups = shapes.withColumns({"cluster_no": cluster_no, "before": before}).groupBy("cluster_no")
-    rows = sorted(groups.agg(mean, F.expr("count(*) AS size"), F.expr("count_if(cluster_no <> before) AS moved")).collect())
+    counts = F.expr("count(*) AS size"), F.expr("count_if(cluster_no <> before) AS moved")
+    rows = sorted(groups.agg(mean, *counts).collect())
     moved = sum(row.moved for row in rows) / max(1, sum(row.size for row in rows))
     return [row.cluster_no - 1 for row in rows], np.array([row.mean for row in rows]), moved
 

@@ -18,6 +18,7 @@ from tierwatch.functions.percents import CHANGE_DECIMALS, settled
 from tierwatch.models.components import connected_components
 from tierwatch.models.proximity import pairs_within_reach
 from tierwatch.operators.concentration import Market
+from tierwatch.operators.joins import salted_join
 from tierwatch.storage import materialize
 
 # Shorter blocks than this add more visits than their smaller allowance saves.
@@ -27,15 +28,15 @@ _COPIES_PER_TASK = 64
 
 
 class CoMovement(NamedTuple):
-    """Links between distinct rankings of the weeks. A ranking is named by the lowest code that has it.
+    """Links between distinct rankings of the weeks, each named by the lowest code that has it.
 
-    Securities with the same ranking are searched for once, however many they are.
+    Securities with the same ranking are searched for once, however many they are. ``members`` is
+    ``stock_id, ranking``; ``rankings`` is ``ranking, copies``; ``links`` is ``low, high, correlation``.
     """
 
     members: DataFrame
-    """``stock_id, ranking, copies``, where ``copies`` counts the securities with that ranking."""
+    rankings: DataFrame
     links: DataFrame
-    """``low, high, correlation`` for two different rankings."""
 
 
 def _ranked_changes(market: Market, min_moves: int) -> DataFrame:
@@ -90,7 +91,8 @@ def find_co_movement(
 ) -> CoMovement:
     """Link the securities that have ``min_moves`` non-zero changes and correlate by ``min_correlation``."""
     ranked = materialize(_ranked_changes(market, min_moves))
-    rankings = materialize(ranked.groupBy("ranks").agg(F.min("stock_id").alias("ranking"), F.count("*").alias("copies")))
+    named = ranked.groupBy("ranks").agg(F.min("stock_id").alias("ranking"), F.count("*").alias("copies"))
+    rankings = materialize(named)
     slack = 1 - min_correlation + 10.0**-CHANGE_DECIMALS
     near = pairs_within_reach(_plan_visits(rankings, max(len(market.dates) - 1, 1), slack, cell_size))
     links = near.select(
@@ -98,20 +100,27 @@ def find_co_movement(
         F.greatest("stock_id", "peer_id").alias("high"),
         settled(F.expr("1 - distance * distance / 2")).alias("correlation"),
     )
-    members = ranked.join(rankings, "ranks").drop("ranks")
-    return CoMovement(members, materialize(links.where(F.col("correlation") >= min_correlation).distinct()))
+    return CoMovement(
+        members=salted_join(ranked, rankings, ["ranks"]).select("stock_id", "ranking"),
+        rankings=rankings.drop("ranks"),
+        links=materialize(links.where(F.col("correlation") >= min_correlation).distinct()),
+    )
 
 
 def co_moving_pairs(found: CoMovement) -> DataFrame:
-    """``stock_id_a, stock_id_b, correlation`` for each linked pair of securities, the lower code first."""
-    shared = found.members.where("stock_id = ranking AND copies > 1")
-    links = found.links.union(shared.selectExpr("ranking AS low", "ranking AS high", "1d AS correlation"))
-    members = found.members.withColumn("parts", F.ceil(F.col("copies") / _COPIES_PER_TASK))
-    parts = members.where("stock_id = ranking").selectExpr("ranking AS high", "explode(sequence(0, parts - 1)) AS part")
+    """``stock_id_a, stock_id_b, correlation`` for each linked pair of securities, the lower code first.
+
+    All copies of a ranking are linked to each other, so these pairs are the result and not candidates for it.
+    They are written by many tasks, each with a part of one side.
+    """
+    shared = found.rankings.where("copies > 1").selectExpr("ranking AS low", "ranking AS high", "1d AS correlation")
+    parts = found.rankings.selectExpr("ranking AS high", f"ceil(copies / {_COPIES_PER_TASK}) AS parts")
+    members = materialize(found.members)
+    firsts = found.links.union(shared).join(parts, "high").join(members.toDF("a", "low"), "low")
+    seconds = members.toDF("b", "high").join(parts, "high").withColumn("part", F.expr("pmod(xxhash64(b), parts)"))
     return (
-        links.join(parts, "high")
-        .join(members.selectExpr("ranking AS low", "stock_id AS a"), "low")
-        .join(members.selectExpr("ranking AS high", "pmod(xxhash64(stock_id), parts) AS part", "stock_id AS b"), ["high", "part"])
+        firsts.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+        .join(seconds.hint("merge"), ["high", "part"])
         .where("low <> high OR a < b")
         .selectExpr("least(a, b) AS stock_id_a", "greatest(a, b) AS stock_id_b", "correlation")
     )
@@ -122,15 +131,14 @@ def co_movement_groups(found: CoMovement) -> DataFrame:
 
     Links are counted from the sizes of rankings, so securities that share one are never paired.
     """
-    rankings = found.members.where("stock_id = ranking").drop("stock_id")
     ends = found.links.selectExpr("stack(2, low, high, high, low) AS (ranking, other)")
-    linked = ends.join(rankings.toDF("other", "copies"), "other").groupBy("ranking").agg(F.sum("copies").alias("linked"))
-    roots = connected_components(found.links).toDF("ranking", "root")
+    neighbours = salted_join(ends, found.rankings.toDF("other", "copies"), ["other"])
     nodes = materialize(
-        rankings.join(linked, "ranking", "left")
-        .join(roots, "ranking", "left")
-        .selectExpr("ranking", "copies", "coalesce(root, ranking) AS group_id", "zeroifnull(linked) + copies - 1 AS link_count")
+        found.rankings.join(neighbours.groupBy("ranking").agg(F.sum("copies").alias("others")), "ranking", "left")
+        .withColumn("link_count", F.expr("zeroifnull(others) + copies - 1"))
         .where("link_count > 0")
+        .join(connected_components(found.links).toDF("ranking", "root"), "ranking", "left")
+        .withColumn("group_id", F.coalesce("root", "ranking"))
     )
-    groups = nodes.join(nodes.groupBy("group_id").agg(F.sum("copies").alias("group_size")), "group_id")
-    return found.members.join(groups, "ranking").select("stock_id", "group_id", "group_size", "link_count")
+    groups = salted_join(nodes, nodes.groupBy("group_id").agg(F.sum("copies").alias("group_size")), ["group_id"])
+    return salted_join(found.members, groups, ["ranking"]).select("stock_id", "group_id", "group_size", "link_count")

@@ -7,6 +7,7 @@ each step needs only a minimum per node, so a hub's neighbours are never gathere
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierwatch.operators.joins import salted_join
 from tierwatch.storage import materialize
 
 
@@ -16,13 +17,13 @@ def _least_neighbour(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its least one."""
-    linked = edges.join(_least_neighbour(edges, "low"), "low", "left")
+    linked = salted_join(edges, _least_neighbour(edges, "low"), ["low"], "left")
     return linked.selectExpr("high", "coalesce(least, low) AS low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and its smaller neighbours, to the least of them."""
-    linked = edges.join(_least_neighbour(edges, "high"), "high")
+    linked = salted_join(edges, _least_neighbour(edges, "high"), ["high"])
     return linked.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
 
 
@@ -39,5 +40,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.select("high", "low")
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.toDF("node", "root")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tierwatch.models.matrices import as_matrix
 from tierwatch.models.proximity import RESIDENTS_PER_TILE, close_pairs, pairs_within_reach
+from tierwatch.operators.joins import salted_join
 from tierwatch.operators.ranking import top_rows
 from tierwatch.storage import materialize
 
@@ -97,7 +98,7 @@ def nearest_peers(shapes: DataFrame, peers: int = 5, cell_size: int = 256) -> Da
     found = pairs_within_reach(_plan_visits(searched.drop("rank_no"), peers, cell_size), nearest=peers)
 
     stand_ins = searched.selectExpr("vector", "stock_id AS peer_id", "0d AS distance")
-    copies = vectors.join(searched, "stock_id", "left_anti").join(stand_ins, "vector").drop("vector")
+    copies = salted_join(vectors.join(searched, "stock_id", "left_anti"), stand_ins, ["vector"]).drop("vector")
     candidates = found.unionByName(copies).withColumn("distance", F.round("distance", DISTANCE_DECIMALS))
     nearest = top_rows(candidates, peers, ["distance", "peer_id"], by=["stock_id"])
     return nearest.select("stock_id", "rank_no", "peer_id", "distance")

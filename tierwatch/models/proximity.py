@@ -7,7 +7,7 @@ meet. A crowded cell is cut into tiles on both sides, so no task grows with it.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tierwatch.models.matrices import as_matrix
@@ -16,6 +16,8 @@ from tierwatch.storage import materialize
 RESIDENTS_PER_TILE = 2048
 VISITORS_PER_RESIDENT = 16
 
+# Three integers each. With more cells the join shuffles both sides, and Spark splits its skewed partitions.
+_MAX_BROADCAST_CELLS = 1_000_000
 _CHUNK_ROWS = 512
 # Covers the floating-point error of squared distances taken from inner products.
 _TOLERANCE = 1e-12
@@ -38,8 +40,25 @@ def close_pairs(
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
-def _parts(rows: Column, size: int) -> Column:
-    return F.ceil(rows / size).cast("int")
+def _grids(residents: DataFrame, visitors: DataFrame, tile_size: int) -> DataFrame:
+    """For each cell in which anyone meets, into how many ``rows`` and ``columns`` of tiles it is cut."""
+    stays = residents.selectExpr("cell", "true AS at_home").union(visitors.selectExpr("cell", "false AS at_home"))
+    sizes = stays.groupBy("cell").agg(
+        F.expr(f"ceil(count_if(NOT at_home) / {tile_size * VISITORS_PER_RESIDENT}) AS rows"),
+        F.expr(f"ceil(count_if(at_home) / {tile_size}) AS columns"),
+    )
+    grids = materialize(sizes.where("rows > 0 AND columns > 0"))
+    return F.broadcast(grids) if grids.count() <= _MAX_BROADCAST_CELLS else grids
+
+
+def _tiled(side: DataFrame, grids: DataFrame, dealt_over: str, copied_over: str) -> GroupedData:
+    """One side of the meeting by tile: dealt along one axis of its cell's grid, and copied along the other."""
+    return (
+        side.join(grids, "cell")
+        .withColumn(dealt_over, F.pmod(F.xxhash64(side.columns[0]), dealt_over))
+        .withColumn(copied_over, F.expr(f"explode(sequence(0, {copied_over} - 1))"))
+        .groupBy("cell", "rows", "columns")
+    )
 
 
 def pairs_within_reach(points: DataFrame, nearest: int | None = None, tile_size: int = RESIDENTS_PER_TILE) -> DataFrame:
@@ -48,29 +67,21 @@ def pairs_within_reach(points: DataFrame, nearest: int | None = None, tile_size:
     A pair comes once for each cell in which it meets. With ``nearest``, each tile gives a point only that
     many peers, which is enough to find its nearest over all tiles.
     """
-    points = materialize(points)
-    residents = points.select("stock_id", "vector", F.explode("home").alias("cell"))
-    visitors = points.select("stock_id", "vector", "reach", F.explode("visits").alias("cell"))
-    stays = residents.selectExpr("cell", "true AS at_home").union(visitors.selectExpr("cell", "false AS at_home"))
-    grids = stays.groupBy("cell").agg(
-        _parts(F.count_if("at_home"), tile_size).alias("columns"),
-        _parts(F.count_if(~F.col("at_home")), tile_size * VISITORS_PER_RESIDENT).alias("rows"),
-    )
-    grids = grids.where("columns > 0 AND rows > 0")
-
-    def tiled(side: DataFrame, split: str, copied: str):
-        placed = side.join(grids, "cell").withColumn(split, F.pmod(F.xxhash64("stock_id"), split).cast("int"))
-        copies = placed.withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
-        return copies.toDF(*copies.columns).groupBy("cell", "rows", "columns")
 
     def compare(visiting: pa.Table, resident: pa.Table) -> pa.Table:
         rows, columns, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
         if len(visiting) and len(resident):
-            vectors = as_matrix(visiting["vector"]), as_matrix(resident["vector"])
+            vectors = as_matrix(visiting["own_vector"]), as_matrix(resident["peer_vector"])
             with_itself = None if nearest is None else nearest + 1
-            rows, columns, distance = close_pairs(*vectors, visiting["reach"].to_numpy(), with_itself)
-        ends = {"stock_id": visiting["stock_id"].take(rows), "peer_id": resident["stock_id"].take(columns)}
+            rows, columns, distance = close_pairs(*vectors, visiting["own_reach"].to_numpy(), with_itself)
+        ends = {"stock_id": visiting["own_id"].take(rows), "peer_id": resident["peer_id"].take(columns)}
         return pa.table({**ends, "distance": distance})
 
-    tiles = tiled(visitors, "rows", "columns").cogroup(tiled(residents, "columns", "rows"))
+    points = materialize(points)
+    residents = points.selectExpr("stock_id AS peer_id", "vector AS peer_vector", "explode(home) AS cell")
+    visitors = points.selectExpr(
+        "stock_id AS own_id", "vector AS own_vector", "reach AS own_reach", "explode(visits) AS cell"
+    )
+    grids = _grids(residents, visitors, tile_size)
+    tiles = _tiled(visitors, grids, "rows", "columns").cogroup(_tiled(residents, grids, "columns", "rows"))
     return tiles.applyInArrow(compare, "stock_id string, peer_id string, distance double").where("stock_id <> peer_id")

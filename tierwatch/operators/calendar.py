@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwatch.functions.dates import date_array, date_key
 
 
 def distinct_dates(rows: DataFrame, column: str = "data_date") -> list[date]:
-    """The dates in ``rows``, oldest first."""
-    return sorted(day for day, in rows.select(column).distinct().collect())
+    """The dates in ``rows``, oldest first and without null."""
+    return sorted(day for (day,) in rows.select(column).distinct().collect() if day)
 
 
 def with_calendar(series: DataFrame, dates: Sequence[date]) -> DataFrame:

@@ -11,11 +11,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwatch.functions.dates import on_dates
+from tierwatch.functions.cells import read_cells
 from tierwatch.functions.percents import percent, point_change, settled
 from tierwatch.levels import BUCKET_LEVELS, SERIES_KEY, TIER_PERCENTS, TIERS, TOP_LEVEL, TOTAL_LEVEL
 from tierwatch.operators.calendar import distinct_dates, on_previous_date, with_calendar
-from tierwatch.operators.cleaning import Codes, keep_last, select_securities
+from tierwatch.operators.cleaning import Codes, drop_keyless, keep_last, select_securities
+from tierwatch.operators.snapshots import Snapshots
 from tierwatch.storage import materialize
 
 Tiers = Mapping[int | str, int]
@@ -79,6 +80,11 @@ def merge_tier_sums(partial: DataFrame) -> DataFrame:
     )
 
 
+def text_tier_sums(snapshot_rows: DataFrame) -> DataFrame:
+    """``tier_sums`` of text rows. They are summed by spelling first, so a key is read once and not 16 times."""
+    return merge_tier_sums(drop_keyless(tier_sums(read_cells(snapshot_rows, "level_no", "shares"))))
+
+
 def market_concentration(sums: DataFrame, tiers: Tiers = TIERS, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Tier shares, total and percents as the change report has them: 0 without a usable published total."""
     total = total_shares(fallback=False)
@@ -116,16 +122,16 @@ class Market:
     dates: list[date]
 
     @classmethod
-    def of(cls, snapshots: DataFrame) -> "Market":
-        """All stored weeks. The snapshots are read once, however many analyses follow."""
-        sums = materialize(tier_sums(snapshots))
+    def of(cls, sums: DataFrame) -> "Market":
+        """All weeks of ``sums``, which are computed once however many analyses follow."""
+        sums = materialize(sums)
         return cls(sums, distinct_dates(sums))
 
     @classmethod
-    def latest(cls, snapshots: DataFrame, count: int = 2, tiers: Tiers = TIERS) -> "Market":
+    def latest(cls, snapshots: Snapshots, count: int = 2, tiers: Tiers = TIERS) -> "Market":
         """Only the whole market's newest ``count`` dates, or as many as there are."""
-        dates = distinct_dates(snapshots)[-count:]
-        return cls(tier_sums(snapshots.where(on_dates(dates)), tiers), dates)
+        dates = snapshots.dates()[-count:]
+        return cls(tier_sums(snapshots.read(dates), tiers), dates)
 
     def trend(self) -> DataFrame:
         """``trend_concentration`` with ``date_no`` and ``prev_date``."""

@@ -119,7 +119,8 @@ def ownership_gini(distributions: DataFrame) -> DataFrame:
     return (
         totals.where("size(levels) > 0")
         .withColumn("walk", F.expr(walk))
-        .selectExpr(*SERIES_KEY, "1 - walk.area AS gini", "1 / walk.herfindahl AS effective_holders", "walk.median_level")
+        .selectExpr(*SERIES_KEY, "walk.*")
+        .selectExpr(*SERIES_KEY, "1 - area AS gini", "1 / herfindahl AS effective_holders", "median_level")
     )
 
 

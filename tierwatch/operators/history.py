@@ -1,18 +1,22 @@
-"""Merge history: one row per security, date and label, and the lists of what is still to be fetched."""
-
-from collections.abc import Sequence
-from datetime import date
+"""Merge history to one row per security, date and label, and tell how it came about."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwatch.functions.cells import read_cells
-from tierwatch.functions.dates import date_array
-from tierwatch.functions.labels import is_summary
-from tierwatch.levels import BUCKET_LEVELS, FIGURES, HISTORY_COLUMNS, HISTORY_KEY, SERIES_KEY
+from tierwatch.functions.labels import TOTAL_LABEL, bucket_label
+from tierwatch.levels import (
+    BUCKET_LEVELS,
+    FIGURES,
+    HISTORY_COLUMNS,
+    HISTORY_KEY,
+    SERIES_KEY,
+    SNAPSHOT_KEY,
+    STORED_LEVELS,
+    TOTAL_LEVEL,
+)
 from tierwatch.operators.calendar import distinct_dates, with_calendar
-from tierwatch.operators.cleaning import keep_last, select_securities
-from tierwatch.operators.ordered import changed_rows
+from tierwatch.operators.cleaning import keep_last, select_levels, typed_history
+from tierwatch.operators.ordered import balanced_block, changed_rows
 from tierwatch.storage import materialize
 
 # Of two page rows for one key, the greater in these columns wins, in whatever order they arrive.
@@ -29,7 +33,8 @@ def compact_history(history: DataFrame) -> DataFrame:
 
 def newest_page_rows(rows: DataFrame) -> DataFrame:
     """Store rows from the rows of fetched pages: the one with the highest precedence for each key."""
-    return keep_last(rows, HISTORY_KEY, PRECEDENCE).selectExpr(*HISTORY_COLUMNS, "bigint(NULL) AS versions", *PRECEDENCE)
+    newest = keep_last(rows, HISTORY_KEY, PRECEDENCE)
+    return newest.selectExpr(*HISTORY_COLUMNS, "bigint(NULL) AS versions", *PRECEDENCE)
 
 
 def _join_on_key(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
@@ -70,41 +75,28 @@ def stored_dates(history: DataFrame) -> DataFrame:
     return history.select(*SERIES_KEY).distinct()
 
 
-def missing_dates(codes: DataFrame, calendar: Sequence[date], history: DataFrame, incremental: bool = True) -> DataFrame:
-    """Each code with each calendar date that history lacks for it; with all of them unless ``incremental``."""
-    pairs = codes.select("stock_id", F.explode(date_array(calendar)).alias("data_date"))
-    if not incremental:
-        return pairs
-    return pairs.join(select_securities(stored_dates(history), codes), SERIES_KEY, "left_anti")
-
-
-def mark_fetched(pairs: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add ``has_page``: whether any page has been fetched for the security and date, good or not."""
-    fetched = stored_dates(read_cells(pages, "stock_id")).withColumn("has_page", F.lit(True))
-    return pairs.join(fetched, SERIES_KEY, "left").fillna({"has_page": False})
-
-
-def refetch_list(rows: DataFrame) -> DataFrame:
-    """The securities and dates for which no single page had all levels.
+def history_from_snapshots(snapshots: DataFrame, history: DataFrame, holding_levels: DataFrame) -> DataFrame:
+    """Typed history rows for the securities and dates that history lacks and the snapshots hold in full.
 
-    ``rows`` are page rows that include the pages which yielded nothing.
+    In full means that the first stored row of each of the 15 levels and of the total has readable figures.
     """
-    bucket = F.when(~is_summary("level_label"), F.col("level_label"))
-    pages = rows.groupBy(*SERIES_KEY, "page_id", "fetched_at").agg(F.count_distinct(bucket).alias("buckets"))
+    first = snapshots.withColumn("age", -F.col("row_id"))
+    levels = keep_last(select_levels(first, STORED_LEVELS), SNAPSHOT_KEY, ["age"]).dropna(subset=FIGURES)
+    lacking = levels.join(stored_dates(history), SERIES_KEY, "left_anti")
+    label = F.when(F.col("level_no") == TOTAL_LEVEL, TOTAL_LABEL).otherwise(bucket_label("min_shares", "max_shares"))
     return (
-        pages.groupBy(*SERIES_KEY)
-        .agg(
-            F.count("*").alias("attempts"),
-            F.max("buckets").cast("int").alias("best_buckets"),
-            F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("last_page_id"),
-        )
-        .where(F.col("stock_id").isNotNull() & (F.col("best_buckets") < len(BUCKET_LEVELS)))
+        lacking.join(F.broadcast(select_levels(holding_levels, BUCKET_LEVELS)), "level_no", "left")
+        .withColumns({"level_label": label, "seq_no": F.least("level_no", F.lit(len(STORED_LEVELS)))})
+        .withColumn("levels", F.count("level_label").over(Window.partitionBy(*SERIES_KEY)))
+        .where(F.col("levels") == len(STORED_LEVELS))
+        .select("row_id", *HISTORY_COLUMNS)
     )
 
 
-def history_revisions(history: DataFrame) -> DataFrame:
-    """Each appended row that changed a figure of its key, beside the row before it."""
-    return changed_rows(history.drop("seq_no"), HISTORY_KEY, "row_id", FIGURES).selectExpr(
+def history_revisions(history_rows: DataFrame) -> DataFrame:
+    """Each appended text row that changed a figure of its key, typed, beside the row before it."""
+    block = balanced_block(history_rows, "row_id")
+    return changed_rows(typed_history(history_rows), HISTORY_KEY, "row_id", FIGURES, block).selectExpr(
         "row_id",
         "previous.row_id AS prev_row_id",
         *HISTORY_KEY,

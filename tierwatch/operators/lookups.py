@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tierwatch.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_day
 from tierwatch.functions.percents import band_percent
 from tierwatch.levels import SERIES_KEY, TIER_PERCENTS
+from tierwatch.operators.joins import salted_join
 from tierwatch.operators.ordered import asof_join
 from tierwatch.operators.profile import PROFILE_MEASURES, as_doubles
 
@@ -16,7 +17,7 @@ def lookup_dates(requests: DataFrame, profile: DataFrame) -> DataFrame:
     """The profile on exactly the ``wanted_date``, with the 400 to 999 lot band, or ``found`` false."""
     answers = profile.withColumnRenamed("data_date", "wanted_date")
     return as_doubles(
-        requests.join(answers, ["stock_id", "wanted_date"], "left").select(
+        salted_join(requests, answers, ["stock_id", "wanted_date"], "left").select(
             "request_id",
             "stock_id",
             "wanted_date",

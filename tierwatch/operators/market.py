@@ -10,6 +10,7 @@ from tierwatch.levels import SERIES_KEY, TIER_PERCENTS, TIERS, TOP_LEVEL, TOTAL_
 from tierwatch.operators.calendar import on_previous_date
 from tierwatch.operators.cleaning import select_securities
 from tierwatch.operators.concentration import Market
+from tierwatch.operators.joins import salted_join
 from tierwatch.operators.ranking import aggregate_with_median, number_rows
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
@@ -18,7 +19,7 @@ PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 def market_breadth(market: Market, securities: DataFrame | None) -> DataFrame:
     """Per date, in how many securities large holders gained or lost, and the running balance of the two."""
     days = aggregate_with_median(
-        select_securities(market.changes(), securities).select("data_date", "change"),
+        select_securities(market.changes(), securities).select(*SERIES_KEY, "change"),
         ["data_date"],
         "change",
         "median_change",
@@ -38,7 +39,7 @@ def concentration_ranks(market: Market, securities: DataFrame | None) -> DataFra
     values = trend.select(*SERIES_KEY, "prev_date", settled("pct_1000").alias("pct_1000"))
     places = number_rows(values, [F.desc("pct_1000"), "stock_id"], ["data_date"], name="place", size="securities")
     ranks = places.groupBy("data_date", "pct_1000").agg(F.min("place").alias("rank_no"))
-    return places.join(ranks, ["data_date", "pct_1000"]).select(
+    return salted_join(places, ranks, ["data_date", "pct_1000"]).select(
         "data_date",
         "stock_id",
         "pct_1000",
@@ -57,7 +58,7 @@ def concentration_quantiles(
         F.count("*").alias("value_count"),
         *(F.percentile_approx(name, fractions, accuracy).alias(name) for name in TIER_PERCENTS),
     )
-    cells = [f"{lots}, {percentile}, pct_{lots}[{index}]" for lots in TIERS for index, percentile in enumerate(percentiles)]
+    cells = [f"{lots}, {each}, pct_{lots}[{index}]" for lots in TIERS for index, each in enumerate(percentiles)]
     return summaries.selectExpr(
         "data_date", f"stack({len(cells)}, {', '.join(cells)}) AS (tier, percentile, estimate)", "value_count"
     )

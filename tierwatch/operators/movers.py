@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tierwatch.functions.dates import on_dates
 from tierwatch.functions.percents import format_percent, point_change, settled
 from tierwatch.levels import SERIES_KEY, TIER_PERCENTS, TIERS
-from tierwatch.operators.calendar import distinct_dates, on_previous_date, with_calendar
+from tierwatch.operators.calendar import on_previous_date, with_calendar
 from tierwatch.operators.cleaning import select_securities
 from tierwatch.operators.concentration import Market, Tiers, market_concentration, tier_sums, trend_concentration
+from tierwatch.operators.joins import salted_join
 from tierwatch.operators.ranking import aggregate_with_median, number_rows, top_rows
+from tierwatch.operators.snapshots import Snapshots
 
 DIFFS = [f"diff_{lots}" for lots in TIERS]
 REPORT_MEASURES = [*(f"{name}_{period}" for period in ("curr", "prev") for name in TIER_PERCENTS), *DIFFS]
@@ -35,28 +37,29 @@ def join_periods(series: DataFrame, measures: Sequence[str], by: Sequence[str] =
     ).dropna(subset="prev_date")
 
 
-def attach_names(rows: DataFrame, securities: DataFrame | None) -> DataFrame:
+def attach_names(rows: DataFrame, securities: DataFrame | None, hot_codes: bool = False) -> DataFrame:
     """Keep the listed securities and add their names. Without a list all stay, unnamed.
 
-    The list grows with the market, so Spark decides from its size whether to broadcast it.
+    The list grows with the market, so Spark decides from its size whether to broadcast it. Pass ``hot_codes``
+    where a code can have more rows than there are dates.
     """
     if securities is None:
         return rows.withColumn("stock_name", F.lit(None).cast("string"))
-    return rows.join(securities.select("stock_id", "stock_name"), "stock_id")
+    names = securities.select("stock_id", "stock_name")
+    return salted_join(rows, names, ["stock_id"]) if hot_codes else rows.join(names, "stock_id")
 
 
-def compare_periods(
-    concentration: DataFrame, securities: DataFrame | None, tiers: Tiers = TIERS, by: Sequence[str] = ()
-) -> DataFrame:
-    """Unranked report rows from ``market_concentration`` rows that have a ``prev_date`` column."""
+def compare_periods(concentration: DataFrame, tiers: Tiers = TIERS, by: Sequence[str] = ()) -> DataFrame:
+    """Both periods and each ``diff_<tier>``, from ``market_concentration`` rows that have a ``prev_date``."""
     measures = ["total_shares", *(f"{kind}_{tier}" for kind in ("shares", "pct") for tier in tiers)]
     diffs = {f"diff_{tier}": point_change(f"pct_{tier}") for tier in tiers}
-    return attach_names(join_periods(concentration, measures, by).withColumns(diffs), securities)
+    return join_periods(concentration, measures, by).withColumns(diffs)
 
 
 def period_changes(market: Market, securities: DataFrame | None, tiers: Tiers = TIERS) -> DataFrame:
-    """``compare_periods`` for each of the market's dates but the oldest."""
-    return compare_periods(with_calendar(market_concentration(market.sums, tiers), market.dates), securities, tiers)
+    """Unranked report rows for each of the market's dates but the oldest."""
+    concentration = with_calendar(market_concentration(market.sums, tiers), market.dates)
+    return attach_names(compare_periods(concentration, tiers), securities)
 
 
 def _by_change(diff: str) -> list[Column | str]:
@@ -94,12 +97,12 @@ def display_columns(report: DataFrame, tier: int = 100) -> DataFrame:
     ).orderBy("rank_no")
 
 
-def top_gainers(snapshots: DataFrame, securities: DataFrame | None, count: int = 20) -> DataFrame:
+def top_gainers(snapshots: Snapshots, securities: DataFrame | None, count: int = 20) -> DataFrame:
     """The head of the newest change report, formatted."""
     return display_columns(top_n(period_changes(Market.latest(snapshots), securities), count)).limit(count)
 
 
-def top_movers(snapshots: DataFrame, securities: DataFrame | None, min_level: int = 12, count: int = 10) -> DataFrame:
+def top_movers(snapshots: Snapshots, securities: DataFrame | None, min_level: int = 12, count: int = 10) -> DataFrame:
     """The securities whose holders from ``min_level`` up gained most since the previous snapshot."""
     tiers = {"chosen": min_level}
     changes = period_changes(Market.latest(snapshots, tiers=tiers), securities, tiers)
@@ -115,19 +118,19 @@ def top_movers(snapshots: DataFrame, securities: DataFrame | None, min_level: in
 
 
 def multi_week_change(
-    snapshots: DataFrame, securities: DataFrame | None, horizons: Sequence[int] = (4, 13, 26)
+    snapshots: Snapshots, securities: DataFrame | None, horizons: Sequence[int] = (4, 13, 26)
 ) -> DataFrame:
     """Rank securities by the move in their trend over each horizon, given in weeks.
 
     A horizon starts on the latest stored date that is at least that old, and is left out if there is none.
     Only those dates and the newest are aggregated.
     """
-    dates = distinct_dates(snapshots)
+    dates = snapshots.dates()
     bases = {
         weeks: max((day for day in dates if dates[-1] - day >= timedelta(weeks=weeks)), default=None)
         for weeks in horizons
     }
-    needed = snapshots.where(on_dates({*dates[-1:], *filter(None, bases.values())}))
+    needed = snapshots.read({*dates[-1:], *filter(None, bases.values())})
     points = F.collect_list(F.struct("data_date", F.struct(*TIER_PERCENTS))).over(Window.partitionBy("stock_id"))
     series = trend_concentration(tier_sums(needed)).withColumn("by_date", F.map_from_entries(points))
     current = select_securities(series.where(on_dates(dates[-1:])), securities)
@@ -185,7 +188,7 @@ def watchlist_follow_through(
     cohorts = (
         moves.join(reported, SERIES_KEY, "left_semi")
         .join(chosen, SERIES_KEY, "left")
-        .selectExpr("data_date", "coalesce(cohort, 'other') AS cohort", "move")
+        .selectExpr(*SERIES_KEY, "coalesce(cohort, 'other') AS cohort", "move")
     )
     return aggregate_with_median(
         cohorts,

@@ -6,27 +6,33 @@ from math import isqrt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierwatch.operators.joins import salted_join
 
-def changed_rows(rows: DataFrame, by: Sequence[str], order: str, values: Sequence[str]) -> DataFrame:
+
+def balanced_block(rows: DataFrame, order: str) -> int:
+    """The block width for the integer column ``order`` at which there are as many blocks as values in one."""
+    low, high = rows.agg(F.min(order), F.max(order)).first()
+    return isqrt((high or 0) - (low or 0)) + 1
+
+
+def changed_rows(rows: DataFrame, by: Sequence[str], order: str, values: Sequence[str], block: int) -> DataFrame:
     """The rows whose ``values`` differ from those of the row before, which is added as struct ``previous``.
 
-    ``order`` is a unique integer. Its range is cut into blocks as wide as its square root, and rows are
-    compared within their block first. Only the first and last row of each block then meet the rest of the
-    key, so neither window holds more than twice that square root.
+    ``order`` is a unique integer. Its range is cut into blocks of width ``block``, and rows are compared
+    within their block first. Only the first and last row of each block then meet the rest of the key.
     """
-    low, high = rows.agg(F.min(order), F.max(order)).first()
-    block = F.expr(f"{order} div {isqrt((high or 0) - (low or 0)) + 1}")
+    block_no = F.expr(f"{order} div {block}")
     row = F.struct(order, *values)
     differs = F.expr(" OR ".join(f"previous.{value} IS DISTINCT FROM {value}" for value in values))
 
-    in_block = Window.partitionBy(*by, block).orderBy(order)
+    in_block = Window.partitionBy(*by, block_no).orderBy(order)
     compared = rows.withColumns(
         {
             "previous": F.lag(row).over(in_block),
             "_edge": F.lag(order).over(in_block).isNull() | F.lead(order).over(in_block).isNull(),
         }
     )
-    among_edges = Window.partitionBy(*by, F.when(~F.col("_edge"), block)).orderBy(order)
+    among_edges = Window.partitionBy(*by, F.when(~F.col("_edge"), block_no)).orderBy(order)
     return (
         compared.where(F.col("_edge") | differs)
         .withColumn("previous", F.coalesce("previous", F.lag(row).over(among_edges)))
@@ -60,4 +66,4 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], on: str, blo
         found = F.coalesce(latest.over(Window.partitionBy(*by, "_block").orderBy(on)), "_carried")
 
     matches = line.select(*by, on, found.alias("_match"))
-    return left.join(matches, [*by, on], "left").select(*left.columns, "_match.*")
+    return salted_join(left, matches, [*by, on], "left").select(*left.columns, "_match.*")

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwatch.functions.cells import PARSERS, clean_text, read_cells
+from tierwatch.functions.evaluation import compiled_apart
 from tierwatch.functions.labels import bucket_lower_bound, is_adjustment, is_total
 from tierwatch.levels import (
     ADJUSTMENT_LEVEL,
@@ -14,18 +15,24 @@ from tierwatch.levels import (
     SERIES_KEY,
     SNAPSHOT_KEY,
     STORED_LEVELS,
+    TIERS,
     TOTAL_LEVEL,
 )
 from tierwatch.operators.cleaning import select_levels
+from tierwatch.operators.concentration import market_concentration, tier_sums
+from tierwatch.operators.joins import salted_join
+from tierwatch.storage import materialize
+
+
+def _unless_readable(column: str) -> Column:
+    return F.when(compiled_apart(PARSERS[column](column)).isNull(), F.coalesce(column, F.lit("")))
 
 
 def cell_parse_audit(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each text column, how many cells read, are blank or are garbage, and the commonest garbage."""
-    # A cell's flaw is null if it reads, empty if it is blank, and otherwise its trimmed text.
-    unread = rows.select(
-        *(F.when(PARSERS[name](name).isNull(), F.coalesce(name, F.lit(""))).alias(name) for name in columns)
-    )
+    unread = rows.select(*(_unless_readable(name).alias(name) for name in columns))
     spellings = unread.unpivot([], list(columns), "column_name", "cell").groupBy("column_name", "cell").count()
+    # A cell's flaw is null if it reads, empty if it is blank, and otherwise its trimmed text.
     flaw = F.when(F.col("cell").isNotNull(), F.coalesce(clean_text("cell"), F.lit("")))
     counts = spellings.groupBy("column_name", flaw.alias("flaw")).agg(F.sum("count").alias("count"))
     every_column = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
@@ -39,7 +46,8 @@ def cell_parse_audit(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def classify_labels(rows: DataFrame, holding_levels: DataFrame) -> DataFrame:
     """Add the ``lower_bound``, ``kind`` and ``level_no`` that each row's trimmed ``level_label`` stands for."""
-    starts = holding_levels.groupBy(F.col("min_shares").alias("lower_bound")).agg(F.min("level_no").alias("bucket"))
+    levels = select_levels(holding_levels, BUCKET_LEVELS).groupBy("min_shares").min("level_no")
+    starts = F.broadcast(levels.toDF("lower_bound", "bucket"))
     bounded = rows.withColumn("lower_bound", bucket_lower_bound("level_label")).join(starts, "lower_bound", "left")
     kind = (
         F.when(is_total("level_label"), "total")
@@ -47,7 +55,7 @@ def classify_labels(rows: DataFrame, holding_levels: DataFrame) -> DataFrame:
         .when(F.col("bucket").isNotNull(), "bucket")
         .otherwise("unknown")
     )
-    level = F.expr(f"CASE kind WHEN 'total' THEN {TOTAL_LEVEL} WHEN 'adjustment' THEN {ADJUSTMENT_LEVEL} ELSE bucket END")
+    level = F.expr(f"decode(kind, 'total', {TOTAL_LEVEL}, 'adjustment', {ADJUSTMENT_LEVEL}, bucket)")
     return bounded.withColumn("kind", kind).withColumn("level_no", level).drop("bucket")
 
 
@@ -62,7 +70,8 @@ def _level_facts(snapshots: DataFrame, holding_levels: DataFrame) -> DataFrame:
     """All that the checks need to know of a distribution, as one row of fixed width."""
     scale = F.broadcast(select_levels(holding_levels, BUCKET_LEVELS))
     rows = select_levels(snapshots, STORED_LEVELS).join(scale, "level_no", "left")
-    holders = "CAST(holders AS DECIMAL(16, 0))"
+    # A product that is too large for a double to hold exactly is larger than any count of shares.
+    holders = "double(holders)"
 
     def per_level(template: str) -> str:
         return f"array({', '.join(template.format(level=f'level_no = {level}') for level in STORED_LEVELS)})"
@@ -86,9 +95,8 @@ def snapshot_reconciliation(snapshots: DataFrame, holding_levels: DataFrame) ->
     match their published percents, and hold as many shares as their holders can.
     """
     total = "element_at(shares, -1)"
-    scaled = "(CAST(held AS DECIMAL(16, 0)) * 10000)"
-    cut_off = f"{scaled} - {scaled} % {total}"
-    wrong_percents = f"zip_with(shares, percents, (held, pct) -> {cut_off} <> pct * 100 * {total})"
+    cut_off = f"(held * 100 - pct * {total}) * IF(held < 0, -100, 100)"
+    wrong_percents = f"zip_with(shares, percents, (held, pct) -> {cut_off} < 0 OR {cut_off} >= {total})"
     checks = f"""
         IF(array_min(copies) <> 1 OR array_max(copies) <> 1 OR unreadable > 0,
            map('missing_level', size(filter(copies, n -> n = 0)),
@@ -131,6 +139,28 @@ def source_disagreements(snapshots: DataFrame, history: DataFrame, holding_level
     ).dropna(subset="finding")
 
 
+def file_drift(file_rows: DataFrame, central_sums: DataFrame) -> DataFrame:
+    """Per snapshot file, how many securities agree with the central snapshots, differ, or are not in them.
+
+    They agree if the tiers' shares and the total are equal. ``largest_gap`` is the most by which a security's
+    100-lot percent is off, and so how far a report made from the file can mislead.
+    """
+    keys = ["file_path", *SERIES_KEY]
+    figures = F.struct(*(f"shares_{lots}" for lots in TIERS), "total_shares", "pct_100")
+    copies = market_concentration(tier_sums(file_rows, keys=keys), keys=keys).select(*keys, figures.alias("copy"))
+    central = market_concentration(central_sums).select(*SERIES_KEY, figures.alias("central"))
+    return (
+        salted_join(materialize(copies), central, SERIES_KEY, "left")
+        .groupBy("file_path", F.col("data_date").alias("file_date"))
+        .agg(
+            F.expr("count_if(copy = central) AS agreeing"),
+            F.expr("count_if(copy <> central) AS differing"),
+            F.expr("count_if(central IS NULL) AS unknown"),
+            F.expr("max(abs(copy.pct_100 - central.pct_100)) AS largest_gap"),
+        )
+    )
+
+
 def listing_gaps(security_list: DataFrame, snapshot_rows: DataFrame, history_rows: DataFrame) -> DataFrame:
     """The codes that one of the three text tables lacks.
 

@@ -59,8 +59,9 @@ def top_rows(rows: DataFrame, count: int, order: Sequence[Column | str], by: Seq
 def aggregate_with_median(rows: DataFrame, by: Sequence[str], value: str, name: str, *others: Column) -> DataFrame:
     """Per group, the aggregates ``others`` and the exact median of the non-null column ``value``.
 
-    Spark's own ``median`` holds all of a group's distinct values in the memory of one task.
+    Spark's own ``median`` holds all of a group's distinct values in the memory of one task. The rows
+    should be distinct: their other columns break ties, which lets a very common value span several slices.
     """
-    numbered = number_rows(rows, [value], by, name="_place", size="_count")
+    numbered = number_rows(rows, [value, *rows.drop(value, *by).columns], by, name="_place", size="_count")
     middle = F.expr(f"avg({value}) FILTER (WHERE 2 * _place BETWEEN _count AND _count + 2)")
     return numbered.groupBy(*by).agg(*others, middle.alias(name))

@@ -12,6 +12,7 @@ from tierwatch.operators import history as merge
 from tierwatch.operators.calendar import distinct_dates
 from tierwatch.operators.cleaning import Codes, code_table, keyless_rows, typed_history
 from tierwatch.operators.movers import WATCHLIST_SIZE, watchlist
+from tierwatch.operators.worklists import missing_dates
 from tierwatch.plans.reports import scan_report
 from tierwatch.sinks.csv import read_csv, write_csv_per
 from tierwatch.sinks.dated import DatedTable
@@ -77,7 +78,7 @@ def refresh_history(codes: Codes, pages: DataFrame, store: DatedTable, increment
     """
     store.finish_rewrite()
     calendar = offered_dates(pages)
-    wanted = materialize(merge.missing_dates(code_table(store.spark, codes), calendar, store.read(calendar), incremental))
+    wanted = materialize(missing_dates(code_table(store.spark, codes), calendar, store.read(calendar), incremental))
     wanted_pages = pages.withColumn("stock_id", clean_text("stock_id")).join(wanted, SERIES_KEY, "left_semi")
     incoming = materialize(merge.newest_page_rows(page_rows(wanted_pages)))
     if incremental:
@@ -93,6 +94,14 @@ def refresh_watchlist(report_path: str, pages: DataFrame, store: DatedTable, siz
     return refresh_history(watchlist(scan_report(store.spark, report_path), size).select("stock_id"), pages, store)
 
 
+def fill_from_snapshots(snapshots: DataFrame, holding_levels: DataFrame, store: DatedTable) -> DataFrame:
+    """Add the dates that the store lacks from complete snapshots, which saves fetching them. Returns the new rows."""
+    store.finish_rewrite()
+    added = materialize(merge.compact_history(merge.history_from_snapshots(snapshots, store.read(), holding_levels)))
+    store.append(added)
+    return added
+
+
 def export_history(history: DataFrame, folder: str) -> DataFrame:
     """Write merged history as one CSV file per security, and return a manifest of the files as read back."""
     headers = {column: header for column, (header, _) in EXPORT_COLUMNS.items()}

@@ -10,6 +10,7 @@ from tierwatch import storage
 from tierwatch.levels import SERIES_KEY
 from tierwatch.operators import movers
 from tierwatch.operators.concentration import Market, market_concentration, tier_sums
+from tierwatch.operators.snapshots import Snapshots
 from tierwatch.sinks.csv import read_csv, write_csv, write_csv_per
 from tierwatch.sinks.dated import DatedTable
 from tierwatch.sinks.tables import empty_table, write_table
@@ -50,25 +51,19 @@ def watchlist_codes(report: DataFrame, size: int = movers.WATCHLIST_SIZE) -> lis
     return [row.stock_id for row in report.orderBy("rank_no").select("stock_id").take(size)]
 
 
-def _newest_two(snapshots: DatedTable | DataFrame) -> Market:
-    if isinstance(snapshots, DataFrame):
-        return Market.latest(snapshots)
-    dates = snapshots.newest_dates(2)
-    return Market(tier_sums(snapshots.read(dates)), dates)
-
-
-def publish_change_report(snapshots: DatedTable | DataFrame, securities: DataFrame | None, report_path: str) -> DataFrame:
+def publish_change_report(snapshots: Snapshots, securities: DataFrame | None, report_path: str) -> DataFrame:
     """Rank the securities by their change between the newest two dates, write that as CSV, and return it.
 
-    Of a store, only those two dates are read. With fewer than two, nothing is written.
+    Only those two dates are read. With fewer than two, nothing is written.
     """
-    market = _newest_two(snapshots)
+    market = Market.latest(snapshots)
     spark = market.sums.sparkSession
     if len(market.dates) < 2:
         log.warning("no change report written: it needs two snapshot dates, and there are %d", len(market.dates))
         return empty_table(spark, REPORT_SCHEMA)
     report = movers.change_reports(market, securities)
-    write_csv(report.selectExpr(*movers.REPORT_COLUMNS, "data_date AS curr_date", "prev_date"), report_path, ["rank_no"])
+    dated = report.selectExpr(*movers.REPORT_COLUMNS, "data_date AS curr_date", "prev_date")
+    write_csv(dated, report_path, order=["rank_no"])
     return scan_report(spark, report_path)
 
 
@@ -79,10 +74,9 @@ def find_top_movers(
     return movers.top_movers(scan_snapshots(spark, pattern), securities, min_level, top_n)
 
 
-def backfill_change_reports(snapshots: DataFrame, securities: DataFrame | None, path: str) -> DatedTable:
+def backfill_change_reports(market: Market, securities: DataFrame | None, path: str) -> DatedTable:
     """Write the report of every stored week, in folders by date. A rerun replaces those dates."""
-    market = Market.of(snapshots)
-    reports = DatedTable(snapshots.sparkSession, path, BACKFILL_SCHEMA, sort_by="rank_no")
+    reports = DatedTable(market.sums.sparkSession, path, BACKFILL_SCHEMA, sort_by="rank_no")
     reports.replace_dates(movers.change_reports(market, securities), market.dates[1:])
     return reports
 
@@ -90,7 +84,8 @@ def backfill_change_reports(snapshots: DataFrame, securities: DataFrame | None,
 def _skipped_desks(files: DataFrame, newest_two: DataFrame) -> DataFrame:
     """``desk, reason, file_path`` for each desk with too few snapshots, and each unreadable one it needs."""
     desks = files.select(F.substring_index("file_path", "/", 1).alias("desk")).distinct()
-    too_few = desks.join(newest_two.where("recency = 2"), "desk", "left_anti").selectExpr("*", "'too_few_files' AS reason")
+    too_few = desks.join(newest_two.where("recency = 2"), "desk", "left_anti")
+    too_few = too_few.withColumn("reason", F.lit("too_few_files"))
     unreadable = newest_two.where("status <> 'ok'").selectExpr("desk", "status AS reason", "file_path")
     return too_few.unionByName(unreadable, allowMissingColumns=True)
 
@@ -112,8 +107,8 @@ def publish_desk_reports(files: DataFrame, securities: DataFrame | None, folder:
     lines = coded_snapshot_rows(usable.where("usable = 2"))
     keys = ["desk", "prev_date", *SERIES_KEY]
     sums = tier_sums(lines, keys=keys)
-    changes = movers.compare_periods(market_concentration(sums, keys=keys), securities, by=["desk"])
-    report = movers.rank_by_change(changes, ["desk"]).selectExpr(
+    changes = storage.materialize(movers.compare_periods(market_concentration(sums, keys=keys), by=["desk"]))
+    report = movers.rank_by_change(movers.attach_names(changes, securities, hot_codes=True), ["desk"]).selectExpr(
         "desk", "data_date AS curr_date", "prev_date", *movers.REPORT_COLUMNS
     )
     write_csv_per(report, f"{folder}/reports", "desk", ["rank_no"], split=True)

@@ -21,7 +21,7 @@ def ingest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def replace_snapshot_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into a store of the existing snapshots, and return control totals for each date."""
     tables, work = Tables(spark, folder), work_folder(spark, "replace")
-    store = load_snapshots(tables.snapshots(), f"{work}/snapshots")
+    store = load_snapshots(tables.snapshots().read(), f"{work}/snapshots")
     dates_before = store.dates()
     return describe_dates(ingest_feed(tables.feed(), store.path, f"{work}/quarantine"), dates_before)
 

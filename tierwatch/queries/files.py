@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwatch.levels import FIGURES
+from tierwatch.levels import FIGURES, HISTORY_COLUMNS
+from tierwatch.operators.quality import file_drift
+from tierwatch.plans.history import load_history
 from tierwatch.sinks.tables import write_table
 from tierwatch.sources import files
-from tierwatch.sources.stored import screen_files
+from tierwatch.sources.stored import history_in_files, screen_files
 from tierwatch.sources.tables import Tables
 from tierwatch.storage import materialize, work_folder
 
@@ -17,7 +19,8 @@ def snapshot_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Give each file's kind, status and encoding, and write the ones that cannot be loaded to a table."""
-    verdicts = materialize(files.classify_files(Tables(spark, folder).scan("archive_files")).drop("modified_at", "text"))
+    classified = files.classify_files(Tables(spark, folder).scan("archive_files"))
+    verdicts = materialize(classified.select("file_path", "kind", "status", "encoding"))
     write_table(files.rejected_files(verdicts), work_folder(spark, "quarantine"))
     return verdicts
 
@@ -31,4 +34,18 @@ def scan_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_history_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load all per-security history files into one typed table, each under its own encoding and header."""
-    return files.history_file_rows(screen_files(files.of_kind(Tables(spark, folder).scan("archive_files"), "history")))
+    found = files.of_kind(Tables(spark, folder).scan("archive_files"), "history")
+    return files.history_file_rows(screen_files(found)).select("file_path", "line_no", *HISTORY_COLUMNS)
+
+
+def import_history_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the desks' history files into one typed store, the most recently changed file winning, and return it."""
+    store = load_history(history_in_files(Tables(spark, folder).scan("archive_files")), work_folder(spark, "import"))
+    return store.read().select(*HISTORY_COLUMNS, "versions")
+
+
+def desk_file_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Count in each desk's snapshot file the securities whose large-holder figures differ from the central ones."""
+    tables = Tables(spark, folder)
+    lines = files.coded_snapshot_rows(screen_files(files.of_kind(tables.scan("archive_files"), "snapshot")))
+    return file_drift(lines, tables.tier_sums())

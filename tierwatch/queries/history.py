@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tierwatch.levels import HISTORY_COLUMNS
 from tierwatch.operators import history as merge
+from tierwatch.operators import worklists
 from tierwatch.operators.movers import watchlist
 from tierwatch.plans import history as jobs
 from tierwatch.plans.reports import publish_change_report
@@ -18,6 +19,15 @@ def _origin() -> Column:
     return F.expr("IF(page_id IS NULL, 'stored', 'page') AS origin")
 
 
+def _missing(tables: Tables, incremental: bool = True) -> DataFrame:
+    calendar = pages.offered_dates(tables.pages())
+    return worklists.missing_dates(tables.requested_codes(), calendar, tables.keys("history_rows"), incremental)
+
+
+def _attempts(tables: Tables) -> DataFrame:
+    return worklists.fetch_attempts(pages.page_rows(tables.pages(), keep_empty=True))
+
+
 def extract_table_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Extract every page's holding table as typed rows, and write the pages that yield nothing to a table."""
     rows = materialize(pages.page_rows(Tables(spark, folder).pages(), keep_empty=True))
@@ -33,20 +43,24 @@ def extract_calendar(spark: SparkSession, folder: str) -> DataFrame:
 def missing_dates(spark: SparkSession, folder: str, incremental: bool = True) -> DataFrame:
     """Make the fetcher's work list: the offered dates that each requested security's history lacks."""
     tables = Tables(spark, folder)
-    calendar = pages.offered_dates(tables.pages())
-    pairs = merge.missing_dates(tables.requested_codes(), calendar, tables.history(), incremental)
-    return merge.mark_fetched(pairs, tables.pages())
+    return worklists.mark_fetched(_missing(tables, incremental), tables.pages())
 
 
 def refetch_list(spark: SparkSession, folder: str) -> DataFrame:
     """List the securities and dates that were fetched but never gave a complete table."""
-    return merge.refetch_list(pages.page_rows(Tables(spark, folder).pages(), keep_empty=True))
+    return worklists.refetch_list(_attempts(Tables(spark, folder)))
+
+
+def fetch_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Put the missing dates that have no complete page yet in the order in which to fetch them."""
+    tables = Tables(spark, folder)
+    return worklists.fetch_queue(_missing(tables), _attempts(tables), tables.requests())
 
 
 def compact_history(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite appended history as a typed store with the newest row per key, and return the store."""
-    work = work_folder(spark, "compact")
-    store = jobs.compact_history_rows(Tables(spark, folder).scan("history_rows"), f"{work}/history", f"{work}/quarantine")
+    rows, work = Tables(spark, folder).scan("history_rows"), work_folder(spark, "compact")
+    store = jobs.compact_history_rows(rows, f"{work}/history", f"{work}/quarantine")
     return store.read().select(*HISTORY_COLUMNS, "versions")
 
 
@@ -77,6 +91,14 @@ def refresh_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     return store.read().join(F.broadcast(ranks), "stock_id").select(*HISTORY_COLUMNS, "rank_no", _origin())
 
 
+def fill_history_from_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the history store's gaps from complete snapshots instead of fetching pages, and return the new rows."""
+    tables = Tables(spark, folder)
+    store = jobs.load_history(tables.history(), work_folder(spark, "fill"))
+    added = jobs.fill_from_snapshots(tables.snapshots().read(), tables.scan("holding_levels"), store)
+    return added.select(*HISTORY_COLUMNS)
+
+
 def export_history_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export merged history as one spreadsheet-ready file per security, and return their manifest."""
     return jobs.export_history(merge.compact_history(Tables(spark, folder).history()), work_folder(spark, "export"))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwatch.levels import TIERS
 from tierwatch.operators import calendar, concentration, distribution, lookups, market, signals
-from tierwatch.operators.concentration import Market, Tiers, tier_sums, trend_concentration
-from tierwatch.operators.distribution import distributions, shapes
+from tierwatch.operators.concentration import Tiers, trend_concentration
 from tierwatch.sources.tables import Tables
 
 
@@ -15,81 +14,81 @@ def concentration_trend(
     spark: SparkSession, folder: str, codes: Sequence[str] | None = None, tiers: Tiers = TIERS
 ) -> DataFrame:
     """Show, week by week, what percent of each security the holders of over 100, 400 and 1000 lots own."""
-    return concentration.concentration_trend(Tables(spark, folder).snapshots(), codes, tiers)
+    return concentration.concentration_trend(Tables(spark, folder).snapshots().read(), codes, tiers)
 
 
 def market_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Give tier shares, the published total and tier percents under the change report's rule for totals."""
-    return concentration.market_concentration(tier_sums(Tables(spark, folder).snapshots()))
+    return concentration.market_concentration(Tables(spark, folder).tier_sums())
 
 
 def latest_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Give each security's most recent tier percents, and how stale they are."""
-    return concentration.latest_concentration(Market.of(Tables(spark, folder).snapshots()))
+    return concentration.latest_concentration(Tables(spark, folder).market())
 
 
 def snapshot_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """List the stored snapshot dates with their predecessors, gaps and coverage."""
-    return calendar.snapshot_calendar(Tables(spark, folder).snapshots())
+    return calendar.snapshot_calendar(Tables(spark, folder).keys("snapshot_rows"))
 
 
 def lookup_asof(spark: SparkSession, folder: str) -> DataFrame:
     """Answer each request with the last concentration on or before its day, as most days have no snapshot."""
     tables = Tables(spark, folder)
-    return lookups.lookup_asof(tables.requests(), trend_concentration(tier_sums(tables.snapshots())))
+    return lookups.lookup_asof(tables.requests(), trend_concentration(tables.tier_sums()))
 
 
 def accumulation_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Find runs of three or more weeks in which large holders kept adding to, or cutting, their share."""
-    return signals.accumulation_streaks(Market.of(Tables(spark, folder).snapshots()))
+    return signals.accumulation_streaks(Tables(spark, folder).market())
 
 
 def unusual_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Find the weekly changes that lie far outside a security's own usual range."""
-    return signals.unusual_moves(Market.of(Tables(spark, folder).snapshots()))
+    return signals.unusual_moves(Tables(spark, folder).market())
 
 
 def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
     """Count, week by week, the listed securities in which large holders gained or lost ground."""
     tables = Tables(spark, folder)
-    return market.market_breadth(Market.of(tables.snapshots()), tables.securities())
+    return market.market_breadth(tables.market(), tables.securities())
 
 
 def concentration_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Rank every listed security each week by its 1000-lot share, and show how its place moved."""
     tables = Tables(spark, folder)
-    return market.concentration_ranks(Market.of(tables.snapshots()), tables.securities())
+    return market.concentration_ranks(tables.market(), tables.securities())
 
 
 def approx_concentration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how concentration is spread over the market, for every week and tier."""
-    return market.concentration_quantiles(trend_concentration(tier_sums(Tables(spark, folder).snapshots())))
+    return market.concentration_quantiles(trend_concentration(Tables(spark, folder).tier_sums()))
 
 
 def market_level_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Add up holders and shares by week and level, for listed, unlisted and all securities."""
     tables = Tables(spark, folder)
-    return market.market_level_rollup(distributions(tables.snapshots()), tables.securities())
+    return market.market_level_rollup(tables.distributions(), tables.securities())
 
 
 def ownership_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Split every distribution into four holder classes that do not overlap."""
-    return distribution.ownership_bands(distributions(Tables(spark, folder).snapshots()))
+    return distribution.ownership_bands(Tables(spark, folder).distributions())
 
 
 def ownership_gini(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how unequal each security's ownership is over all 15 levels."""
-    return distribution.ownership_gini(distributions(Tables(spark, folder).snapshots()))
+    return distribution.ownership_gini(Tables(spark, folder).distributions())
 
 
 def holder_tail_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit a power law to each distribution's upper levels, for one number that says how top-heavy it is."""
     tables = Tables(spark, folder)
     scale = distribution.size_scale(tables.scan("holding_levels"))
-    return distribution.holder_tail_fit(distributions(tables.snapshots()), scale)
+    return distribution.holder_tail_fit(tables.distributions(), scale)
 
 
 def distribution_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Measure each week how much of a security's ownership moved between levels, and in which direction."""
-    snapshots = Tables(spark, folder).snapshots()
-    return distribution.distribution_shift(shapes(distributions(snapshots)), calendar.distinct_dates(snapshots))
+    tables = Tables(spark, folder)
+    return distribution.distribution_shift(distribution.shapes(tables.distributions()), tables.snapshots().dates())

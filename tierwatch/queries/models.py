@@ -2,38 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwatch.functions.dates import on_dates
 from tierwatch.models import anomalies, clusters, comovement, forecast, outlook, peers, segments, thresholds
-from tierwatch.operators.calendar import distinct_dates
-from tierwatch.operators.concentration import Market
 from tierwatch.operators.distribution import distributions, shapes, size_scale
 from tierwatch.operators.profile import history_profile
 from tierwatch.sources.tables import Tables
 from tierwatch.storage import materialize, work_folder
 
 
-def _market(spark: SparkSession, folder: str) -> Market:
-    return Market.of(Tables(spark, folder).snapshots())
-
-
 def _all_shapes(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(shapes(distributions(Tables(spark, folder).snapshots())))
+    return materialize(shapes(Tables(spark, folder).distributions()))
 
 
 def similar_ownership(spark: SparkSession, folder: str) -> DataFrame:
     """Find for each security the five with the most similar distribution in the newest week."""
     snapshots = Tables(spark, folder).snapshots()
-    return peers.nearest_peers(shapes(distributions(snapshots.where(on_dates(distinct_dates(snapshots)[-1:])))))
+    return peers.nearest_peers(shapes(distributions(snapshots.read(snapshots.dates()[-1:]))))
 
 
 def co_moving_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Find the pairs of securities whose large holders buy and sell in step, across the whole market."""
-    return comovement.co_moving_pairs(comovement.find_co_movement(_market(spark, folder)))
+    return comovement.co_moving_pairs(comovement.find_co_movement(Tables(spark, folder).market()))
 
 
 def co_movement_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the securities that are linked, directly or through others, by large holders moving in step."""
-    return comovement.co_movement_groups(comovement.find_co_movement(_market(spark, folder)))
+    return comovement.co_movement_groups(comovement.find_co_movement(Tables(spark, folder).market()))
 
 
 def trend_change_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +36,7 @@ def trend_change_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def band_outlook(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how likely a security is to sit in each concentration band some weeks ahead."""
-    return outlook.band_outlook(_market(spark, folder))
+    return outlook.band_outlook(Tables(spark, folder).market())
 
 
 def ownership_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,15 +57,15 @@ def ownership_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def next_change_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Learn to predict next week's change in large-holder share, and test that on the newest four weeks."""
-    return forecast.forecast_changes(_market(spark, folder), work_folder(spark, "forecast")).predictions
+    return forecast.forecast_changes(Tables(spark, folder).market(), work_folder(spark, "forecast")).predictions
 
 
 def big_move_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Learn which securities are likely to move a lot next week, so that their pages can be fetched first."""
-    return forecast.classify_big_moves(_market(spark, folder), work_folder(spark, "classifier")).predictions
+    return forecast.classify_big_moves(Tables(spark, folder).market(), work_folder(spark, "classifier")).predictions
 
 
 def custom_tier_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate, with hard limits, the share held above 250, 500, 2,000 and 5,000 lots, which is not published."""
     tables = Tables(spark, folder)
-    return thresholds.estimate_custom_tiers(distributions(tables.snapshots()), size_scale(tables.scan("holding_levels")))
+    return thresholds.estimate_custom_tiers(tables.distributions(), size_scale(tables.scan("holding_levels")))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwatch.operators import lookups, profile, series
-from tierwatch.operators.concentration import tier_sums, trend_concentration
+from tierwatch.operators.concentration import trend_concentration
 from tierwatch.plans.profiles import profile_history, profile_requested, profile_watchlist, write_profiles
 from tierwatch.plans.reports import publish_change_report
 from tierwatch.sinks.tables import write_table
@@ -16,7 +16,7 @@ def _profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _trend(spark: SparkSession, folder: str) -> DataFrame:
-    return trend_concentration(tier_sums(Tables(spark, folder).snapshots()))
+    return trend_concentration(Tables(spark, folder).tier_sums())
 
 
 def history_profile(spark: SparkSession, folder: str) -> DataFrame:

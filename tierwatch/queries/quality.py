@@ -42,14 +42,14 @@ def bucket_labels(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Check every distribution against its total, its percents and the level bounds, and write the findings."""
     tables = Tables(spark, folder)
-    findings = quality.snapshot_reconciliation(tables.snapshots(), tables.scan("holding_levels"))
+    findings = quality.snapshot_reconciliation(tables.snapshots().read(), tables.scan("holding_levels"))
     return write_table(findings, work_folder(spark, "reconciliation"))
 
 
 def source_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     """Compare snapshots with scraped history level by level, where both cover a security and date."""
     tables = Tables(spark, folder)
-    return quality.source_disagreements(tables.snapshots(), tables.history(), tables.scan("holding_levels"))
+    return quality.source_disagreements(tables.snapshots().read(), tables.history(), tables.scan("holding_levels"))
 
 
 def flag_over_100(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,15 +66,16 @@ def flag_no_signal(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """List every time that a later scrape changed a figure which history already held."""
-    return history.history_revisions(Tables(spark, folder).history())
+    return history.history_revisions(Tables(spark, folder).scan("history_rows"))
 
 
 def history_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Give the unbroken stretches of dates that history holds for each security, and the gaps between them."""
-    return history.history_coverage(Tables(spark, folder).history())
+    return history.history_coverage(Tables(spark, folder).keys("history_rows"))
 
 
 def approx_history_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Store monthly summaries of history, and estimate from them its securities and distinct observations."""
-    summaries = write_table(sketches.monthly_summaries(Tables(spark, folder).history()), work_folder(spark, "summaries"))
-    return sketches.combine_summaries(summaries, F.explode(F.array(F.date_format("month_start", "yyyy-MM"), F.lit("all"))))
+    summaries = sketches.monthly_summaries(Tables(spark, folder).history())
+    periods = F.explode(F.array(F.date_format("month_start", "yyyy-MM"), F.lit("all")))
+    return sketches.combine_summaries(write_table(summaries, work_folder(spark, "summaries")), periods)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwatch.operators import movers
-from tierwatch.operators.concentration import Market
 from tierwatch.plans.reports import backfill_change_reports, publish_change_report, publish_desk_reports
 from tierwatch.sources.tables import Tables
 from tierwatch.storage import work_folder
@@ -37,19 +36,19 @@ def top_gainers_display(spark: SparkSession, folder: str) -> DataFrame:
 def change_report_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Write the change report of every stored week in one run, and return them all."""
     tables = Tables(spark, folder)
-    return backfill_change_reports(tables.snapshots(), tables.securities(), work_folder(spark, "backfill")).read()
+    return backfill_change_reports(tables.market(), tables.securities(), work_folder(spark, "backfill")).read()
 
 
 def weekly_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
     """List each week's ten biggest gainers and losers per tier, and mark the newcomers."""
     tables = Tables(spark, folder)
-    return movers.weekly_leaderboards(Market.of(tables.snapshots()), tables.securities())
+    return movers.weekly_leaderboards(tables.market(), tables.securities())
 
 
 def watchlist_follow_through(spark: SparkSession, folder: str) -> DataFrame:
     """Test the watchlist on past weeks: did the top ten's large holders keep buying, compared with the rest?"""
     tables = Tables(spark, folder)
-    return movers.watchlist_follow_through(Market.of(tables.snapshots()), tables.securities())
+    return movers.watchlist_follow_through(tables.market(), tables.securities())
 
 
 def multi_week_change(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,4 +60,4 @@ def multi_week_change(spark: SparkSession, folder: str) -> DataFrame:
 def suspect_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Mark the reported moves that come from a broken total or a change of capital, not from buying."""
     tables = Tables(spark, folder)
-    return movers.suspect_moves(Market.of(tables.snapshots()), tables.securities())
+    return movers.suspect_moves(tables.market(), tables.securities())

@@ -1,6 +1,7 @@
 -- uses: co_moving_pairs
 WITH RECURSIVE links AS (
-    SELECT unnest([stock_id_a, stock_id_b]) AS stock_id, unnest([stock_id_b, stock_id_a]) AS other FROM co_moving_pairs),
+    SELECT unnest([stock_id_a, stock_id_b]) AS stock_id, unnest([stock_id_b, stock_id_a]) AS other
+    FROM co_moving_pairs),
 reached AS (
     FROM links
     UNION

@@ -6,14 +6,15 @@ WITH found AS (
                             FOR t IN regexp_extract_all(html, '(?is)<table\b.*?</table>')] IF len(trs) > 10][1] AS trs
     FROM distinct_pages WHERE stock_id IS NOT NULL),
 marked_up AS (
-    SELECT page_id, stock_id, data_date, (generate_subscripts(trs, 1) - 1)::INT AS row_no, unnest(trs) AS tr FROM found),
+    SELECT page_id, stock_id, data_date, (generate_subscripts(trs, 1) - 1)::INT AS row_no, unnest(trs) AS tr
+    FROM found),
 texts AS (
     SELECT * EXCLUDE (tr), [
         array_to_string([
             CASE WHEN piece = '&nbsp;' THEN chr(160) WHEN piece = '&amp;' THEN '&'
                  WHEN piece LIKE '&#%' THEN chr(('0' || piece[3:-2])::INT) ELSE piece END
             FOR piece IN regexp_extract_all(regexp_replace(cell, '<[^>]*>', '', 'g'), '&#?\w+;|&|[^&]+')], '')
-        FOR cell IN if(row_no = 0, regexp_extract_all(tr, '(?is)<th\b.*?</th>'), regexp_extract_all(tr, '(?is)<td\b.*?</td>'))
+        FOR cell IN regexp_extract_all(tr, if(row_no = 0, '(?is)<th\b.*?</th>', '(?is)<td\b.*?</td>'))
     ] AS cells
     FROM marked_up),
 layouts AS (

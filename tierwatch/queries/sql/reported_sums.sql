@@ -1,7 +1,8 @@
 -- Published percents and holders summed per tier, before capping and nesting.
 -- uses: typed_history, bucket_labels
 WITH observations AS (
-    SELECT DISTINCT stock_id, data_date, h.level_label, lower_bound, coalesce(holders, 0) AS holders, coalesce(pct, 0) AS pct
+    SELECT DISTINCT stock_id, data_date, h.level_label, lower_bound,
+           coalesce(holders, 0) AS holders, coalesce(pct, 0) AS pct
     FROM typed_history h JOIN bucket_labels l ON l.level_label IS NOT DISTINCT FROM h.level_label
     WHERE kind NOT IN ('total', 'adjustment'))
 SELECT stock_id, data_date,

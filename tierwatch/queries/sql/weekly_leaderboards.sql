@@ -5,7 +5,7 @@ WITH moves AS (
     FROM change_report_backfill),
 boards AS (
     SELECT *, if(diff > 0, 'gain', 'loss') AS side,
-           (row_number() OVER (PARTITION BY data_date, tier, diff > 0 ORDER BY abs(diff) DESC, stock_id))::INT AS rank_no
+           row_number() OVER (PARTITION BY data_date, tier, diff > 0 ORDER BY abs(diff) DESC, stock_id)::INT AS rank_no
     FROM moves WHERE diff <> 0 QUALIFY rank_no <= 10)
 SELECT b.data_date, b.tier, b.side, b.rank_no, b.stock_id, b.diff, p.stock_id IS NULL AS is_new
 FROM boards b

@@ -4,7 +4,8 @@ WITH buckets AS (
     FROM (SELECT * EXCLUDE (versions) FROM compact_history UNION ALL FROM missing_page_rows)
     WHERE regexp_matches(regexp_replace(level_label, '[\t-\r\x{85}\pZ]', '', 'g'), '合計|調整') IS NOT TRUE),
 bounded AS (
-    SELECT stock_id, data_date, $count(head) AS bound, coalesce(holders, 0) AS holders, coalesce(pct, 0) AS pct FROM buckets),
+    SELECT stock_id, data_date, $count(head) AS bound, coalesce(holders, 0) AS holders, coalesce(pct, 0) AS pct
+    FROM buckets),
 sums AS (
     SELECT stock_id, data_date, sum(holders)::BIGINT AS total_holders,
            sum(pct) FILTER (bound >= 1000001) AS p1000,

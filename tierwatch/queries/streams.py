@@ -18,14 +18,15 @@ def stream_history(spark: SparkSession, folder: str) -> DataFrame:
     """Stream fetched pages into a store of the existing history, however late they are, and return the store."""
     tables, work = Tables(spark, folder), work_folder(spark, "stream")
     store = load_history(tables.history(), f"{work}/history")
-    history.stream_history(tables.stream("result_pages"), store, f"{work}/empty_pages", StreamRun(work)).awaitTermination()
+    pages = tables.stream("result_pages")
+    history.stream_history(pages, store, f"{work}/empty_pages", StreamRun(work)).awaitTermination()
     return store.read().select(*HISTORY_COLUMNS, "page_id")
 
 
 def stream_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Stream feed lines into a store of the existing snapshots, and return the last report published."""
     tables, work = Tables(spark, folder), work_folder(spark, "stream")
-    store = load_snapshots(tables.snapshots(), f"{work}/snapshots")
+    store = load_snapshots(tables.snapshots().read(), f"{work}/snapshots")
     feed = Feed(tables.scan("feed_downloads"), tables.stream("feed_lines"))
     snapshots.stream_change_report(
         feed, store, tables.securities(), f"{work}/report", f"{work}/quarantine", StreamRun(work)

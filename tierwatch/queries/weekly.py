@@ -12,7 +12,7 @@ from tierwatch.storage import work_folder
 def weekly_run(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the feed, publish the change report, refresh its top ten's history and return their profiles."""
     tables, work = Tables(spark, folder), work_folder(spark, "week")
-    snapshots = load_snapshots(tables.snapshots(), f"{work}/snapshots")
+    snapshots = load_snapshots(tables.snapshots().read(), f"{work}/snapshots")
     history = load_history(tables.history(), f"{work}/history")
     pages = tables.pages()
     return run_week(tables.feed(), pages, tables.securities(), snapshots, history, f"{work}/run").drop("status")

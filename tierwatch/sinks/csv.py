@@ -1,6 +1,7 @@
 """CSV that spreadsheets open correctly (UTF-8 with a byte order mark) and that reads back unchanged."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,19 @@ def write_csv_per(rows: DataFrame, path: str, key: str, order: Sequence[str], sp
     _write(spread.sortWithinPartitions("name", *order), path, ["name"])
 
 
+@contextmanager
+def _listing_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """List folders in this many tasks unless the session says otherwise. The default is one per folder."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with ExitStack() as restore:
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, tasks)
+            restore.callback(spark.conf.unset, setting)
+        yield
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read back what this module wrote. The schema is declared because inference strips leading zeros."""
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue=_NULL_MARKER)
-    return reader.csv(path, recursiveFileLookup=True)
+    with _listing_tasks(spark, 4 * spark.sparkContext.defaultParallelism):
+        return reader.csv(path, recursiveFileLookup=True)

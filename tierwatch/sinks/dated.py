@@ -4,7 +4,6 @@ import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
-from itertools import islice
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -29,15 +28,12 @@ class DatedTable:
     date_column: str = "data_date"
 
     def dates(self) -> list[date]:
-        """The dates that have a folder, oldest first. No data is read."""
-        years = [name for name in storage.entries(self.spark, self.path) if name.startswith("data_year=")]
-        names = [name for year in years for name in storage.entries(self.spark, f"{self.path}/{year}")]
-        prefix = f"{self.date_column}="
-        return sorted(date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        """The dates that have rows, oldest first. No data is read."""
+        return list(filter(self._has_files, self._folder_dates()))
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The whole table, or only the given dates without listing the files of the others."""
-        stored = self.dates()
+        stored = self._folder_dates()
         wanted = stored if dates is None else sorted(set(dates) & set(stored))
         if not wanted:
             return empty_table(self.spark, self.schema)
@@ -45,10 +41,6 @@ class DatedTable:
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return rows.selectExpr(*self._columns())
 
-    def newest_dates(self, count: int) -> list[date]:
-        """The newest ``count`` dates that have rows, oldest first. No data is read."""
-        return sorted(islice(filter(self._has_files, reversed(self.dates())), count))
-
     def replace(self, rows: DataFrame) -> None:
         """Make each date that occurs in ``rows`` hold exactly its rows. Other dates are not touched.
 
@@ -104,6 +96,12 @@ class DatedTable:
     def _folder(self, day: date) -> str:
         return f"{self.path}/data_year={day.year}/{self.date_column}={day.isoformat()}"
 
+    def _folder_dates(self) -> list[date]:
+        years = [name for name in storage.entries(self.spark, self.path) if name.startswith("data_year=")]
+        names = [name for year in years for name in storage.entries(self.spark, f"{self.path}/{year}")]
+        prefix = f"{self.date_column}="
+        return sorted(date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
     def _has_files(self, day: date) -> bool:
         return any(not name.startswith(("_", ".")) for name in storage.entries(self.spark, self._folder(day)))
 

@@ -1,6 +1,6 @@
 """Folders of snapshot and history CSV files whose encodings, headers and column orders are mixed.
 
-Files are rows of ``file_path, file_bytes``, so each is decoded and read under its own header in one scan.
+Files are the rows of a table, so each is decoded and read under its own header in a single scan.
 Spark's CSV reader would apply one encoding to all of them and bind their columns by position.
 """
 
@@ -15,9 +15,11 @@ from tierwatch.functions.cells import SPACE, parse_date, read_cells
 from tierwatch.functions.csv import BOM, split_fields, strip_bom
 from tierwatch.functions.evaluation import drop_null, once
 from tierwatch.functions.headers import HISTORY_HEADERS, SNAPSHOT_HEADERS, HeaderRules
-from tierwatch.levels import FIGURES, HISTORY_COLUMNS
+from tierwatch.levels import FIGURES
 from tierwatch.sinks.tables import empty_table
 
+FILES_SCHEMA = "file_path string, modified_at timestamp, file_bytes binary"
+
 # File names: a snapshot carries its date, a history its security's code.
 SNAPSHOT_NAME = r"(?:^|/)stock_dist_(\d{8})\.csv\z"
 HISTORY_NAME = r"(?:^|/){prefix}_([^/]+)_history\.csv\z"
@@ -25,15 +27,15 @@ HISTORY_PREFIX = "dep"
 
 
 def scan_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """``file_path, file_bytes`` for the files that match a glob or lie at any depth of a folder.
+    """The files that match a glob or lie at any depth of a folder.
 
     Paths are absolute, without a scheme. Nothing at ``pattern`` gives an empty table.
     """
     if not storage.matches_any(spark, pattern):
-        return empty_table(spark, "file_path string, file_bytes binary")
+        return empty_table(spark, FILES_SCHEMA)
     found = spark.read.load(pattern, "binaryFile", recursiveFileLookup=True)
     path = F.regexp_replace("path", r"^[\w+.-]+:(?://[^/]*)?", "")
-    files = found.select(path.alias("file_path"), F.col("content").alias("file_bytes"))
+    files = found.select(path, "modificationTime", "content").toDF("file_path", "modified_at", "file_bytes")
     # Spark lists files of no bytes but gives no rows for them, and an empty newest snapshot must be noticed.
     paths = pa.array([unquote(urlparse(uri).path) for uri in found.inputFiles()], pa.string())
     hollow = spark.createDataFrame(pa.table({"file_path": paths})).join(files, "file_path", "left_anti")
@@ -181,5 +183,5 @@ def history_file_rows(classified: DataFrame, prefix: str = HISTORY_PREFIX) -> Da
     """
     cells = _text_cells(classified.withColumn("file_code", _file_code(prefix)), "history", HISTORY_HEADERS)
     keyed = cells.withColumns({"stock_id": F.col("file_code"), "data_date": parse_date("data_date")})
-    dated = drop_null(keyed.select("file_path", "line_no", *HISTORY_COLUMNS), ["data_date"])
+    dated = drop_null(keyed.drop("file_code"), ["data_date"])
     return read_cells(dated, "level_label", "seq_no", *FIGURES)

@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwatch.levels import FIGURES, HISTORY_COLUMNS, SNAPSHOT_KEY
-from tierwatch.operators.cleaning import typed_history, typed_snapshots
+from tierwatch.operators.cleaning import typed_history
 from tierwatch.operators.ranking import number_rows
+from tierwatch.operators.snapshots import Snapshots, TextSnapshots, TypedSnapshots
 from tierwatch.sinks.stores import history_store, snapshot_store
 from tierwatch.sinks.tables import write_table
 from tierwatch.sources import files
@@ -26,32 +27,38 @@ def screen_files(found: DataFrame, quarantine_path: str | None = None, prefix: s
     return classified
 
 
-def scan_snapshots(spark: SparkSession, pattern: str) -> DataFrame:
-    """Typed snapshot rows from a store, from ``*.parquet`` of text, or from a folder or glob of CSV files.
+def history_in_files(found: DataFrame, prefix: str = files.HISTORY_PREFIX) -> DataFrame:
+    """The history files' lines as typed history rows. ``row_id`` grows with the file's time, its path and the line."""
+    classified = screen_files(files.of_kind(found, "history", prefix), prefix=prefix)
+    order = ["modified_at", "file_path"]
+    numbered = classified.join(number_rows(classified.select(*order), order, name="file_no"), order)
+    lines = files.history_file_rows(numbered, prefix)
+    return lines.selectExpr("shiftleft(file_no, 31) + line_no AS row_id", *HISTORY_COLUMNS)
+
+
+def scan_snapshots(spark: SparkSession, pattern: str) -> Snapshots:
+    """Snapshots from a store, from ``*.parquet`` of text, or from a folder or glob of CSV files.
 
     Of several CSV files for one date, the one with the greatest path counts.
     """
     store = snapshot_store(spark, pattern)
     if store.dates():
-        return store.read()
+        return store
     if pattern.endswith(".parquet"):
-        return typed_snapshots(spark.read.parquet(pattern))
+        return TextSnapshots(spark.read.parquet(pattern))
     found = files.scan_files(spark, pattern)
     chosen = found.join(files.snapshot_catalog(found), "file_path", "left_semi")
-    return files.coded_snapshot_rows(screen_files(chosen)).select("row_id", *SNAPSHOT_KEY, *FIGURES)
+    return TypedSnapshots(files.coded_snapshot_rows(screen_files(chosen)).select("row_id", *SNAPSHOT_KEY, *FIGURES))
 
 
 def scan_history(spark: SparkSession, pattern: str, prefix: str = files.HISTORY_PREFIX) -> DataFrame:
     """Typed history rows from a store, from ``*.parquet`` of text, or from ``<prefix>_<code>_history.csv`` files.
 
-    Nothing at ``pattern`` gives no rows. Among CSV lines, ``row_id`` follows the path and then the line.
+    Nothing at ``pattern`` gives no rows.
     """
     store = history_store(spark, pattern)
     if store.dates():
         return store.read().selectExpr("0L AS row_id", *HISTORY_COLUMNS)
     if pattern.endswith(".parquet"):
         return typed_history(spark.read.parquet(pattern))
-    classified = screen_files(files.scan_files(spark, pattern), prefix=prefix)
-    numbers = number_rows(classified.select("file_path"), ["file_path"], name="file_no")
-    lines = files.history_file_rows(classified, prefix).join(numbers, "file_path")
-    return lines.selectExpr("shiftleft(file_no, 31) + line_no AS row_id", *HISTORY_COLUMNS)
+    return history_in_files(files.scan_files(spark, pattern), prefix)

@@ -5,8 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwatch import storage
-from tierwatch.operators.cleaning import typed_history, typed_snapshots
+from tierwatch.levels import SERIES_KEY
+from tierwatch.operators.cleaning import drop_keyless, typed_history
+from tierwatch.operators.concentration import Market, text_tier_sums
+from tierwatch.operators.distribution import distributions
+from tierwatch.operators.snapshots import Snapshots, TextSnapshots
 from tierwatch.sources.feed import Feed
+from tierwatch.sources.files import FILES_SCHEMA
 from tierwatch.sources.securities import clean_requests, distinct_codes, latest_names
 
 SCHEMAS = {
@@ -21,7 +26,7 @@ SCHEMAS = {
         "holders string, shares string, pct string"
     ),
     "result_pages": "page_id bigint, stock_id string, data_date date, fetched_at timestamp, html string",
-    "archive_files": "file_path string, modified_at timestamp, file_bytes binary",
+    "archive_files": FILES_SCHEMA,
     "security_list": "line_id bigint, stock_id string, stock_name string",
     "watch_requests": "request_id bigint, requested_at timestamp, stock_id string, wanted_date date",
 }
@@ -55,9 +60,25 @@ class Tables:
         """The table as a stream. The braces make the path a glob, which may name a file as well as a folder."""
         return self._spread(name, stream_table(self.spark, name, f"{self.folder}/{{{name}.parquet}}"))
 
-    def snapshots(self) -> DataFrame:
-        """Typed snapshot rows."""
-        return typed_snapshots(self.scan("snapshot_rows"))
+    def keys(self, name: str) -> DataFrame:
+        """The securities and dates of a table of text rows, typed, once for each way they are spelled."""
+        return drop_keyless(self.scan(name).select(*SERIES_KEY).distinct())
+
+    def snapshots(self) -> Snapshots:
+        """The stored snapshots."""
+        return TextSnapshots(self.scan("snapshot_rows"))
+
+    def tier_sums(self) -> DataFrame:
+        """The snapshots reduced to one row of tier sums per security and date."""
+        return text_tier_sums(self.scan("snapshot_rows"))
+
+    def market(self) -> Market:
+        """All stored weeks, for week-on-week analyses."""
+        return Market.of(self.tier_sums())
+
+    def distributions(self) -> DataFrame:
+        """The snapshots reduced to one row of counts by level per security and date."""
+        return distributions(self.snapshots().read())
 
     def history(self) -> DataFrame:
         """Typed history rows."""

@@ -60,7 +60,9 @@ def _widened(days: Iterable[date], step: int) -> set[date]:
     return {day + timedelta(days=offset) for day in days for offset in (0, step)}
 
 
-def stream_request_fulfilment(requests: DataFrame, pages: DataFrame, table: DatedTable, run: StreamRun) -> StreamingQuery:
+def stream_request_fulfilment(
+    requests: DataFrame, pages: DataFrame, table: DatedTable, run: StreamRun
+) -> StreamingQuery:
     """Keep every request with the first useful page fetched for it within a day, or with nulls.
 
     Spark's outer join of two streams needs a watermark, which would drop late rows. Both streams are kept by

@@ -8,6 +8,7 @@ from tierwatch.levels import TIERS
 from tierwatch.operators import profile
 from tierwatch.operators.cleaning import typed_history
 from tierwatch.operators.history import newest_page_rows
+from tierwatch.operators.joins import salted_join
 from tierwatch.plans.history import merge_page_rows
 from tierwatch.sinks.dated import DatedTable
 from tierwatch.sinks.tables import write_table
@@ -31,7 +32,8 @@ def _still_relevant(observations: DataFrame) -> DataFrame:
     """The observations from each security's newest profile date on. That date can only ever advance."""
     profiled = observations.where(profile.in_tier(min(TIERS)))
     newest = profiled.groupBy("stock_id").agg(F.max("data_date").alias("newest"))
-    return observations.join(newest, "stock_id", "left").where("newest IS NULL OR data_date >= newest").drop("newest")
+    dated = salted_join(observations, newest, ["stock_id"], "left")
+    return dated.where("newest IS NULL OR data_date >= newest").drop("newest")
 
 
 def stream_latest_profile(history_rows: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:

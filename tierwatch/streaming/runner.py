@@ -17,7 +17,9 @@ class StreamRun:
     folder: str
     every: str | None = None
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
+    ) -> StreamingQuery:
         """Pass each batch of ``stream`` to ``handle``, with its number."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)

@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierwatch.functions.dates import on_dates
 from tierwatch.operators.calendar import distinct_dates
-from tierwatch.operators.cleaning import typed_snapshots
-from tierwatch.operators.concentration import SUMS_SCHEMA, Market, merge_tier_sums, tier_sums
+from tierwatch.operators.concentration import SUMS_SCHEMA, Market, merge_tier_sums, text_tier_sums
 from tierwatch.operators.ingest import ACCEPTED_SCHEMA, feed_snapshots
 from tierwatch.operators.signals import change_alerts
 from tierwatch.plans.reports import publish_change_report
@@ -60,7 +59,9 @@ def alert_table(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, ALERT_SCHEMA)
 
 
-def stream_change_alerts(snapshot_rows: DataFrame, alerts: DatedTable, run: StreamRun, points: float = 2) -> StreamingQuery:
+def stream_change_alerts(
+    snapshot_rows: DataFrame, alerts: DatedTable, run: StreamRun, points: float = 2
+) -> StreamingQuery:
     """Keep a table of the weekly moves of at least ``points`` while text snapshot rows land in any order.
 
     Each batch leaves its tier sums, which add up across batches. The alerts of a touched date, and of the
@@ -69,7 +70,7 @@ def stream_change_alerts(snapshot_rows: DataFrame, alerts: DatedTable, run: Stre
     sums = DatedTable(alerts.spark, f"{run.folder}/sums", SUMS_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        partial = materialize(tier_sums(typed_snapshots(batch)))
+        partial = materialize(text_tier_sums(batch))
         sums.replace_batch(partial, batch_id)
         touched, calendar = set(distinct_dates(partial)), sums.dates()
         weeks = {curr: prev for prev, curr in pairwise(calendar) if touched & {prev, curr}}
