@@ -136,10 +136,11 @@ def test_the_classifier_is_the_logistic_fit_of_earlier_weeks(spark, folder):
 
 def test_a_forecast_saves_its_model_and_reports_its_errors(spark, messy_folder, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "tierwatch"):
-        backtest = forecast.forecast_changes(Tables(spark, messy_folder).market(), f"{tmp_path}/model")
+        backtest = forecast.forecast_changes(Tables(spark, messy_folder).market(), str(tmp_path))
     found = keyed(backtest.predictions)
     errors = {"mse": ((found.actual - found.predicted) ** 2).mean(), "no_change_mse": (found.actual**2).mean()}
     assert backtest.errors == pytest.approx(errors) and "no_change_mse" in caplog.text
+    assert spark.read.parquet(f"{tmp_path}/errors").first().asDict() == backtest.errors
     assert LinearRegressionModel.load(f"{tmp_path}/model").numFeatures == 2
 
 

@@ -8,6 +8,7 @@ from tests.support.frames import plan
 from tierwatch.operators.cleaning import select_securities
 from tierwatch.operators.concentration import tier_sums
 from tierwatch.operators.history import compact_history
+from tierwatch.operators.joins import broadcast_if_small
 from tierwatch.operators.movers import attach_names, period_changes, top_n
 from tierwatch.operators.profile import history_profile
 from tierwatch.plans.snapshots import load_snapshots
@@ -83,5 +84,11 @@ def test_top_ranks_are_cut_before_the_shuffle(tables):
     assert steps[steps.index("WindowGroupLimit") + 1] == "Exchange"
 
 
+def test_a_lookup_is_broadcast_only_within_its_size_limit(spark, as_if_large):
+    for max_bytes, expected in [(10_000, True), (1000, False)]:
+        joined = spark.range(9).join(broadcast_if_small(spark.range(100), max_bytes), "id")
+        assert ("BroadcastExchange" in operators(joined)) == expected
+
+
 def test_a_large_list_of_securities_is_not_broadcast(tables, as_if_large):
     assert "BroadcastExchange" not in operators(attach_names(tables.tier_sums(), tables.securities()))

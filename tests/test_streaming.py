@@ -72,7 +72,7 @@ def test_history(spark, tmp_path, messy_folder, run, assert_final):
     def start():
         return history.stream_history(pages.stream, store, f"{tmp_path}/empty", run)
 
-    deliver(start, stopping(history, "merge_page_rows", after=True), pages)
+    deliver(start, stopping(history, "apply_changes", after=True), pages)
     assert_final(store.read(), "stream_history")
     useless = {page_id for page_id, *_, row_count, _ in stated(messy_folder, "page_yields")[1] if not row_count}
     assert {row.page_id for row in spark.read.parquet(f"{tmp_path}/empty").collect()} == useless

@@ -1,4 +1,7 @@
-"""Predict next week's change in the 100-lot share from the two before it, and test on the newest weeks."""
+"""Predict next week's change in the 100-lot share from the two before it, and test on the newest weeks.
+
+Each training takes a new folder, and leaves its ``model`` and a table of its test ``errors`` there.
+"""
 
 import logging
 from typing import NamedTuple
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from tierwatch.levels import SERIES_KEY
 from tierwatch.operators.calendar import on_previous_date
 from tierwatch.operators.concentration import Market
-from tierwatch.sinks.tables import empty_table
+from tierwatch.sinks.tables import empty_table, write_table
 from tierwatch.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -48,21 +51,22 @@ def lagged_examples(market: Market, test_dates: int = TEST_DATES) -> DataFrame:
     )
 
 
-def _train_and_score(estimator: Estimator, examples: DataFrame, model_path: str) -> DataFrame:
-    """Fit on the earlier dates, save the model to a new path, and score the rest with what was saved."""
+def _train_and_score(estimator: Estimator, examples: DataFrame, folder: str) -> DataFrame:
+    """Fit on the earlier dates, save the model, and score the rest with what was saved."""
     model = estimator.fit(examples.where("NOT is_test"))
-    model.save(model_path)
-    return type(model).load(model_path).transform(examples.where("is_test"))
+    model.save(f"{folder}/model")
+    return type(model).load(f"{folder}/model").transform(examples.where("is_test"))
 
 
-def _backtest(predictions: DataFrame, **losses: str) -> Backtest:
-    means = predictions.selectExpr(*(f"avg({loss}) AS {name}" for name, loss in losses.items())).first()
-    errors = {name: value for name, value in means.asDict().items() if value is not None}
+def _backtest(predictions: DataFrame, folder: str, **losses: str) -> Backtest:
+    means = predictions.selectExpr(*(f"avg({loss}) AS {name}" for name, loss in losses.items()))
+    written = write_table(means, f"{folder}/errors").first()
+    errors = {name: value for name, value in written.asDict().items() if value is not None}
     log.info("errors on the held-out dates: %s", errors)
     return Backtest(predictions, errors)
 
 
-def forecast_changes(market: Market, model_path: str) -> Backtest:
+def forecast_changes(market: Market, folder: str) -> Backtest:
     """Autoregress clipped changes. Errors are the mean squared error and that of predicting no change."""
     features = array_to_vector(F.array(_clipped("lag_1"), _clipped("lag_2")))
     examples = materialize(lagged_examples(market)).withColumns({"actual": _clipped("change"), "features": features})
@@ -70,11 +74,11 @@ def forecast_changes(market: Market, model_path: str) -> Backtest:
         schema = "stock_id string, data_date date, actual double, predicted double"
         return Backtest(empty_table(examples.sparkSession, schema), {})
     regression = LinearRegression(labelCol="actual", predictionCol="predicted", solver="normal")
-    predictions = _train_and_score(regression, examples, model_path).select(*SERIES_KEY, "actual", "predicted")
-    return _backtest(predictions, mse="pow(actual - predicted, 2)", no_change_mse="pow(actual, 2)")
+    predictions = _train_and_score(regression, examples, folder).select(*SERIES_KEY, "actual", "predicted")
+    return _backtest(predictions, folder, mse="pow(actual - predicted, 2)", no_change_mse="pow(actual, 2)")
 
 
-def classify_big_moves(market: Market, model_path: str, big_points: float = 0.5) -> Backtest:
+def classify_big_moves(market: Market, folder: str, big_points: float = 0.5) -> Backtest:
     """Estimate the chance of a change of at least ``big_points`` either way. The error is the log loss."""
     is_big = F.abs("change") >= big_points
     features = array_to_vector(F.array(F.abs(_clipped("lag_1")), F.abs(_clipped("lag_2"))))
@@ -82,6 +86,6 @@ def classify_big_moves(market: Market, model_path: str, big_points: float = 0.5)
     if examples.where("NOT is_test").agg(F.min("label") < F.max("label")).first()[0] is not True:
         schema = "stock_id string, data_date date, is_big boolean, probability double"
         return Backtest(empty_table(examples.sparkSession, schema), {})
-    scored = _train_and_score(LogisticRegression(probabilityCol="chances"), examples, model_path)
+    scored = _train_and_score(LogisticRegression(probabilityCol="chances"), examples, folder)
     predictions = scored.select(*SERIES_KEY, is_big.alias("is_big"), vector_to_array("chances")[1].alias("probability"))
-    return _backtest(predictions, log_loss="-ln(greatest(IF(is_big, probability, 1 - probability), 1e-15))")
+    return _backtest(predictions, folder, log_loss="-ln(greatest(IF(is_big, probability, 1 - probability), 1e-15))")

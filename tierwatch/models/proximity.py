@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tierwatch.models.matrices import as_matrix
+from tierwatch.operators.joins import broadcast_if_small
 from tierwatch.storage import materialize
 
 RESIDENTS_PER_TILE = 2048
 VISITORS_PER_RESIDENT = 16
 
-# Three integers each. With more cells the join shuffles both sides, and Spark splits its skewed partitions.
-_MAX_BROADCAST_CELLS = 1_000_000
 _CHUNK_ROWS = 512
 # Covers the floating-point error of squared distances taken from inner products.
 _TOLERANCE = 1e-12
@@ -47,8 +46,7 @@ def _grids(residents: DataFrame, visitors: DataFrame, tile_size: int) -> DataFra
         F.expr(f"ceil(count_if(NOT at_home) / {tile_size * VISITORS_PER_RESIDENT}) AS rows"),
         F.expr(f"ceil(count_if(at_home) / {tile_size}) AS columns"),
     )
-    grids = materialize(sizes.where("rows > 0 AND columns > 0"))
-    return F.broadcast(grids) if grids.count() <= _MAX_BROADCAST_CELLS else grids
+    return broadcast_if_small(materialize(sizes.where("rows > 0 AND columns > 0")))
 
 
 def _tiled(side: DataFrame, grids: DataFrame, dealt_over: str, copied_over: str) -> GroupedData:

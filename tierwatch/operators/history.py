@@ -16,6 +16,7 @@ from tierwatch.levels import (
 )
 from tierwatch.operators.calendar import distinct_dates, with_calendar
 from tierwatch.operators.cleaning import keep_last, select_levels, typed_history
+from tierwatch.operators.joins import broadcast_if_small
 from tierwatch.operators.ordered import balanced_block, changed_rows
 from tierwatch.storage import materialize
 
@@ -62,12 +63,14 @@ def history_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def upsert_history(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored rows with ``changes`` in place of those with the same key, or added."""
-    return _join_on_key(stored, changes, "left_anti").unionByName(changes.selectExpr(*stored.columns))
+    kept = _join_on_key(stored, broadcast_if_small(changes.select(*HISTORY_KEY)), "left_anti")
+    return kept.unionByName(changes.selectExpr(*stored.columns))
 
 
 def with_outcomes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows of a store after a merge, each with the ``outcome`` that the merge had for it."""
-    return _join_on_key(stored, changes.select(*HISTORY_KEY, "outcome"), "left").fillna({"outcome": "unchanged"})
+    outcomes = broadcast_if_small(changes.select(*HISTORY_KEY, "outcome"))
+    return _join_on_key(stored, outcomes, "left").fillna({"outcome": "unchanged"})
 
 
 def stored_dates(history: DataFrame) -> DataFrame:

@@ -1,15 +1,26 @@
-"""A join for keys that may hold a large part of all rows."""
+"""Joins for sides of unknown size, and for keys that may hold a large part of all rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 50_000
 # A key that is not among this many most frequent ones holds at most a 10,000th of the rows.
 MAX_HOT_KEYS = 10_000
 
 
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark materialized ``rows`` for broadcast if their measured size allows it; otherwise a join will shuffle.
+
+    Spark estimates an intermediate result from the size of its inputs, and so would shuffle a large table to
+    meet a handful of rows.
+    """
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(rows.columns)
+    return F.broadcast(rows) if (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes else rows
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:

@@ -10,16 +10,14 @@ from tierwatch.functions.cells import read_cells
 from tierwatch.functions.dates import date_array
 from tierwatch.functions.labels import is_summary
 from tierwatch.levels import BUCKET_LEVELS, SERIES_KEY
-from tierwatch.operators.cleaning import select_securities
+from tierwatch.operators.cleaning import Codes, code_table, select_securities
 from tierwatch.operators.history import stored_dates
 from tierwatch.operators.ranking import number_rows
 
 
-def missing_dates(
-    codes: DataFrame, calendar: Sequence[date], history: DataFrame, incremental: bool = True
-) -> DataFrame:
+def missing_dates(codes: Codes, calendar: Sequence[date], history: DataFrame, incremental: bool = True) -> DataFrame:
     """Each code with each calendar date that history lacks for it; with all of them unless ``incremental``."""
-    pairs = codes.select("stock_id", F.explode(date_array(calendar)).alias("data_date"))
+    pairs = code_table(history.sparkSession, codes).withColumn("data_date", F.explode(date_array(calendar)))
     if not incremental:
         return pairs
     return pairs.join(select_securities(stored_dates(history), codes), SERIES_KEY, "left_anti")

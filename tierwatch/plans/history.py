@@ -5,15 +5,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwatch.functions.cells import clean_text, parse_date
+from tierwatch.functions.cells import read_cells
 from tierwatch.functions.dates import date_key, on_dates
 from tierwatch.levels import SERIES_KEY
 from tierwatch.operators import history as merge
 from tierwatch.operators.calendar import distinct_dates
-from tierwatch.operators.cleaning import Codes, code_table, keyless_rows, typed_history
-from tierwatch.operators.movers import WATCHLIST_SIZE, watchlist
+from tierwatch.operators.cleaning import Codes, keyless_rows, typed_history
+from tierwatch.operators.joins import broadcast_if_small
+from tierwatch.operators.movers import WATCHLIST_SIZE
 from tierwatch.operators.worklists import missing_dates
-from tierwatch.plans.reports import scan_report
+from tierwatch.plans.concurrency import side_by_side
+from tierwatch.plans.reports import scan_report, watchlist_codes
 from tierwatch.sinks.csv import read_csv, write_csv_per
 from tierwatch.sinks.dated import DatedTable
 from tierwatch.sinks.stores import history_store
@@ -34,7 +36,7 @@ EXPORT_COLUMNS = {
 
 
 class Refresh(NamedTuple):
-    """The rows that a refresh merged, with their ``outcome``, and the wanted dates that no page filled."""
+    """The page rows that a refresh took, with their ``outcome``, and the wanted dates that no page filled."""
 
     changes: DataFrame
     unfilled: DataFrame
@@ -50,24 +52,29 @@ def load_history(history: DataFrame, store_path: str) -> DatedTable:
 
 def compact_history_rows(rows: DataFrame, store_path: str, quarantine_path: str) -> DatedTable:
     """``load_history`` for appended text rows. Those without a code or date go to the quarantine table."""
-    write_table(keyless_rows(rows).hint("rebalance"), quarantine_path)
-    return load_history(typed_history(rows), store_path)
+    store, _ = side_by_side(
+        rows.sparkSession,
+        lambda: load_history(typed_history(rows), store_path),
+        lambda: write_table(keyless_rows(rows).hint("rebalance"), quarantine_path),
+    )
+    return store
 
 
-def merge_page_rows(store: DatedTable, incoming: DataFrame) -> DataFrame:
-    """Upsert materialized store rows, one per key, and return those that won with their ``outcome``.
+def pending_changes(store: DatedTable, incoming: DataFrame) -> DataFrame:
+    """``history_changes`` for materialized store rows, compared with only their own securities and dates."""
+    pairs = broadcast_if_small(merge.stored_dates(incoming))
+    stored = store.read(distinct_dates(incoming)).join(pairs, SERIES_KEY, "left_semi")
+    return materialize(merge.history_changes(stored, incoming))
 
-    Only a date on which a stored row is replaced is rewritten. Other dates just gain a file.
-    """
-    store.finish_rewrite()
-    changes = materialize(merge.history_changes(store.read(distinct_dates(incoming)), incoming))
+
+def apply_changes(store: DatedTable, changes: DataFrame) -> None:
+    """Write ``pending_changes``. Only a date on which a row is replaced is rewritten; others just gain a file."""
     replaces = dict(changes.groupBy("data_date").agg(F.bool_or(F.col("outcome") != "inserted")).collect())
     rewritten = [day for day, replaced in replaces.items() if replaced]
     if rewritten:
         store.rewrite(merge.upsert_history(store.read(rewritten), changes.where(on_dates(rewritten))))
     if len(rewritten) < len(replaces):
         store.append(changes.where(~on_dates(rewritten)))
-    return changes
 
 
 def refresh_history(codes: Codes, pages: DataFrame, store: DatedTable, incremental: bool = True) -> Refresh:
@@ -78,20 +85,21 @@ def refresh_history(codes: Codes, pages: DataFrame, store: DatedTable, increment
     """
     store.finish_rewrite()
     calendar = offered_dates(pages)
-    wanted = materialize(missing_dates(code_table(store.spark, codes), calendar, store.read(calendar), incremental))
-    wanted_pages = pages.withColumn("stock_id", clean_text("stock_id")).join(wanted, SERIES_KEY, "left_semi")
+    wanted = materialize(missing_dates(codes, calendar, store.read(calendar), incremental))
+    wanted_pages = read_cells(pages, "stock_id").join(broadcast_if_small(wanted), SERIES_KEY, "left_semi")
     incoming = materialize(merge.newest_page_rows(page_rows(wanted_pages)))
     if incremental:
-        store.append(incoming)
         changes = incoming.withColumn("outcome", F.lit("inserted"))
+        store.append(changes)
     else:
-        changes = merge_page_rows(store, incoming)
+        changes = pending_changes(store, incoming)
+        apply_changes(store, changes.where("outcome <> 'unchanged'"))
     return Refresh(changes, unfilled=wanted.join(merge.stored_dates(incoming), SERIES_KEY, "left_anti"))
 
 
 def refresh_watchlist(report_path: str, pages: DataFrame, store: DatedTable, size: int = WATCHLIST_SIZE) -> Refresh:
     """``refresh_history`` for the top securities of the published change report."""
-    return refresh_history(watchlist(scan_report(store.spark, report_path), size).select("stock_id"), pages, store)
+    return refresh_history(watchlist_codes(scan_report(store.spark, report_path), size), pages, store)
 
 
 def fill_from_snapshots(snapshots: DataFrame, holding_levels: DataFrame, store: DatedTable) -> DataFrame:
@@ -109,8 +117,7 @@ def export_history(history: DataFrame, folder: str) -> DataFrame:
     write_csv_per(shown, folder, "stock_id", [headers["data_date"], headers["seq_no"]])
 
     schema = ", ".join(f"`{header}` {kind}" for header, kind in EXPORT_COLUMNS.values())
-    lines = read_csv(history.sparkSession, folder, schema).toDF(*headers)
-    lines = lines.withColumn("data_date", parse_date("data_date"))
+    lines = read_cells(read_csv(history.sparkSession, folder, schema).toDF(*headers), "data_date")
     return lines.groupBy("stock_id").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("data_date").alias("date_count"),

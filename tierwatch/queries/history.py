@@ -8,6 +8,7 @@ from tierwatch.operators import history as merge
 from tierwatch.operators import worklists
 from tierwatch.operators.movers import watchlist
 from tierwatch.plans import history as jobs
+from tierwatch.plans.concurrency import side_by_side
 from tierwatch.plans.reports import publish_change_report
 from tierwatch.sinks.tables import write_table
 from tierwatch.sources import pages
@@ -84,8 +85,11 @@ def reload_history(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the change report, add its top ten's missing history from pages, and return their history."""
     tables, work = Tables(spark, folder), work_folder(spark, "watchlist")
-    report = publish_change_report(tables.snapshots(), tables.securities(), f"{work}/report")
-    store = jobs.load_history(tables.history(), f"{work}/history")
+    report, store = side_by_side(
+        spark,
+        lambda: publish_change_report(tables.snapshots(), tables.securities(), f"{work}/report"),
+        lambda: jobs.load_history(tables.history(), f"{work}/history"),
+    )
     jobs.refresh_watchlist(f"{work}/report", tables.pages(), store)
     ranks = watchlist(report).selectExpr("stock_id", "int(rank_no) AS rank_no")
     return store.read().join(F.broadcast(ranks), "stock_id").select(*HISTORY_COLUMNS, "rank_no", _origin())

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwatch.plans.concurrency import side_by_side
 from tierwatch.plans.history import load_history
 from tierwatch.plans.snapshots import load_snapshots
 from tierwatch.plans.weekly import run_week
@@ -12,7 +13,9 @@ from tierwatch.storage import work_folder
 def weekly_run(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the feed, publish the change report, refresh its top ten's history and return their profiles."""
     tables, work = Tables(spark, folder), work_folder(spark, "week")
-    snapshots = load_snapshots(tables.snapshots().read(), f"{work}/snapshots")
-    history = load_history(tables.history(), f"{work}/history")
-    pages = tables.pages()
-    return run_week(tables.feed(), pages, tables.securities(), snapshots, history, f"{work}/run").drop("status")
+    stores = side_by_side(
+        spark,
+        lambda: load_snapshots(tables.snapshots().read(), f"{work}/snapshots"),
+        lambda: load_history(tables.history(), f"{work}/history"),
+    )
+    return run_week(tables.feed(), tables.pages(), tables.securities(), *stores, f"{work}/run").drop("status")

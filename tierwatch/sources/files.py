@@ -4,6 +4,7 @@ Files are the rows of a table, so each is decoded and read under its own header
 Spark's CSV reader would apply one encoding to all of them and bind their columns by position.
 """
 
+import re
 from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ FILES_SCHEMA = "file_path string, modified_at timestamp, file_bytes binary"
 
 # File names: a snapshot carries its date, a history its security's code.
 SNAPSHOT_NAME = r"(?:^|/)stock_dist_(\d{8})\.csv\z"
-HISTORY_NAME = r"(?:^|/){prefix}_([^/]+)_history\.csv\z"
+HISTORY_NAME = r"(?U)(?:^|/){prefix}_\s*([^/]*?)\s*_history\.csv\z"
 HISTORY_PREFIX = "dep"
 
 
@@ -53,7 +54,7 @@ def _file_date() -> Column:
 
 
 def _file_code(prefix: str) -> Column:
-    return F.regexp_extract("file_path", HISTORY_NAME.format(prefix=rf"\Q{prefix}\E"), 1)
+    return F.regexp_extract("file_path", HISTORY_NAME.format(prefix=re.escape(prefix)), 1)
 
 
 def _kind(history_prefix: str) -> Column:

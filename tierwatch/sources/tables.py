@@ -81,8 +81,8 @@ class Tables:
         return distributions(self.snapshots().read())
 
     def history(self) -> DataFrame:
-        """Typed history rows."""
-        return typed_history(self.scan("history_rows"))
+        """Typed history rows. Columns are bound by their headers, so a missing one is an error and not all nulls."""
+        return typed_history(self.spark.read.parquet(self._path("history_rows")))
 
     def feed(self) -> Feed:
         """The landed downloads of the market-wide feed."""

@@ -9,7 +9,7 @@ from tierwatch.operators import profile
 from tierwatch.operators.cleaning import typed_history
 from tierwatch.operators.history import newest_page_rows
 from tierwatch.operators.joins import salted_join
-from tierwatch.plans.history import merge_page_rows
+from tierwatch.plans.history import apply_changes, pending_changes
 from tierwatch.sinks.dated import DatedTable
 from tierwatch.sinks.tables import write_table
 from tierwatch.sources.pages import empty_pages, page_rows
@@ -23,7 +23,10 @@ def stream_history(pages: DataFrame, store: DatedTable, empty_pages_path: str, r
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(page_rows(batch, keep_empty=True))
         write_table(empty_pages(rows), f"{empty_pages_path}/batch_id={batch_id}")
-        merge_page_rows(store, newest_page_rows(rows.dropna(subset="row_no")))
+        incoming = materialize(newest_page_rows(rows.dropna(subset="row_no")))
+        store.finish_rewrite()
+        # A row that only confirms stored figures is written too, so that an older page cannot undo it later.
+        apply_changes(store, pending_changes(store, incoming))
 
     return run.start(pages, merge)
 
