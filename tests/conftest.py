@@ -14,6 +14,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": (
+            "-Xms2g -XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+        ),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and not a whole hour, so that a dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Australia/Eucla",

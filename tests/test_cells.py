@@ -1,3 +1,5 @@
+"""The cell parsers against the same rules in plain Python. All garbled cells are made up for the test."""
+
 import random
 from datetime import date
 from decimal import Decimal

@@ -13,7 +13,7 @@ from tierwatch.levels import TIER_PERCENTS
 from tierwatch.operators import movers, profile
 from tierwatch.operators.cleaning import typed_history, typed_snapshots
 from tierwatch.operators.concentration import Market, concentration_trend, market_concentration, tier_sums
-from tierwatch.operators.snapshots import TypedSnapshots
+from tierwatch.operators.snapshots import TextSnapshots
 from tierwatch.plans.profiles import profile_history, profile_requested
 
 # One security's published holders and shares, for levels 1 to 15.
@@ -39,8 +39,8 @@ def history(spark, rows):
 
 def market(spark, series: dict[str, list[float | None]]):
     """Snapshots in which each security's large holder owns the given percent, week by week."""
-    weeks = ((code, week(n), value) for code, values in series.items() for n, value in enumerate(values))
-    return snapshots(spark, [row for code, day, pct in weeks if pct for row in samples.snapshot(code, day, split(pct))])
+    weeks = [(code, number, pct) for code, values in series.items() for number, pct in enumerate(values) if pct]
+    return TextSnapshots(frame(spark, "snapshot_rows", numbered(samples.rendered(samples.snapshot, *weeks))))
 
 
 def test_trend_of_a_published_distribution(spark):
@@ -67,7 +67,7 @@ def test_trend_and_report_differ_only_without_a_usable_total(spark):
 
 
 def test_trend_takes_codes_and_tiers_and_comes_in_date_order(spark, as_if_large):
-    rows = market(spark, {"01": [30, 10, 20], "1": [5, 5, 5], "B": [7, None, 8]}).repartition(4)
+    rows = market(spark, {"01": [30, 10, 20], "1": [5, 5, 5], "B": [7, None, 8]}).read().repartition(4)
     trend = concentration_trend(rows, codes=["B", "01"], tiers={1: 2, 800: 14})
     assert trend.columns == ["stock_id", "data_date", "pct_1", "pct_800"]
     expected = [("01", 0, 30), ("01", 1, 10), ("01", 2, 20), ("B", 0, 7), ("B", 2, 8)]
@@ -78,7 +78,7 @@ def test_trend_takes_codes_and_tiers_and_comes_in_date_order(spark, as_if_large)
 
 def test_report_compares_the_markets_newest_two_dates(spark):
     series = {"up": [1, 10, 15], "tie": [1, 20, 25], "down": [1, 9, 8], "back": [1, None, 50], "gone": [1, 2, None]}
-    rows = TypedSnapshots(market(spark, series | {"unlisted": [1, 1, 90]}))
+    rows = market(spark, series | {"unlisted": [1, 1, 90]})
     securities = frame(spark, "stock_id string, stock_name string", [(code, code.upper()) for code in series])
     report = movers.change_reports(Market.latest(rows), securities)
     assert sorted(tuples(report, "rank_no", "stock_name", "diff_100")) == [

@@ -1,4 +1,4 @@
-"""Folders of CSV files, against a brute-force reading of each file."""
+"""Folders of CSV files, against a brute-force reading of each. The files written here are made up, broken ones too."""
 
 import csv
 import logging
@@ -16,7 +16,7 @@ from tierwatch.queries.reports import folder_change_report
 from tierwatch.sources.files import scan_folder
 from tierwatch.sources.lines import scan_lines
 from tierwatch.sources.securities import scan_securities
-from tierwatch.sources.stored import scan_history, screen_files
+from tierwatch.sources.stored import scan_history, scan_snapshots, screen_files
 
 
 @pytest.fixture(params=["sample", "messy"])
@@ -121,14 +121,17 @@ def test_desks_on_disk_are_reported_or_listed_as_skipped(spark, tmp_path):
     assert [row["stock_id"] for row in csv.DictReader(written.read_text("utf-8-sig").splitlines())] == ["0056"]
 
 
-def test_top_movers_from_a_pattern_skip_and_report_a_bad_file(spark, tmp_path, caplog):
+def test_a_pattern_finds_snapshots_and_only_those_needed_are_opened(spark, tmp_path, caplog):
     put(tmp_path, "2024/stock_dist_20241220.csv", b"\xff\xff")
     put(tmp_path, "2024/stock_dist_20241227.csv", snapshot_file(10))
-    put(tmp_path, "2025/stock_dist_20250103.csv", snapshot_file(15))
+    put(tmp_path, "2025 [50%]/stock_dist_20250103.csv", snapshot_file(15))
     put(tmp_path, "draft/stock_dist_20250110.csv", snapshot_file(99))
+    pattern = f"{tmp_path}/20*/*.csv"
     with caplog.at_level(logging.WARNING):
-        assert tuples(find_top_movers(spark, f"{tmp_path}/20*/*.csv", None)) == [(1, "0056", None, 10, 15, 5)]
-    assert "'undecodable': 1" in caplog.text
+        assert tuples(find_top_movers(spark, pattern, None)) == [(1, "0056", None, 10, 15, 5)]
+        assert not caplog.text
+        assert scan_snapshots(spark, pattern).read().count() == 32
+        assert "'undecodable': 1" in caplog.text
 
 
 def test_rejected_files_can_be_written_to_a_table(spark, tmp_path):

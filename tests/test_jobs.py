@@ -11,7 +11,6 @@ from tests.support.samples import FEED_HEADER, LABELS, NOON, rendered, week
 from tests.support.stops import Stop, stopping
 from tierwatch.operators.cleaning import typed_history, typed_snapshots
 from tierwatch.operators.concentration import Market, tier_sums
-from tierwatch.operators.snapshots import TypedSnapshots
 from tierwatch.plans import weekly
 from tierwatch.plans.history import (
     compact_history_rows,
@@ -73,8 +72,9 @@ def test_ingest_replaces_its_dates_whole_and_sets_bad_lines_aside(spark, tmp_pat
 
 
 def test_one_date_gives_a_warning_and_no_report(spark, tmp_path, caplog):
+    one_date = load_snapshots(snapshots(spark, ("A", 0, 10)), f"{tmp_path}/store")
     with caplog.at_level(logging.WARNING):
-        report = publish_change_report(TypedSnapshots(snapshots(spark, ("A", 0, 10))), None, f"{tmp_path}/report")
+        report = publish_change_report(one_date, None, f"{tmp_path}/report")
     assert report.isEmpty() and not (tmp_path / "report").exists()
     assert "needs two snapshot dates" in caplog.text
 

@@ -1,4 +1,7 @@
-"""Choose among parsed feed lines, and account for the ones that lose."""
+"""Choose among parsed feed lines, and account for the ones that lose.
+
+A date has a whole market of lines, so what is decided per date is aggregated first and broadcast to them.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -66,9 +66,9 @@ def _by_change(diff: str) -> list[Column | str]:
     return [F.desc_nulls_last(diff), "stock_id"]
 
 
-def rank_by_change(changes: DataFrame, by: Sequence[str], diff: str = "diff_100") -> DataFrame:
+def rank_by_change(changes: DataFrame, by: Sequence[str], few_groups: bool, diff: str = "diff_100") -> DataFrame:
     """Add ``rank_no`` within each ``by`` group: largest gain first, unknown changes last, ties by code."""
-    return number_rows(changes, _by_change(diff), by)
+    return number_rows(changes, _by_change(diff), by, few_groups=few_groups)
 
 
 def top_n(changes: DataFrame, count: int, diff: str = "diff_100") -> DataFrame:
@@ -80,7 +80,7 @@ def change_reports(market: Market, securities: DataFrame | None) -> DataFrame:
     """The ranked report of each of the market's dates but the oldest, with ``data_date`` and ``prev_date``."""
     dates = ["data_date", "prev_date"]
     changes = period_changes(market, securities).selectExpr(*dates, "stock_id", "stock_name", *REPORT_MEASURES)
-    return rank_by_change(changes, ["data_date"]).selectExpr(*dates, *REPORT_COLUMNS)
+    return rank_by_change(changes, ["data_date"], few_groups=True).selectExpr(*dates, *REPORT_COLUMNS)
 
 
 def watchlist(report: DataFrame, size: int = WATCHLIST_SIZE) -> DataFrame:
@@ -141,7 +141,7 @@ def multi_week_change(
         "base_date",
         *(settled(F.expr(f"pct_{lots} - by_date[base_date].pct_{lots}")).alias(f"diff_{lots}") for lots in TIERS),
     )
-    return rank_by_change(moves, ["weeks"])
+    return rank_by_change(moves, ["weeks"], few_groups=True)
 
 
 def suspect_moves(market: Market, securities: DataFrame | None, capital_change_pct: int = 1) -> DataFrame:
@@ -158,7 +158,7 @@ def suspect_moves(market: Market, securities: DataFrame | None, capital_change_p
         F.col("total_shares_curr").alias("total_curr"),
         reason.alias("reason"),
     )
-    ranked = rank_by_change(moves.dropna(subset="diff_100"), ["data_date"]).dropna(subset="reason")
+    ranked = rank_by_change(moves.dropna(subset="diff_100"), ["data_date"], few_groups=True).dropna(subset="reason")
     return ranked.select(*SERIES_KEY, "rank_no", "diff_100", "total_prev", "total_curr", "reason")
 
 

@@ -1,4 +1,7 @@
-"""Data-quality tables: what the stores hold that the analyses would quietly skip or misread."""
+"""Data-quality tables: what the stores hold that the analyses would quietly skip or misread.
+
+``holding_levels`` has one row per level, so it is broadcast once it is limited to levels 1 to 15.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwatch.functions.cells import PARSERS, clean_text, read_cells
-from tierwatch.functions.evaluation import compiled_apart
+from tierwatch.functions.evaluation import compiled_apart, drop_null
 from tierwatch.functions.labels import bucket_lower_bound, is_adjustment, is_total
 from tierwatch.levels import (
     ADJUSTMENT_LEVEL,
@@ -95,8 +98,9 @@ def snapshot_reconciliation(snapshots: DataFrame, holding_levels: DataFrame) ->
     match their published percents, and hold as many shares as their holders can.
     """
     total = "element_at(shares, -1)"
-    cut_off = f"(held * 100 - pct * {total}) * IF(held < 0, -100, 100)"
-    wrong_percents = f"zip_with(shares, percents, (held, pct) -> {cut_off} < 0 OR {cut_off} >= {total})"
+    # Cutting a percent off after two decimals loses less than 0.01 of its size. Times the total, that is exact.
+    lost = f"(held * 100 - pct * {total}) * IF(held < 0, -100, 100)"
+    wrong_percents = f"zip_with(shares, percents, (held, pct) -> {lost} < 0 OR {lost} >= {total})"
     checks = f"""
         IF(array_min(copies) <> 1 OR array_max(copies) <> 1 OR unreadable > 0,
            map('missing_level', size(filter(copies, n -> n = 0)),
@@ -170,7 +174,7 @@ def listing_gaps(security_list: DataFrame, snapshot_rows: DataFrame, history_row
     tables = {"in_list": security_list, "in_snapshots": snapshot_rows, "in_history": history_rows}
     tagged = (rows.select("stock_id", F.lit(flag).alias("flag")) for flag, rows in tables.items())
     spellings = reduce(DataFrame.unionByName, tagged).distinct()
-    codes = spellings.select(F.explode(F.array_compact(F.array(clean_text("stock_id")))).alias("stock_id"), "flag")
+    codes = drop_null(read_cells(spellings, "stock_id"), ["stock_id"])
     found = codes.groupBy("stock_id").agg(*(F.bool_or(F.col("flag") == flag).alias(flag) for flag in tables))
     longest_first = Window.partitionBy(F.expr("trim(LEADING '0' FROM stock_id)")).orderBy(F.length("stock_id").desc())
     nearest = F.last(F.when(F.col("in_snapshots"), F.col("stock_id")), ignorenulls=True).over(longest_first)

@@ -14,13 +14,16 @@ def number_rows(
     by: Sequence[str] = (),
     name: str = "rank_no",
     size: str | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Number the rows of each ``by`` group from 1 in ``order``, and put the group's size in ``size``.
 
     A window would sort each group in one task. This sorts by range instead, so that a group is spread over
     as many slices as it needs, and adds to a row's position in its slice the sizes of the slices before.
     The slices are checkpointed, because their bounds are sampled and a recomputation could move them.
-    The ``by`` columns must not be null.
+
+    ``order`` should leave no ties, and the ``by`` columns must not be null. There is at most one offset for
+    each group and each slice. Pass ``few_groups`` where the groups are bounded, as dates are, to broadcast them.
     """
     groups = list(by) or ["_group"]
     ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
@@ -37,9 +40,8 @@ def number_rows(
         (F.sum("rows").over(group.orderBy("_slice")) - F.col("last")).alias("_offset"),
         F.sum("rows").over(group).alias("_size"),
     )
-    return sliced.join(offsets, [*groups, "_slice"]).selectExpr(
-        *rows.columns, f"_position + _offset AS {name}", *([f"_size AS {size}"] if size else [])
-    )
+    placed = sliced.join(F.broadcast(offsets) if few_groups or not by else offsets, [*groups, "_slice"])
+    return placed.selectExpr(*rows.columns, f"_position + _offset AS {name}", *([f"_size AS {size}"] if size else []))
 
 
 def top_rows(rows: DataFrame, count: int, order: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
@@ -57,11 +59,12 @@ def top_rows(rows: DataFrame, count: int, order: Sequence[Column | str], by: Seq
 
 
 def aggregate_with_median(rows: DataFrame, by: Sequence[str], value: str, name: str, *others: Column) -> DataFrame:
-    """Per group, the aggregates ``others`` and the exact median of the non-null column ``value``.
+    """For each of a few groups, the aggregates ``others`` and the exact median of the non-null column ``value``.
 
     Spark's own ``median`` holds all of a group's distinct values in the memory of one task. The rows
     should be distinct: their other columns break ties, which lets a very common value span several slices.
     """
-    numbered = number_rows(rows, [value, *rows.drop(value, *by).columns], by, name="_place", size="_count")
+    order = [value, *rows.drop(value, *by).columns]
+    numbered = number_rows(rows, order, by, name="_place", size="_count", few_groups=True)
     middle = F.expr(f"avg({value}) FILTER (WHERE 2 * _place BETWEEN _count AND _count + 2)")
     return numbered.groupBy(*by).agg(*others, middle.alias(name))

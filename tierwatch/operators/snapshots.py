@@ -15,7 +15,7 @@ from tierwatch.operators.cleaning import typed_snapshots
 
 
 class Snapshots(Protocol):
-    """What the snapshot store offers, and the two classes below offer for a plain table."""
+    """What the snapshot store, a table of text rows and a folder of files have in common."""
 
     def dates(self) -> list[date]:
         """The dates that have rows, oldest first."""
@@ -24,21 +24,6 @@ class Snapshots(Protocol):
         """The typed rows of the given dates, or of all."""
 
 
-@dataclass(frozen=True)
-class TypedSnapshots:
-    """A table of typed snapshot rows."""
-
-    rows: DataFrame
-
-    def dates(self) -> list[date]:
-        """The dates that have rows, oldest first."""
-        return distinct_dates(self.rows)
-
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The rows of the given dates, or of all."""
-        return self.rows if dates is None else self.rows.where(on_dates(dates))
-
-
 @dataclass(frozen=True)
 class TextSnapshots:
     """A table of snapshot rows whose cells are still text."""

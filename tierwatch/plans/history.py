@@ -1,5 +1,6 @@
 """Fill the history store, bring it up to date from fetched pages, and export it."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -67,14 +68,18 @@ def pending_changes(store: DatedTable, incoming: DataFrame) -> DataFrame:
     return materialize(merge.history_changes(stored, incoming))
 
 
-def apply_changes(store: DatedTable, changes: DataFrame) -> None:
-    """Write ``pending_changes``. Only a date on which a row is replaced is rewritten; others just gain a file."""
-    replaces = dict(changes.groupBy("data_date").agg(F.bool_or(F.col("outcome") != "inserted")).collect())
-    rewritten = [day for day, replaced in replaces.items() if replaced]
+def apply_changes(store: DatedTable, changes: DataFrame, rewrite_for: Sequence[str] = ("updated",)) -> None:
+    """Write ``pending_changes``. A date with one of the outcomes ``rewrite_for`` is rewritten with all its changes.
+
+    Other dates only gain a file with their inserted rows.
+    """
+    outcomes = changes.select("data_date", "outcome").distinct().collect()
+    rewritten = {day for day, outcome in outcomes if outcome in rewrite_for}
+    extended = {day for day, outcome in outcomes if outcome == "inserted"} - rewritten
     if rewritten:
         store.rewrite(merge.upsert_history(store.read(rewritten), changes.where(on_dates(rewritten))))
-    if len(rewritten) < len(replaces):
-        store.append(changes.where(~on_dates(rewritten)))
+    if extended:
+        store.append(changes.where(on_dates(extended) & (F.col("outcome") == "inserted")))
 
 
 def refresh_history(codes: Codes, pages: DataFrame, store: DatedTable, incremental: bool = True) -> Refresh:
@@ -93,7 +98,7 @@ def refresh_history(codes: Codes, pages: DataFrame, store: DatedTable, increment
         store.append(changes)
     else:
         changes = pending_changes(store, incoming)
-        apply_changes(store, changes.where("outcome <> 'unchanged'"))
+        apply_changes(store, changes)
     return Refresh(changes, unfilled=wanted.join(merge.stored_dates(incoming), SERIES_KEY, "left_anti"))
 
 

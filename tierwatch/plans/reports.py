@@ -90,6 +90,17 @@ def _skipped_desks(files: DataFrame, newest_two: DataFrame) -> DataFrame:
     return too_few.unionByName(unreadable, allowMissingColumns=True)
 
 
+def _desk_changes(newest_two: DataFrame) -> DataFrame:
+    """Both periods of each security, for the desks whose two files are both readable."""
+    desk = Window.partitionBy("desk")
+    readable = newest_two.where("status = 'ok'").withColumns(
+        {"readable": F.count("*").over(desk), "prev_date": F.lag("file_date").over(desk.orderBy("file_date"))}
+    )
+    keys = ["desk", "prev_date", *SERIES_KEY]
+    sums = tier_sums(coded_snapshot_rows(readable.where("readable = 2")), keys=keys)
+    return movers.compare_periods(market_concentration(sums, keys=keys), by=["desk"])
+
+
 def publish_desk_reports(files: DataFrame, securities: DataFrame | None, folder: str) -> DataFrame:
     """Run the change report on each desk's newest two snapshot files, all desks in one job, and return it.
 
@@ -99,16 +110,8 @@ def publish_desk_reports(files: DataFrame, securities: DataFrame | None, folder:
     catalog = snapshot_catalog(files).where("recency <= 2")
     newest_two = storage.materialize(classify_files(files.select("file_path", "file_bytes").join(catalog, "file_path")))
     write_table(_skipped_desks(files, newest_two).hint("rebalance"), f"{folder}/skipped")
-
-    desk = Window.partitionBy("desk")
-    usable = newest_two.where("status = 'ok'").withColumns(
-        {"usable": F.count("*").over(desk), "prev_date": F.lag("file_date").over(desk.orderBy("file_date"))}
-    )
-    lines = coded_snapshot_rows(usable.where("usable = 2"))
-    keys = ["desk", "prev_date", *SERIES_KEY]
-    sums = tier_sums(lines, keys=keys)
-    changes = storage.materialize(movers.compare_periods(market_concentration(sums, keys=keys), by=["desk"]))
-    report = movers.rank_by_change(movers.attach_names(changes, securities, hot_codes=True), ["desk"]).selectExpr(
+    changes = movers.attach_names(storage.materialize(_desk_changes(newest_two)), securities, hot_codes=True)
+    report = movers.rank_by_change(changes, ["desk"], few_groups=False).selectExpr(
         "desk", "data_date AS curr_date", "prev_date", *movers.REPORT_COLUMNS
     )
     write_csv_per(report, f"{folder}/reports", "desk", ["rank_no"], split=True)

@@ -23,29 +23,32 @@ FILES_SCHEMA = "file_path string, modified_at timestamp, file_bytes binary"
 
 # File names: a snapshot carries its date, a history its security's code.
 SNAPSHOT_NAME = r"(?:^|/)stock_dist_(\d{8})\.csv\z"
-HISTORY_NAME = r"(?U)(?:^|/){prefix}_\s*([^/]*?)\s*_history\.csv\z"
+HISTORY_NAME = r"(?U)(?:^|/){prefix}_\s*+([^/]*?)\s*+_history\.csv\z"
 HISTORY_PREFIX = "dep"
 
 
-def scan_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """The files that match a glob or lie at any depth of a folder.
+def _as_path(uri: str) -> str:
+    """A listed file's URI in the form in which Spark gives the path of a file that it reads."""
+    parts = urlparse(uri)
+    return f"{parts.scheme}:{parts.netloc and '//'}{parts.netloc}{unquote(parts.path)}"
 
-    Paths are absolute, without a scheme. Nothing at ``pattern`` gives an empty table.
-    """
-    if not storage.matches_any(spark, pattern):
+
+def scan_files(spark: SparkSession, *patterns: str) -> DataFrame:
+    """The files that match a glob or lie at any depth of a folder, with full paths. None gives an empty table."""
+    present = [pattern for pattern in patterns if storage.matches_any(spark, pattern)]
+    if not present:
         return empty_table(spark, FILES_SCHEMA)
-    found = spark.read.load(pattern, "binaryFile", recursiveFileLookup=True)
-    path = F.regexp_replace("path", r"^[\w+.-]+:(?://[^/]*)?", "")
-    files = found.select(path, "modificationTime", "content").toDF("file_path", "modified_at", "file_bytes")
+    found = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+    files = found.selectExpr("path AS file_path", "modificationTime AS modified_at", "content AS file_bytes")
     # Spark lists files of no bytes but gives no rows for them, and an empty newest snapshot must be noticed.
-    paths = pa.array([unquote(urlparse(uri).path) for uri in found.inputFiles()], pa.string())
-    hollow = spark.createDataFrame(pa.table({"file_path": paths})).join(files, "file_path", "left_anti")
+    listed = pa.table({"file_path": pa.array(map(_as_path, found.inputFiles()), pa.string())})
+    hollow = spark.createDataFrame(listed).join(files, "file_path", "left_anti")
     return files.unionByName(hollow, allowMissingColumns=True)
 
 
 def scan_folder(spark: SparkSession, root: str) -> DataFrame:
     """``scan_files`` with paths relative to ``root``, whose first segment names a desk."""
-    prefix = storage.absolute(spark, root).rstrip("/") + "/"
+    prefix = storage.qualified(spark, root).rstrip("/") + "/"
     return scan_files(spark, root).withColumn("file_path", F.substr("file_path", F.lit(len(prefix) + 1)))
 
 

@@ -1,13 +1,17 @@
 """Open snapshots or history by path, whether it names a typed store, a table of text or CSV files."""
 
 import logging
+import re
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierwatch.levels import FIGURES, HISTORY_COLUMNS, SNAPSHOT_KEY
 from tierwatch.operators.cleaning import typed_history
 from tierwatch.operators.ranking import number_rows
-from tierwatch.operators.snapshots import Snapshots, TextSnapshots, TypedSnapshots
+from tierwatch.operators.snapshots import Snapshots, TextSnapshots
 from tierwatch.sinks.stores import history_store, snapshot_store
 from tierwatch.sinks.tables import write_table
 from tierwatch.sources import files
@@ -36,19 +40,32 @@ def history_in_files(found: DataFrame, prefix: str = files.HISTORY_PREFIX) -> Da
     return lines.selectExpr("shiftleft(file_no, 31) + line_no AS row_id", *HISTORY_COLUMNS)
 
 
-def scan_snapshots(spark: SparkSession, pattern: str) -> Snapshots:
-    """Snapshots from a store, from ``*.parquet`` of text, or from a folder or glob of CSV files.
+class SnapshotFiles:
+    """Snapshots as CSV files, dated by their names. Of several for one date, the greatest path counts."""
 
-    Of several CSV files for one date, the one with the greatest path counts.
-    """
+    def __init__(self, spark: SparkSession, pattern: str):
+        self._spark = spark
+        chosen = files.snapshot_catalog(files.scan_files(spark, pattern)).groupBy("file_date").agg(F.max("file_path"))
+        self._paths: dict[date, str] = dict(chosen.collect())
+
+    def dates(self) -> list[date]:
+        """The dates that have a file, readable or not, so that an older file never stands in for a broken one."""
+        return sorted(self._paths)
+
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """The typed rows of the given dates, or of all. Other files are not opened."""
+        wanted = self._paths.keys() if dates is None else self._paths.keys() & set(dates)
+        exact_globs = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._paths[day]) for day in wanted]
+        lines = files.coded_snapshot_rows(screen_files(files.scan_files(self._spark, *exact_globs)))
+        return lines.select("row_id", *SNAPSHOT_KEY, *FIGURES)
+
+
+def scan_snapshots(spark: SparkSession, pattern: str) -> Snapshots:
+    """Snapshots from a store, from ``*.parquet`` of text, or from a folder or glob of CSV files."""
     store = snapshot_store(spark, pattern)
     if store.dates():
         return store
-    if pattern.endswith(".parquet"):
-        return TextSnapshots(spark.read.parquet(pattern))
-    found = files.scan_files(spark, pattern)
-    chosen = found.join(files.snapshot_catalog(found), "file_path", "left_semi")
-    return TypedSnapshots(files.coded_snapshot_rows(screen_files(chosen)).select("row_id", *SNAPSHOT_KEY, *FIGURES))
+    return TextSnapshots(spark.read.parquet(pattern)) if pattern.endswith(".parquet") else SnapshotFiles(spark, pattern)
 
 
 def scan_history(spark: SparkSession, pattern: str, prefix: str = files.HISTORY_PREFIX) -> DataFrame:

@@ -25,10 +25,10 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
-def absolute(spark: SparkSession, path: str) -> str:
-    """``path`` from the root of its file system, without a scheme."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its scheme."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().getPath()
+    return system.makeQualified(location).toString()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

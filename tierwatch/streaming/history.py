@@ -26,7 +26,7 @@ def stream_history(pages: DataFrame, store: DatedTable, empty_pages_path: str, r
         incoming = materialize(newest_page_rows(rows.dropna(subset="row_no")))
         store.finish_rewrite()
         # A row that only confirms stored figures is written too, so that an older page cannot undo it later.
-        apply_changes(store, pending_changes(store, incoming))
+        apply_changes(store, pending_changes(store, incoming), rewrite_for=("updated", "unchanged"))
 
     return run.start(pages, merge)
 
