@@ -47,6 +47,7 @@ def test_step_by_step(run, tmp_path):
     assert run("refresh all --report @report --pages @pages --history @history") == [("0056", week(0))]
     assert run("profile ALL --report @report --history @history --out @series", "stock_id", "pct_100") == [("0056", 12)]
     assert len(data_files(tmp_path / "series/name=0056")) == 1
+    assert len(run("compact --history @history --since 2024-01-01", "stock_id")) == 16
     assert run("export --history @history --out @export", "stock_id", "row_count") == [("0056", 16)]
 
 

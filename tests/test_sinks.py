@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.frames import assert_same_rows, data_files, frame, tuples
@@ -69,6 +70,16 @@ def test_an_append_ignores_the_task_files_of_a_killed_one(spark, table):
     assert_same_rows(tuples(table.read()), [*START, ("B", week(20), 4)])
 
 
+def test_compaction_leaves_one_file_per_date_sorted_by_code(spark, table):
+    added = [(code, week(0), 0) for code in "QC0ZD"]
+    table.append(frame(spark, SCHEMA, added))
+    table.compact([week(0)])
+    (file,) = data_files(f"{table.path}/data_year=2024")
+    assert pq.ParquetFile(file).read()["stock_id"].to_pylist() == list("0ABCDQZ")
+    assert_same_rows(tuples(table.read()), START + added)
+    assert len(data_files(table.path)) == 2
+
+
 def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     rows = frame(spark, SCHEMA, START)

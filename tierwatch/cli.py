@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,7 @@ _OPTIONS = {
     "--top-n": {"type": int, "default": 10, "help": "number of securities to list"},
     "--full": {"action": "store_true", "help": "load all offered dates again, not only the missing ones"},
     "--every": {"help": "keep running and look for pages this often, such as '10 minutes'"},
+    "--since": {"type": date.fromisoformat, "default": date.min, "help": "first date to take, as yyyy-mm-dd"},
     "codes": {"nargs": "*", "help": "security codes"},
     "folder": {"help": "folder to read"},
     "name": {"choices": sorted(catalog()), "metavar": "name", "help": "one of: %(choices)s"},
@@ -102,6 +104,13 @@ def _stream_history(spark: SparkSession, args: Namespace) -> DataFrame:
     return store.read()
 
 
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the small files that refreshes have added to the history store."""
+    store = history_store(spark, args.history)
+    store.compact(day for day in store.dates() if day >= args.since)
+    return store.read()
+
+
 def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the profile of each code, or of the report's watchlist for 'all'."""
     series = profiles.profile_requested(args.codes, scan_history(spark, args.history, args.prefix), args.report)
@@ -135,6 +144,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], str]]
     "top-movers": (_top_movers, "--snapshots --securities --min-level --top-n"),
     "refresh": (_refresh, "codes --pages --history --report --full"),
     "stream-history": (_stream_history, "--pages --history --out --every"),
+    "compact": (_compact, "--history --since"),
     "profile": (_profile, "codes --history --prefix --report --out"),
     "export": (_export, "--history --prefix --out"),
     "week": (_week, "--feed --pages --securities --snapshots --history --out"),

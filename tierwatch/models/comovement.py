@@ -87,7 +87,7 @@ def _plan_visits(rankings: DataFrame, weeks: int, slack: float, cell_size: int)
 
 
 def find_co_movement(
-    market: Market, min_correlation: float = 0.9, min_moves: int = 20, cell_size: int = 64
+    market: Market, min_correlation: float = 0.9, min_moves: int = 20, cell_size: int = 256
 ) -> CoMovement:
     """Link the securities that have ``min_moves`` non-zero changes and correlate by ``min_correlation``."""
     ranked = materialize(_ranked_changes(market, min_moves))

@@ -86,6 +86,11 @@ class DatedTable:
             if storage.exists(self.spark, f"{staged}/_PENDING"):
                 self._publish(staged)
 
+    def compact(self, dates: Iterable[date] | None = None) -> None:
+        """Merge the small files that appends have left on the given dates, or on all. No row changes."""
+        self.finish_rewrite()
+        self.rewrite(self.read(dates))
+
     def _publish(self, staged: str) -> None:
         self._overwrite(self.spark.read.schema(self.schema).parquet(staged))
         storage.rename(self.spark, f"{staged}/_PENDING", f"{staged}/_PUBLISHED")
