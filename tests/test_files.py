@@ -11,9 +11,11 @@ from tests.support import messy, plain, samples
 from tests.support.frames import assert_same_rows, data_files, read_rows, stated, tuples
 from tests.support.samples import SNAPSHOT_HEADER, split, week
 from tierwatch.plans.reports import find_top_movers, publish_desk_reports
+from tierwatch.plans.snapshots import ingest_feed
 from tierwatch.queries import files as queries
 from tierwatch.queries.reports import folder_change_report
-from tierwatch.sources.files import scan_folder
+from tierwatch.sources.feed import scan_feed
+from tierwatch.sources.files import scan_folder, snapshot_file_rows
 from tierwatch.sources.lines import scan_lines
 from tierwatch.sources.securities import scan_securities
 from tierwatch.sources.stored import scan_history, scan_snapshots, screen_files
@@ -95,6 +97,25 @@ def test_folder_change_report(spark, folder, files):
     assert_same_rows(tuples(folder_change_report(spark, folder)), expected)
 
 
+def test_files_on_disk_read_like_the_table_of_them(spark, folder, files, tmp_path):
+    for path, _, content in read_rows(folder, "archive_files"):
+        put(tmp_path, path if path.isascii() else "other.txt", content or b"")
+    rows = snapshot_file_rows(screen_files(scan_folder(spark, str(tmp_path))))
+    columns = ["file_path", "line_no", "file_date", "stock_id", "level_no", "holders", "shares", "pct"]
+    assert_same_rows(tuples(rows, *columns), [row for file in files for row in file.snapshot_rows()])
+
+
+def test_downloads_on_disk_are_ingested_like_the_tables_of_them(spark, folder, tmp_path, settings):
+    lines = sorted(read_rows(folder, "feed_lines"))
+    for download_id, _, header in sorted(read_rows(folder, "feed_downloads")):
+        texts = [header, *(text for _, download, text in lines if download == download_id)]
+        put(tmp_path, f"feed/{download_id:03}.csv", "\r\n".join(text or "" for text in texts).encode())
+    with settings({"spark.sql.files.maxPartitionBytes": "10000"}):
+        store = ingest_feed(scan_feed(spark, f"{tmp_path}/feed"), f"{tmp_path}/store", f"{tmp_path}/rejected")
+    columns, expected = stated(folder, "ingest_snapshot")
+    assert_same_rows(tuples(store.read(), *columns[:-1]), [row[:-1] for row in expected])
+
+
 def test_desks_on_disk_are_reported_or_listed_as_skipped(spark, tmp_path):
     root, out = tmp_path / "the desks", tmp_path / "out"
     for path, content in {

@@ -135,10 +135,16 @@ def test_latest_profile(spark, tmp_path, run, assert_final):
 
 
 def test_fetch_health(spark, tmp_path, run, assert_final):
-    pages, table = Landing(spark, tmp_path, "result_pages"), f"{tmp_path}/health"
+    pages, table = Landing(spark, tmp_path, "result_pages"), fetching.health_table(spark, f"{tmp_path}/health")
+    deliver(lambda: fetching.stream_fetch_health(pages.stream, table, run), stopping(DatedTable, "replace"), pages)
+    assert_final(table.read(), "stream_fetch_health")
+
+
+def test_page_freshness(spark, tmp_path, run, assert_final):
+    pages, table = Landing(spark, tmp_path, "result_pages"), f"{tmp_path}/freshness"
     crash = stopping(fetching, "write_table", after=True)
-    deliver(lambda: fetching.stream_fetch_health(pages.stream, table, run), crash, pages)
-    assert_final(spark.read.parquet(table), "stream_fetch_health")
+    deliver(lambda: fetching.stream_page_freshness(pages.stream, table, run), crash, pages)
+    assert_final(spark.read.parquet(table), "stream_page_freshness")
 
 
 def test_request_fulfilment(spark, tmp_path, run, assert_final):

@@ -12,10 +12,10 @@ MAX_HOT_KEYS = 10_000
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark materialized ``rows`` for broadcast if their measured size allows it; otherwise a join will shuffle.
+    """Mark ``rows`` for broadcast if their measured size allows it; otherwise a join will shuffle.
 
     Spark estimates an intermediate result from the size of its inputs, and so would shuffle a large table to
-    meet a handful of rows.
+    meet a handful of rows. Measuring computes ``rows`` once more, so they should be cheap or materialized.
     """
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(rows.columns)
     return F.broadcast(rows) if (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes else rows

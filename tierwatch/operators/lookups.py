@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwatch.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_day
+from tierwatch.functions.dates import utc_day
 from tierwatch.functions.percents import band_percent
-from tierwatch.levels import SERIES_KEY, TIER_PERCENTS
+from tierwatch.levels import TIER_PERCENTS
 from tierwatch.operators.joins import salted_join
 from tierwatch.operators.ordered import asof_join
 from tierwatch.operators.profile import PROFILE_MEASURES, as_doubles
 
-SERVICE_HOURS = 24
-
 
 def lookup_dates(requests: DataFrame, profile: DataFrame) -> DataFrame:
     """The profile on exactly the ``wanted_date``, with the 400 to 999 lot band, or ``found`` false."""
@@ -40,21 +38,3 @@ def lookup_asof(requests: DataFrame, trend: DataFrame) -> DataFrame:
         F.datediff("asof_date", "data_date").alias("age_days"),
         *TIER_PERCENTS,
     )
-
-
-def request_fulfilment(requests: DataFrame, pages: DataFrame, hours: int = SERVICE_HOURS) -> DataFrame:
-    """Add to each request the first page fetched for it within ``hours``, and the ``wait_seconds``.
-
-    This is an as-of join with time running backwards, in blocks of a minute, so that a popular security's
-    requests are never paired with all of its pages.
-    """
-    asked = requests.selectExpr("*", "wanted_date AS data_date", "-unix_micros(requested_at) AS countdown")
-    fetched = pages.selectExpr(*SERIES_KEY, "-unix_micros(fetched_at) AS countdown", "page_id", "fetched_at")
-    matched = asof_join(asked, fetched, by=SERIES_KEY, on="countdown", block=60 * MICROS_PER_SECOND)
-    wait = F.expr("unix_micros(fetched_at) - unix_micros(requested_at)")
-    in_time = wait <= hours * MICROS_PER_HOUR
-    return matched.select(
-        *requests.columns,
-        F.when(in_time, F.col("page_id")).alias("page_id"),
-        F.when(in_time, F.floor(wait / MICROS_PER_SECOND)).alias("wait_seconds"),
-    )

@@ -54,9 +54,17 @@ def stream_latest_profile(spark: SparkSession, folder: str) -> DataFrame:
 def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
     """Stream fetched pages into hourly counts of fetches that brought no data, and return them."""
     work = work_folder(spark, "stream")
+    pages, table = Tables(spark, folder).stream("result_pages"), fetching.health_table(spark, f"{work}/health")
+    fetching.stream_fetch_health(pages, table, StreamRun(work)).awaitTermination()
+    return table.read()
+
+
+def stream_page_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream fetched pages into each security's newest date with data, to see whose fetches have begun to fail."""
+    work = work_folder(spark, "stream")
     pages = Tables(spark, folder).stream("result_pages")
-    fetching.stream_fetch_health(pages, f"{work}/health", StreamRun(work)).awaitTermination()
-    return spark.read.parquet(f"{work}/health")
+    fetching.stream_page_freshness(pages, f"{work}/freshness", StreamRun(work)).awaitTermination()
+    return spark.read.parquet(f"{work}/freshness")
 
 
 def stream_request_fulfilment(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,9 +57,11 @@ class DatedTable:
             self._writer(empty_table(self.spark, self.schema)).parquet(self._folder(day), mode="overwrite")
         return vacant
 
-    def replace_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Keep a stream's batch in subfolders of its dates. Replaying the batch rewrites the same ones."""
+    def replace_batch(self, rows: DataFrame, batch_id: int) -> set[date]:
+        """Keep a stream's batch in subfolders of its dates, and return these. A replay rewrites the same ones."""
         self._overwrite(self._balanced(rows).withColumn("batch_id", F.lit(batch_id)), "batch_id")
+        subfolders = {day: f"{self._folder(day)}/batch_id={batch_id}" for day in self._folder_dates()}
+        return {day for day, folder in subfolders.items() if storage.exists(self.spark, folder)}
 
     def append(self, rows: DataFrame) -> None:
         """Add files. Rows with the same date and ``sort_by`` value share one, so they arrive all or none."""

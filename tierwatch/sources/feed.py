@@ -10,6 +10,7 @@ from tierwatch.functions.csv import split_fields, strip_bom
 from tierwatch.functions.evaluation import once
 from tierwatch.functions.headers import FEED_HEADERS
 from tierwatch.levels import FIGURES, SERIES_KEY
+from tierwatch.operators.joins import broadcast_if_small
 from tierwatch.operators.ranking import number_rows
 from tierwatch.sources.lines import scan_lines
 from tierwatch.storage import materialize
@@ -32,8 +33,8 @@ def scan_feed(spark: SparkSession, path: str) -> Feed:
     lines = materialize(scan_lines(spark, path))
     headers = lines.where("line_id = 0").selectExpr("file_path", "modified_at", "line_text AS header_line")
     downloads = number_rows(headers, order=["modified_at", "file_path"], name="download_id")
-    body = lines.where("line_id > 0").join(downloads.select("file_path", "download_id"), "file_path")
-    return Feed(downloads, body.select(*LINE_COLUMNS))
+    numbers = broadcast_if_small(downloads.select("file_path", "download_id"))
+    return Feed(downloads, lines.where("line_id > 0").join(numbers, "file_path").select(*LINE_COLUMNS))
 
 
 def _layouts(downloads: DataFrame) -> DataFrame:
@@ -55,9 +56,8 @@ def parse_feed(feed: Feed) -> DataFrame:
     * ``bad_shape``: the line is null, or has more or fewer fields than the header.
     * ``no_key``: it has no code or no readable date.
     """
-    split = feed.lines.join(_layouts(feed.downloads), "download_id", "left").withColumn(
-        "fields", split_fields(F.col("line_text"))
-    )
+    layouts = broadcast_if_small(_layouts(feed.downloads))
+    split = feed.lines.join(layouts, "download_id", "left").withColumn("fields", split_fields(F.col("line_text")))
     cells = split.select(
         *LINE_COLUMNS,
         *(F.get("fields", F.col(f"layout.{role}")).alias(role) for role in FEED_HEADERS.patterns),

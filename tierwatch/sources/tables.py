@@ -31,8 +31,8 @@ SCHEMAS = {
     "watch_requests": "request_id bigint, requested_at timestamp, stock_id string, wanted_date date",
 }
 
-# Tables that compress to little but take long to parse, with a column that spreads their rows evenly.
-_SPREAD_BY = {"feed_lines": "line_id", "result_pages": "page_id"}
+# These compress to little, but take long to parse.
+_COSTLY_TABLES = {"feed_lines", "result_pages"}
 # Spark makes no input split smaller than this.
 _MIN_SPLIT_BYTES = 4 << 20
 # Below this, one task parses a table sooner than a shuffle could spread it.
@@ -109,9 +109,9 @@ class Tables:
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
         """Spread a table whose scan would leave most cores idle. A large table is never shuffled here."""
-        if name not in _SPREAD_BY:
+        if name not in _COSTLY_TABLES:
             return rows
         cores = self.spark.sparkContext.defaultParallelism
         size = storage.size_in_bytes(self.spark, self._path(name))
         is_narrow = _WORTH_SPREADING_BYTES < size < _MIN_SPLIT_BYTES * cores / 2
-        return rows.repartition(cores, _SPREAD_BY[name]) if is_narrow else rows
+        return rows.repartition(cores) if is_narrow else rows

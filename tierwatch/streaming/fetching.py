@@ -8,47 +8,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierwatch.functions.cells import clean_text
-from tierwatch.functions.dates import on_dates, utc_clock, utc_day
-from tierwatch.operators.calendar import distinct_dates
-from tierwatch.operators.lookups import request_fulfilment
+from tierwatch.functions.dates import on_dates, utc_day
+from tierwatch.operators.monitoring import fetch_health, page_freshness, request_fulfilment
 from tierwatch.sinks.dated import DatedTable
 from tierwatch.sinks.tables import write_table
 from tierwatch.sources.pages import PAGE_COLUMNS, page_yields
-from tierwatch.storage import materialize
 from tierwatch.streaming.runner import StreamRun
 
+_YIELD_SCHEMA = "day date, page_id bigint, stock_id string, fetched_at timestamp, row_count int"
+HEALTH_SCHEMA = (
+    "fetch_day date, fetch_hour int, page_count bigint, failed_pages bigint, rows_extracted bigint, securities bigint"
+)
+
 _REQUEST_COLUMNS = ["day", "request_id", "requested_at", "stock_id", "wanted_date"]
 _REQUEST_SCHEMA = "day date, request_id bigint, requested_at timestamp, stock_id string, wanted_date date"
 _EVENT_SCHEMA = f"{_REQUEST_SCHEMA}, page_id bigint, data_date date, fetched_at timestamp"
 FULFILMENT_SCHEMA = f"{_REQUEST_SCHEMA}, page_id bigint, wait_seconds bigint"
 
 
-def fetch_health(pages: DataFrame) -> DataFrame:
-    """Pages, failed pages, extracted rows and distinct securities per UTC hour. Works on streams too.
+def health_table(spark: SparkSession, path: str) -> DatedTable:
+    """The table that ``stream_fetch_health`` keeps."""
+    return DatedTable(spark, path, HEALTH_SCHEMA, sort_by="fetch_hour", date_column="fetch_day")
+
+
+def stream_fetch_health(pages: DataFrame, table: DatedTable, run: StreamRun) -> StreamingQuery:
+    """Keep ``fetch_health`` as a table while pages land.
+
+    Exact distinct counts need every page id, however old. In Spark's state store they would stay on the
+    executors for good, so they are kept by day instead, and a batch counts only its own days again.
+    """
+    seen = DatedTable(table.spark, f"{run.folder}/pages", _YIELD_SCHEMA, date_column="day")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        days = seen.replace_batch(batch, batch_id)
+        table.replace(fetch_health(seen.read(days)))
+
+    return run.start(page_yields(pages).withColumn("day", utc_day("fetched_at")), count)
+
+
+def stream_page_freshness(pages: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
+    """Keep ``page_freshness`` as a table while pages land.
 
-    A stream cannot count distinct values. So each page becomes two facts, "this page" and "this security in
-    this hour", whose repeats are dropped before they are counted.
+    Repeats and late pages cannot spoil a maximum, so Spark's own state is enough: one row per security.
     """
-    facts = page_yields(pages).select(
-        utc_day("fetched_at").alias("fetch_day"),
-        F.hour(utc_clock("fetched_at")).alias("fetch_hour"),
-        F.expr("stack(2, page_id, row_count, NULL, NULL, NULL, stock_id) AS (page_id, row_count, stock_id)"),
-    )
-    return (
-        facts.distinct()
-        .groupBy("fetch_day", "fetch_hour")
-        .agg(
-            F.count("page_id").alias("page_count"),
-            F.count_if(F.col("row_count") == 0).alias("failed_pages"),
-            F.sum("row_count").alias("rows_extracted"),
-            F.count("stock_id").alias("securities"),
-        )
-    )
-
-
-def stream_fetch_health(pages: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
-    """Keep ``fetch_health`` as a table. It has one row per hour, so it is written whole."""
-    return run.start(fetch_health(pages), lambda hours, _: write_table(hours, table_path), mode="complete")
+    freshness = page_freshness(page_yields(pages))
+    return run.start(freshness, lambda securities, _: write_table(securities, table_path), mode="complete")
 
 
 def fulfilment_table(spark: SparkSession, path: str) -> DatedTable:
@@ -57,6 +61,7 @@ def fulfilment_table(spark: SparkSession, path: str) -> DatedTable:
 
 
 def _widened(days: Iterable[date], step: int) -> set[date]:
+    """The days, and those ``step`` days from them."""
     return {day + timedelta(days=offset) for day in days for offset in (0, step)}
 
 
@@ -73,9 +78,7 @@ def stream_request_fulfilment(
     fetched = page_yields(pages).where("row_count > 0").select(*PAGE_COLUMNS, utc_day("fetched_at").alias("day"))
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        events.replace_batch(batch, batch_id)
-        days = _widened(distinct_dates(batch, "day"), -1)
+        days = _widened(events.replace_batch(batch, batch_id), -1)
         known = events.read(_widened(days, +1))
         affected = known.where(F.col("request_id").isNotNull() & on_dates(days, "day")).select(*_REQUEST_COLUMNS)
         table.replace(request_fulfilment(affected.distinct(), known.dropna(subset="page_id")))

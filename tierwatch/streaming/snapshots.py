@@ -15,7 +15,6 @@ from tierwatch.plans.snapshots import sift_feed
 from tierwatch.sinks.dated import DatedTable
 from tierwatch.sinks.stores import snapshot_store
 from tierwatch.sources.feed import Feed
-from tierwatch.storage import materialize
 from tierwatch.streaming.runner import StreamRun
 
 ALERT_SCHEMA = (
@@ -37,6 +36,8 @@ def stream_change_report(
     A download may come in pieces and after its successor, so accepted lines are kept by date and each date
     that a batch touches is chosen again from all of its lines. What the store held before is kept too: it
     returns if the date's last download turns out to have nothing but bonds and adjustments.
+
+    ``feed.downloads`` is static, so it must already hold the header of every download that this run will see.
     """
     lines = DatedTable(store.spark, f"{run.folder}/lines", ACCEPTED_SCHEMA)
     displaced = snapshot_store(store.spark, f"{run.folder}/displaced")
@@ -70,9 +71,8 @@ def stream_change_alerts(
     sums = DatedTable(alerts.spark, f"{run.folder}/sums", SUMS_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        partial = materialize(text_tier_sums(batch))
-        sums.replace_batch(partial, batch_id)
-        touched, calendar = set(distinct_dates(partial)), sums.dates()
+        touched = sums.replace_batch(text_tier_sums(batch), batch_id)
+        calendar = sums.dates()
         weeks = {curr: prev for prev, curr in pairwise(calendar) if touched & {prev, curr}}
         market = Market(merge_tier_sums(sums.read({*weeks, *weeks.values()})), calendar)
         alerts.replace_dates(change_alerts(market, points).where(on_dates(weeks)), weeks)
