@@ -1,11 +1,16 @@
 """Securities whose large holders move in step: every pair with a high Spearman correlation, and their groups.
 
-A security's ranked weekly changes, centred and scaled, are a unit vector, and two correlate by at least
-``c`` exactly if their squared distance is at most ``2 (1 - c)``. A vector's cell is its pattern of signs
-over a block of weeks. Where two vectors differ in sign, both of their squares count towards that distance,
-so one of the two has at most ``1 - c`` of its squared length there, and at most an equal part of that in
-some block. Visiting the cells that can be reached by flipping that much therefore misses no pair, and more
-weeks are put in a pattern as the market grows.
+The search is exact, but does not compare all pairs:
+
+1. A security's ranked weekly changes, centred and scaled, are a unit vector. Two securities correlate by at
+   least ``c`` exactly if the squared distance of their vectors is at most ``2 (1 - c)``.
+2. In a week where the two differ in sign, the squared distance is at least the sum of their two squares.
+3. So if the weeks are divided into ``m`` blocks, there is a block in which one of the two has squares of at most
+   ``(1 - c) / m`` in all the weeks where they differ. Call that the allowance.
+4. A vector's home in a block is its pattern of signs there. It visits each pattern that it can reach by flipping
+   signs within the allowance, and by 3 one vector of every pair visits a home of the other.
+
+Patterns get longer as the market grows, which keeps the number of securities per home steady.
 """
 
 from math import log2, sqrt
@@ -14,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierwatch.functions.evaluation import once
 from tierwatch.functions.percents import CHANGE_DECIMALS, settled
 from tierwatch.models.components import connected_components
 from tierwatch.models.proximity import pairs_within_reach
@@ -73,7 +79,7 @@ def _plan_visits(rankings: DataFrame, weeks: int, slack: float, cell_size: int)
             transform(filter(paths, p -> p.spent + x * x <= {slack / blocks!r}d),
                       p -> named_struct('cell', 2 * p.cell + int(x < 0), 'spent', p.spent + x * x)))))"""
     return (
-        rankings.selectExpr("*", "explode(array(sqrt(aggregate(ranks, 0L, (total, r) -> total + r * r)))) AS length")
+        rankings.withColumn("length", once(F.expr("sqrt(aggregate(ranks, 0L, (total, r) -> total + r * r))")))
         .selectExpr("ranking AS stock_id", "transform(ranks, r -> r / length) AS vector")
         .withColumn("paths", F.expr(paths))
         .selectExpr(

@@ -14,8 +14,9 @@ from tierwatch.models.matrices import as_matrix
 from tierwatch.operators.joins import broadcast_if_small
 from tierwatch.storage import materialize
 
-RESIDENTS_PER_TILE = 2048
-VISITORS_PER_RESIDENT = 16
+# A tile yields at most four million pairs, even if all of its points are within reach of each other.
+RESIDENTS_PER_TILE = 1024
+VISITORS_PER_RESIDENT = 4
 
 _CHUNK_ROWS = 512
 # Covers the floating-point error of squared distances taken from inner products.

@@ -101,7 +101,7 @@ def ownership_gini(distributions: DataFrame) -> DataFrame:
     levels = f"""filter(
         transform(sequence(1, {TOP_LEVEL}), n -> named_struct('no', n, 'h', holders[n - 1], 's', shares[n - 1])),
         level -> level.h > 0 AND level.s > 0)"""
-    totals = distributions.selectExpr(*SERIES_KEY, f"explode(array({levels})) AS levels").selectExpr(
+    totals = distributions.select(*SERIES_KEY, once(F.expr(levels)).alias("levels")).selectExpr(
         "*",
         "aggregate(levels, 0L, (total, level) -> total + level.h) AS holders",
         "aggregate(levels, 0L, (total, level) -> total + level.s) AS shares",

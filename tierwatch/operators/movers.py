@@ -1,7 +1,7 @@
 """The change report and its relatives: whose large holders gained most between two dates."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,13 +66,13 @@ def _by_change(diff: str) -> list[Column | str]:
     return [F.desc_nulls_last(diff), "stock_id"]
 
 
-def rank_by_change(changes: DataFrame, by: Sequence[str], few_groups: bool, diff: str = "diff_100") -> DataFrame:
-    """Add ``rank_no`` within each ``by`` group: largest gain first, unknown changes last, ties by code."""
-    return number_rows(changes, _by_change(diff), by, few_groups=few_groups)
+def rank_by_change(changes: DataFrame, by: Sequence[str], few_groups: bool) -> DataFrame:
+    """Add ``rank_no`` within each ``by`` group: largest 100-lot gain first, unknown changes last, ties by code."""
+    return number_rows(changes, _by_change("diff_100"), by, few_groups=few_groups)
 
 
 def top_n(changes: DataFrame, count: int, diff: str = "diff_100") -> DataFrame:
-    """The first ``count`` ranks of each date, without sorting the rest."""
+    """The first ``count`` ranks of each date, without shuffling the rest."""
     return top_rows(changes, count, _by_change(diff), by=["data_date"])
 
 
@@ -117,6 +117,10 @@ def top_movers(snapshots: Snapshots, securities: DataFrame | None, min_level: in
     return top.orderBy("rank_no").limit(count)
 
 
+def _base_date(dates: Sequence[date], weeks: int) -> date | None:
+    return max((day for day in dates if dates[-1] - day >= timedelta(weeks=weeks)), default=None)
+
+
 def multi_week_change(
     snapshots: Snapshots, securities: DataFrame | None, horizons: Sequence[int] = (4, 13, 26)
 ) -> DataFrame:
@@ -126,16 +130,14 @@ def multi_week_change(
     Only those dates and the newest are aggregated.
     """
     dates = snapshots.dates()
-    bases = {
-        weeks: max((day for day in dates if dates[-1] - day >= timedelta(weeks=weeks)), default=None)
-        for weeks in horizons
-    }
-    needed = snapshots.read({*dates[-1:], *filter(None, bases.values())})
+    bases = {weeks: _base_date(dates, weeks) for weeks in horizons}
+    trend = trend_concentration(tier_sums(snapshots.read({*dates[-1:], *filter(None, bases.values())})))
+
     points = F.collect_list(F.struct("data_date", F.struct(*TIER_PERCENTS))).over(Window.partitionBy("stock_id"))
-    series = trend_concentration(tier_sums(needed)).withColumn("by_date", F.map_from_entries(points))
-    current = select_securities(series.where(on_dates(dates[-1:])), securities)
+    newest = trend.withColumn("by_date", F.map_from_entries(points)).where(on_dates(dates[-1:]))
     spans = F.create_map(*(part for weeks, day in bases.items() for part in (F.lit(weeks), F.lit(day).cast("date"))))
-    moves = current.select("*", F.explode(spans).alias("weeks", "base_date")).dropna(subset="base_date").select(
+    spanned = select_securities(newest, securities).select("*", F.explode(spans).alias("weeks", "base_date"))
+    moves = spanned.dropna(subset="base_date").select(
         "weeks",
         "stock_id",
         "base_date",

@@ -12,14 +12,22 @@ from tierwatch.storage import materialize, work_folder
 
 
 def ingest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn the landed downloads into typed weekly snapshots, stored by year and date, and return them."""
+    """Load the landed feed into a new snapshot store, and return the store's rows.
+
+    One row per security, date and level. Only a date's last download counts, without its bonds and adjustment
+    rows. Lines that cannot be placed go to a quarantine table.
+    """
     work = work_folder(spark, "ingest")
     store = ingest_feed(Tables(spark, folder).feed(), f"{work}/snapshots", f"{work}/quarantine")
     return store.read().select(*SNAPSHOT_KEY, *FIGURES, F.year("data_date").alias("data_year"))
 
 
 def replace_snapshot_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the feed into a store of the existing snapshots, and return control totals for each date."""
+    """Apply the feed to a store that already holds the earlier snapshots, and give control totals per date.
+
+    A restated week is swapped whole, so a security that the source withdrew disappears from it. ``outcome``
+    says whether a date was replaced, added or kept.
+    """
     tables, work = Tables(spark, folder), work_folder(spark, "replace")
     store = load_snapshots(tables.snapshots().read(), f"{work}/snapshots")
     dates_before = store.dates()
@@ -27,10 +35,16 @@ def replace_snapshot_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_line_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Account for every landed line: kept by the ingest, or dropped and why."""
+    """Count the feed's lines by download and by what the ingest does with them.
+
+    The counts add up to the number of lines, which shows that none is lost unnoticed.
+    """
     return ingest.feed_line_audit(parse_feed(Tables(spark, folder).feed()))
 
 
 def feed_restatements(spark: SparkSession, folder: str) -> DataFrame:
-    """Show what the source changed between the last two downloads of the same week."""
+    """Compare the two latest downloads of each week that was downloaded more than once.
+
+    One row per security and level that was added, removed or changed, with the old and the new figures.
+    """
     return ingest.feed_restatements(materialize(ingest.accepted_lines(parse_feed(Tables(spark, folder).feed()))))

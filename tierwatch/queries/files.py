@@ -13,12 +13,19 @@ from tierwatch.storage import materialize, work_folder
 
 
 def snapshot_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the snapshot files in the desks' folder trees, and choose one per desk and date."""
+    """Take stock of the desks' snapshot files by name, without opening them.
+
+    One row per desk and date, with the path that counts, the number of copies and how recent the date is.
+    """
     return files.snapshot_catalog(Tables(spark, folder).scan("archive_files"))
 
 
 def file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each file's kind, status and encoding, and write the ones that cannot be loaded to a table."""
+    """Check whether each archived file can be loaded.
+
+    One row per file, with its kind, status and encoding. Those that cannot are also written to a quarantine
+    table.
+    """
     classified = files.classify_files(Tables(spark, folder).scan("archive_files"))
     verdicts = materialize(classified.select("file_path", "kind", "status", "encoding"))
     write_table(files.rejected_files(verdicts), work_folder(spark, "quarantine"))
@@ -26,26 +33,40 @@ def file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all snapshot files into one typed table, each under its own encoding and header."""
+    """Read all the desks' snapshot files as one typed table, whatever their encodings and column orders.
+
+    One row per line, with its file and line number. Files that cannot be loaded are counted in a warning.
+    """
     found = files.of_kind(Tables(spark, folder).scan("archive_files"), "snapshot")
     rows = files.snapshot_file_rows(screen_files(found))
     return rows.select("file_path", "line_no", "file_date", "stock_id", "level_no", *FIGURES)
 
 
 def scan_history_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all per-security history files into one typed table, each under its own encoding and header."""
+    """Read all the desks' history files as one typed table, whatever their encodings and column orders.
+
+    One row per line that has a date. The code is the one in the file's name. Files that cannot be loaded are
+    counted in a warning.
+    """
     found = files.of_kind(Tables(spark, folder).scan("archive_files"), "history")
     return files.history_file_rows(screen_files(found)).select("file_path", "line_no", *HISTORY_COLUMNS)
 
 
 def import_history_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the desks' history files into one typed store, the most recently changed file winning, and return it."""
+    """Move the desks' history files into one typed store, and return it.
+
+    Where files overlap, the one changed last wins. ``versions`` counts the lines behind each row.
+    """
     store = load_history(history_in_files(Tables(spark, folder).scan("archive_files")), work_folder(spark, "import"))
     return store.read().select(*HISTORY_COLUMNS, "versions")
 
 
 def desk_file_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Count in each desk's snapshot file the securities whose large-holder figures differ from the central ones."""
+    """Find the desks' snapshot files that have drifted from the central snapshots.
+
+    One row per file: how many of its securities agree, differ or are unknown, and the largest error in a
+    100-lot percent.
+    """
     tables = Tables(spark, folder)
     lines = files.coded_snapshot_rows(screen_files(files.of_kind(tables.scan("archive_files"), "snapshot")))
     return file_drift(lines, tables.tier_sums())

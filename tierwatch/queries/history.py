@@ -30,43 +30,69 @@ def _attempts(tables: Tables) -> DataFrame:
 
 
 def extract_table_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Extract every page's holding table as typed rows, and write the pages that yield nothing to a table."""
+    """Read the holding table out of each fetched page.
+
+    One typed row per page and table row, totals included. Pages without a usable table are written to a table
+    of their own.
+    """
     rows = materialize(pages.page_rows(Tables(spark, folder).pages(), keep_empty=True))
     write_table(pages.empty_pages(rows), work_folder(spark, "empty-pages"))
     return pages.extract_table_rows(rows)
 
 
 def extract_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """List the dates that the source offers, from the date selector on its pages."""
+    """Collect the dates that can be asked for, from the date selector that the pages carry.
+
+    One row per date, with the number of pages that offer it.
+    """
     return pages.extract_calendar(Tables(spark, folder).pages())
 
 
 def missing_dates(spark: SparkSession, folder: str, incremental: bool = True) -> DataFrame:
-    """Make the fetcher's work list: the offered dates that each requested security's history lacks."""
+    """Work out which offered dates are absent from the history of each requested security.
+
+    ``has_page`` marks those for which a page is already waiting. Without ``incremental``, all offered dates are
+    listed.
+    """
     tables = Tables(spark, folder)
     return worklists.mark_fetched(_missing(tables, incremental), tables.pages())
 
 
 def refetch_list(spark: SparkSession, folder: str) -> DataFrame:
-    """List the securities and dates that were fetched but never gave a complete table."""
+    """Find the securities and dates for which every fetch so far came back empty or cut short.
+
+    Each row has the number of attempts, the most levels that one of them showed, and the last page to look at.
+    """
     return worklists.refetch_list(_attempts(Tables(spark, folder)))
 
 
 def fetch_queue(spark: SparkSession, folder: str) -> DataFrame:
-    """Put the missing dates that have no complete page yet in the order in which to fetch them."""
+    """Put the missing dates that have no complete page yet in the order in which to fetch them.
+
+    Pages are slow to fetch, so ``queue_no`` favours the dates that users named, then those that have failed
+    least often, then the newest.
+    """
     tables = Tables(spark, folder)
     return worklists.fetch_queue(_missing(tables), _attempts(tables), tables.requests())
 
 
 def compact_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite appended history as a typed store with the newest row per key, and return the store."""
+    """Fold appended history into a typed store in which only the latest version of each row is left.
+
+    Returns the store: one row per security, date and label, with the number of ``versions`` it had. Rows
+    without a code or date go to a quarantine table.
+    """
     rows, work = Tables(spark, folder).scan("history_rows"), work_folder(spark, "compact")
     store = jobs.compact_history_rows(rows, f"{work}/history", f"{work}/quarantine")
     return store.read().select(*HISTORY_COLUMNS, "versions")
 
 
 def refresh_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Add the dates that the requested securities lack from fetched pages, and return the whole store."""
+    """Extend a store of the existing history with the dates that the requested securities lack.
+
+    Stored rows are never changed. Returns the whole store, with ``origin`` telling old rows from those taken
+    from pages. Wanted dates that no page filled are written to a table.
+    """
     tables, work = Tables(spark, folder), work_folder(spark, "refresh")
     store = jobs.load_history(tables.history(), f"{work}/history")
     refresh = jobs.refresh_history(tables.requested_codes(), tables.pages(), store)
@@ -75,7 +101,10 @@ def refresh_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reload_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all offered dates of the requested securities again, and return the store with each row's outcome."""
+    """Take every offered date of the requested securities from the pages again, to pick up corrections.
+
+    Returns the whole store, with each row's ``outcome``: inserted, updated or unchanged.
+    """
     tables = Tables(spark, folder)
     store = jobs.load_history(tables.history(), work_folder(spark, "reload"))
     reload = jobs.refresh_history(tables.requested_codes(), tables.pages(), store, incremental=False)
@@ -83,7 +112,10 @@ def reload_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_watchlist(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the change report, add its top ten's missing history from pages, and return their history."""
+    """Publish the change report, then complete the history of its top ten from fetched pages.
+
+    Returns those securities' stored rows, with their rank and each row's ``origin``.
+    """
     tables, work = Tables(spark, folder), work_folder(spark, "watchlist")
     report, store = side_by_side(
         spark,
@@ -96,7 +128,10 @@ def refresh_watchlist(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_history_from_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill the history store's gaps from complete snapshots instead of fetching pages, and return the new rows."""
+    """Close gaps in the history store with complete snapshots, which saves fetching their pages.
+
+    Returns the rows that were added, labelled and numbered as a page would have them.
+    """
     tables = Tables(spark, folder)
     store = jobs.load_history(tables.history(), work_folder(spark, "fill"))
     added = jobs.fill_from_snapshots(tables.snapshots().read(), tables.scan("holding_levels"), store)
@@ -104,5 +139,9 @@ def fill_history_from_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_history_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Export merged history as one spreadsheet-ready file per security, and return their manifest."""
+    """Write each security's merged history to a CSV file that a spreadsheet opens correctly.
+
+    Returns one row of counts and sums per security, taken from the files as read back, so that a recipient can
+    check them.
+    """
     return jobs.export_history(merge.compact_history(Tables(spark, folder).history()), work_folder(spark, "export"))

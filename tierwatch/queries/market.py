@@ -13,82 +13,135 @@ from tierwatch.sources.tables import Tables
 def concentration_trend(
     spark: SparkSession, folder: str, codes: Sequence[str] | None = None, tiers: Tiers = TIERS
 ) -> DataFrame:
-    """Show, week by week, what percent of each security the holders of over 100, 400 and 1000 lots own."""
+    """Follow the three tiers' percent of the shares through all snapshots, security by security.
+
+    Rows come in date order. ``codes`` limits the securities, and ``tiers`` maps each tier's name to its lowest
+    level. Where a total row is missing, the sum of the levels is used.
+    """
     return concentration.concentration_trend(Tables(spark, folder).snapshots().read(), codes, tiers)
 
 
 def market_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    """Give tier shares, the published total and tier percents under the change report's rule for totals."""
+    """Show the figures that the change report is made from: tier shares, the total and their ratios.
+
+    One row per security and date. Unlike the trend, it gives 0 percent where the published total is missing or
+    unusable.
+    """
     return concentration.market_concentration(Tables(spark, folder).tier_sums())
 
 
 def latest_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each security's most recent tier percents, and how stale they are."""
+    """Give the last point of each security's trend.
+
+    ``days_behind`` is its distance from the market's newest date, which exposes securities that are no longer
+    published.
+    """
     return concentration.latest_concentration(Tables(spark, folder).market())
 
 
 def snapshot_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """List the stored snapshot dates with their predecessors, gaps and coverage."""
+    """Give an overview of the stored weeks, to spot one that is missing or incomplete.
+
+    One row per date, with the date before it, the days between the two and its number of securities.
+    """
     return calendar.snapshot_calendar(Tables(spark, folder).keys("snapshot_rows"))
 
 
 def lookup_asof(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer each request with the last concentration on or before its day, as most days have no snapshot."""
+    """Tell for each request what was known about its security on the day that it names.
+
+    That is the latest trend row up to that day, with its age. A request without a day means the day on which it
+    was made.
+    """
     tables = Tables(spark, folder)
     return lookups.lookup_asof(tables.requests(), trend_concentration(tables.tier_sums()))
 
 
 def accumulation_streaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Find runs of three or more weeks in which large holders kept adding to, or cutting, their share."""
+    """Find where the 100-lot share moved the same way for at least three weeks in a row.
+
+    One row per streak, with its length and total move. ``is_open`` marks those that are still running.
+    """
     return signals.accumulation_streaks(Tables(spark, folder).market())
 
 
 def unusual_moves(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the weekly changes that lie far outside a security's own usual range."""
+    """Single out the weekly changes that are extreme for the security in which they happen.
+
+    The ``score`` is in median absolute deviations, so a quiet security's small jump can count and a volatile
+    one's large jump not. Scores beyond 5 are returned.
+    """
     return signals.unusual_moves(Tables(spark, folder).market())
 
 
 def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
-    """Count, week by week, the listed securities in which large holders gained or lost ground."""
+    """Tell whether large holders were mostly buying or mostly selling, across listed securities.
+
+    One row per date: risers, fallers, the median change, and the running balance of risers over fallers.
+    """
     tables = Tables(spark, folder)
     return market.market_breadth(tables.market(), tables.securities())
 
 
 def concentration_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank every listed security each week by its 1000-lot share, and show how its place moved."""
+    """Place each listed security among all others by its 1000-lot share, date by date.
+
+    Gives the rank, the percentile and the places gained since the previous date.
+    """
     tables = Tables(spark, folder)
     return market.concentration_ranks(tables.market(), tables.securities())
 
 
 def approx_concentration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate how concentration is spread over the market, for every week and tier."""
+    """Give seven percentiles of each tier's share over all securities of a date.
+
+    They show what counts as concentrated at that time. Each is an actual value, within 0.05 percent of its
+    rank.
+    """
     return market.concentration_quantiles(trend_concentration(Tables(spark, folder).tier_sums()))
 
 
 def market_level_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Add up holders and shares by week and level, for listed, unlisted and all securities."""
+    """Treat the whole market as one security, and give its distribution over the levels for each date.
+
+    There are rows for listed, unlisted and all securities, each with a total under level 17.
+    """
     tables = Tables(spark, folder)
     return market.market_level_rollup(tables.distributions(), tables.securities())
 
 
 def ownership_bands(spark: SparkSession, folder: str) -> DataFrame:
-    """Split every distribution into four holder classes that do not overlap."""
+    """Divide each security's holders into four classes by size, which unlike the tiers add up to the whole.
+
+    Each class has its holders and shares, their percents and the mean holding.
+    """
     return distribution.ownership_bands(Tables(spark, folder).distributions())
 
 
 def ownership_gini(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how unequal each security's ownership is over all 15 levels."""
+    """Give the Gini coefficient of each distribution, which depends on no choice of threshold.
+
+    Beside it stand the number of equal holders that would be as concentrated, and the level of the median
+    holder.
+    """
     return distribution.ownership_gini(Tables(spark, folder).distributions())
 
 
 def holder_tail_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit a power law to each distribution's upper levels, for one number that says how top-heavy it is."""
+    """Estimate how fast holders thin out with size above 50 lots, as the exponent of a power law.
+
+    ``r_squared`` says how well such a law fits. Distributions with fewer than three points are left out.
+    """
     tables = Tables(spark, folder)
     scale = distribution.size_scale(tables.scan("holding_levels"))
     return distribution.holder_tail_fit(tables.distributions(), scale)
 
 
 def distribution_shift(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure each week how much of a security's ownership moved between levels, and in which direction."""
+    """Compare each distribution with that of the week before, level by level.
+
+    ``moved_pct`` is the percent of shares that changed level, also where the tiers hide it, and two levels name
+    the largest gain and loss.
+    """
     tables = Tables(spark, folder)
     return distribution.distribution_shift(distribution.shapes(tables.distributions()), tables.snapshots().dates())

@@ -14,33 +14,54 @@ def _all_shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_ownership(spark: SparkSession, folder: str) -> DataFrame:
-    """Find for each security the five with the most similar distribution in the newest week."""
+    """Give each security the five whose shares are spread over the levels most like its own, in the newest week.
+
+    They are the natural ones to compare it with. ``distance`` is Euclidean, and the neighbours are exact.
+    """
     snapshots = Tables(spark, folder).snapshots()
     return peers.nearest_peers(shapes(distributions(snapshots.read(snapshots.dates()[-1:]))))
 
 
 def co_moving_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the pairs of securities whose large holders buy and sell in step, across the whole market."""
+    """Find all pairs of securities whose weekly changes have a rank correlation of at least 0.9.
+
+    Such a pair may share its large holders. Only securities with twenty or more non-zero changes take part.
+    """
     return comovement.co_moving_pairs(comovement.find_co_movement(Tables(spark, folder).market()))
 
 
 def co_movement_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the securities that are linked, directly or through others, by large holders moving in step."""
+    """Join the co-moving pairs into groups, through chains of any length.
+
+    One row per linked security, with its group's lowest code as ``group_id``, the group's size and its own
+    number of links.
+    """
     return comovement.co_movement_groups(comovement.find_co_movement(Tables(spark, folder).market()))
 
 
 def trend_change_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Cut each security's history into periods with a steady large-holder share."""
+    """Find the dates on which a security's 100-lot share settled at a new level.
+
+    One row per period between such dates, with its mean.
+    """
     return segments.steady_segments(history_profile(Tables(spark, folder).history()))
 
 
 def band_outlook(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate how likely a security is to sit in each concentration band some weeks ahead."""
+    """Project where the 100-lot share will be in 1, 4, 13 and 52 weeks, in bands of ten points.
+
+    The chances come from how all securities have moved between bands so far. One row per horizon and pair of
+    bands.
+    """
     return outlook.band_outlook(Tables(spark, folder).market())
 
 
 def ownership_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn and save five types of ownership structure, and assign every distribution to one."""
+    """Sort all distributions into five types by their shape, and save the model for later weeks.
+
+    Types are numbered from the most widely held to the most closely held. ``distance`` is how untypical a row
+    is.
+    """
     observed = _all_shapes(spark, folder)
     model = clusters.fit_clusters(observed)
     model.save(spark, work_folder(spark, "clusters"))
@@ -48,7 +69,11 @@ def ownership_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ownership_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn and save what distributions normally look like, and score how far each departs from that."""
+    """Score each distribution by how little it resembles the others, and save the model for later weeks.
+
+    The score is what three principal components leave unexplained. ``is_odd`` marks over three times the mean
+    score.
+    """
     observed = _all_shapes(spark, folder)
     model = anomalies.fit_normal_shapes(observed)
     model.save(spark, work_folder(spark, "normal-shapes"))
@@ -56,16 +81,28 @@ def ownership_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_change_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn to predict next week's change in large-holder share, and test that on the newest four weeks."""
+    """Back-test a forecast of each weekly change from the two changes before it.
+
+    The model is trained and saved without the newest four dates. Returns its predictions for these beside what
+    happened.
+    """
     return forecast.forecast_changes(Tables(spark, folder).market(), work_folder(spark, "forecast")).predictions
 
 
 def big_move_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn which securities are likely to move a lot next week, so that their pages can be fetched first."""
+    """Back-test an estimate of the chance that the 100-lot share moves by half a point in a week.
+
+    It tells the fetcher where to look first. The model is trained and saved without the newest four dates,
+    which are returned.
+    """
     return forecast.classify_big_moves(Tables(spark, folder).market(), work_folder(spark, "classifier")).predictions
 
 
 def custom_tier_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate, with hard limits, the share held above 250, 500, 2,000 and 5,000 lots, which is not published."""
+    """Estimate the percent of shares in holdings of over 250, 500, 2,000 and 5,000 lots.
+
+    These thresholds fall inside published levels. One row per security, date and threshold, with the lowest and
+    highest percent that the published counts allow.
+    """
     tables = Tables(spark, folder)
     return thresholds.estimate_custom_tiers(tables.distributions(), size_scale(tables.scan("holding_levels")))

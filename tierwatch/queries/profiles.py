@@ -20,18 +20,29 @@ def _trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean history into three share percents, three holder percents and total holders per security and date."""
+    """Turn scraped rows into a series per security of how much, and how many, its large holders are.
+
+    One row per security and date: each tier's percent of the shares and of the holders, and the number of all
+    holders. Repeated rows count once. Sums that conflicts push over 100 are capped, with a warning.
+    """
     return profile_history(Tables(spark, folder).history())
 
 
 def requested_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile the securities that users asked for, and say which have nothing to show."""
+    """Give the history profile of every code that users have asked about.
+
+    ``status`` is ``no_data`` on a single empty row for a code without history, and ``all_zero`` where large
+    holders never own anything.
+    """
     tables = Tables(spark, folder)
     return profile_requested(tables.requested_codes(), tables.history())
 
 
 def watchlist_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the change report, then profile its top ten and write each one's series."""
+    """Publish the change report, then write the history profile of each of its top ten to a file.
+
+    Returns the profiles with rank, name and ``status``, to show whether a week's jump continues a longer trend.
+    """
     tables, work = Tables(spark, folder), work_folder(spark, "profiles")
     publish_change_report(tables.snapshots(), tables.securities(), f"{work}/report")
     profiles = write_profiles(profile_watchlist(f"{work}/report", tables.history()), f"{work}/series")
@@ -39,41 +50,71 @@ def watchlist_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer each request with the profile on exactly its date, or say that there is none."""
+    """Look up each request's security in the history profile on the very date that it names.
+
+    One row per request. It adds the share of holders with 400 to 999 lots, and ``found`` is false if that date
+    has no profile.
+    """
     return lookups.lookup_dates(Tables(spark, folder).requests(), _profile(spark, folder))
 
 
 def chart_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Deliver the numbers behind every security's trend chart and history chart, in long form."""
+    """Lay out the points of both charts, one value per row, for a plotting tool.
+
+    The trend chart has the three tiers from snapshots. The history chart has two tiers and the number of
+    holders.
+    """
     return series.chart_series(_trend(spark, folder), _profile(spark, folder))
 
 
 def series_range(spark: SparkSession, folder: str) -> DataFrame:
-    """Give the padded range of each security's 100-lot and 400-lot history, for a chart's axis."""
+    """Give the axis limits and the span of dates for each security's history chart.
+
+    The limits leave two points of room under the 400-lot line and over the 100-lot line.
+    """
     return series.series_range(_profile(spark, folder))
 
 
 def unified_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Join snapshots and history into one longest series per security, write it as a table and return it."""
+    """Write one table of tier percents that covers every date known to either snapshots or history.
+
+    Snapshots win where both have a date, being exact. ``gap_100`` is how far the two then lie apart, and over
+    0.06 points to bad data.
+    """
     unified = series.unified_series(_trend(spark, folder), _profile(spark, folder))
     return write_table(unified, work_folder(spark, "series"))
 
 
 def monthly_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    """Condense weekly history into one row per security and month."""
+    """Summarize each security's 100-lot share by calendar month, like a price bar.
+
+    First, last, high, low and mean, with the closing number of holders and the change on the month before.
+    """
     return series.monthly_concentration(_profile(spark, folder))
 
 
 def rolling_breakouts(spark: SparkSession, folder: str) -> DataFrame:
-    """Set each week's concentration against the 13 weeks before, and mark new highs and lows."""
+    """Mark the dates on which a security's 100-lot share leaves its range of the last 91 days.
+
+    Every profile row is returned with that range and its mean. A breakout needs eight earlier rows in the
+    range.
+    """
     return series.rolling_breakouts(_profile(spark, folder))
 
 
 def holder_divergence_screen(spark: SparkSession, folder: str) -> DataFrame:
-    """Find where large holders gain while the number of holders falls, or the reverse."""
+    """Screen for shares passing from many hands to few, or from few to many.
+
+    A row is ``concentrating`` if over about a month the 400-lot share rose by a point while holders became
+    fewer, and ``dispersing`` for the opposite.
+    """
     return series.holder_divergence(_profile(spark, folder))
 
 
 def smoothed_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Smooth each security's large-holder share, so that its drift shows through noise and uneven gaps."""
+    """Add to each 100-lot share its exponential average, with a half-life of four weeks.
+
+    Weights follow calendar days, so missing weeks do not distort it. ``surprise`` is how far a value fell from
+    the average before it.
+    """
     return series.smoothed_trend(_profile(spark, folder))

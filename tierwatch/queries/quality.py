@@ -12,18 +12,28 @@ from tierwatch.storage import work_folder
 
 
 def security_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Make the list of securities a lookup with one name per code, and count the lines behind each."""
+    """Give each listed code one name, that of its last line.
+
+    The counts of lines and of distinct names show where the list contradicts itself.
+    """
     return securities.security_names(Tables(spark, folder).scan("security_list"))
 
 
 def listing_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the codes that the list, the snapshots or history lack, and those that may have lost zeros."""
+    """Cross-check the codes of the list, the snapshots and history, and return those not in all three.
+
+    ``padded_match`` suggests the snapshot code that one may have been before a spreadsheet dropped its zeros.
+    """
     tables = Tables(spark, folder)
     return quality.listing_gaps(tables.scan("security_list"), tables.scan("snapshot_rows"), tables.scan("history_rows"))
 
 
 def cell_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the readable, blank and garbage cells in each number and date column of snapshots and history."""
+    """Measure how much of the stored text can be read as the numbers and dates that it should be.
+
+    One row per column of snapshots and history, with its readable, blank and garbage cells and the commonest
+    garbage.
+    """
     snapshots, scraped = (
         quality.cell_parse_audit(Tables(spark, folder).scan(table), ["data_date", ordinal, *FIGURES]).select(
             F.lit(table).alias("table_name"), "*"
@@ -34,48 +44,75 @@ def cell_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bucket_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Classify every holding label seen in history, and map it to its lower bound and level."""
+    """Show how each holding label in history is understood.
+
+    One row per label, with its kind, lower bound and level. A common ``unknown`` one means that the source has
+    changed its wording.
+    """
     tables = Tables(spark, folder)
     return quality.bucket_labels(tables.scan("history_rows"), tables.scan("holding_levels"))
 
 
 def snapshot_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Check every distribution against its total, its percents and the level bounds, and write the findings."""
+    """Test whether each stored distribution is complete and agrees with itself, and write the findings.
+
+    One row per security, date and failed check, with the amount by which it is off.
+    """
     tables = Tables(spark, folder)
     findings = quality.snapshot_reconciliation(tables.snapshots().read(), tables.scan("holding_levels"))
     return write_table(findings, work_folder(spark, "reconciliation"))
 
 
 def source_disagreements(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare snapshots with scraped history level by level, where both cover a security and date."""
+    """Use snapshots and scraped history to check each other.
+
+    One row per level on which the two differ, or that one of them lacks, for the securities and dates that both
+    have.
+    """
     tables = Tables(spark, folder)
     return quality.source_disagreements(tables.snapshots().read(), tables.history(), tables.scan("holding_levels"))
 
 
 def flag_over_100(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag the securities whose published percents ever add up to more than 100, and write the flags."""
+    """Write a table that says for each security whether the profile had to cap any of its tiers.
+
+    That happens when conflicting rows were scraped for one date. ``dates_over`` counts such dates.
+    """
     reported = profile.reported_concentration(profile.dedupe_observations(Tables(spark, folder).history()))
     return write_table(profile.flag_over_100(reported), work_folder(spark, "flags"))
 
 
 def flag_no_signal(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag the listed securities that have no usable history, or one in which large holders own nothing."""
+    """Tell for each listed security whether its history is worth charting.
+
+    ``status`` is ``no_data`` without any profile row, ``all_zero`` if it never has large holders, and otherwise
+    ``ok``.
+    """
     tables = Tables(spark, folder)
     return profile.flag_no_signal(profile.history_profile(tables.history()), tables.securities())
 
 
 def history_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    """List every time that a later scrape changed a figure which history already held."""
+    """Give the audit trail of history: each row that contradicts the one scraped before it.
+
+    Old and new figures stand side by side. Rows that only repeat, in whatever spelling, are left out.
+    """
     return history.history_revisions(Tables(spark, folder).scan("history_rows"))
 
 
 def history_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Give the unbroken stretches of dates that history holds for each security, and the gaps between them."""
+    """Describe each security's history as stretches without a missing date.
+
+    One row per stretch, with its length and the number of dates missed before it.
+    """
     return history.history_coverage(Tables(spark, folder).keys("history_rows"))
 
 
 def approx_history_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Store monthly summaries of history, and estimate from them its securities and distinct observations."""
+    """Estimate how many securities and distinct rows history has, by month and in all.
+
+    The monthly sketches are stored, so that any longer period can be estimated without reading history again.
+    """
     summaries = sketches.monthly_summaries(Tables(spark, folder).history())
     periods = F.explode(F.array(F.date_format("month_start", "yyyy-MM"), F.lit("all")))
     return sketches.combine_summaries(write_table(summaries, work_folder(spark, "summaries")), periods)

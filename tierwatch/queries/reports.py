@@ -9,55 +9,85 @@ from tierwatch.storage import work_folder
 
 
 def change_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank listed securities by their large holders' gain between the newest two snapshots, and publish it."""
+    """Publish the ranking of listed securities by last week's gain in their 100-lot share, and read it back.
+
+    One row per security on the newest date, with both weeks' percents and their difference for each tier. A
+    security that was absent the week before has no difference and ranks last.
+    """
     tables = Tables(spark, folder)
     report = publish_change_report(tables.snapshots(), tables.securities(), work_folder(spark, "report"))
     return report.selectExpr(*movers.REPORT_COLUMNS)
 
 
 def folder_change_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish a change report for each desk, straight from the CSV files in its folder."""
+    """Publish one change report per desk, from the two newest snapshot files in its folder.
+
+    Desks that lack two readable files are listed apart and get no report.
+    """
     tables = Tables(spark, folder)
     return publish_desk_reports(tables.scan("archive_files"), tables.securities(), work_folder(spark, "desks"))
 
 
 def top_movers(spark: SparkSession, folder: str, min_level: int = 12, top_n: int = 10) -> DataFrame:
-    """List the securities whose holders from a chosen level up gained most since the previous snapshot."""
+    """Rank by a tier of the caller's choice, from ``min_level`` up, and keep the first ``top_n``.
+
+    The defaults give the ten largest gains of the 400-lot tier.
+    """
     tables = Tables(spark, folder)
     return movers.top_movers(tables.snapshots(), tables.securities(), min_level, top_n)
 
 
 def top_gainers_display(spark: SparkSession, folder: str) -> DataFrame:
-    """Show the first twenty rows of the change report, formatted for reading."""
+    """Format the head of the change report for a person to read.
+
+    Twenty rows, with the 100-lot percents and their difference as text such as ``7.50%``.
+    """
     tables = Tables(spark, folder)
     return movers.top_gainers(tables.snapshots(), tables.securities())
 
 
 def change_report_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the change report of every stored week in one run, and return them all."""
+    """Write the report that each stored week would have had, in folders by date, and return them all.
+
+    This restores the reports after a correction to old snapshots, without one run per week.
+    """
     tables = Tables(spark, folder)
     return backfill_change_reports(tables.market(), tables.securities(), work_folder(spark, "backfill")).read()
 
 
 def weekly_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
-    """List each week's ten biggest gainers and losers per tier, and mark the newcomers."""
+    """Give the ten sharpest rises and the ten sharpest falls of every week and tier.
+
+    ``is_new`` separates fresh moves from those that were on the same board the week before.
+    """
     tables = Tables(spark, folder)
     return movers.weekly_leaderboards(tables.market(), tables.securities())
 
 
 def watchlist_follow_through(spark: SparkSession, folder: str) -> DataFrame:
-    """Test the watchlist on past weeks: did the top ten's large holders keep buying, compared with the rest?"""
+    """Check whether picking the top ten pays off, by following every week's picks for four more dates.
+
+    One row per date for the watchlist and one for the other securities, with how many rose further and the mean
+    and median of their later moves.
+    """
     tables = Tables(spark, folder)
     return movers.watchlist_follow_through(tables.market(), tables.securities())
 
 
 def multi_week_change(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank listed securities by how far their concentration moved over the last 4, 13 and 26 weeks."""
+    """Rank listed securities over a month, a quarter and half a year instead of one week.
+
+    Slow accumulation never tops the weekly report, but shows here. One row per horizon and security.
+    """
     tables = Tables(spark, folder)
     return movers.multi_week_change(tables.snapshots(), tables.securities())
 
 
 def suspect_moves(spark: SparkSession, folder: str) -> DataFrame:
-    """Mark the reported moves that come from a broken total or a change of capital, not from buying."""
+    """Pick out the report rows that should not be read as buying or selling.
+
+    ``reason`` is a total that is missing or not positive, tiers larger than the total, or a total that moved by
+    a percent or more, as it does when shares are issued.
+    """
     tables = Tables(spark, folder)
     return movers.suspect_moves(tables.market(), tables.securities())

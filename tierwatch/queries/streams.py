@@ -15,7 +15,11 @@ from tierwatch.streaming.runner import StreamRun
 
 
 def stream_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream fetched pages into a store of the existing history, however late they are, and return the store."""
+    """Merge a stream of fetched pages into a store of the existing history, and return the store.
+
+    The page fetched last wins, whenever it arrives. ``page_id`` names it, and is null on rows that no page
+    replaced.
+    """
     tables, work = Tables(spark, folder), work_folder(spark, "stream")
     store = load_history(tables.history(), f"{work}/history")
     pages = tables.stream("result_pages")
@@ -24,7 +28,10 @@ def stream_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_change_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream feed lines into a store of the existing snapshots, and return the last report published."""
+    """Apply a stream of feed lines to a store of the existing snapshots, republishing the change report.
+
+    Returns the last report, with the two dates that it compares.
+    """
     tables, work = Tables(spark, folder), work_folder(spark, "stream")
     store = load_snapshots(tables.snapshots().read(), f"{work}/snapshots")
     feed = Feed(tables.scan("feed_downloads"), tables.stream("feed_lines"))
@@ -35,7 +42,10 @@ def stream_change_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_change_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream snapshot rows into alerts on weekly moves of two points, and return those that still stand."""
+    """Watch a stream of snapshot rows for weekly moves of two points or more in the 100-lot share.
+
+    Returns the alerts that stand once all rows are in. One that a late row undoes is corrected or withdrawn.
+    """
     work = work_folder(spark, "stream")
     alerts = snapshots.alert_table(spark, f"{work}/alerts")
     rows = Tables(spark, folder).stream("snapshot_rows")
@@ -44,7 +54,10 @@ def stream_change_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_latest_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream scraped rows into a table of each security's newest profile, and return it."""
+    """Maintain the newest history profile of each security from a stream of scraped rows.
+
+    Returns one row per security. Backfill never displaces a newer date.
+    """
     work = work_folder(spark, "stream")
     rows = Tables(spark, folder).stream("history_rows")
     history.stream_latest_profile(rows, f"{work}/latest", StreamRun(work)).awaitTermination()
@@ -52,7 +65,10 @@ def stream_latest_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream fetched pages into hourly counts of fetches that brought no data, and return them."""
+    """Count, from the stream of pages, how many fetches came back without data in each UTC hour.
+
+    A run of failures usually means that the source is down or has changed its layout.
+    """
     work = work_folder(spark, "stream")
     pages, table = Tables(spark, folder).stream("result_pages"), fetching.health_table(spark, f"{work}/health")
     fetching.stream_fetch_health(pages, table, StreamRun(work)).awaitTermination()
@@ -60,7 +76,11 @@ def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_page_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream fetched pages into each security's newest date with data, to see whose fetches have begun to fail."""
+    """Track, from the stream of pages, how up to date each security's fetches are.
+
+    One row per security: the newest date asked for, the newest that came with data, and whether the last fetch
+    failed.
+    """
     work = work_folder(spark, "stream")
     pages = Tables(spark, folder).stream("result_pages")
     fetching.stream_page_freshness(pages, f"{work}/freshness", StreamRun(work)).awaitTermination()
@@ -68,7 +88,10 @@ def stream_page_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_request_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
-    """Match the stream of requests with the stream of pages, and return which were served within a day."""
+    """Measure how long each request waited for its page, from the streams of both.
+
+    One row per request. The page and the wait are null if no page with data came within 24 hours.
+    """
     tables, work = Tables(spark, folder), work_folder(spark, "stream")
     table = fetching.fulfilment_table(spark, f"{work}/fulfilment")
     requests, pages = tables.stream("watch_requests"), tables.stream("result_pages")

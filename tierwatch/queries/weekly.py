@@ -11,7 +11,11 @@ from tierwatch.storage import work_folder
 
 
 def weekly_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the feed, publish the change report, refresh its top ten's history and return their profiles."""
+    """Take a week from landed feed to the profiles of its top ten movers, through both stores.
+
+    One row per watchlist security and profile date, beside its rank and change in the new report. A security
+    without history keeps one row of nulls.
+    """
     tables, work = Tables(spark, folder), work_folder(spark, "week")
     stores = side_by_side(
         spark,
