@@ -90,6 +90,21 @@ def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_only_an_earlier_output_is_replaced_and_not_a_store_or_an_input(spark, tmp_path, table):
+    rows = frame(spark, SCHEMA, START)
+    rows.write.parquet(f"{tmp_path}/input")
+    for path in (table.path, f"{tmp_path}/input"):
+        with pytest.raises(FileExistsError):
+            write_table(rows.limit(1), path)
+        assert spark.read.parquet(path).count() == 3
+
+    write_table(rows, f"{tmp_path}/output")
+    assert write_table(rows.limit(1), f"{tmp_path}/output/").count() == 1
+    (tmp_path / "output/notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_table(rows, f"{tmp_path}/output")
+
+
 def test_csv_is_in_order_with_a_mark_on_every_file_and_reads_back_exactly(spark, tmp_path, as_if_large):
     names = [None, "", " 甲 ", '乙, "丙"', "two\nlines", "cr\r\nlf", "back\\", '\\"', "null", "#1", "0056", "𠮷", '""']
     rows = [(name, number, 0.1 * number or None) for number, name in enumerate(names * 3)]

@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwatch.levels import TIERS
@@ -174,5 +175,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         result = args.run(SparkSession.getActiveSession() or build_session(), args)
         (write_table(result, args.save) if args.save else result).show(args.rows, truncate=40)
-    except (ValueError, FileExistsError) as error:
+    except (ValueError, FileExistsError, AnalysisException) as error:
         parser.error(str(error))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierwatch.functions.csv import BOM
-from tierwatch.sinks.tables import check_replaceable
+from tierwatch.sinks.tables import claim_output
 
 _DIALECT = {
     "header": True,
@@ -22,7 +22,7 @@ _NULL_MARKER = "\uffff"
 
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    check_replaceable(rows.sparkSession, path)
+    claim_output(rows.sparkSession, path)
     first = rows.columns[0]
     marked = rows.withColumnRenamed(first, BOM + first)
     marked.write.partitionBy(list(partition_by)).options(**_DIALECT).csv(path, mode="overwrite")

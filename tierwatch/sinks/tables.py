@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from tierwatch import storage
 
-# What Spark's writers leave in a folder: data files, markers and checksums, and partition folders.
-_WRITER_ENTRY = re.compile(r"part-\d|_SUCCESS|_temporary|\..*\.crc$|\.spark-staging-|\w+=")
+# What Spark's writers leave in a folder: data files, markers and checksums, and the folders of single keys.
+_WRITER_ENTRY = re.compile(r"part-\d|_SUCCESS|_temporary|\..*\.crc$|name=")
 _ENTRIES_INSPECTED = 100
 
 
@@ -20,18 +20,24 @@ def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Raise ``FileExistsError`` unless ``path`` is unused or looks like an earlier output.
+def claim_output(spark: SparkSession, path: str) -> None:
+    """Mark ``path`` as an output, or raise ``FileExistsError`` if it holds anything but an earlier one.
 
-    Spark's overwrite empties a folder first, so a mistyped path must not get that far.
+    Spark's overwrite empties a folder first, so a path that names a store, an input or someone's files by mistake
+    must not get that far. The mark lies beside the folder, where it outlasts a write that is stopped.
     """
-    for name in islice(storage.entries(spark, path), _ENTRIES_INSPECTED):
-        if not _WRITER_ENTRY.match(name):
-            raise FileExistsError(f"refusing to replace {path}: {name} is not part of an earlier output")
+    parent, _, name = storage.qualified(spark, path).rpartition("/")
+    mark = f"{parent}/.{name}.output"
+    is_marked = storage.exists(spark, mark)
+    for entry in islice(storage.entries(spark, path), _ENTRIES_INSPECTED):
+        if not (is_marked and _WRITER_ENTRY.match(entry)):
+            raise FileExistsError(f"refusing to replace {path}: {entry} is not part of an earlier output")
+    if not is_marked:
+        storage.touch(spark, mark)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet and return them as stored."""
-    check_replaceable(rows.sparkSession, path)
+    claim_output(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
