@@ -18,6 +18,8 @@ def spark():
             "-Xms2g -XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
         ),
         "spark.ui.showConsoleProgress": "false",
+        # Keeps this folder off the Python workers' path: executors must manage without the package.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # Far from UTC and not a whole hour, so that a dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Australia/Eucla",
     }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.frames import assert_same_rows, frame, stated, tuples
 from tests.support.samples import week
 from tierwatch.models import comovement
-from tierwatch.models.components import connected_components
+from tierwatch.models.components import connected_components, local_roots
 from tierwatch.models.peers import nearest_peers
 from tierwatch.models.proximity import pairs_within_reach
 from tierwatch.operators.concentration import Market
@@ -63,6 +63,12 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert_same_rows(tuples(roots), [(node, least[node[0]]) for node in others])
 
 
+def test_local_roots_of_shuffled_chains():
+    chains = np.split(np.random.default_rng(5).permutation(500), [1, 3, 200])
+    roots = local_roots(500, np.array([edge for chain in chains for edge in pairwise(chain)]).T)
+    assert all((roots[chain] == chain.min()).all() for chain in chains)
+
+
 @pytest.mark.parametrize("weeks", [22, 45])
 def test_co_movement_misses_no_pair(spark, weeks):
     generator = np.random.default_rng(weeks)

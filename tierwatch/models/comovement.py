@@ -13,16 +13,20 @@ The search is exact, but does not compare all pairs:
 Patterns get longer as the market grows, which keeps the number of securities per home steady.
 """
 
-from math import log2, sqrt
+from math import log2
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwatch.functions.evaluation import once
-from tierwatch.functions.percents import CHANGE_DECIMALS, settled
-from tierwatch.models.components import connected_components
-from tierwatch.models.proximity import pairs_within_reach
+from tierwatch.functions.percents import CHANGE_DECIMALS
+from tierwatch.models.components import connected_components, local_roots
+from tierwatch.models.matrices import as_matrix
+from tierwatch.models.proximity import meet_in_tiles
 from tierwatch.operators.concentration import Market
 from tierwatch.operators.joins import salted_join
 from tierwatch.storage import materialize
@@ -33,16 +37,55 @@ _MAX_SIGNS = 24
 _COPIES_PER_TASK = 64
 
 
+class _Search(NamedTuple):
+    """Patterns of ``signs`` weeks in each of ``blocks`` blocks. A cell is a block's number and then a bit per week."""
+
+    min_correlation: float
+    signs: int
+    blocks: int
+
+    @property
+    def lowest(self) -> float:
+        """A correlation below any that counts as ``min_correlation`` at six decimals."""
+        return self.min_correlation - 10.0**-CHANGE_DECIMALS
+
+    def links(self, visitors: pa.Table, residents: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A tile's linked pairs, as the row numbers on both sides and the correlation.
+
+        A pair can meet in several blocks and in both directions. It counts only in its first block, and there
+        only when the lower code visits if both do, so that every pair is found exactly once.
+        """
+        ranks = as_matrix(visitors["ranks"]), as_matrix(residents["ranks"])
+        visiting, resident = (side / np.linalg.norm(side, axis=1, keepdims=True) for side in ranks)
+        all_correlations = visiting @ resident.T
+        rows, columns = np.nonzero(all_correlations > self.lowest)
+        correlations = all_correlations[rows, columns].round(CHANGE_DECIMALS)
+
+        def who_visits(block: int) -> tuple[np.ndarray, np.ndarray]:
+            left = [visitors["allowance"].to_numpy()[rows], residents["allowance"].to_numpy()[columns]]
+            for week in range(block * self.signs, (block + 1) * self.signs):
+                pair = np.stack([ranks[0][rows, week], ranks[1][columns, week]])
+                left = left - pair**2 * ((pair[0] < 0) != (pair[1] < 0))
+            return left[0] >= 0, left[1] >= 0
+
+        this_block = visitors["cell"][0].as_py() >> self.signs
+        is_lower = pc.less(visitors["stock_id"].take(rows), residents["stock_id"].take(columns)).to_numpy()
+        counts = (correlations >= self.min_correlation) & (is_lower | ~who_visits(this_block)[1])
+        for block in range(this_block):
+            counts &= ~np.logical_or(*who_visits(block))
+        return rows[counts], columns[counts], correlations[counts]
+
+
 class CoMovement(NamedTuple):
-    """Links between distinct rankings of the weeks, each named by the lowest code that has it.
+    """A search among the distinct rankings of the weeks, each named by the lowest code that has it.
 
     Securities with the same ranking are searched for once, however many they are. ``members`` is
-    ``stock_id, ranking``; ``rankings`` is ``ranking, copies``; ``links`` is ``low, high, correlation``.
+    ``stock_id, ranking`` and ``rankings`` is ``ranks, ranking, copies``.
     """
 
     members: DataFrame
     rankings: DataFrame
-    links: DataFrame
+    search: _Search
 
 
 def _ranked_changes(market: Market, min_moves: int) -> DataFrame:
@@ -64,53 +107,38 @@ def _ranked_changes(market: Market, min_moves: int) -> DataFrame:
     )
 
 
-def _plan_visits(rankings: DataFrame, weeks: int, slack: float, cell_size: int) -> DataFrame:
-    """The rankings as points for ``pairs_within_reach``, where ``slack`` is 1 minus the least correlation."""
-    signs = min(max(1, int(log2(1 + rankings.count() / cell_size))), weeks, _MAX_SIGNS)
-    blocks = max(1, weeks // max(signs, _MIN_BLOCK_WEEKS))
-
-    # A cell is the block's number followed by one bit per week. Each week either keeps its sign or, while
-    # the allowance lasts, flips it; the path that flips nothing stays first.
-    paths = f"""transform(sequence(0, {blocks - 1}), block -> aggregate(
-        slice(vector, block * {signs} + 1, {signs}),
-        array(named_struct('cell', bigint(block), 'spent', 0d)),
-        (paths, x) -> concat(
-            transform(paths, p -> named_struct('cell', 2 * p.cell + int(x >= 0), 'spent', p.spent)),
-            transform(filter(paths, p -> p.spent + x * x <= {slack / blocks!r}d),
-                      p -> named_struct('cell', 2 * p.cell + int(x < 0), 'spent', p.spent + x * x)))))"""
+def _points(rankings: DataFrame, search: _Search) -> DataFrame:
+    """The rankings with their ``allowance``, in squares of whole ranks, their ``home`` and their ``visits``."""
+    part = (1 - search.lowest) / search.blocks
+    allowance = F.expr(f"floor({part!r}d * aggregate(ranks, 0L, (total, r) -> total + r * r))")
+    # Each week keeps its sign or, while the allowance lasts, flips it. The path that flips none stays first.
+    paths = F.expr(f"""transform(sequence(0, {search.blocks - 1}), block -> aggregate(
+        slice(ranks, block * {search.signs} + 1, {search.signs}),
+        array(named_struct('cell', bigint(block), 'spent', 0L)),
+        (paths, r) -> concat(
+            transform(paths, p -> named_struct('cell', 2 * p.cell + int(r >= 0), 'spent', p.spent)),
+            transform(filter(paths, p -> p.spent + r * r <= allowance),
+                      p -> named_struct('cell', 2 * p.cell + int(r < 0), 'spent', p.spent + r * r)))))""")
     return (
-        rankings.withColumn("length", once(F.expr("sqrt(aggregate(ranks, 0L, (total, r) -> total + r * r))")))
-        .selectExpr("ranking AS stock_id", "transform(ranks, r -> r / length) AS vector")
-        .withColumn("paths", F.expr(paths))
-        .selectExpr(
-            "stock_id",
-            "vector",
-            f"{sqrt(2 * slack)!r}d AS reach",
-            "transform(paths, block -> block[0].cell) AS home",
-            "flatten(paths).cell AS visits",
-        )
+        rankings.withColumnRenamed("ranking", "stock_id")
+        .withColumn("allowance", once(allowance))
+        .withColumn("paths", paths)
+        .selectExpr("* EXCEPT (paths)", "transform(paths, p -> p[0].cell) AS home", "flatten(paths).cell AS visits")
     )
 
 
 def find_co_movement(
     market: Market, min_correlation: float = 0.9, min_moves: int = 20, cell_size: int = 256
 ) -> CoMovement:
-    """Link the securities that have ``min_moves`` non-zero changes and correlate by ``min_correlation``."""
+    """Prepare to link the securities that have ``min_moves`` non-zero changes and correlate by ``min_correlation``."""
     ranked = materialize(_ranked_changes(market, min_moves))
     named = ranked.groupBy("ranks").agg(F.min("stock_id").alias("ranking"), F.count("*").alias("copies"))
     rankings = materialize(named)
-    slack = 1 - min_correlation + 10.0**-CHANGE_DECIMALS
-    near = pairs_within_reach(_plan_visits(rankings, max(len(market.dates) - 1, 1), slack, cell_size))
-    links = near.select(
-        F.least("stock_id", "peer_id").alias("low"),
-        F.greatest("stock_id", "peer_id").alias("high"),
-        settled(F.expr("1 - distance * distance / 2")).alias("correlation"),
-    )
-    return CoMovement(
-        members=salted_join(ranked, rankings, ["ranks"]).select("stock_id", "ranking"),
-        rankings=rankings.drop("ranks"),
-        links=materialize(links.where(F.col("correlation") >= min_correlation).distinct()),
-    )
+    weeks = max(len(market.dates) - 1, 1)
+    signs = min(max(1, int(log2(1 + rankings.count() / cell_size))), weeks, _MAX_SIGNS)
+    search = _Search(min_correlation, signs, blocks=max(1, weeks // max(signs, _MIN_BLOCK_WEEKS)))
+    members = salted_join(ranked, rankings, ["ranks"]).select("stock_id", "ranking")
+    return CoMovement(materialize(members), rankings, search)
 
 
 def co_moving_pairs(found: CoMovement) -> DataFrame:
@@ -119,15 +147,21 @@ def co_moving_pairs(found: CoMovement) -> DataFrame:
     All copies of a ranking are linked to each other, so these pairs are the result and not candidates for it.
     They are written by many tasks, each with a part of one side.
     """
-    shared = found.rankings.where("copies > 1").selectExpr("ranking AS low", "ranking AS high", "1d AS correlation")
-    parts = found.rankings.selectExpr("ranking AS high", f"ceil(copies / {_COPIES_PER_TASK}) AS parts")
-    members = materialize(found.members)
-    firsts = found.links.union(shared).join(parts, "high").join(members.toDF("a", "low"), "low")
-    seconds = members.toDF("b", "high").join(parts, "high").withColumn("part", F.expr("pmod(xxhash64(b), parts)"))
+    members, rankings, search = found
+
+    def list_links(visitors: pa.Table, residents: pa.Table) -> list:
+        rows, columns, correlations = search.links(visitors, residents)
+        return [visitors["stock_id"].take(rows), residents["stock_id"].take(columns), correlations]
+
+    links = meet_in_tiles(_points(rankings, search), list_links, "one string, other string, correlation double")
+    shared = rankings.where("copies > 1").selectExpr("ranking AS one", "ranking AS other", "1d AS correlation")
+    parts = rankings.selectExpr("ranking AS other", f"ceil(copies / {_COPIES_PER_TASK}) AS parts")
+    firsts = links.union(shared).join(parts, "other").join(members.toDF("a", "one"), "one")
+    seconds = members.toDF("b", "other").join(parts, "other").withColumn("part", F.expr("pmod(xxhash64(b), parts)"))
     return (
         firsts.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
-        .join(seconds.hint("merge"), ["high", "part"])
-        .where("low <> high OR a < b")
+        .join(seconds.hint("merge"), ["other", "part"])
+        .where("one <> other OR a < b")
         .selectExpr("least(a, b) AS stock_id_a", "greatest(a, b) AS stock_id_b", "correlation")
     )
 
@@ -135,16 +169,28 @@ def co_moving_pairs(found: CoMovement) -> DataFrame:
 def co_movement_groups(found: CoMovement) -> DataFrame:
     """Each linked security with its group's lowest code, the group's size and its own number of links.
 
-    Links are counted from the sizes of rankings, so securities that share one are never paired.
+    The pairs never leave their tile, as a large group has far too many. A tile gives one row per ranking: how many
+    securities it is linked to there, and one ranking that it is connected with.
     """
-    ends = found.links.selectExpr("stack(2, low, high, high, low) AS (ranking, other)")
-    neighbours = salted_join(ends, found.rankings.toDF("other", "copies"), ["other"])
+    members, rankings, search = found
+
+    def condense(visitors: pa.Table, residents: pa.Table) -> list:
+        rows, columns, _ = search.links(visitors, residents)
+        both = pa.concat_tables(side.select(["stock_id", "copies"]) for side in (visitors, residents))
+        ends = np.stack([rows, len(visitors) + columns])
+        others = np.bincount(ends.ravel(), both["copies"].to_numpy()[ends[::-1].ravel()], len(both))
+        linked, codes = np.flatnonzero(others), both["stock_id"]
+        return [codes.take(linked), codes.take(local_roots(len(both), ends)[linked]), others[linked].astype(np.int64)]
+
+    schema = "ranking string, root string, others bigint"
+    tiles = materialize(meet_in_tiles(_points(rankings, search), condense, schema))
+    edges = tiles.selectExpr("least(ranking, root) AS low", "greatest(ranking, root) AS high").where("low < high")
     nodes = materialize(
-        found.rankings.join(neighbours.groupBy("ranking").agg(F.sum("copies").alias("others")), "ranking", "left")
+        rankings.join(tiles.groupBy("ranking").agg(F.sum("others").alias("others")), "ranking", "left")
         .withColumn("link_count", F.expr("zeroifnull(others) + copies - 1"))
         .where("link_count > 0")
-        .join(connected_components(found.links).toDF("ranking", "root"), "ranking", "left")
-        .withColumn("group_id", F.coalesce("root", "ranking"))
+        .join(connected_components(edges.distinct()).toDF("ranking", "root"), "ranking", "left")
+        .selectExpr("ranking", "copies", "link_count", "coalesce(root, ranking) AS group_id")
     )
     groups = salted_join(nodes, nodes.groupBy("group_id").agg(F.sum("copies").alias("group_size")), ["group_id"])
-    return salted_join(found.members, groups, ["ranking"]).select("stock_id", "group_id", "group_size", "link_count")
+    return salted_join(members, groups, ["ranking"]).select("stock_id", "group_id", "group_size", "link_count")

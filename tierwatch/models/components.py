@@ -4,6 +4,7 @@ The number of passes grows with the logarithm of a component's size, not with th
 each step needs only a minimum per node, so a hub's neighbours are never gathered in one place.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,20 @@ from tierwatch.operators.joins import salted_join
 from tierwatch.storage import materialize
 
 
+def local_roots(nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For edges within one task, as two rows of node numbers, the least node of each node's component.
+
+    Linking each node to that one keeps the components, with fewer edges than nodes.
+    """
+    roots = np.arange(nodes)
+    while (open_ends := ends[:, roots[ends[0]] != roots[ends[1]]]).size:
+        apart = roots[open_ends]
+        np.minimum.at(roots, apart.max(axis=0), apart.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def _least_neighbour(edges: DataFrame, node: str) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low")).toDF(node, "least")
 
@@ -38,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots themselves are left out.
     """
-    edges = edges.select("high", "low")
+    edges = materialize(edges.select("high", "low"))
     while not _are_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.toDF("node", "root")

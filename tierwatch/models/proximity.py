@@ -1,14 +1,18 @@
 """Join vectors to the vectors near them, cell by cell.
 
 The caller divides space into cells, and gives each point the cells where it is at ``home`` and those that
-it ``visits`` because they may hold a point within its ``reach``. Only visitors and residents of one cell
+it ``visits`` because they may hold a point near it. Only visitors and residents of one cell
 meet. A crowded cell is cut into tiles on both sides, so no task grows with it.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tierwatch.models.matrices import as_matrix
 from tierwatch.operators.joins import broadcast_if_small
@@ -52,35 +56,50 @@ def _grids(residents: DataFrame, visitors: DataFrame, tile_size: int) -> DataFra
 
 def _tiled(side: DataFrame, grids: DataFrame, dealt_over: str, copied_over: str) -> GroupedData:
     """One side of the meeting by tile: dealt along one axis of its cell's grid, and copied along the other."""
-    return (
+    placed = (
         side.join(grids, "cell")
-        .withColumn(dealt_over, F.pmod(F.xxhash64(side.columns[0]), dealt_over))
+        .withColumn(dealt_over, F.pmod(F.xxhash64("stock_id"), dealt_over))
         .withColumn(copied_over, F.expr(f"explode(sequence(0, {copied_over} - 1))"))
-        .groupBy("cell", "rows", "columns")
     )
+    # Both sides come from one table. Naming the columns anew lets Spark tell them apart.
+    return placed.toDF(*placed.columns).groupBy("cell", "rows", "columns")
 
 
-def pairs_within_reach(points: DataFrame, nearest: int | None = None, tile_size: int = RESIDENTS_PER_TILE) -> DataFrame:
-    """``stock_id, peer_id, distance`` from points with ``stock_id, vector, reach, home, visits``.
+def meet_in_tiles(
+    points: DataFrame, meet: Callable[[pa.Table, pa.Table], list], schema: str, tile_size: int = RESIDENTS_PER_TILE
+) -> DataFrame:
+    """Call ``meet`` on the visitors and the residents of each tile, and gather the columns that it returns.
 
-    A pair comes once for each cell in which it meets. With ``nearest``, each tile gives a point only that
-    many peers, which is enough to find its nearest over all tiles.
+    ``points`` has ``stock_id, home, visits``. Both tables have the ``cell`` and its other columns, and some rows.
     """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def compare(visiting: pa.Table, resident: pa.Table) -> pa.Table:
-        rows, columns, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
-        if len(visiting) and len(resident):
-            vectors = as_matrix(visiting["own_vector"]), as_matrix(resident["peer_vector"])
-            with_itself = None if nearest is None else nearest + 1
-            rows, columns, distance = close_pairs(*vectors, visiting["own_reach"].to_numpy(), with_itself)
-        ends = {"stock_id": visiting["own_id"].take(rows), "peer_id": resident["peer_id"].take(columns)}
-        return pa.table({**ends, "distance": distance})
+    def on_tile(visiting: pa.Table, resident: pa.Table) -> pa.Table:
+        if not (len(visiting) and len(resident)):
+            return arrow_schema.empty_table()
+        return pa.table(meet(visiting, resident), schema=arrow_schema)
 
     points = materialize(points)
-    residents = points.selectExpr("stock_id AS peer_id", "vector AS peer_vector", "explode(home) AS cell")
-    visitors = points.selectExpr(
-        "stock_id AS own_id", "vector AS own_vector", "reach AS own_reach", "explode(visits) AS cell"
+    residents, visitors = (
+        points.withColumn("cell", F.explode(cells)).drop("home", "visits") for cells in ("home", "visits")
     )
     grids = _grids(residents, visitors, tile_size)
     tiles = _tiled(visitors, grids, "rows", "columns").cogroup(_tiled(residents, grids, "columns", "rows"))
-    return tiles.applyInArrow(compare, "stock_id string, peer_id string, distance double").where("stock_id <> peer_id")
+    return tiles.applyInArrow(on_tile, schema)
+
+
+def pairs_within_reach(points: DataFrame, nearest: int | None = None, tile_size: int = RESIDENTS_PER_TILE) -> DataFrame:
+    """``stock_id, peer_id, distance`` from points that also have a ``vector`` and a ``reach``.
+
+    A pair comes once for each cell in which it meets. With ``nearest``, each tile gives a point only that
+    many peers, which is enough to find its nearest over all tiles.
+    """
+
+    def compare(visitors: pa.Table, residents: pa.Table) -> list:
+        vectors = as_matrix(visitors["vector"]), as_matrix(residents["vector"])
+        with_itself = None if nearest is None else nearest + 1
+        rows, columns, distance = close_pairs(*vectors, visitors["reach"].to_numpy(), with_itself)
+        return [visitors["stock_id"].take(rows), residents["stock_id"].take(columns), distance]
+
+    pairs = meet_in_tiles(points, compare, "stock_id string, peer_id string, distance double", tile_size)
+    return pairs.where("stock_id <> peer_id")
