@@ -37,6 +37,16 @@ def test_nearest_peers_are_exact(spark, count, copies):
     assert_nearest(tuples(nearest_peers(rows, cell_size=32)), shapes)
 
 
+def test_slack_bounds_how_far_off_a_peer_is(spark):
+    vectors = np.random.default_rng(6).dirichlet([1] * 15, 700)
+    rows = frame(spark, "stock_id string, shape array<double>", [(str(n), vector) for n, vector in enumerate(vectors)])
+    ratios = [
+        distance / np.sort(np.linalg.norm(vectors - vectors[int(code)], axis=1))[rank_no]
+        for code, rank_no, _, distance in tuples(nearest_peers(rows, cell_size=32, slack=1))
+    ]
+    assert len(ratios) == 5 * 700 and 1.001 < max(ratios) <= 2
+
+
 def test_similar_ownership_uses_the_newest_week(spark, messy_folder):
     fractions = sorted(stated(messy_folder, "level_fractions")[1])
     newest = max(day for _, day, *_ in fractions)
@@ -91,7 +101,11 @@ def test_co_movement_misses_no_pair(spark, weeks):
         if groups[a] is not groups[b]:
             groups.update(dict.fromkeys(merged := groups[a] | groups[b], merged))
 
-    found = comovement.find_co_movement(Market(sums, [week(number) for number in range(weeks + 1)]), cell_size=1)
+    market = Market(sums, [week(number) for number in range(weeks + 1)])
+    quick = tuples(comovement.co_moving_pairs(comovement.find_co_movement(market, cell_size=1, effort=0.3)))
+    assert set(quick) <= set(pairs) and len(quick) >= 0.95 * len(pairs)
+
+    found = comovement.find_co_movement(market, cell_size=1)
     assert sum(0.9 <= correlation < 0.91 for *_, correlation in pairs) > 100
     assert_same_rows(tuples(comovement.co_moving_pairs(found)), pairs)
     assert_same_rows(

@@ -1,6 +1,6 @@
 """Securities whose large holders move in step: every pair with a high Spearman correlation, and their groups.
 
-The search is exact, but does not compare all pairs:
+The search is exact by default, but does not compare all pairs:
 
 1. A security's ranked weekly changes, centred and scaled, are a unit vector. Two securities correlate by at
    least ``c`` exactly if the squared distance of their vectors is at most ``2 (1 - c)``.
@@ -41,6 +41,7 @@ class _Search(NamedTuple):
     """Patterns of ``signs`` weeks in each of ``blocks`` blocks. A cell is a block's number and then a bit per week."""
 
     min_correlation: float
+    effort: float
     signs: int
     blocks: int
 
@@ -109,7 +110,7 @@ def _ranked_changes(market: Market, min_moves: int) -> DataFrame:
 
 def _points(rankings: DataFrame, search: _Search) -> DataFrame:
     """The rankings with their ``allowance``, in squares of whole ranks, their ``home`` and their ``visits``."""
-    part = (1 - search.lowest) / search.blocks
+    part = search.effort * (1 - search.lowest) / search.blocks
     allowance = F.expr(f"floor({part!r}d * aggregate(ranks, 0L, (total, r) -> total + r * r))")
     # Each week keeps its sign or, while the allowance lasts, flips it. The path that flips none stays first.
     paths = F.expr(f"""transform(sequence(0, {search.blocks - 1}), block -> aggregate(
@@ -128,15 +129,19 @@ def _points(rankings: DataFrame, search: _Search) -> DataFrame:
 
 
 def find_co_movement(
-    market: Market, min_correlation: float = 0.9, min_moves: int = 20, cell_size: int = 256
+    market: Market, min_correlation: float = 0.9, min_moves: int = 20, cell_size: int = 256, effort: float = 1
 ) -> CoMovement:
-    """Prepare to link the securities that have ``min_moves`` non-zero changes and correlate by ``min_correlation``."""
+    """Prepare to link the securities that have ``min_moves`` non-zero changes and correlate by ``min_correlation``.
+
+    An ``effort`` below 1 uses only that part of the allowance. On a very large market this saves most of the work,
+    and misses a few of the weakest links.
+    """
     ranked = materialize(_ranked_changes(market, min_moves))
     named = ranked.groupBy("ranks").agg(F.min("stock_id").alias("ranking"), F.count("*").alias("copies"))
     rankings = materialize(named)
     weeks = max(len(market.dates) - 1, 1)
     signs = min(max(1, int(log2(1 + rankings.count() / cell_size))), weeks, _MAX_SIGNS)
-    search = _Search(min_correlation, signs, blocks=max(1, weeks // max(signs, _MIN_BLOCK_WEEKS)))
+    search = _Search(min_correlation, effort, signs, blocks=max(1, weeks // max(signs, _MIN_BLOCK_WEEKS)))
     members = salted_join(ranked, rankings, ["ranks"]).select("stock_id", "ranking")
     return CoMovement(materialize(members), rankings, search)
 

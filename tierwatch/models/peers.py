@@ -60,7 +60,7 @@ def _cells_within(borders: Borders, vectors: np.ndarray, reach: np.ndarray) -> p
     return pa.array(cells, pa.list_(pa.int32()))
 
 
-def _plan_visits(points: DataFrame, peers: int, cell_size: int) -> DataFrame:
+def _plan_visits(points: DataFrame, peers: int, cell_size: int, slack: float) -> DataFrame:
     """Add each point's ``home`` cell, a ``reach`` that holds at least ``peers`` others, and its ``visits``."""
     size = max(points.count(), 1)
     fraction = min(1.0, SAMPLES_PER_CELL / cell_size, MAX_SAMPLES / size)
@@ -78,7 +78,7 @@ def _plan_visits(points: DataFrame, peers: int, cell_size: int) -> DataFrame:
             rows, _, distance = close_pairs(vectors, vectors, reach, peers + 1)
             reach = np.zeros(len(vectors))
             np.maximum.at(reach, rows, distance + 10.0**-DISTANCE_DECIMALS)
-        visits = _cells_within(borders, vectors, reach)
+        visits = _cells_within(borders, vectors, reach / (1 + slack))
         return cell.drop_columns("part").append_column("reach", pa.array(reach)).append_column("visits", visits)
 
     parts = 1 + int(SAMPLES_PER_CELL / fraction / RESIDENTS_PER_TILE)
@@ -87,15 +87,17 @@ def _plan_visits(points: DataFrame, peers: int, cell_size: int) -> DataFrame:
     return placed.groupBy("cell", "part").applyInArrow(look_around, schema).withColumn("home", F.array("cell"))
 
 
-def nearest_peers(shapes: DataFrame, peers: int = 5, cell_size: int = 256) -> DataFrame:
+def nearest_peers(shapes: DataFrame, peers: int = 5, cell_size: int = 256, slack: float = 0) -> DataFrame:
     """``stock_id, rank_no, peer_id, distance`` for shapes with one row per security.
 
     Many securities can have the very same shape, such as all with a single holder. Only ``peers + 1`` of
     them enter the search, which loses nothing, and the others take those as their peers at distance 0.
+
+    With ``slack`` fewer cells are visited, and a peer may be that fraction further away than the true one of its rank.
     """
     vectors = materialize(shapes.selectExpr("stock_id", "shape AS vector"))
     searched = materialize(top_rows(vectors, peers + 1, ["stock_id"], by=["vector"]))
-    found = pairs_within_reach(_plan_visits(searched.drop("rank_no"), peers, cell_size), nearest=peers)
+    found = pairs_within_reach(_plan_visits(searched.drop("rank_no"), peers, cell_size, slack), nearest=peers)
 
     stand_ins = searched.selectExpr("vector", "stock_id AS peer_id", "0d AS distance")
     copies = salted_join(vectors.join(searched, "stock_id", "left_anti"), stand_ins, ["vector"]).drop("vector")
