@@ -1,24 +1,71 @@
 """Joins for sides of unknown size, and for keys that may hold a large part of all rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 50_000
 # A key that is not among this many most frequent ones holds at most a 10,000th of the rows.
 MAX_HOT_KEYS = 10_000
+# With 16 million keys, a filter of this many words lets 3 percent of the other rows through.
+FILTER_WORDS = 1 << 21
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark ``rows`` for broadcast if their measured size allows it; otherwise a join will shuffle.
+def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether ``rows``, whose columns must be flat, take at most ``max_bytes`` (``MAX_BROADCAST_BYTES`` by default).
 
     Spark estimates an intermediate result from the size of its inputs, and so would shuffle a large table to
     meet a handful of rows. Measuring computes ``rows`` once more, so they should be cheap or materialized.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(rows.columns)
-    return F.broadcast(rows) if (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes else rows
+    lengths = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    size = rows.agg(F.sum(sum(lengths, F.lit(8 + 8 * len(rows.columns))))).first()[0] or 0
+    return size <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Mark ``rows`` for broadcast if their measured size allows it; otherwise a join will shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
+
+
+class KeyFilter:
+    """A Bloom filter of the rows of ``keys``, to drop wide rows where they are read and not after a shuffle.
+
+    A key sets four bits in one 64-bit word. Only the words in use are broadcast, so the filter is small for few
+    keys and never exceeds ``FILTER_WORDS`` rows. With very many keys it lets more through; an exact join must
+    follow either way. Columns are matched with those of ``keys`` by position, and must have the same types.
+    """
+
+    def __init__(self, keys: DataFrame):
+        word, bits = self._place([keys[name] for name in keys.columns])
+        self._words = F.broadcast(keys.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits")))
+
+    def possible(self, rows: DataFrame, *key: Column | str) -> DataFrame:
+        """All rows whose key is among the keys, and a few others."""
+        return self._join(rows, key, "left_semi")
+
+    def impossible(self, rows: DataFrame, *key: Column | str) -> DataFrame:
+        """The rows that ``possible`` leaves out."""
+        return self._join(rows, key, "left_anti")
+
+    def mark(self, rows: DataFrame, flag: str, *key: Column | str) -> DataFrame:
+        """All rows, with a column ``flag`` that is true for the possible ones."""
+        word, bits = (self._words[name] for name in self._words.columns)
+        return self._join(rows, key, "left").withColumn(flag, word.isNotNull()).drop(word, bits)
+
+    def _join(self, rows: DataFrame, key: Sequence[Column | str], how: str) -> DataFrame:
+        word, bits = self._place(key)
+        is_set = (self._words["_filter_word"] == word) & (self._words["_filter_bits"].bitwiseAND(bits) == bits)
+        return rows.join(self._words, is_set, how)
+
+    @staticmethod
+    def _place(key: Sequence[Column | str]) -> tuple[Column, Column]:
+        hashed, one = F.xxhash64(*key), F.lit(1).cast("bigint")
+        places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (32, 40, 48, 56))
+        bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
+        return hashed.bitwiseAND(FILTER_WORDS - 1), bits
 
 
 def salted_join(
