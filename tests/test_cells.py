@@ -51,6 +51,8 @@ def assert_follows_rules(spark, texts):
                 "\xa0-5,000\u3000": -5000,
                 "999,999,999,999,999": 10**15 - 1,
                 "0" * 40 + "7": 7,
+                **dict.fromkeys(["0e99", "0e100", "-0.0e-99999999999"], 0),
+                "0." + "0" * 199 + "5e201": 50,
                 **dict.fromkeys(["1" + "0" * 15, "1.5", "1." + "0" * 30 + "1", "1e-400", "NaN", "１２", "1d", "0x1"]),
             },
         ),
@@ -60,7 +62,8 @@ def assert_follows_rules(spark, texts):
             {
                 "0.005": Decimal("0.01"),
                 "-2.675": Decimal("-2.68"),
-                "1e-400": Decimal(0),
+                **dict.fromkeys(["1e-400", "1e-1000", "0e99999999999"], Decimal(0)),
+                "0." + "0" * 1999 + "5e2000": Decimal(5),
                 "99999.994": Decimal("99999.99"),
                 **dict.fromkeys(["99999.995", "1２3", "5%", "Infinity", "1e2147483647"]),
             },

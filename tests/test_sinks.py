@@ -105,6 +105,19 @@ def test_only_an_earlier_output_is_replaced_and_not_a_store_or_an_input(spark, t
         write_table(rows, f"{tmp_path}/output")
 
 
+@pytest.mark.parametrize("foreign", ["notes.txt", "name=500/notes.txt", "name=500/old/deep/part-1", "part-1.csv"])
+def test_a_foreign_file_anywhere_in_a_large_output_survives_a_rerun(spark, tmp_path, foreign):
+    rows, output = frame(spark, SCHEMA, START), tmp_path / "output"
+    write_csv_per(rows, str(output), "stock_id", ["data_date"])
+    (written,) = data_files(output / "name=A")
+    for path in [*(output / f"name={number}" / written.name for number in range(1000)), output / foreign]:
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("keep me")
+    with pytest.raises(FileExistsError, match=foreign):
+        write_csv_per(rows, str(output), "stock_id", ["data_date"])
+    assert (output / foreign).read_text() == "keep me"
+
+
 def test_csv_is_in_order_with_a_mark_on_every_file_and_reads_back_exactly(spark, tmp_path, as_if_large):
     names = [None, "", " 甲 ", '乙, "丙"', "two\nlines", "cr\r\nlf", "back\\", '\\"', "null", "#1", "0056", "𠮷", '""']
     rows = [(name, number, 0.1 * number or None) for number, name in enumerate(names * 3)]

@@ -19,13 +19,13 @@ SPACE = r"\p{IsWhite_Space}"
 _WIDE_SPACES = "".join(filter(str.isspace, map(chr, range(0x80, 0x3001))))
 
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-# Up to 15 significant digits and a two-digit exponent: text that a double holds without loss.
+_EXPONENT = r"(?:[eE][+-]?\d++)?"
+# Up to 15 significant digits, as any whole number under 10^15 has. A double holds them without loss.
 _SHORT = r"(?=[+-]?+[0.]*+(?:\d\.?){0,15}+[0.]*+(?!\d))"
-_WHOLE = rf"^{SPACE}*+{_SHORT}{_MANTISSA}(?:[eE][+-]?0*\d{{1,2}})?{SPACE}*+\z"
-# The exponent is limited because a cast to decimal expands it digit by digit.
-_DECIMAL = rf"^{SPACE}*+{_MANTISSA}(?:[eE][+-]?0*\d{{1,3}})?{SPACE}*+\z"
-# That cast also takes a zero with a large exponent for an overflow.
-_ZERO = rf"^{SPACE}*+[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++{SPACE}*+\z"
+_WHOLE = rf"^{SPACE}*+{_SHORT}{_MANTISSA}{_EXPONENT}{SPACE}*+\z"
+_DECIMAL = rf"^{SPACE}*+{_MANTISSA}{_EXPONENT}{SPACE}*+\z"
+# Tells a number that is too small for a double from a true zero.
+_NOT_ZERO = "^[^eE]*?[1-9]"
 
 _DATE_SPELLINGS = r"(?=\d{8}(?![-/])|\d{4}-\d\d-\d\d|\d{4}/\d\d?/\d)"
 _DATE = rf"^{SPACE}*+{_DATE_SPELLINGS}((?:19|2\d)\d\d)[-/]?(\d\d?)[-/]?(\d\d?){SPACE}*+\z"
@@ -56,6 +56,7 @@ def _whole_number(column: str, digits: int) -> Column:
     plain = f"octet_length({column}) <= {digits} AND {_ends_are_digits(column)} AND NOT contains({column}, '.')"
     value = f"try_cast(translate({column}, ',{_WIDE_SPACES}', '') AS DOUBLE)"
     whole = f"{text} RLIKE r'{_WHOLE}' AND {value} % 1 = 0 AND abs({value}) < 1e{digits}"
+    whole += f" AND ({value} <> 0 OR NOT {column} RLIKE '{_NOT_ZERO}')"
     return F.expr(f"coalesce(try_cast(IF({plain}, {text}, NULL) AS BIGINT), bigint(IF({whole}, {value}, NULL)))")
 
 
@@ -70,13 +71,17 @@ def parse_ordinal(column: str) -> Column:
 
 
 def parse_percent(column: str) -> Column:
-    """A published percent as ``decimal(7,2)``, so that sums are exact. Halves go away from zero."""
-    text = f"replace({column}, ',', '')"
+    """A published percent as ``decimal(7,2)``, so that sums are exact. Halves go away from zero.
+
+    A cast to decimal expands an exponent digit by digit, so a double first settles what is far out of range.
+    """
+    text, bare = f"replace({column}, ',', '')", f"translate({column}, ',{_WIDE_SPACES}', '')"
     plain = f"instr({column}, '.') = greatest(octet_length({column}) - 2, 1) AND {_ends_are_digits(column)}"
     return F.expr(rf"""try_cast(
         CASE WHEN {plain} THEN {text}
-             WHEN {text} RLIKE r'{_ZERO}' THEN '0'
-             WHEN {text} RLIKE r'{_DECIMAL}' THEN translate({column}, ',{_WIDE_SPACES}', '') END
+             WHEN NOT {text} RLIKE r'{_DECIMAL}' THEN NULL
+             WHEN abs(try_cast({bare} AS DOUBLE)) < 1e-3 THEN '0'
+             WHEN abs(try_cast({bare} AS DOUBLE)) < 1e6 THEN {bare} END
         AS DECIMAL(7, 2))""")
 
 

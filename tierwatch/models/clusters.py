@@ -5,7 +5,6 @@ same types, and they fit at least as well as that plain grouping. ``pyspark.ml``
 which is why the passes are written out here, one aggregation each.
 """
 
-import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +16,6 @@ from tierwatch.levels import SERIES_KEY, TOP_LEVEL
 from tierwatch.models.matrices import as_matrix, load_matrices, save_matrices
 from tierwatch.operators.ranking import number_rows
 
-log = logging.getLogger(__name__)
-
 # The mean of equal shapes can miss them by this much through floating-point sums alone.
 _SAME_SHAPE = 1e-12
 
@@ -81,10 +78,11 @@ def _farthest(shapes: DataFrame, centres: np.ndarray) -> list[list[float]]:
     return [row.shape for row in apart.orderBy(F.desc("distance"), "shape").take(1) if row.distance > _SAME_SHAPE]
 
 
-def fit_clusters(shapes: DataFrame, count: int = 5, tolerance: float = 0.01, max_passes: int = 100) -> Clusters:
+def fit_clusters(shapes: DataFrame, count: int = 5, tolerance: float = 0.01) -> Clusters:
     """Learn ``count`` clusters, or one per shape if there are fewer distinct ones.
 
-    Fitting ends when another pass would move at most the fraction ``tolerance`` of the shapes. Each pass
+    Fitting goes on until another pass would move at most the fraction ``tolerance`` of the shapes. Every pass
+    lowers the squared error, so only rounding could make it go in circles, which raises ``RuntimeError``. Each pass
     reads ``shapes``, which should be materialized. A cluster that falls empty restarts at the farthest shape.
     """
     nowhere = F.lit(0)
@@ -93,15 +91,16 @@ def fit_clusters(shapes: DataFrame, count: int = 5, tolerance: float = 0.01, max
     if not len(centres):
         return Clusters(np.zeros((1, TOP_LEVEL)), np.zeros((1, TOP_LEVEL)))
 
-    model, before = Clusters(centres, centres), nowhere
-    for _ in range(max_passes):
+    model, before, tried = Clusters(centres, centres), nowhere, set()
+    while True:
         used, means, moved = _summarize(shapes, _nearest(centres), before)
         if moved <= tolerance:
             break
+        if centres.tobytes() in tried:
+            raise RuntimeError("the clusters do not settle; raise the tolerance")
+        tried.add(centres.tobytes())
         model = Clusters(centres[used], means)
         fresh = _farthest(shapes, means) if len(used) < count else []
         centres, before = np.array([*means, *fresh]), nowhere if fresh else _nearest(model.centres)
-    else:
-        log.warning("clusters were still moving after %d passes", max_passes)
     by_top_level = model.means[:, -1].argsort(kind="stable")
     return Clusters(model.centres[by_top_level], model.means[by_top_level])

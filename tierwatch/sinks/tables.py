@@ -1,7 +1,6 @@
 """Whole-table outputs, which a rerun replaces."""
 
 import re
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +8,8 @@ from pyspark.sql.types import StructType
 
 from tierwatch import storage
 
-# What Spark's writers leave in a folder: data files, markers and checksums, and the folders of single keys.
-_WRITER_ENTRY = re.compile(r"part-\d|_SUCCESS|_temporary|\..*\.crc$|name=")
-_ENTRIES_INSPECTED = 100
+# What Spark's writers leave: data files, markers and checksums, also in the folder of a stopped task or of a key.
+_WRITER_FILE = re.compile(r"(_temporary/.*/)?(name=[^/]*/)?\.?(part-\d+-[0-9a-f-]{36}[^/]*\.(csv|parquet)|_SUCCESS)(\.crc)?")
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
@@ -29,9 +27,9 @@ def claim_output(spark: SparkSession, path: str) -> None:
     parent, _, name = storage.qualified(spark, path).rpartition("/")
     mark = f"{parent}/.{name}.output"
     is_marked = storage.exists(spark, mark)
-    for entry in islice(storage.entries(spark, path), _ENTRIES_INSPECTED):
-        if not (is_marked and _WRITER_ENTRY.match(entry)):
-            raise FileExistsError(f"refusing to replace {path}: {entry} is not part of an earlier output")
+    for file in storage.files_under(spark, path):
+        if not (is_marked and _WRITER_FILE.fullmatch(file)):
+            raise FileExistsError(f"refusing to replace {path}: {file or name} is not part of an earlier output")
     if not is_marked:
         storage.touch(spark, mark)
 

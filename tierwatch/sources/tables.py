@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwatch import storage
 from tierwatch.levels import SERIES_KEY
 from tierwatch.operators.cleaning import drop_keyless, typed_history
 from tierwatch.operators.concentration import Market, text_tier_sums
@@ -31,13 +30,6 @@ SCHEMAS = {
     "watch_requests": "request_id bigint, requested_at timestamp, stock_id string, wanted_date date",
 }
 
-# These compress to little, but take long to parse.
-_COSTLY_TABLES = {"feed_lines", "result_pages"}
-# Spark makes no input split smaller than this.
-_MIN_SPLIT_BYTES = 4 << 20
-# Below this, one task parses a table sooner than a shuffle could spread it.
-_WORTH_SPREADING_BYTES = 256 << 10
-
 
 def stream_table(spark: SparkSession, name: str, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land at ``path``, as a stream with the named table's schema."""
@@ -54,11 +46,11 @@ class Tables:
 
     def scan(self, name: str) -> DataFrame:
         """The table as stored."""
-        return self._spread(name, self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream. The braces make the path a glob, which may name a file as well as a folder."""
-        return self._spread(name, stream_table(self.spark, name, f"{self.folder}/{{{name}.parquet}}"))
+        return stream_table(self.spark, name, f"{self.folder}/{{{name}.parquet}}")
 
     def keys(self, name: str) -> DataFrame:
         """The securities and dates of a table of text rows, typed, once for each way they are spelled."""
@@ -106,12 +98,3 @@ class Tables:
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
-
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Spread a table whose scan would leave most cores idle. A large table is never shuffled here."""
-        if name not in _COSTLY_TABLES:
-            return rows
-        cores = self.spark.sparkContext.defaultParallelism
-        size = storage.size_in_bytes(self.spark, self._path(name))
-        is_narrow = _WORTH_SPREADING_BYTES < size < _MIN_SPLIT_BYTES * cores / 2
-        return rows.repartition(cores) if is_narrow else rows

@@ -31,12 +31,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def entries(spark: SparkSession, path: str) -> Iterator[str]:
     """The names in a folder, lazily. A file gives its own name and a missing path nothing."""
     system, location = _locate(spark, path)
@@ -46,6 +40,19 @@ def entries(spark: SparkSession, path: str) -> Iterator[str]:
             yield listing.next().getPath().getName()
 
 
+def files_under(spark: SparkSession, path: str) -> list[str]:
+    """Every file at any depth of a folder, relative to it. A file gives the empty name and a missing path nothing."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return []
+    apache, qualified_root, level, listed = spark._jvm.org.apache, qualified(spark, path), location, None
+    # A whole level is listed per call into the JVM. A file lists as itself, so the deepest level repeats.
+    while True:
+        level = apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(level))
+        if listed == (listed := apache.commons.lang3.StringUtils.join(level, "\0")):
+            return [name.removeprefix(qualified_root)[1:] for name in listed.split("\0") if name]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, along with its folders."""
     system, location = _locate(spark, path)
