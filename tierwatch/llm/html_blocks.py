@@ -46,7 +46,6 @@ class TagPath:
     in_furniture: bool = False
     in_frame: bool = False
     in_content: bool = False
-    below_article: bool = False
     elements: int = 0
 
     @property
@@ -58,8 +57,7 @@ class TagPath:
         """The path one element deeper. A form or header is a frame, which may yet turn out to wrap the article."""
         in_furniture = role == "furniture" or (self.in_furniture and tag != "main")
         in_frame = tag == "form" or (role == "header" and not self.in_content) or (self.in_frame and role != "content")
-        in_content, below_article = self.in_content or role == "content", self.below_article or self.tag == "article"
-        return TagPath(self, number, tag, in_furniture, in_frame, in_content, below_article)
+        return TagPath(self, number, tag, in_furniture, in_frame, self.in_content or role == "content")
 
 
 @dataclass(slots=True)

@@ -7,22 +7,26 @@ the content. Smoothing is what keeps the headings, lists and short paragraphs in
 """
 
 from collections import defaultdict
-from math import sqrt
+from math import cbrt
 
 from pyspark.sql import DataFrame
 
 from tierwatch.llm.batches import annotate, text_of
 from tierwatch.llm.html_blocks import Block, TagPath, read_blocks
 
+THRESHOLD = 0.75
 _PUNCTUATION = ".,;:!?。，、；：！？"
-# A value fades by this factor for each level that it must climb above its own container to reach another path.
+# Elements that are parts of a running text, and never the container of one.
+_PARAGRAPH_TAGS = {"p", "pre", "h1", "h2", "h3", "h4", "h5", "h6"}
+_LIST_TAGS = {"blockquote", "dd", "dl", "li", "ol", "ul"}
 _FADING = 0.3
+_MAX_LINK_SHARE = 0.7
 # Paths inside an element that calls itself the article count this many times.
 _CONTENT_BONUS = 20.0
 
 
 def _fused_ratios(path: TagPath, blocks: list[Block]) -> float:
-    """The geometric mean of text and punctuation per block and per containing element, links not counted.
+    """The geometric mean of text per block, and of text and punctuation per containing element. Links do not count.
 
     Comments and teasers may be as long as paragraphs, but each has a container to itself.
     """
@@ -30,41 +34,55 @@ def _fused_ratios(path: TagPath, blocks: list[Block]) -> float:
     chars = len(text) - sum(block.link_chars for block in blocks)
     marks = 1 + sum(map(text.count, _PUNCTUATION)) * chars / len(text)
     containers = path.parent.elements if path.parent else 1
-    return sqrt(chars * marks / (len(blocks) * containers)) * (_CONTENT_BONUS if path.in_content else 1)
+    return cbrt(chars / len(blocks) * chars / containers * marks / containers) * (_CONTENT_BONUS if path.in_content else 1)
+
+
+def _is_link_list(path: TagPath, blocks: list[Block]) -> bool:
+    linked = sum(block.link_chars for block in blocks) / sum(len(block.text) for block in blocks)
+    return linked > _MAX_LINK_SHARE and not (path.in_content and path.tag == "h1")
 
 
 def _smoothed(paths: list[TagPath], values: dict[int, float]) -> list[float]:
-    """Give each path the best value in any container around it. Nothing fades within an ``article``."""
+    """Give each path the best value within any element around it.
+
+    A value spreads in full through the element that holds all its blocks, and through a declared article. Beyond
+    those it fades with each level.
+    """
     within = [0.0] * len(paths)
-    for path in reversed(paths):
-        own = values.get(path.number, 0.0)
-        within[path.number] = max(within[path.number], own)
-        if parent := path.parent:
-            is_container = path.in_content and not parent.in_content and not path.tag.startswith(("p", "h"))
-            faded = within[path.number] * (1 if path.below_article else _FADING)
-            within[parent.number] = max(within[parent.number], faded, 0 if is_container else own)
+    for number, value in values.items():
+        holder = paths[number].parent if paths[number].tag in _PARAGRAPH_TAGS else paths[number]
+        while holder.parent and (holder.elements > 1 or holder.parent.in_content or holder.tag in _LIST_TAGS):
+            holder = holder.parent
+        within[holder.number] = max(within[holder.number], value)
+    for path in reversed(paths[1:]):
+        within[path.parent.number] = max(within[path.parent.number], within[path.number] * _FADING)
     for path in paths[1:]:
         within[path.number] = max(within[path.number], within[path.parent.number])
     return within
 
 
-def main_blocks(html: str, threshold: float = 0.5) -> list[Block]:
-    """The blocks of the paths whose smoothed value is at least ``threshold`` times the best, in page order."""
+def main_blocks(html: str, threshold: float = THRESHOLD) -> list[Block]:
+    """The blocks of the paths whose smoothed value is at least ``threshold`` times the best, in page order.
+
+    A title that stands right before them is included, wherever its path lies.
+    """
     blocks, paths = read_blocks(html)
     by_path = defaultdict(list)
     for block in blocks:
-        if not block.path.is_barred:
-            by_path[block.path.number].append(block)
+        by_path[block.path.number].append(block)
     values = {
         number: _fused_ratios(paths[number], own)
         for number, own in by_path.items()
-        if paths[number].tag == "h1" or sum(b.link_chars for b in own) < 0.7 * sum(len(b.text) for b in own)
+        if not (paths[number].is_barred or _is_link_list(paths[number], own))
     }
     smoothed, least = _smoothed(paths, values), threshold * max(values.values(), default=0)
-    return [block for block in blocks if block.path.number in values and smoothed[block.path.number] >= least]
+    chosen = [at for at, block in enumerate(blocks) if block.path.number in values and smoothed[block.path.number] >= least]
+    if chosen and chosen[0] and (before := blocks[chosen[0] - 1].path).tag == "h1" and before.number in values:
+        chosen.insert(0, chosen[0] - 1)
+    return [blocks[at] for at in chosen]
 
 
-def extract_main_text(pages: DataFrame, html_col: str = "html", threshold: float = 0.5) -> DataFrame:
+def extract_main_text(pages: DataFrame, html_col: str = "html", threshold: float = THRESHOLD) -> DataFrame:
     """Add ``text``: the article of each whole page, one block per line, without what surrounds it.
 
     Character references are decoded and white space inside a block becomes one space. Null or empty HTML, and
