@@ -1,7 +1,7 @@
 """Toxicity from the nearest labelled examples, by exact TF-IDF cosine.
 
 A few words make a text toxic, and over all words its neighbours would merely share its topic. So the vectors
-span only the terms that the labels depend on, found by a likelihood-ratio test. Terms are words and word stems,
+span only the terms that go with the toxic label, found by a likelihood-ratio test. Terms are words and word stems,
 which lets one form of a word stand for its others. Neighbours vote by their nearness, and a logistic curve
 fitted to leave-one-out votes turns the toxic share into a probability. The neighbours are the evidence.
 """
@@ -24,6 +24,8 @@ from tierwatch.storage import materialize
 _STEM_BYTES = (5, 7)
 # The G statistic that a term needs. Chance reaches it once in 250,000 terms.
 _MIN_EVIDENCE = 21.3
+# It must also be this many times as common in toxic texts, as in a large sample even a slight lean is significant.
+_MIN_LIFT = 4
 # An abstention of this weight joins every vote, so that a few distant neighbours decide little.
 _ABSTENTION = 0.5
 _EVIDENCE = "array<struct<example_id: bigint, toxic: boolean, cosine: double>>"
@@ -90,13 +92,30 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-intercept - slope * shares)), evidence
 
 
-def _g_statistic(toxic_with: Column, clean_with: Column, toxic: int, clean: int) -> Column:
+def _g_statistic(toxic_with: Column, clean_with: Column, toxic: Column, clean: Column) -> Column:
     """Twice the log-likelihood ratio of "the label depends on the term" against "it does not"."""
 
     def fit(*cells: Column) -> Column:
         return sum(F.when(cell > 0, cell * F.log(cell / sum(cells))).otherwise(0) for cell in cells)
 
-    return 2 * (fit(toxic_with, clean_with) + fit(toxic - toxic_with, clean - clean_with) - fit(*map(F.lit, (toxic, clean))))
+    return 2 * (fit(toxic_with, clean_with) + fit(toxic - toxic_with, clean - clean_with) - fit(toxic, clean))
+
+
+def _examples(texts: DataFrame, marks: DataFrame, max_examples: int) -> DataFrame:
+    """The labelled sample. Of texts with one label and one least shingle, as copies and most near copies have, one stays.
+
+    Otherwise every word of a text that is often copied would seem to tell its label.
+    """
+
+    def least_shingle(chunk: pa.Array) -> list:
+        shingles = Words.between_white_space(chunk).shingles(5)
+        return [shingles.reduce(np.minimum, shingles.values.view(np.int64))]
+
+    chosen = bounded_sample(marks.dropna().groupBy("id").agg(F.max("toxic").alias("toxic")), max_examples, "id")
+    labelled = texts.join(F.broadcast(chosen), "id").groupBy("id", "toxic").agg(F.max("text").alias("text"))
+    labelled = materialize(annotate(labelled, F.col("text"), least_shingle, "family bigint"))
+    firsts = labelled.groupBy("family", "toxic").agg(F.min("id").alias("id")).select("id")
+    return labelled.join(F.broadcast(materialize(firsts)), "id").drop("family")
 
 
 def _choose_terms(examples: DataFrame, max_terms: int) -> Vocabulary:
@@ -112,7 +131,9 @@ def _choose_terms(examples: DataFrame, max_terms: int) -> Vocabulary:
 
     sizes = dict(examples.groupBy("toxic").count().collect())
     tallies = examples.select("toxic", "text").mapInArrow(tally, "term bigint, toxic bigint, clean bigint")
-    evidence = _g_statistic(F.sum("toxic"), F.sum("clean"), sizes.get(True, 0), sizes.get(False, 0))
+    toxic, clean = (F.lit(sizes.get(label, 0)) for label in (True, False))
+    is_telling = F.sum("toxic") * clean >= _MIN_LIFT * F.sum("clean") * toxic
+    evidence = F.when(is_telling, _g_statistic(F.sum("toxic"), F.sum("clean"), toxic, clean))
     tested = tallies.groupBy("term").agg(evidence.alias("evidence")).where(F.col("evidence") >= _MIN_EVIDENCE)
     return Vocabulary(tested.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()["term"].to_numpy())
 
@@ -165,14 +186,12 @@ def train_toxicity_model(
     """Index up to ``max_examples`` of the documents that ``labels`` marks 0 or 1, chosen by a hash of the integer id.
 
     Inverse document frequencies are counted over all of ``docs``. The model is bounded by ``max_examples`` and
-    ``max_terms``. Labels without an id, a value or a document are ignored. Equal texts are one example, and so
-    are rows with one id; it is toxic if any of their labels says so. Without examples every text scores 0.05.
+    ``max_terms``. Labels without an id, a value or a document are ignored. Rows with one id are one example,
+    which is toxic if any of its labels says so, and copies count once. Without examples every text scores 0.05.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), text_of(text_col).alias("text"))
     marks = labels.select(F.col(id_col).cast("bigint").alias("id"), F.col(label_col).cast("boolean").alias("toxic"))
-    chosen = bounded_sample(marks.dropna().groupBy("id").agg(F.max("toxic").alias("toxic")), max_examples, "id")
-    examples = texts.join(F.broadcast(chosen), "id").groupBy("id", "toxic").agg(F.max("text").alias("text"))
-    examples = materialize(examples.groupBy("text").agg(F.min("id").alias("id"), F.max("toxic").alias("toxic")))
+    examples = _examples(texts, marks, max_examples)
     vocabulary = _choose_terms(examples, max_terms)
     idf = _inverse_frequencies(texts, vocabulary)
 
