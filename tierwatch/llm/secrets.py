@@ -103,18 +103,20 @@ def corpus_samples(docs: DataFrame, text_col: str = "text", documents: int = 2_0
     """Labelled samples (``text``, ``is_random``) for a corpus that has none, from about ``documents`` of its texts.
 
     Random are the access keys and hexadecimal strings that the patterns find, and ``keys`` drawn ones. Ordinary
-    is all that no pattern finds, as it stands and joined up in the usual styles of identifiers.
+    is all that no pattern finds, as it stands and joined up in the usual styles of identifiers and rulers.
     """
     texts = docs.select(text_of(text_col).alias("text"))
     texts = materialize(texts.where(draw("text") < documents / max(docs.count(), 1)))
     found = [F.regexp_extract_all("text", F.lit(PATTERNS[kind][0]), 0) for kind in ("access", "hex")]
     random = texts.select(F.explode(F.concat(*found)).alias("text")).union(random_keys(docs.sparkSession, keys))
     rest = F.regexp_replace("text", "|".join(f"(?:{pattern})" for pattern, _, _ in PATTERNS.values()), " ")
+    camel, number = F.replace(F.initcap("text"), F.lit(" ")), F.pmod(F.hash("text"), F.lit(2100)).cast("string")
+    ruled = F.replace("text", F.lit("\n"), F.lit(" " * 12))
     styles = F.array(
-        F.replace(F.initcap("text"), F.lit(" ")),
-        F.regexp_replace(F.replace(F.initcap("text"), F.lit(" ")), ",", F.pmod(F.hash("text"), F.lit(2100)).cast("string")),
+        camel,
+        F.replace(camel, F.lit(","), number),
         F.translate(F.upper("text"), " ", "_"),
-        *(F.translate("text", " ", joint) for joint in "_-/"),
+        *(F.translate(ruled, " ", joint) for joint in "_-/"),
     )
     styled = F.get(styles, F.pmod(F.hash("text", F.lit("style")), F.size(styles)))
     ordinary = texts.select(rest.alias("text")).select(F.explode(F.array("text", styled)).alias("text"))
