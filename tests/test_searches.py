@@ -37,14 +37,13 @@ def test_nearest_peers_are_exact(spark, count, copies):
     assert_nearest(tuples(nearest_peers(rows, cell_size=32)), shapes)
 
 
-def test_slack_bounds_how_far_off_a_peer_is(spark):
-    vectors = np.random.default_rng(6).dirichlet([1] * 15, 700)
+def test_with_a_tolerance_nearly_all_peers_are_near_enough(spark):
+    vectors = np.random.default_rng(6).dirichlet([1] * 15, 2000)
     rows = frame(spark, "stock_id string, shape array<double>", [(str(n), vector) for n, vector in enumerate(vectors)])
-    ratios = [
-        distance / np.sort(np.linalg.norm(vectors - vectors[int(code)], axis=1))[rank_no]
-        for code, rank_no, _, distance in tuples(nearest_peers(rows, cell_size=32, slack=1))
-    ]
-    assert len(ratios) == 5 * 700 and 1.001 < max(ratios) <= 2
+    true = [np.sort(np.linalg.norm(vectors - vector, axis=1))[:6] for vector in vectors]
+    found = tuples(nearest_peers(rows, cell_size=32, tolerance=0.1))
+    ratios = np.array([distance / true[int(code)][rank_no] for code, rank_no, _, distance in found])
+    assert len(ratios) == 5 * 2000 and ratios.max() > 1.001 and (ratios <= 1.1).mean() >= 0.97
 
 
 def test_similar_ownership_uses_the_newest_week(spark, messy_folder):
@@ -102,8 +101,8 @@ def test_co_movement_misses_no_pair(spark, weeks):
             groups.update(dict.fromkeys(merged := groups[a] | groups[b], merged))
 
     market = Market(sums, [week(number) for number in range(weeks + 1)])
-    quick = tuples(comovement.co_moving_pairs(comovement.find_co_movement(market, cell_size=1, effort=0.3)))
-    assert set(quick) <= set(pairs) and len(quick) >= 0.95 * len(pairs)
+    quick = tuples(comovement.co_moving_pairs(comovement.find_co_movement(market, cell_size=1, miss_rate=0.001)))
+    assert set(quick) <= set(pairs) and len(set(quick)) == len(quick) >= 0.99 * len(pairs)
 
     found = comovement.find_co_movement(market, cell_size=1)
     assert sum(0.9 <= correlation < 0.91 for *_, correlation in pairs) > 100

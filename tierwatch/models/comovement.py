@@ -10,10 +10,12 @@ The search is exact by default, but does not compare all pairs:
 4. A vector's home in a block is its pattern of signs there. It visits each pattern that it can reach by flipping
    signs within the allowance, and by 3 one vector of every pair visits a home of the other.
 
-Patterns get longer as the market grows, which keeps the number of securities per home steady.
+Patterns get longer as the market grows, which keeps the number of securities per home steady, but each
+vector then has more patterns to visit. Where a rare miss is acceptable, banded hashing by random planes (Charikar,
+2002) takes the place of these steps, and its work grows little faster than the market. Correlations are exact either way.
 """
 
-from math import log2
+from math import acos, ceil, log, log2, pi
 from typing import NamedTuple
 
 import numpy as np
@@ -34,21 +36,53 @@ from tierwatch.storage import materialize
 # Shorter blocks than this add more visits than their smaller allowance saves.
 _MIN_BLOCK_WEEKS = 10
 _MAX_SIGNS = 24
+# Random planes are not at right angles, so each does less than halve a cell.
+_PLANES_PER_HALVING = 1.3
 _COPIES_PER_TASK = 64
 
 
-class _Search(NamedTuple):
+def _lowest(min_correlation: float) -> float:
+    """A correlation below any that counts as ``min_correlation`` at six decimals."""
+    return min_correlation - 10.0**-CHANGE_DECIMALS
+
+
+def _correlated(visitors: pa.Table, residents: pa.Table, min_correlation: float) -> tuple[np.ndarray, ...]:
+    """A tile's correlated pairs: the row numbers on both sides, the correlation, and whether the lower code visits."""
+    ranks = as_matrix(visitors["ranks"]), as_matrix(residents["ranks"])
+    visiting, resident = (side / np.linalg.norm(side, axis=1, keepdims=True) for side in ranks)
+    products = visiting @ resident.T
+    close = np.argwhere(products > _lowest(min_correlation))
+    correlations = products[*close.T].round(CHANGE_DECIMALS)
+    rows, columns = close[correlations >= min_correlation].T
+    is_lower = pc.less(visitors["stock_id"].take(rows), residents["stock_id"].take(columns)).to_numpy()
+    return rows, columns, correlations[correlations >= min_correlation], is_lower
+
+
+class _SignSearch(NamedTuple):
     """Patterns of ``signs`` weeks in each of ``blocks`` blocks. A cell is a block's number and then a bit per week."""
 
     min_correlation: float
-    effort: float
     signs: int
     blocks: int
 
-    @property
-    def lowest(self) -> float:
-        """A correlation below any that counts as ``min_correlation`` at six decimals."""
-        return self.min_correlation - 10.0**-CHANGE_DECIMALS
+    def points(self, rankings: DataFrame) -> DataFrame:
+        """The rankings with their ``allowance``, in squares of whole ranks, their ``home`` and their ``visits``."""
+        part = (1 - _lowest(self.min_correlation)) / self.blocks
+        allowance = F.expr(f"floor({part!r}d * aggregate(ranks, 0L, (total, r) -> total + r * r))")
+        # Each week keeps its sign or, while the allowance lasts, flips it. The path that flips none stays first.
+        paths = F.expr(f"""transform(sequence(0, {self.blocks - 1}), block -> aggregate(
+            slice(ranks, block * {self.signs} + 1, {self.signs}),
+            array(named_struct('cell', bigint(block), 'spent', 0L)),
+            (paths, r) -> concat(
+                transform(paths, p -> named_struct('cell', 2 * p.cell + int(r >= 0), 'spent', p.spent)),
+                transform(filter(paths, p -> p.spent + r * r <= allowance),
+                          p -> named_struct('cell', 2 * p.cell + int(r < 0), 'spent', p.spent + r * r)))))""")
+        return (
+            rankings.withColumnRenamed("ranking", "stock_id")
+            .withColumn("allowance", once(allowance))
+            .withColumn("paths", paths)
+            .selectExpr("* EXCEPT (paths)", "transform(paths, p -> p[0].cell) AS home", "flatten(paths).cell AS visits")
+        )
 
     def links(self, visitors: pa.Table, residents: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A tile's linked pairs, as the row numbers on both sides and the correlation.
@@ -56,11 +90,8 @@ class _Search(NamedTuple):
         A pair can meet in several blocks and in both directions. It counts only in its first block, and there
         only when the lower code visits if both do, so that every pair is found exactly once.
         """
+        rows, columns, correlations, is_lower = _correlated(visitors, residents, self.min_correlation)
         ranks = as_matrix(visitors["ranks"]), as_matrix(residents["ranks"])
-        visiting, resident = (side / np.linalg.norm(side, axis=1, keepdims=True) for side in ranks)
-        all_correlations = visiting @ resident.T
-        rows, columns = np.nonzero(all_correlations > self.lowest)
-        correlations = all_correlations[rows, columns].round(CHANGE_DECIMALS)
 
         def who_visits(block: int) -> tuple[np.ndarray, np.ndarray]:
             left = [visitors["allowance"].to_numpy()[rows], residents["allowance"].to_numpy()[columns]]
@@ -70,23 +101,59 @@ class _Search(NamedTuple):
             return left[0] >= 0, left[1] >= 0
 
         this_block = visitors["cell"][0].as_py() >> self.signs
-        is_lower = pc.less(visitors["stock_id"].take(rows), residents["stock_id"].take(columns)).to_numpy()
-        counts = (correlations >= self.min_correlation) & (is_lower | ~who_visits(this_block)[1])
+        counts = is_lower | ~who_visits(this_block)[1]
         for block in range(this_block):
             counts &= ~np.logical_or(*who_visits(block))
         return rows[counts], columns[counts], correlations[counts]
 
 
+class _BandSearch(NamedTuple):
+    """Random ``planes`` by band, bit and week. A cell is a band's number and then the side of each of its planes."""
+
+    min_correlation: float
+    planes: np.ndarray
+
+    @classmethod
+    def plan(cls, min_correlation: float, miss_rate: float, bits: int, weeks: int) -> "_BandSearch":
+        """Enough bands to miss the weakest link no more often than ``miss_rate``. Whole numbers keep sums exact."""
+        meet = (1 - acos(max(_lowest(min_correlation), -0.99)) / pi) ** bits
+        bands = ceil(log(miss_rate) / log(1 - meet))
+        return cls(min_correlation, np.random.default_rng(0).normal(scale=1000, size=(bands, bits, weeks)).round())
+
+    def points(self, rankings: DataFrame) -> DataFrame:
+        """The rankings with their cell in each band, which is both their ``home`` and all that they visit."""
+
+        @F.arrow_udf("array<bigint>")
+        def cells(ranks: pa.Array) -> pa.Array:
+            by_band = np.column_stack([self._cells(as_matrix(ranks), band) for band in range(len(self.planes))])
+            return pa.FixedSizeListArray.from_arrays(by_band.ravel(), len(self.planes)).cast(pa.list_(pa.int64()))
+
+        homes = rankings.withColumnRenamed("ranking", "stock_id").withColumn("home", cells("ranks"))
+        return homes.withColumn("visits", F.col("home"))
+
+    def links(self, visitors: pa.Table, residents: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As for ``_SignSearch``. A pair counts only in the first band in which it meets."""
+        rows, columns, correlations, counts = _correlated(visitors, residents, self.min_correlation)
+        ranks = as_matrix(visitors["ranks"]), as_matrix(residents["ranks"])
+        for band in range(visitors["cell"][0].as_py() >> self.planes.shape[1]):
+            counts = counts & (self._cells(ranks[0], band)[rows] != self._cells(ranks[1], band)[columns])
+        return rows[counts], columns[counts], correlations[counts]
+
+    def _cells(self, ranks: np.ndarray, band: int) -> np.ndarray:
+        bits = self.planes.shape[1]
+        return (ranks @ self.planes[band].T >= 0) @ (1 << np.arange(bits)) | band << bits
+
+
 class CoMovement(NamedTuple):
     """A search among the distinct rankings of the weeks, each named by the lowest code that has it.
 
     Securities with the same ranking are searched for once, however many they are. ``members`` is
-    ``stock_id, ranking`` and ``rankings`` is ``ranks, ranking, copies``.
+    ``stock_id, ranking, copies`` and ``rankings`` is ``ranks, ranking, copies``.
     """
 
     members: DataFrame
     rankings: DataFrame
-    search: _Search
+    search: _SignSearch | _BandSearch
 
 
 def _ranked_changes(market: Market, min_moves: int) -> DataFrame:
@@ -108,41 +175,23 @@ def _ranked_changes(market: Market, min_moves: int) -> DataFrame:
     )
 
 
-def _points(rankings: DataFrame, search: _Search) -> DataFrame:
-    """The rankings with their ``allowance``, in squares of whole ranks, their ``home`` and their ``visits``."""
-    part = search.effort * (1 - search.lowest) / search.blocks
-    allowance = F.expr(f"floor({part!r}d * aggregate(ranks, 0L, (total, r) -> total + r * r))")
-    # Each week keeps its sign or, while the allowance lasts, flips it. The path that flips none stays first.
-    paths = F.expr(f"""transform(sequence(0, {search.blocks - 1}), block -> aggregate(
-        slice(ranks, block * {search.signs} + 1, {search.signs}),
-        array(named_struct('cell', bigint(block), 'spent', 0L)),
-        (paths, r) -> concat(
-            transform(paths, p -> named_struct('cell', 2 * p.cell + int(r >= 0), 'spent', p.spent)),
-            transform(filter(paths, p -> p.spent + r * r <= allowance),
-                      p -> named_struct('cell', 2 * p.cell + int(r < 0), 'spent', p.spent + r * r)))))""")
-    return (
-        rankings.withColumnRenamed("ranking", "stock_id")
-        .withColumn("allowance", once(allowance))
-        .withColumn("paths", paths)
-        .selectExpr("* EXCEPT (paths)", "transform(paths, p -> p[0].cell) AS home", "flatten(paths).cell AS visits")
-    )
-
-
 def find_co_movement(
-    market: Market, min_correlation: float = 0.9, min_moves: int = 20, cell_size: int = 256, effort: float = 1
+    market: Market, min_correlation: float = 0.9, min_moves: int = 20, cell_size: int = 256, miss_rate: float = 0
 ) -> CoMovement:
     """Prepare to link the securities that have ``min_moves`` non-zero changes and correlate by ``min_correlation``.
 
-    An ``effort`` below 1 uses only that part of the allowance. On a very large market this saves most of the work,
-    and misses a few of the weakest links.
+    With a ``miss_rate``, that is the chance of missing a pair right at the threshold; a closer pair is missed less often.
     """
     ranked = materialize(_ranked_changes(market, min_moves))
     named = ranked.groupBy("ranks").agg(F.min("stock_id").alias("ranking"), F.count("*").alias("copies"))
     rankings = materialize(named)
-    weeks = max(len(market.dates) - 1, 1)
-    signs = min(max(1, int(log2(1 + rankings.count() / cell_size))), weeks, _MAX_SIGNS)
-    search = _Search(min_correlation, effort, signs, blocks=max(1, weeks // max(signs, _MIN_BLOCK_WEEKS)))
-    members = salted_join(ranked, rankings, ["ranks"]).select("stock_id", "ranking")
+    weeks, halvings = max(len(market.dates) - 1, 1), max(log2(1 + rankings.count() / cell_size), 1)
+    if miss_rate:
+        search = _BandSearch.plan(min_correlation, miss_rate, round(_PLANES_PER_HALVING * halvings), weeks)
+    else:
+        signs = min(int(halvings), weeks, _MAX_SIGNS)
+        search = _SignSearch(min_correlation, signs, blocks=max(1, weeks // max(signs, _MIN_BLOCK_WEEKS)))
+    members = salted_join(ranked, rankings, ["ranks"]).select("stock_id", "ranking", "copies")
     return CoMovement(materialize(members), rankings, search)
 
 
@@ -150,22 +199,28 @@ def co_moving_pairs(found: CoMovement) -> DataFrame:
     """``stock_id_a, stock_id_b, correlation`` for each linked pair of securities, the lower code first.
 
     All copies of a ranking are linked to each other, so these pairs are the result and not candidates for it.
-    They are written by many tasks, each with a part of one side.
+    They are written by many tasks, each with a part of both sides.
     """
     members, rankings, search = found
 
     def list_links(visitors: pa.Table, residents: pa.Table) -> list:
         rows, columns, correlations = search.links(visitors, residents)
-        return [visitors["stock_id"].take(rows), residents["stock_id"].take(columns), correlations]
-
-    links = meet_in_tiles(_points(rankings, search), list_links, "one string, other string, correlation double")
-    shared = rankings.where("copies > 1").selectExpr("ranking AS one", "ranking AS other", "1d AS correlation")
-    parts = rankings.selectExpr("ranking AS other", f"ceil(copies / {_COPIES_PER_TASK}) AS parts")
-    firsts = links.union(shared).join(parts, "other").join(members.toDF("a", "one"), "one")
-    seconds = members.toDF("b", "other").join(parts, "other").withColumn("part", F.expr("pmod(xxhash64(b), parts)"))
+        sides = ((visitors, rows), (residents, columns))
+        return [*(side[name].take(linked) for side, linked in sides for name in ("stock_id", "copies")), correlations]
+
+    def with_members(links: DataFrame, ranking: str, member: str) -> DataFrame:
+        parts = f"ceil({ranking}_copies / {_COPIES_PER_TASK})"
+        dealt = members.toDF(member, ranking, f"{ranking}_copies").selectExpr(
+            member, ranking, f"pmod(xxhash64({member}), {parts}) AS part"
+        )
+        copied = links.withColumn("part", F.expr(f"explode(sequence(0, {parts} - 1))"))
+        return salted_join(copied, dealt, [ranking, "part"]).drop("part")
+
+    schema = "one string, one_copies bigint, other string, other_copies bigint, correlation double"
+    shared = rankings.where("copies > 1").selectExpr("ranking", "copies", "ranking", "copies", "1d")
+    links = materialize(meet_in_tiles(search.points(rankings), list_links, schema).union(shared))
     return (
-        firsts.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
-        .join(seconds.hint("merge"), ["other", "part"])
+        with_members(with_members(links, "one", "a"), "other", "b")
         .where("one <> other OR a < b")
         .selectExpr("least(a, b) AS stock_id_a", "greatest(a, b) AS stock_id_b", "correlation")
     )
@@ -188,7 +243,7 @@ def co_movement_groups(found: CoMovement) -> DataFrame:
         return [codes.take(linked), codes.take(local_roots(len(both), ends)[linked]), others[linked].astype(np.int64)]
 
     schema = "ranking string, root string, others bigint"
-    tiles = materialize(meet_in_tiles(_points(rankings, search), condense, schema))
+    tiles = materialize(meet_in_tiles(search.points(rankings), condense, schema))
     edges = tiles.selectExpr("least(ranking, root) AS low", "greatest(ranking, root) AS high").where("low < high")
     nodes = materialize(
         rankings.join(tiles.groupBy("ranking").agg(F.sum("others").alias("others")), "ranking", "left")
@@ -198,4 +253,5 @@ def co_movement_groups(found: CoMovement) -> DataFrame:
         .selectExpr("ranking", "copies", "link_count", "coalesce(root, ranking) AS group_id")
     )
     groups = salted_join(nodes, nodes.groupBy("group_id").agg(F.sum("copies").alias("group_size")), ["group_id"])
-    return salted_join(members, groups, ["ranking"]).select("stock_id", "group_id", "group_size", "link_count")
+    grouped = salted_join(members.drop("copies"), groups, ["ranking"])
+    return grouped.select("stock_id", "group_id", "group_size", "link_count")

@@ -1,12 +1,13 @@
-"""Each security's nearest peers by the shape of its ownership, found exactly.
+"""Each security's nearest peers by the shape of its ownership.
 
 A sample gives the borders of k-d cells, much as Spark samples the borders of a range partitioning. The
 peers found in a security's own cell bound how far its true peers can be, and it then visits only the cells
-that lie within that reach.
+that lie within that reach. That is exact, but in 15 dimensions it is ever more cells as the market grows.
+With a tolerance, a few probes are first compared with everyone, to learn how little of the reach will do.
 """
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ SAMPLES_PER_CELL = 32
 # Beyond this, cells grow instead of the sample, and are cut into tiles.
 MAX_SAMPLES = 500_000
 DISTANCE_DECIMALS = 9
+_PROBES = 500
+_WITHIN_TOLERANCE = 0.985
 
 # A cell's number, or a split: its axis, its threshold, and what lies below and above.
 Borders = int | tuple[int, float, "Borders", "Borders"]
@@ -40,15 +43,13 @@ def _borders(sample: np.ndarray, cell_numbers: Iterator[int]) -> Borders:
     return axis, threshold, _borders(sample[below], cell_numbers), _borders(sample[~below], cell_numbers)
 
 
-def _cells_within(borders: Borders, vectors: np.ndarray, reach: np.ndarray) -> pa.Array:
-    """For each vector, the cells whose box comes within its reach."""
-    cells = [[] for _ in vectors]
-    pending = [(borders, np.arange(len(vectors)), np.zeros_like(vectors))]
+def _cells_within(borders: Borders, vectors: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each vector's row with each cell whose box comes within its reach, and the distance to that box, by row."""
+    found, pending = [], [(borders, np.arange(len(vectors)), np.zeros_like(vectors))]
     while pending:
         node, rows, gaps = pending.pop()
         if isinstance(node, int):
-            for row in rows:
-                cells[row].append(node)
+            found.append((rows, np.full(len(rows), node, np.int32), np.linalg.norm(gaps, axis=1)))
             continue
         axis, threshold, below, above = node
         for side, overshoot in ((below, vectors[rows, axis] - threshold), (above, threshold - vectors[rows, axis])):
@@ -57,19 +58,22 @@ def _cells_within(borders: Borders, vectors: np.ndarray, reach: np.ndarray) -> p
             near = np.linalg.norm(widened, axis=1) <= reach[rows]
             if near.any():
                 pending.append((side, rows[near], widened[near]))
-    return pa.array(cells, pa.list_(pa.int32()))
+    rows, cells, distances = map(np.concatenate, zip(*found))
+    order = np.argsort(rows, kind="stable")
+    return rows[order], cells[order], distances[order]
 
 
-def _plan_visits(points: DataFrame, peers: int, cell_size: int, slack: float) -> DataFrame:
-    """Add each point's ``home`` cell, a ``reach`` that holds at least ``peers`` others, and its ``visits``."""
+def _place(points: DataFrame, peers: int, cell_size: int) -> tuple[DataFrame, Borders]:
+    """The points with their ``cell`` and a ``reach`` that holds at least ``peers`` others, and the cells' borders."""
     size = max(points.count(), 1)
     fraction = min(1.0, SAMPLES_PER_CELL / cell_size, MAX_SAMPLES / size)
     sample = points.select("vector").sample(fraction, seed=0).toArrow()["vector"]
     borders = _borders(as_matrix(sample), count()) if len(sample) else 0
 
-    @F.arrow_udf("array<int>")
-    def enclosing_cells(vectors: pa.Array) -> pa.Array:
-        return _cells_within(borders, as_matrix(vectors), np.zeros(len(vectors)))
+    @F.arrow_udf("int")
+    def enclosing_cell(vectors: pa.Array) -> pa.Array:
+        rows, cells, _ = _cells_within(borders, as_matrix(vectors), np.zeros(len(vectors)))
+        return pa.array(cells[np.searchsorted(rows, np.arange(len(vectors)))])
 
     def look_around(cell: pa.Table) -> pa.Table:
         vectors = as_matrix(cell["vector"])
@@ -78,26 +82,61 @@ def _plan_visits(points: DataFrame, peers: int, cell_size: int, slack: float) ->
             rows, _, distance = close_pairs(vectors, vectors, reach, peers + 1)
             reach = np.zeros(len(vectors))
             np.maximum.at(reach, rows, distance + 10.0**-DISTANCE_DECIMALS)
-        visits = _cells_within(borders, vectors, reach / (1 + slack))
-        return cell.drop_columns("part").append_column("reach", pa.array(reach)).append_column("visits", visits)
+        return cell.drop_columns("part").append_column("reach", pa.array(reach))
 
     parts = 1 + int(SAMPLES_PER_CELL / fraction / RESIDENTS_PER_TILE)
-    placed = points.withColumns({"cell": enclosing_cells("vector")[0], "part": F.pmod(F.xxhash64("stock_id"), parts)})
-    schema = "stock_id string, vector array<double>, cell int, reach double, visits array<int>"
-    return placed.groupBy("cell", "part").applyInArrow(look_around, schema).withColumn("home", F.array("cell"))
+    placed = points.withColumns({"cell": enclosing_cell("vector"), "part": F.pmod(F.xxhash64("stock_id"), parts)})
+    schema = "stock_id string, vector array<double>, cell int, reach double"
+    return materialize(placed.groupBy("cell", "part").applyInArrow(look_around, schema)), borders
+
+
+def _needed_part(placed: DataFrame, borders: Borders, peers: int, tolerance: float) -> float:
+    """The part of its reach that a point must search for ``_WITHIN_TOLERANCE`` of all peers to be near enough."""
+    probes = placed.where(F.col("reach") < np.inf).orderBy(F.xxhash64("stock_id")).limit(_PROBES).toArrow()
+    if not (tolerance and len(probes)):
+        return 1.0
+    vectors, reach = as_matrix(probes["vector"]), probes["reach"].to_numpy()
+
+    def near_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, columns, distance = close_pairs(vectors, as_matrix(batch["vector"]), reach, 4 * peers)
+            yield pa.record_batch({"probe": rows, "distance": distance, "cell": batch["cell"].take(columns)})
+
+    found = placed.mapInArrow(near_probes, "probe bigint, distance double, cell int")
+    nearest = sorted(top_rows(found, 4 * peers, ["distance", "cell"], by=["probe"]).collect())
+    rows, cells, gaps = _cells_within(borders, vectors, reach)
+    part_to_visit, needed = dict(zip(zip(rows.tolist(), cells.tolist()), gaps / reach[rows])), []
+    for probe, around in groupby(nearest, lambda row: row.probe):
+        distances, parts = np.array([(row.distance, part_to_visit.get((probe, row.cell), 1)) for row in around]).T
+        needed += [np.sort(parts[distances <= (1 + tolerance) * distances[rank]])[rank] for rank in range(1, peers + 1)]
+    return float(np.quantile(needed, _WITHIN_TOLERANCE, method="higher")) + 10.0**-DISTANCE_DECIMALS
+
+
+def _plan_visits(points: DataFrame, peers: int, cell_size: int, tolerance: float) -> DataFrame:
+    """Add each point's ``home`` cell, its ``reach`` and its ``visits``."""
+    placed, borders = _place(points, peers, cell_size)
+    part = _needed_part(placed, borders, peers, tolerance)
+
+    @F.arrow_udf("array<int>")
+    def visits(vectors: pa.Array, reach: pa.Array) -> pa.Array:
+        rows, cells, _ = _cells_within(borders, as_matrix(vectors), reach.to_numpy() * part)
+        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(vectors) + 1)).astype(np.int32), cells)
+
+    return placed.withColumns({"home": F.array("cell"), "visits": visits("vector", "reach")})
 
 
-def nearest_peers(shapes: DataFrame, peers: int = 5, cell_size: int = 256, slack: float = 0) -> DataFrame:
+def nearest_peers(shapes: DataFrame, peers: int = 5, cell_size: int = 256, tolerance: float = 0) -> DataFrame:
     """``stock_id, rank_no, peer_id, distance`` for shapes with one row per security.
 
     Many securities can have the very same shape, such as all with a single holder. Only ``peers + 1`` of
     them enter the search, which loses nothing, and the others take those as their peers at distance 0.
 
-    With ``slack`` fewer cells are visited, and a peer may be that fraction further away than the true one of its rank.
+    Without ``tolerance`` the peers are exact. With it, about 98 percent of them are at most that fraction further
+    away than the true one of their rank.
     """
     vectors = materialize(shapes.selectExpr("stock_id", "shape AS vector"))
     searched = materialize(top_rows(vectors, peers + 1, ["stock_id"], by=["vector"]))
-    found = pairs_within_reach(_plan_visits(searched.drop("rank_no"), peers, cell_size, slack), nearest=peers)
+    found = pairs_within_reach(_plan_visits(searched.drop("rank_no"), peers, cell_size, tolerance), nearest=peers)
 
     stand_ins = searched.selectExpr("vector", "stock_id AS peer_id", "0d AS distance")
     copies = salted_join(vectors.join(searched, "stock_id", "left_anti"), stand_ins, ["vector"]).drop("vector")

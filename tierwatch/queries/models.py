@@ -1,4 +1,4 @@
-"""Searches and learned models."""
+"""Searches and learned models. A model is saved to ``output``, or else to a new folder that the log names."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +6,7 @@ from tierwatch.models import anomalies, clusters, comovement, forecast, outlook,
 from tierwatch.operators.distribution import distributions, shapes, size_scale
 from tierwatch.operators.profile import history_profile
 from tierwatch.sources.tables import Tables
-from tierwatch.storage import materialize, work_folder
+from tierwatch.storage import materialize, output_folder
 
 
 def _all_shapes(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,18 +16,20 @@ def _all_shapes(spark: SparkSession, folder: str) -> DataFrame:
 def similar_ownership(spark: SparkSession, folder: str) -> DataFrame:
     """Give each security the five whose shares are spread over the levels most like its own, in the newest week.
 
-    They are the natural ones to compare it with. ``distance`` is Euclidean, and the neighbours are exact.
+    They are the natural ones to compare it with. ``distance`` is Euclidean and exact. About 98 percent of the peers
+    are at most a tenth further away than the true one of their rank.
     """
     snapshots = Tables(spark, folder).snapshots()
-    return peers.nearest_peers(shapes(distributions(snapshots.read(snapshots.dates()[-1:]))))
+    return peers.nearest_peers(shapes(distributions(snapshots.read(snapshots.dates()[-1:]))), tolerance=0.1)
 
 
 def co_moving_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Find all pairs of securities whose weekly changes have a rank correlation of at least 0.9.
+    """Find the pairs of securities whose weekly changes have a rank correlation of at least 0.9.
 
-    Such a pair may share its large holders. Only securities with twenty or more non-zero changes take part.
+    Such a pair may share its large holders. Only securities with twenty or more non-zero changes take part. A pair
+    right at 0.9 is missed once in a thousand times.
     """
-    return comovement.co_moving_pairs(comovement.find_co_movement(Tables(spark, folder).market()))
+    return comovement.co_moving_pairs(comovement.find_co_movement(Tables(spark, folder).market(), miss_rate=0.001))
 
 
 def co_movement_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +58,7 @@ def band_outlook(spark: SparkSession, folder: str) -> DataFrame:
     return outlook.band_outlook(Tables(spark, folder).market())
 
 
-def ownership_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def ownership_clusters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Sort all distributions into five types by their shape, and save the model for later weeks.
 
     Types are numbered from the most widely held to the most closely held. ``distance`` is how untypical a row
@@ -64,11 +66,11 @@ def ownership_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """
     observed = _all_shapes(spark, folder)
     model = clusters.fit_clusters(observed)
-    model.save(spark, work_folder(spark, "clusters"))
+    model.save(spark, output_folder(spark, "clusters", output))
     return model.assign(observed)
 
 
-def ownership_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def ownership_anomalies(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Score each distribution by how little it resembles the others, and save the model for later weeks.
 
     The score is what three principal components leave unexplained. ``is_odd`` marks over three times the mean
@@ -76,26 +78,28 @@ def ownership_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """
     observed = _all_shapes(spark, folder)
     model = anomalies.fit_normal_shapes(observed)
-    model.save(spark, work_folder(spark, "normal-shapes"))
+    model.save(spark, output_folder(spark, "normal-shapes", output))
     return model.score(observed)
 
 
-def next_change_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def next_change_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Back-test a forecast of each weekly change from the two changes before it.
 
     The model is trained and saved without the newest four dates. Returns its predictions for these beside what
     happened.
     """
-    return forecast.forecast_changes(Tables(spark, folder).market(), work_folder(spark, "forecast")).predictions
+    path = output_folder(spark, "forecast", output)
+    return forecast.forecast_changes(Tables(spark, folder).market(), path).predictions
 
 
-def big_move_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def big_move_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Back-test an estimate of the chance that the 100-lot share moves by half a point in a week.
 
     It tells the fetcher where to look first. The model is trained and saved without the newest four dates,
     which are returned.
     """
-    return forecast.classify_big_moves(Tables(spark, folder).market(), work_folder(spark, "classifier")).predictions
+    path = output_folder(spark, "classifier", output)
+    return forecast.classify_big_moves(Tables(spark, folder).market(), path).predictions
 
 
 def custom_tier_estimate(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Folders on whichever file system Spark is configured for, and reliable intermediate results."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -7,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -45,12 +48,13 @@ def files_under(spark: SparkSession, path: str) -> list[str]:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    apache, qualified_root, level, listed = spark._jvm.org.apache, qualified(spark, path), location, None
+    root, level, listed = qualified(spark, path), location, None
     # A whole level is listed per call into the JVM. A file lists as itself, so the deepest level repeats.
     while True:
-        level = apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(level))
-        if listed == (listed := apache.commons.lang3.StringUtils.join(level, "\0")):
-            return [name.removeprefix(qualified_root)[1:] for name in listed.split("\0") if name]
+        level = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(level))
+        above, listed = listed, spark._jvm.scala.Predef.genericWrapArray(level).mkString("\0")
+        if listed == above:
+            return [name.removeprefix(root)[1:] for name in listed.split("\0") if name]
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -94,6 +98,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, purpose: str, chosen: str | None) -> str:
+    """Where to keep something for later: the ``chosen`` path or else a new work folder. The log says which."""
+    path = chosen or work_folder(spark, purpose)
+    log.info("saving the %s to %s", purpose, path)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, where losing an executor loses nothing."""
     shared_folder(rows.sparkSession)
