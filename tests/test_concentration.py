@@ -12,9 +12,15 @@ from tierwatch.functions.percents import band_percent
 from tierwatch.levels import TIER_PERCENTS
 from tierwatch.operators import movers, profile
 from tierwatch.operators.cleaning import typed_history, typed_snapshots
-from tierwatch.operators.concentration import Market, concentration_trend, market_concentration, tier_sums
+from tierwatch.operators.concentration import (
+    Market,
+    concentration_trend,
+    market_concentration,
+    tier_sums,
+    trend_concentration,
+)
 from tierwatch.operators.snapshots import TextSnapshots
-from tierwatch.plans.profiles import profile_history, profile_requested
+from tierwatch.plans.profiles import profile_history, profile_requested, trend_requested
 
 # One security's published holders and shares, for levels 1 to 15.
 PUBLISHED = dict(
@@ -114,7 +120,7 @@ def test_history_columns_are_found_by_their_published_headers(spark):
 
 def test_every_named_security_gets_an_answer(spark):
     rows = history(spark, samples.rendered(samples.history, ("01", 0, 60), ("2", 0, 0), ("3", 0, 9)))
-    answers = profile_requested([" 01", "01", "1", "2"], rows)
+    answers = profile_requested(spark, [" 01", "01", "1", "2"], lambda codes: rows)
     assert sorted(tuples(answers, "stock_id", "status", "pct_100")) == [
         ("01", "ok", 60),
         ("1", "no_data", None),
@@ -125,4 +131,17 @@ def test_every_named_security_gets_an_answer(spark):
 @pytest.mark.parametrize("codes", [None, [], [" "], ["all"]])
 def test_a_call_without_codes_or_report_is_refused(spark, codes):
     with pytest.raises(ValueError, match="usage"):
-        profile_requested(codes, history(spark, []))
+        profile_requested(spark, codes, lambda codes: history(spark, []))
+
+
+def test_a_sum_beyond_64_bits_still_gives_percents(spark):
+    cells = ["id AS row_id", "'A' AS stock_id", "DATE'2025-01-03' AS data_date", f"{10**15 - 1} AS shares"]
+    sums = tier_sums(spark.range(40_000).selectExpr(*cells, "IF(id < 10000, 15, 1) AS level_no"))
+    assert tuples(trend_concentration(sums), "pct_100") == [(pytest.approx(25),)]
+    assert tuples(market_concentration(sums), "shares_100") == [(None,)]
+
+
+def test_a_trend_names_the_codes_that_have_no_snapshots(spark, caplog):
+    rows = TextSnapshots(frame(spark, "snapshot_rows", numbered(samples.snapshot("0056", week(0), split(60)))))
+    assert tuples(trend_requested(rows, ["56", "0056"]), "stock_id", "pct_100") == [("0056", 60)]
+    assert caplog.messages == ["no usable snapshots for 56"]

@@ -10,10 +10,11 @@ import pytest
 from tests.support import messy, plain, samples
 from tests.support.frames import assert_same_rows, data_files, read_rows, stated, tuples
 from tests.support.samples import SNAPSHOT_HEADER, split, week
-from tierwatch.plans.reports import find_top_movers, publish_desk_reports
+from tierwatch.plans.reports import find_top_movers, publish_change_report, publish_desk_reports
 from tierwatch.plans.snapshots import ingest_feed
 from tierwatch.queries import files as queries
 from tierwatch.queries.reports import folder_change_report
+from tierwatch.sinks.stores import snapshot_store
 from tierwatch.sources.feed import scan_feed
 from tierwatch.sources.files import scan_folder, snapshot_file_rows
 from tierwatch.sources.lines import scan_lines
@@ -68,13 +69,14 @@ def test_import_history_files(spark, folder):
 def test_desk_file_drift(spark, folder, files):
     central = {row[:2]: list(row[2:]) for row in stated(folder, "market_concentration")[1]}
     expected = []
-    for file in files:
+    for file in (file for file in files if file.kind == "snapshot"):
         copies = file.concentration()
         pairs = [(copy, central[code, file.date]) for code, copy in copies.items() if (code, file.date) in central]
         agreeing = sum(copy == other for copy, other in pairs)
         gap = max((abs(copy[4] - other[4]) for copy, other in pairs), default=None)
-        if copies:
-            expected.append((file.path, file.date, agreeing, len(pairs) - agreeing, len(copies) - len(pairs), gap))
+        counts = agreeing, len(pairs) - agreeing, len(copies) - len(pairs)
+        expected.append((file.path, file.date, file.status, *counts, gap))
+    assert {row[2] for row in expected} >= {"ok", "undecodable", "missing_columns"}
     assert_same_rows(tuples(queries.desk_file_drift(spark, folder)), expected)
 
 
@@ -110,8 +112,9 @@ def test_downloads_on_disk_are_ingested_like_the_tables_of_them(spark, folder, t
     for download_id, _, header in sorted(read_rows(folder, "feed_downloads")):
         texts = [header, *(text for _, download, text in lines if download == download_id)]
         put(tmp_path, f"feed/{download_id:03}.csv", "\r\n".join(text or "" for text in texts).encode())
+    store = snapshot_store(spark, f"{tmp_path}/store")
     with settings({"spark.sql.files.maxPartitionBytes": "10000"}):
-        store = ingest_feed(scan_feed(spark, f"{tmp_path}/feed"), f"{tmp_path}/store", f"{tmp_path}/rejected")
+        ingest_feed(scan_feed(spark, f"{tmp_path}/feed"), store, f"{tmp_path}/rejected")
     columns, expected = stated(folder, "ingest_snapshot")
     assert_same_rows(tuples(store.read(), *columns[:-1]), [row[:-1] for row in expected])
 
@@ -155,6 +158,38 @@ def test_a_pattern_finds_snapshots_and_only_those_needed_are_opened(spark, tmp_p
         assert "'undecodable': 1" in caplog.text
 
 
+@pytest.mark.parametrize("content", [b"\xff\xff", b""])
+def test_an_unreadable_snapshot_is_named_and_leaves_the_last_report_alone(spark, tmp_path, caplog, content):
+    put(tmp_path, "in/stock_dist_20250103.csv", snapshot_file(10))
+    put(tmp_path, "in/stock_dist_20250110.csv", snapshot_file(15))
+    publish_change_report(scan_snapshots(spark, f"{tmp_path}/in"), None, f"{tmp_path}/report")
+    published = data_files(tmp_path / "report")
+    for name, data in [("stock_dist_20250117.csv", content), ("stock_dist_20250124.csv", snapshot_file(20))]:
+        put(tmp_path, f"in/{name}", data)
+        caplog.clear()
+        assert publish_change_report(scan_snapshots(spark, f"{tmp_path}/in"), None, f"{tmp_path}/report").isEmpty()
+        assert "stock_dist_20250117.csv cannot be read" in caplog.text
+    assert published and data_files(tmp_path / "report") == published
+    assert find_top_movers(spark, f"{tmp_path}/in", None).isEmpty()
+
+
+def test_history_files_of_other_securities_are_not_opened(spark, tmp_path, settings):
+    content = "date,級,人數,比例\n20250103,1-999,7,0.5".encode()
+    put(tmp_path, "dep_ 5+6 _history.csv", content)
+    put(tmp_path, "dep_5+60_history.csv", content * 10)
+    # Spark refuses to open a file that is longer than this.
+    with settings({"spark.sql.sources.binaryFile.maxLength": str(len(content))}):
+        assert tuples(scan_history(spark, str(tmp_path), codes=["5+6", "1"]), "stock_id", "holders") == [("5+6", 7)]
+
+
+def test_a_list_is_read_by_its_header_and_refused_without_a_column(spark, tmp_path):
+    put(tmp_path, "list.csv", "market,stock_name,stock_id\nx,甲,0056\n".encode("utf-8-sig"))
+    assert tuples(scan_securities(spark, f"{tmp_path}/list.csv")) == [("0056", "甲")]
+    put(tmp_path, "codes.csv", b"stock_id\n0056\n")
+    with pytest.raises(ValueError, match="needs the columns stock_id and stock_name"):
+        scan_securities(spark, f"{tmp_path}/codes.csv")
+
+
 def test_rejected_files_can_be_written_to_a_table(spark, tmp_path):
     put(tmp_path, "in/desk/dep_1_history.csv", b"a,b")
     screen_files(scan_folder(spark, f"{tmp_path}/in"), f"{tmp_path}/rejected")

@@ -3,10 +3,11 @@
 import logging
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import samples
-from tests.support.frames import assert_same_rows, data_files, frame, numbered, tuples
+from tests.support.frames import arrow_table, assert_same_rows, data_files, frame, numbered, tuples
 from tests.support.samples import FEED_HEADER, LABELS, NOON, rendered, week
 from tests.support.stops import Stop, stopping
 from tierwatch.operators.cleaning import typed_history, typed_snapshots
@@ -20,9 +21,9 @@ from tierwatch.plans.history import (
     refresh_history,
 )
 from tierwatch.plans.reports import backfill_change_reports, publish_change_report
-from tierwatch.plans.snapshots import ingest_feed, load_snapshots
+from tierwatch.plans.snapshots import describe_dates, ingest_feed, load_snapshots
 from tierwatch.sinks.dated import DatedTable
-from tierwatch.sinks.stores import history_store
+from tierwatch.sinks.stores import history_store, snapshot_store
 from tierwatch.sources.feed import Feed
 
 OFFERED = [week(0), week(1), week(2)]
@@ -63,7 +64,7 @@ def test_ingest_replaces_its_dates_whole_and_sets_bad_lines_aside(spark, tmp_pat
     untouched = set(store.read([week(1)]).inputFiles())
     landed = feed(spark, ("A", 2, 15), ("A", 0, 5), ("Y1", 2, 1), extra=["too,short", FEED_HEADER])
     for _ in range(2):
-        ingest_feed(landed, store.path, f"{tmp_path}/quarantine")
+        ingest_feed(landed, store, f"{tmp_path}/quarantine")
         top_level = sorted(tuples(store.read().where("level_no = 15"), "stock_id", "data_date", "pct"))
         assert top_level == [("A", week(0), 5), ("A", week(1), 10), ("A", week(2), 15)]
     assert untouched < set(store.read().inputFiles())
@@ -71,6 +72,42 @@ def test_ingest_replaces_its_dates_whole_and_sets_bad_lines_aside(spark, tmp_pat
     assert sorted(tuples(rejected)) == [(1, 1, "too,short", "bad_shape"), (1, 2, FEED_HEADER, "no_key")]
 
 
+def test_a_second_ingest_calls_the_dates_of_the_first_kept(spark, tmp_path):
+    store, quarantine = snapshot_store(spark, f"{tmp_path}/store"), f"{tmp_path}/quarantine"
+    before = ingest_feed(feed(spark, ("A", 0, 10), ("A", 1, 10)), store, quarantine)
+    written = ingest_feed(feed(spark, ("A", 1, 11), ("A", 2, 12), ("Y1", 0, 1)), store, quarantine)
+    outcomes = sorted(tuples(describe_dates(store, before, written), "data_date", "outcome"))
+    assert outcomes == [(week(0), "kept"), (week(1), "replaced"), (week(2), "added")]
+
+
+def test_loading_history_keeps_other_securities_and_fetched_rows_and_survives_a_stop(spark, store):
+    refresh_history(["B"], pages(spark, ("B", 1, 21)), store)
+    appended = rendered(samples.history, ("01", 0, 15), ("C", 0, 30), ("B", 1, 99), ("C", 1, 31))
+    rows = typed_history(frame(spark, "history_rows", numbered(appended)))
+    with stopping(DatedTable, "_publish"), pytest.raises(Stop):
+        load_history(rows, store.path)
+    for lost in data_files(f"{store.path}/data_year=2024/data_date={week(0)}"):
+        lost.unlink()
+    assert held(load_history(rows, store.path)) == [("01", 0, 15), ("B", 0, 20), ("B", 1, 21), ("C", 0, 30), ("C", 1, 31)]
+
+    written = data_files(store.path)
+    load_history(rows, store.path)
+    assert data_files(store.path) == written
+
+
+def test_history_without_row_ids_keeps_its_figures_and_later_files_win(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, percents in {"a": (1, 2, 3), "b": (4, 5)}.items():
+        rows = numbered(rendered(samples.history, *(("A", 0, percent) for percent in percents)))
+        pq.write_table(arrow_table("history_rows", rows).drop_columns("row_id"), tmp_path / f"in/{name}.parquet")
+    on_disk = spark.read.parquet(f"{tmp_path}/in")
+    assert held(load_history(typed_history(on_disk), f"{tmp_path}/store")) == [("A", 0, 5)]
+    in_memory = frame(spark, "history_rows", rows).drop("row_id")
+    assert held(load_history(typed_history(in_memory), f"{tmp_path}/other")) == [("A", 0, 5)]
+    with pytest.raises(ValueError, match="no column for stock_id"):
+        typed_history(on_disk.drop("stock_id"))
+
+
 def test_one_date_gives_a_warning_and_no_report(spark, tmp_path, caplog):
     one_date = load_snapshots(snapshots(spark, ("A", 0, 10)), f"{tmp_path}/store")
     with caplog.at_level(logging.WARNING):
@@ -130,9 +167,12 @@ def test_a_reload_survives_a_stop_keeps_other_securities_and_ignores_stale_pages
 
 def test_history_filled_from_snapshots_is_what_a_page_would_have_given(spark, store):
     stored = snapshots(spark, ("01", 0, 99), ("01", 1, 11), ("B", 1, 21)).where("stock_id <> 'B' OR level_no <> 3")
+    unsound = samples.snapshot("ZERO", week(1), {}) + samples.snapshot("BOUNDS", week(1), {2: (1, 10**6)})
+    stored = stored.union(typed_snapshots(frame(spark, "snapshot_rows", numbered(unsound))))
     levels = frame(spark, "holding_levels", samples.LEVELS)
     assert [fill_from_snapshots(stored, levels, store).count() for _ in range(2)] == [16, 0]
     assert held(store) == [("01", 0, 10), ("01", 1, 11), ("B", 0, 20)]
+    assert set(tuples(store.read(), "data_date", "origin")) == {(week(0), "stored"), (week(1), "snapshot")}
     written = data_files(store.path)
     reload = refresh_history(["01"], pages(spark, ("01", 1, 11)), store, incremental=False)
     assert tuples(reload.changes, "outcome") == [("unchanged",)] * 16

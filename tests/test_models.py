@@ -91,6 +91,20 @@ def test_anomaly_scores(spark, folder):
     assert list(found.is_odd) == list(scores > 3 * scores.mean())
 
 
+def test_a_model_is_saved_where_the_caller_chooses(spark, messy_folder, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, "tierwatch"):
+        models.ownership_clusters(spark, messy_folder, output=f"{tmp_path}/types")
+    later = frame(spark, SHAPES, [("A", week(99), [*[0] * 14, 1])])
+    assert tuples(clusters.Clusters.load(spark, f"{tmp_path}/types").assign(later), "cluster_no") == [(5,)]
+    assert f"{tmp_path}/types" in caplog.text
+
+
+def test_clusters_that_cannot_settle_are_not_returned(spark):
+    rows = frame(spark, SHAPES, [(str(n), week(0), [n / 10, *[0] * 13, 1 - n / 10]) for n in range(6)])
+    with pytest.raises(RuntimeError, match="do not settle"):
+        clusters.fit_clusters(rows, tolerance=-1)
+
+
 def test_a_saved_anomaly_model_scores_later_weeks(spark, tmp_path):
     usual = [("A", week(n), [n / 10, *[0] * 13, 1 - n / 10]) for n in range(10)]
     anomalies.fit_normal_shapes(frame(spark, SHAPES, usual), components=1).save(spark, str(tmp_path))

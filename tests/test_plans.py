@@ -5,6 +5,8 @@ import re
 import pytest
 
 from tests.support.frames import plan
+from tests.support.steps import exchanged_columns, recorded_steps
+from tierwatch.operators import joins
 from tierwatch.operators.cleaning import select_securities
 from tierwatch.operators.concentration import tier_sums
 from tierwatch.operators.history import compact_history
@@ -12,6 +14,7 @@ from tierwatch.operators.joins import broadcast_if_small
 from tierwatch.operators.movers import attach_names, period_changes, top_n
 from tierwatch.operators.profile import history_profile
 from tierwatch.plans.snapshots import load_snapshots
+from tierwatch.queries import catalog
 from tierwatch.sources.feed import parse_feed
 from tierwatch.sources.files import classify_files, history_file_rows, snapshot_catalog, snapshot_file_rows
 from tierwatch.sources.pages import extract_table_rows, page_rows
@@ -92,3 +95,31 @@ def test_a_lookup_is_broadcast_only_within_its_size_limit(spark, as_if_large):
 
 def test_a_large_list_of_securities_is_not_broadcast(tables, as_if_large):
     assert "BroadcastExchange" not in operators(attach_names(tables.tier_sums(), tables.securities()))
+
+
+@pytest.mark.parametrize("name", ["refresh_history", "reload_history", "folder_change_report", "import_history_files"])
+def test_pages_and_files_are_never_shuffled(spark, messy_folder, as_if_large, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    with recorded_steps() as steps:
+        catalog()[name](spark, messy_folder).collect()
+    moved = exchanged_columns(steps)
+    assert "stock_id" in moved and not moved & {"html", "file_bytes", "text"}
+
+
+@pytest.mark.parametrize(
+    ("name", "arguments", "pushed"),
+    [
+        ("concentration_trend", [["0056"]], r"snapshot_rows.*\nPushedFilters: .*StringContains\(stock_id,0056\)"),
+        ("watchlist_profile", [], r"history_rows.*\nPushedFilters: .*StringContains\(stock_id,"),
+        ("refresh_watchlist", [], r"PushedFilters: .*In\(stock_id, .*\nReadSchema: .*origin"),
+    ],
+)
+def test_a_few_codes_reach_the_scan(spark, messy_folder, name, arguments, pushed):
+    with recorded_steps() as steps:
+        catalog()[name](spark, messy_folder, *arguments).collect()
+    assert re.search(pushed, "".join(steps))
+
+
+def test_a_table_of_codes_filters_history_before_its_first_shuffle(spark, messy_folder, as_if_large):
+    text = plan(catalog()["requested_profile"](spark, messy_folder))
+    assert text.index("Join type: LeftSemi") < re.search(r"Exchange\nInput .*level_label", text).start()

@@ -1,12 +1,13 @@
 """Every query that SQL can state, against that SQL: on sample tables, on messy ones and on empty ones."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import nullcontext
 from threading import Lock
 
 import pytest
 
-from tests.support.frames import assert_same_rows, plan, stated, tuples, write_tables
+from tests.support.frames import assert_same_rows, stated, tuples, write_tables
+from tests.support.steps import pairs_all_rows, recorded_steps
 from tierwatch.queries import catalog, sql
 
 QUERIES = catalog()
@@ -20,16 +21,23 @@ def folders(data_dir, messy_folder, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def steps():
+    with recorded_steps() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders, steps):
     """Runs the selected cases ahead of their tests, several at once, as small queries mostly wait on planning."""
     one_stream_at_a_time = Lock()
 
     def run(name: str, tables: str):
         with one_stream_at_a_time if name.startswith("stream_") else nullcontext():
             result = QUERIES[name](spark, folders[tables])
-        return result.columns, tuples(result), plan(result)
+        return result.columns, tuples(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    own = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in own if hasattr(item, "callspec")]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -38,15 +46,19 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["messy", "sample", "empty"])
 def test_query_matches_its_sql(results, folders, name, tables):
-    columns, rows, last_step = results[name, tables].result()
+    columns, rows = results[name, tables].result()
     expected_columns, expected_rows = stated(folders[tables], name)
     assert columns == expected_columns
     assert_same_rows(rows, expected_rows)
     assert rows or tables == "empty"
-    assert "CartesianProduct" not in last_step and "NestedLoopJoin" not in last_step
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
 @pytest.mark.parametrize("tables", ["empty"])
 def test_other_query_gives_no_rows_for_no_input(results, name, tables):
     assert results[name, tables].result()[1] == []
+
+
+def test_no_step_of_any_query_pairs_all_rows(results, steps):
+    wait(results.values())
+    assert len(steps) >= len(results) and not list(filter(pairs_all_rows, steps))

@@ -86,7 +86,7 @@ def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_table(rows, str(tmp_path))
     with pytest.raises(FileExistsError):
-        write_csv(rows, str(tmp_path / "notes.txt"), ["value"])
+        write_csv(rows, str(tmp_path / "notes.txt"))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
@@ -122,7 +122,7 @@ def test_csv_is_in_order_with_a_mark_on_every_file_and_reads_back_exactly(spark,
     names = [None, "", " 甲 ", '乙, "丙"', "two\nlines", "cr\r\nlf", "back\\", '\\"', "null", "#1", "0056", "𠮷", '""']
     rows = [(name, number, 0.1 * number or None) for number, name in enumerate(names * 3)]
     schema = "name string, number int, value double"
-    write_csv(frame(spark, schema, rows[::-1]), str(tmp_path), ["number"])
+    write_csv(frame(spark, schema, rows[::-1]).orderBy("number"), str(tmp_path))
 
     assert sorted(tuples(read_csv(spark, str(tmp_path), schema)), key=lambda row: row[1]) == rows
     files = sorted(data_files(tmp_path))

@@ -17,6 +17,7 @@ from tierwatch.plans.history import load_history
 from tierwatch.plans.reports import scan_report
 from tierwatch.plans.snapshots import load_snapshots
 from tierwatch.sinks.dated import DatedTable
+from tierwatch.sinks.partitioned import BucketedTable
 from tierwatch.sources.feed import Feed
 from tierwatch.sources.tables import Tables, stream_table
 from tierwatch.streaming import fetching, history, snapshots
@@ -127,11 +128,23 @@ def test_a_late_week_withdraws_an_alert(spark, tmp_path, run):
 
 
 def test_latest_profile(spark, tmp_path, run, assert_final):
-    rows, table = Landing(spark, tmp_path, "history_rows"), f"{tmp_path}/latest"
-    crash = stopping(history, "write_table", after=True)
-    deliver(lambda: history.stream_latest_profile(rows.stream, table, run), crash, rows)
-    assert_final(spark.read.parquet(table), "stream_latest_profile")
-    assert spark.read.parquet(f"{run.folder}/state_0").count() < len(messy.tables()["history_rows"]) / 10
+    rows, table = Landing(spark, tmp_path, "history_rows"), history.latest_profile_table(spark, f"{tmp_path}/latest", 4)
+
+    def start():
+        return history.stream_latest_profile(rows.stream, table, run)
+
+    deliver(start, stopping(BucketedTable, "_publish"), rows)
+    assert_final(table.read(), "stream_latest_profile")
+    assert spark.read.parquet(f"{run.folder}/state").count() < len(messy.tables()["history_rows"]) / 10
+
+    before = data_files(table.path)
+    rows.land(numbered(samples.history("NEW", week(0), split(10))))
+    with stopping(BucketedTable, "replace"), pytest.raises(StreamingQueryException, match="Stop"):
+        start().awaitTermination()
+    assert_final(table.read(), "stream_latest_profile")
+    start().awaitTermination()
+    assert len(before) == 4 and len(data_files(table.path) & before) == 3
+    assert tuples(table.read().where("stock_id = 'NEW'"), "pct_100") == [(10,)]
 
 
 def test_fetch_health(spark, tmp_path, run, assert_final):
@@ -141,10 +154,15 @@ def test_fetch_health(spark, tmp_path, run, assert_final):
 
 
 def test_page_freshness(spark, tmp_path, run, assert_final):
-    pages, table = Landing(spark, tmp_path, "result_pages"), f"{tmp_path}/freshness"
-    crash = stopping(fetching, "write_table", after=True)
-    deliver(lambda: fetching.stream_page_freshness(pages.stream, table, run), crash, pages)
-    assert_final(spark.read.parquet(table), "stream_page_freshness")
+    pages, table = Landing(spark, tmp_path, "result_pages"), fetching.freshness_table(spark, f"{tmp_path}/freshness", 4)
+    deliver(lambda: fetching.stream_page_freshness(pages.stream, table, run), stopping(BucketedTable, "_publish"), pages)
+    assert_final(table.read(), "stream_page_freshness")
+
+    before = set(table.read().inputFiles())
+    pages.land([(0, "NEW", week(0), NOON, None)])
+    fetching.stream_page_freshness(pages.stream, table, run).awaitTermination()
+    assert len(before) == 4 and len(set(table.read().inputFiles()) & before) == 3
+    assert tuples(table.read().where("stock_id = 'NEW'")) == [("NEW", week(0), None, True)]
 
 
 def test_request_fulfilment(spark, tmp_path, run, assert_final):

@@ -4,13 +4,13 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwatch.levels import TIERS
 from tierwatch.operators import movers
-from tierwatch.operators.concentration import concentration_trend
 from tierwatch.operators.history import compact_history
 from tierwatch.plans import history, profiles, reports, snapshots, weekly
 from tierwatch.queries import catalog
@@ -54,9 +54,9 @@ def _securities(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge landed feed files into the snapshot store, and write rejected lines to --out."""
-    before = snapshot_store(spark, args.snapshots).dates()
-    store = snapshots.ingest_feed(scan_feed(spark, args.feed), args.snapshots, args.out)
-    return snapshots.describe_dates(store, before)
+    store = snapshot_store(spark, args.snapshots)
+    before = store.dates()
+    return snapshots.describe_dates(store, before, snapshots.ingest_feed(scan_feed(spark, args.feed), store, args.out))
 
 
 def _load_snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -65,14 +65,13 @@ def _load_snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _load_history(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Fill the history store from existing history."""
-    return history.load_history(scan_history(spark, args.source, args.prefix), args.history).read()
+    """Merge existing history, of the codes or of all securities, into the history store."""
+    return history.load_history(scan_history(spark, args.source, args.prefix, args.codes or None), args.history).read()
 
 
 def _trend(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the large holders' share week by week."""
-    rows = scan_snapshots(spark, args.snapshots).read()
-    return concentration_trend(rows, args.codes or None, dict(args.tier or TIERS))
+    return profiles.trend_requested(scan_snapshots(spark, args.snapshots), args.codes or None, dict(args.tier or TIERS))
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -114,8 +113,8 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the profile of each code, or of the report's watchlist for 'all'."""
-    series = profiles.profile_requested(args.codes, scan_history(spark, args.history, args.prefix), args.report)
-    return profiles.write_profiles(series, args.out)
+    source = partial(scan_history, spark, args.history, args.prefix)
+    return profiles.write_profiles(profiles.profile_requested(spark, args.codes, source, args.report), args.out)
 
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -138,7 +137,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], str]] = {
     "ingest": (_ingest, "--feed --snapshots --out"),
     "load-snapshots": (_load_snapshots, "--source --snapshots"),
-    "load-history": (_load_history, "--source --history --prefix"),
+    "load-history": (_load_history, "codes --source --history --prefix"),
     "trend": (_trend, "codes --snapshots --tier"),
     "report": (_report, "--snapshots --securities --out"),
     "desk-reports": (_desk_reports, "folder --securities --out"),

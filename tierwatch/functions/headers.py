@@ -4,10 +4,23 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _row_order(rows: DataFrame) -> Column:
+    """A value that is never null and grows down the table: its ``row_id``, or else each row's place in its file."""
+    if "row_id" in rows.columns:
+        return F.coalesce(F.col("row_id").cast("bigint"), F.lit(-(2**63)))
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    try:
+        rows.select(place)
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return place
+
+
 @dataclass(frozen=True)
 class HeaderRules:
     """Patterns per role, in order of preference. A pattern picks the leftmost header in which it is found."""
@@ -31,17 +44,15 @@ class HeaderRules:
     def resolve_columns(self, rows: DataFrame) -> DataFrame:
         """Name the columns of ``rows`` after their roles, as text. A role's own name always matches.
 
-        A ``row_id`` column is kept. Raises ``ValueError`` listing the headers if a required role has none.
+        ``row_id`` orders the rows. Raises ``ValueError`` listing the headers if the code or a required role has none.
         """
         bound = {role: self._header(rows.columns, role) for role in self.patterns}
-        missing = [role for role in self.required if bound[role] is None]
+        missing = [role for role in bound if role in ("stock_id", *self.required) and bound[role] is None]
         if missing:
             raise ValueError(f"no column for {', '.join(missing)} among the headers {rows.columns}")
         quoted = {header: "`" + header.replace("`", "``") + "`" for header in rows.columns}
-        return rows.selectExpr(
-            f"bigint({quoted.get('row_id', 'NULL')}) AS row_id",
-            *(f"string({quoted.get(header, 'NULL')}) AS {role}" for role, header in bound.items()),
-        )
+        cells = (F.expr(f"string({quoted.get(header, 'NULL')}) AS {role}") for role, header in bound.items())
+        return rows.select(_row_order(rows).alias("row_id"), *cells)
 
     def _header(self, headers: list[str], role: str) -> str | None:
         patterns = (f"^{role}$", *self.patterns[role])
@@ -63,6 +74,11 @@ FEED_HEADERS = HeaderRules(
     required=("stock_id", "level_no", "holders", "shares", "pct"),
 )
 
+# The headers of the list of securities: code and name, in English or as published.
+LIST_HEADERS = HeaderRules(
+    {"stock_id": ("stock_id|證券代號",), "stock_name": ("stock_name|股票名稱|證券名稱",)}, required=("stock_id", "stock_name")
+)
+
 # Words in the headers of snapshot files. A "shares held" header that also says "ratio" is a percent.
 SNAPSHOT_HEADERS = HeaderRules(
     {

@@ -1,6 +1,8 @@
 """Type stored text rows, and choose among typed ones."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +13,15 @@ from tierwatch.functions.evaluation import drop_null, once
 from tierwatch.functions.headers import HISTORY_HEADERS
 from tierwatch.functions.labels import is_summary
 from tierwatch.levels import ADJUSTMENT_LEVEL, FIGURES, SERIES_KEY
+from tierwatch.operators.joins import KeyFilter
 
 # Government bonds are published beside shares, under codes that start with this letter.
 BOND_PREFIX = "Y"
 
 # A list of codes, or a table with distinct codes in its column ``stock_id``.
 Codes = DataFrame | Sequence[str]
+# Beyond this many, testing each row for each code costs more than skipped row groups save.
+_MAX_PUSHED_CODES = 50
 
 
 def drop_keyless(rows: DataFrame) -> DataFrame:
@@ -30,17 +35,33 @@ def keyless_rows(rows: DataFrame) -> DataFrame:
     return rows.select("*", once(reason).alias("reason")).dropna(subset="reason")
 
 
-def typed_snapshots(rows: DataFrame) -> DataFrame:
-    """Snapshot rows of text cells as typed rows that have a code and a date."""
-    return read_cells(drop_keyless(rows), "level_no", *FIGURES)
+def narrow_to(rows: DataFrame, codes: Codes | None) -> DataFrame:
+    """Drop the text rows of other securities where they are read. ``None`` keeps all.
+
+    A list is applied exactly, and a short one also in a form that Parquet can use to skip row groups. A table
+    of codes becomes a Bloom filter, which lets a few other securities through.
+    """
+    if codes is None:
+        return rows
+    if isinstance(codes, DataFrame):
+        return KeyFilter(codes.select("stock_id")).possible(rows, clean_text("stock_id"))
+    if len(codes) <= _MAX_PUSHED_CODES:
+        rows = rows.where(reduce(or_, map(F.col("stock_id").contains, codes), F.lit(False)))
+    return rows.where(clean_text("stock_id").isin(list(codes)))
+
+
+def typed_snapshots(rows: DataFrame, codes: Codes | None = None) -> DataFrame:
+    """Snapshot rows of text cells as typed rows that have a code and a date. For ``codes``, see ``narrow_to``."""
+    return read_cells(drop_keyless(narrow_to(rows, codes)), "level_no", *FIGURES)
 
 
-def typed_history(rows: DataFrame) -> DataFrame:
-    """History rows as typed rows that have a code and a date.
+def typed_history(rows: DataFrame, codes: Codes | None = None) -> DataFrame:
+    """History rows as typed rows that have a code and a date. For ``codes``, see ``narrow_to``.
 
-    Columns may have their published headers. Raises ``ValueError`` if label, holders or percent is missing.
+    Columns may have their published headers. Raises ``ValueError`` if code, label, holders or percent is missing.
     """
-    return read_cells(drop_keyless(HISTORY_HEADERS.resolve_columns(rows)), "level_label", "seq_no", *FIGURES)
+    keyed = drop_keyless(narrow_to(HISTORY_HEADERS.resolve_columns(rows), codes))
+    return read_cells(keyed, "level_label", "seq_no", *FIGURES)
 
 
 def is_bond(prefix: str = BOND_PREFIX) -> Column:

@@ -21,14 +21,19 @@ from tierwatch.storage import materialize
 
 Tiers = Mapping[int | str, int]
 
+_SUM_TYPE = "decimal(38,0)"
 SUMS_SCHEMA = (
-    "stock_id string, data_date date, shares_100 bigint, shares_400 bigint, shares_1000 bigint, "
-    "bucket_shares bigint, total_row_id bigint, published_total bigint, present boolean"
+    f"stock_id string, data_date date, shares_100 {_SUM_TYPE}, shares_400 {_SUM_TYPE}, shares_1000 {_SUM_TYPE}, "
+    f"bucket_shares {_SUM_TYPE}, total_row_id bigint, published_total bigint, present boolean"
 )
+# A count has at most 50 bits. Its halves can be summed as plain integers over 2^38 rows, far faster than decimals.
+_HALF_BITS = 25
 
 
 def _shares_where(condition: str) -> Column:
-    return F.expr(f"coalesce(sum(IF({condition}, shares, NULL)), 0)")
+    halves = (f"shares >> {_HALF_BITS}", f"shares & {2**_HALF_BITS - 1}")
+    high, low = (f"sum(IF({condition}, {half}, NULL))" for half in halves)
+    return F.expr(f"coalesce(CAST({high} AS {_SUM_TYPE}) * {2**_HALF_BITS} + {low}, 0)")
 
 
 def tier_shares(tiers: Tiers) -> list[Column]:
@@ -86,11 +91,14 @@ def text_tier_sums(snapshot_rows: DataFrame) -> DataFrame:
 
 
 def market_concentration(sums: DataFrame, tiers: Tiers = TIERS, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Tier shares, total and percents as the change report has them: 0 without a usable published total."""
+    """Tier shares, total and percents as the change report has them: 0 without a usable published total.
+
+    A tier's shares are null if they are too many for a ``bigint``; its percent is given all the same.
+    """
     total = total_shares(fallback=False)
     return sums.where("present").select(
         *keys,
-        *(f"shares_{tier}" for tier in tiers),
+        *(F.col(f"shares_{tier}").try_cast("bigint").alias(f"shares_{tier}") for tier in tiers),
         total.alias("total_shares"),
         *(percent(f"shares_{tier}", total, default=0.0).alias(f"pct_{tier}") for tier in tiers),
     )

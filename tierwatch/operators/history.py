@@ -17,25 +17,29 @@ from tierwatch.levels import (
 from tierwatch.operators.calendar import distinct_dates, with_calendar
 from tierwatch.operators.cleaning import keep_last, select_levels, typed_history
 from tierwatch.operators.joins import broadcast_if_small
-from tierwatch.operators.ordered import balanced_block, changed_rows
+from tierwatch.operators.ordered import block_borders, changed_rows
+from tierwatch.operators.quality import is_sound, level_facts, level_rows
 from tierwatch.storage import materialize
 
 # Of two page rows for one key, the greater in these columns wins, in whatever order they arrive.
 PRECEDENCE = ["fetched_at", "page_id", "row_no"]
 
 
-def compact_history(history: DataFrame) -> DataFrame:
+def as_store_rows(rows: DataFrame, origin: str, *carried: str) -> DataFrame:
+    """History rows that have their ``versions`` and come from no page, in the columns of the store."""
+    no_page = ["timestamp(NULL) AS fetched_at", "bigint(NULL) AS page_id", "int(NULL) AS row_no"]
+    return rows.selectExpr(*HISTORY_COLUMNS, f"'{origin}' AS origin", "versions", *no_page, *carried)
+
+
+def compact_history(history: DataFrame, *carried: str) -> DataFrame:
     """Store rows from appended history: the newest row of each key, and how many ``versions`` it had."""
-    newest = keep_last(history, HISTORY_KEY, ["row_id"], F.count("*").alias("versions"))
-    return newest.selectExpr(
-        *HISTORY_COLUMNS, "versions", "timestamp(NULL) AS fetched_at", "bigint(NULL) AS page_id", "int(NULL) AS row_no"
-    )
+    return as_store_rows(keep_last(history, HISTORY_KEY, ["row_id"], F.count("*").alias("versions")), "stored", *carried)
 
 
 def newest_page_rows(rows: DataFrame) -> DataFrame:
     """Store rows from the rows of fetched pages: the one with the highest precedence for each key."""
     newest = keep_last(rows, HISTORY_KEY, PRECEDENCE)
-    return newest.selectExpr(*HISTORY_COLUMNS, "bigint(NULL) AS versions", *PRECEDENCE)
+    return newest.selectExpr(*HISTORY_COLUMNS, "'page' AS origin", "bigint(NULL) AS versions", *PRECEDENCE)
 
 
 def _join_on_key(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
@@ -48,12 +52,14 @@ def _join_on_key(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
 def history_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming rows that beat what is stored, with an ``outcome`` of inserted, updated or unchanged.
 
-    A page row beats any compacted row, and any page row of lower precedence. So a repeated merge is empty.
+    A page row beats any compacted row, and any page row of lower precedence, so a repeated merge of pages is empty.
+    A compacted row beats only another compacted one.
     """
     values = f"struct({', '.join(['seq_no', *FIGURES])})"
     precedence = f"struct({', '.join(PRECEDENCE)})"
     old = stored.selectExpr(*HISTORY_KEY, f"{values} AS old_values", f"{precedence} AS old_precedence")
-    winners = _join_on_key(incoming, old, "left").where(f"old_values IS NULL OR {precedence} > old_precedence")
+    beats_old = f"old_precedence.page_id IS NULL OR {precedence} > old_precedence"
+    winners = _join_on_key(incoming, old, "left").where(beats_old)
     return winners.selectExpr(
         *incoming.columns,
         f"""CASE WHEN old_values IS NULL THEN 'inserted'
@@ -79,27 +85,27 @@ def stored_dates(history: DataFrame) -> DataFrame:
 
 
 def history_from_snapshots(snapshots: DataFrame, history: DataFrame, holding_levels: DataFrame) -> DataFrame:
-    """Typed history rows for the securities and dates that history lacks and the snapshots hold in full.
+    """Store rows for the securities and dates that history lacks and whose snapshot is sound.
 
-    In full means that the first stored row of each of the 15 levels and of the total has readable figures.
+    The first stored row of each level counts. ``quality.is_sound`` says what is asked of them.
     """
-    first = snapshots.withColumn("age", -F.col("row_id"))
-    levels = keep_last(select_levels(first, STORED_LEVELS), SNAPSHOT_KEY, ["age"]).dropna(subset=FIGURES)
-    lacking = levels.join(stored_dates(history), SERIES_KEY, "left_anti")
+    first = keep_last(select_levels(snapshots.withColumn("age", -F.col("row_id")), STORED_LEVELS), SNAPSHOT_KEY, ["age"])
+    sound = level_facts(first, holding_levels).where(is_sound())
+    lacking = level_rows(sound.join(stored_dates(history), SERIES_KEY, "left_anti"))
     label = F.when(F.col("level_no") == TOTAL_LEVEL, TOTAL_LABEL).otherwise(bucket_label("min_shares", "max_shares"))
-    return (
+    labelled = (
         lacking.join(F.broadcast(select_levels(holding_levels, BUCKET_LEVELS)), "level_no", "left")
         .withColumns({"level_label": label, "seq_no": F.least("level_no", F.lit(len(STORED_LEVELS)))})
         .withColumn("levels", F.count("level_label").over(Window.partitionBy(*SERIES_KEY)))
         .where(F.col("levels") == len(STORED_LEVELS))
-        .select("row_id", *HISTORY_COLUMNS)
     )
+    return as_store_rows(labelled.withColumn("versions", F.lit(1).cast("bigint")), "snapshot")
 
 
 def history_revisions(history_rows: DataFrame) -> DataFrame:
     """Each appended text row that changed a figure of its key, typed, beside the row before it."""
-    block = balanced_block(history_rows, "row_id")
-    return changed_rows(typed_history(history_rows), HISTORY_KEY, "row_id", FIGURES, block).selectExpr(
+    borders = block_borders(history_rows, "row_id")
+    return changed_rows(typed_history(history_rows), HISTORY_KEY, "row_id", FIGURES, borders).selectExpr(
         "row_id",
         "previous.row_id AS prev_row_id",
         *HISTORY_KEY,

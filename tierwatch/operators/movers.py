@@ -77,7 +77,7 @@ def top_n(changes: DataFrame, count: int, diff: str = "diff_100") -> DataFrame:
 
 
 def change_reports(market: Market, securities: DataFrame | None) -> DataFrame:
-    """The ranked report of each of the market's dates but the oldest, with ``data_date`` and ``prev_date``."""
+    """The ranked report of each of the market's dates but the oldest, in order of date and rank."""
     dates = ["data_date", "prev_date"]
     changes = period_changes(market, securities).selectExpr(*dates, "stock_id", "stock_name", *REPORT_MEASURES)
     return rank_by_change(changes, ["data_date"], few_groups=True).selectExpr(*dates, *REPORT_COLUMNS)

@@ -1,27 +1,38 @@
 """Look backwards along a key's rows without ever sorting all of them in one task."""
 
 from collections.abc import Sequence
-from math import isqrt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwatch.operators.joins import salted_join
 
+_BLOCKS_PER_TASK = 4
 
-def balanced_block(rows: DataFrame, order: str) -> int:
-    """The block width for the integer column ``order`` at which there are as many blocks as values in one."""
-    low, high = rows.agg(F.min(order), F.max(order)).first()
-    return isqrt((high or 0) - (low or 0)) + 1
 
+def block_borders(rows: DataFrame, order: str) -> list[int]:
+    """Quantiles of the integer column ``order``, which cut the rows into a few blocks for each task of a shuffle."""
+    blocks = _BLOCKS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fractions = ", ".join(f"{block / blocks}d" for block in range(1, blocks))
+    return rows.selectExpr(f"percentile_approx({order}, array({fractions}), {4 * blocks})").first()[0] or []
 
-def changed_rows(rows: DataFrame, by: Sequence[str], order: str, values: Sequence[str], block: int) -> DataFrame:
+
+def _block_number(order: str, borders: Sequence[int]) -> Column:
+    """How many of the sorted ``borders`` a value has reached, by binary search."""
+    steps = ", ".join(str(1 << bit) for bit in range(len(borders).bit_length(), -1, -1))
+    listed = f"CAST(array({', '.join(map(str, borders))}) AS ARRAY<BIGINT>)"
+    return F.expr(f"aggregate(array({steps}), 0, (n, step) -> IF(get({listed}, n + step - 1) <= {order}, n + step, n))")
+
+
+def changed_rows(
+    rows: DataFrame, by: Sequence[str], order: str, values: Sequence[str], borders: Sequence[int]
+) -> DataFrame:
     """The rows whose ``values`` differ from those of the row before, which is added as struct ``previous``.
 
-    ``order`` is a unique integer. Its range is cut into blocks of width ``block``, and rows are compared
-    within their block first. Only the first and last row of each block then meet the rest of the key.
+    ``order`` is a unique integer. Its range is cut into blocks at ``borders``, and rows are compared within
+    their block first. Only the first and last row of each block then meet the rest of the key.
     """
-    block_no = F.expr(f"{order} div {block}")
+    rows, block_no = rows.withColumn("_block", _block_number(order, borders)), F.col("_block")
     row = F.struct(order, *values)
     differs = F.expr(" OR ".join(f"previous.{value} IS DISTINCT FROM {value}" for value in values))
 
@@ -37,7 +48,7 @@ def changed_rows(rows: DataFrame, by: Sequence[str], order: str, values: Sequenc
         compared.where(F.col("_edge") | differs)
         .withColumn("previous", F.coalesce("previous", F.lag(row).over(among_edges)))
         .where(F.col("previous").isNotNull() & differs)
-        .drop("_edge")
+        .drop("_edge", "_block")
     )
 
 

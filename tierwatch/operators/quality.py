@@ -15,6 +15,7 @@ from tierwatch.functions.labels import bucket_lower_bound, is_adjustment, is_tot
 from tierwatch.levels import (
     ADJUSTMENT_LEVEL,
     BUCKET_LEVELS,
+    FIGURES,
     SERIES_KEY,
     SNAPSHOT_KEY,
     STORED_LEVELS,
@@ -22,9 +23,10 @@ from tierwatch.levels import (
     TOTAL_LEVEL,
 )
 from tierwatch.operators.cleaning import select_levels
-from tierwatch.operators.concentration import market_concentration, tier_sums
+from tierwatch.operators.concentration import market_concentration
 from tierwatch.operators.joins import salted_join
-from tierwatch.storage import materialize
+
+_TOTAL = "element_at(shares, -1)"
 
 
 def _unless_readable(column: str) -> Column:
@@ -69,7 +71,7 @@ def bucket_labels(history_rows: DataFrame, holding_levels: DataFrame) -> DataFra
     return classify_labels(labels, holding_levels).select("level_label", "kind", "lower_bound", "level_no", "row_count")
 
 
-def _level_facts(snapshots: DataFrame, holding_levels: DataFrame) -> DataFrame:
+def level_facts(snapshots: DataFrame, holding_levels: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """All that the checks need to know of a distribution, as one row of fixed width."""
     scale = F.broadcast(select_levels(holding_levels, BUCKET_LEVELS))
     rows = select_levels(snapshots, STORED_LEVELS).join(scale, "level_no", "left")
@@ -79,8 +81,9 @@ def _level_facts(snapshots: DataFrame, holding_levels: DataFrame) -> DataFrame:
     def per_level(template: str) -> str:
         return f"array({', '.join(template.format(level=f'level_no = {level}') for level in STORED_LEVELS)})"
 
-    return rows.groupBy(*SERIES_KEY).agg(
+    return rows.groupBy(*keys).agg(
         F.expr(per_level("count_if({level})")).alias("copies"),
+        F.expr(per_level("max(IF({level}, holders, NULL))")).alias("holders"),
         F.expr(per_level("max(IF({level}, shares, NULL))")).alias("shares"),
         F.expr(per_level("max(IF({level}, pct, NULL))")).alias("percents"),
         F.expr("""bit_count(bit_or(
@@ -91,27 +94,42 @@ def _level_facts(snapshots: DataFrame, holding_levels: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_reconciliation(snapshots: DataFrame, holding_levels: DataFrame) -> DataFrame:
-    """One row per distribution and broken check, with the ``amount`` by which it is off.
+def broken_checks() -> Column:
+    """For a row of ``level_facts``, a map from each check that fails to the amount by which it is off.
 
     A distribution must have each level once, all readable. If it does, its levels must add up to the total,
     match their published percents, and hold as many shares as their holders can.
     """
-    total = "element_at(shares, -1)"
     # Cutting a percent off after two decimals loses less than 0.01 of its size. Times the total, that is exact.
-    lost = f"(held * 100 - pct * {total}) * IF(held < 0, -100, 100)"
-    wrong_percents = f"zip_with(shares, percents, (held, pct) -> {lost} < 0 OR {lost} >= {total})"
-    checks = f"""
+    lost = f"(held * 100 - pct * {_TOTAL}) * IF(held < 0, -100, 100)"
+    wrong_percents = f"zip_with(shares, percents, (held, pct) -> {lost} < 0 OR {lost} >= {_TOTAL})"
+    return F.expr(f"""map_filter(
         IF(array_min(copies) <> 1 OR array_max(copies) <> 1 OR unreadable > 0,
            map('missing_level', size(filter(copies, n -> n = 0)),
                'repeated_level', size(filter(copies, n -> n > 1)),
                'unreadable', unreadable),
            map('holders_sum', holders_gap,
                'shares_sum', shares_gap,
-               'pct', IF({total} > 0, size(array_remove({wrong_percents}, false)), 0),
-               'bounds', out_of_bounds))"""
-    facts = _level_facts(snapshots, holding_levels)
-    return facts.selectExpr(*SERIES_KEY, f"explode({checks}) AS (check_name, amount)").where("amount <> 0")
+               'pct', IF({_TOTAL} > 0, size(array_remove({wrong_percents}, false)), 0),
+               'bounds', out_of_bounds)),
+        (name, amount) -> (amount <> 0) IS TRUE)""")
+
+
+def is_sound() -> Column:
+    """Whether a row of ``level_facts`` has a positive total and breaks no check but the one that adjustments break."""
+    return F.expr(f"({_TOTAL} > 0) IS TRUE") & F.forall(F.map_keys(broken_checks()), lambda name: name == "shares_sum")
+
+
+def level_rows(facts: DataFrame, *carried: str) -> DataFrame:
+    """The sixteen rows of each sound row of ``level_facts``."""
+    by_level = F.arrays_zip(F.lit(list(STORED_LEVELS)), "holders", "shares", "percents")
+    return facts.select(*SERIES_KEY, F.inline(by_level).alias("level_no", *FIGURES), *carried)
+
+
+def snapshot_reconciliation(snapshots: DataFrame, holding_levels: DataFrame) -> DataFrame:
+    """One row per distribution and broken check, with the ``amount`` by which it is off."""
+    facts = level_facts(snapshots, holding_levels)
+    return facts.select(*SERIES_KEY, F.explode(broken_checks()).alias("check_name", "amount"))
 
 
 def source_disagreements(snapshots: DataFrame, history: DataFrame, holding_levels: DataFrame) -> DataFrame:
@@ -143,26 +161,25 @@ def source_disagreements(snapshots: DataFrame, history: DataFrame, holding_level
     ).dropna(subset="finding")
 
 
-def file_drift(file_rows: DataFrame, central_sums: DataFrame) -> DataFrame:
-    """Per snapshot file, how many securities agree with the central snapshots, differ, or are not in them.
+def file_drift(file_sums: DataFrame, central_sums: DataFrame) -> DataFrame:
+    """Each snapshot file with its ``status``, and how many of its securities agree with the central snapshots.
 
-    They agree if the tiers' shares and the total are equal. ``largest_gap`` is the most by which a security's
-    100-lot percent is off, and so how far a report made from the file can mislead.
+    They agree if the tiers' shares and the total are equal; the others differ or are unknown there. ``largest_gap`` is
+    the most by which a security's 100-lot percent is off, and so how far a report made from the file can mislead.
+    ``file_sums`` are materialized ``file_tier_sums``.
     """
     keys = ["file_path", *SERIES_KEY]
     figures = F.struct(*(f"shares_{lots}" for lots in TIERS), "total_shares", "pct_100")
-    copies = market_concentration(tier_sums(file_rows, keys=keys), keys=keys).select(*keys, figures.alias("copy"))
+    copies = market_concentration(file_sums.dropna(subset="stock_id"), keys=keys).select(*keys, figures.alias("copy"))
     central = market_concentration(central_sums).select(*SERIES_KEY, figures.alias("central"))
-    return (
-        salted_join(materialize(copies), central, SERIES_KEY, "left")
-        .groupBy("file_path", F.col("data_date").alias("file_date"))
-        .agg(
-            F.expr("count_if(copy = central) AS agreeing"),
-            F.expr("count_if(copy <> central) AS differing"),
-            F.expr("count_if(central IS NULL) AS unknown"),
-            F.expr("max(abs(copy.pct_100 - central.pct_100)) AS largest_gap"),
-        )
+    compared = salted_join(copies, central, SERIES_KEY, "left").groupBy("file_path").agg(
+        F.expr("count_if(copy = central) AS agreeing"),
+        F.expr("count_if(copy <> central) AS differing"),
+        F.expr("count_if(central IS NULL) AS unknown"),
+        F.expr("max(abs(copy.pct_100 - central.pct_100)) AS largest_gap"),
     )
+    files = file_sums.where("stock_id IS NULL").selectExpr("file_path", "data_date AS file_date", "status")
+    return files.join(compared, "file_path", "left").fillna(0, ["agreeing", "differing", "unknown"])
 
 
 def listing_gaps(security_list: DataFrame, snapshot_rows: DataFrame, history_rows: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ def number_rows(
 
     ``order`` should leave no ties, and the ``by`` columns must not be null. There is at most one offset for
     each group and each slice. Pass ``few_groups`` where the groups are bounded, as dates are, to broadcast them.
+    The rows then come back in order, as they do without groups.
     """
     groups = list(by) or ["_group"]
     ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)

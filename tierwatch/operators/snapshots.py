@@ -1,6 +1,6 @@
 """Snapshots that can be read by date, so that a job on two weeks does not pay for all of them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
@@ -20,8 +20,8 @@ class Snapshots(Protocol):
     def dates(self) -> list[date]:
         """The dates that have rows, oldest first."""
 
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The typed rows of the given dates, or of all."""
+    def read(self, dates: Iterable[date] | None = None, codes: Sequence[str] | None = None) -> DataFrame:
+        """The typed rows of the given dates and securities, or of all."""
 
 
 @dataclass(frozen=True)
@@ -35,9 +35,9 @@ class TextSnapshots:
         spellings = self.rows.groupBy("data_date").agg(F.count(clean_text("stock_id")).alias("coded"))
         return distinct_dates(read_cells(spellings.where("coded > 0"), "data_date"))
 
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The typed rows of the given dates, or of all. Row groups that spell none of them are skipped."""
+    def read(self, dates: Iterable[date] | None = None, codes: Sequence[str] | None = None) -> DataFrame:
+        """The typed rows of the given dates and securities, or of all. Row groups that spell none of them are skipped."""
         if dates is None:
-            return typed_snapshots(self.rows)
+            return typed_snapshots(self.rows, codes)
         dates = list(dates)
-        return typed_snapshots(self.rows.where(may_spell("data_date", dates))).where(on_dates(dates))
+        return typed_snapshots(self.rows.where(may_spell("data_date", dates)), codes).where(on_dates(dates))

@@ -12,7 +12,7 @@ from tierwatch.levels import SERIES_KEY
 from tierwatch.operators import history as merge
 from tierwatch.operators.calendar import distinct_dates
 from tierwatch.operators.cleaning import Codes, keyless_rows, typed_history
-from tierwatch.operators.joins import broadcast_if_small
+from tierwatch.operators.joins import KeyFilter, broadcast_if_small
 from tierwatch.operators.movers import WATCHLIST_SIZE
 from tierwatch.operators.worklists import missing_dates
 from tierwatch.plans.concurrency import side_by_side
@@ -43,11 +43,25 @@ class Refresh(NamedTuple):
     unfilled: DataFrame
 
 
+def merge_history(history: DataFrame, store: DatedTable, *carried: str) -> DataFrame:
+    """Upsert the newest of each key's typed history rows, and return those that count, with their ``outcome``.
+
+    Every other stored row stays, and so does a row that came from a page. Merging again writes nothing.
+    """
+    store.finish_rewrite()
+    changes = pending_changes(store, materialize(merge.compact_history(history, *carried)))
+    apply_changes(store, changes)
+    return changes
+
+
 def load_history(history: DataFrame, store_path: str) -> DatedTable:
-    """Store the newest of each key's typed history rows, replacing their dates."""
+    """``merge_history`` into the store at ``store_path``. A new store is written directly."""
     store = history_store(history.sparkSession, store_path)
     store.finish_rewrite()
-    store.replace(merge.compact_history(history))
+    if store.dates():
+        merge_history(history, store)
+    else:
+        store.replace(merge.compact_history(history))
     return store
 
 
@@ -86,13 +100,13 @@ def refresh_history(codes: Codes, pages: DataFrame, store: DatedTable, increment
     """Add the offered dates that the store lacks for ``codes``, from whichever pages have been fetched.
 
     Without ``incremental`` all offered dates are loaded again, and corrected figures replace stored ones.
-    Tables are extracted only from the pages that are wanted.
+    A Bloom filter drops the unwanted pages where they are read, so no HTML is ever shuffled.
     """
     store.finish_rewrite()
     calendar = offered_dates(pages)
     wanted = materialize(missing_dates(codes, calendar, store.read(calendar), incremental))
-    wanted_pages = read_cells(pages, "stock_id").join(broadcast_if_small(wanted), SERIES_KEY, "left_semi")
-    incoming = materialize(merge.newest_page_rows(page_rows(wanted_pages)))
+    likely = KeyFilter(wanted.select(*SERIES_KEY)).possible(read_cells(pages, "stock_id"), *SERIES_KEY)
+    incoming = materialize(merge.newest_page_rows(page_rows(likely)).join(wanted, SERIES_KEY))
     if incremental:
         changes = incoming.withColumn("outcome", F.lit("inserted"))
         store.append(changes)
@@ -108,9 +122,9 @@ def refresh_watchlist(report_path: str, pages: DataFrame, store: DatedTable, siz
 
 
 def fill_from_snapshots(snapshots: DataFrame, holding_levels: DataFrame, store: DatedTable) -> DataFrame:
-    """Add the dates that the store lacks from complete snapshots, which saves fetching them. Returns the new rows."""
+    """Add the dates that the store lacks from sound snapshots, which saves fetching them. Returns the new rows."""
     store.finish_rewrite()
-    added = materialize(merge.compact_history(merge.history_from_snapshots(snapshots, store.read(), holding_levels)))
+    added = materialize(merge.history_from_snapshots(snapshots, store.read(), holding_levels))
     store.append(added)
     return added
 

@@ -1,13 +1,17 @@
 """Profile stored history: all of it, the securities that a user names, or the watchlist."""
 
 import logging
+from collections.abc import Sequence
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tierwatch.levels import TIERS
 from tierwatch.operators import profile
-from tierwatch.operators.cleaning import Codes, code_table, select_securities
-from tierwatch.operators.concentration import sort_series
+from tierwatch.operators.cleaning import Codes, code_table
+from tierwatch.operators.concentration import Tiers, concentration_trend, sort_series
 from tierwatch.operators.movers import WATCHLIST_SIZE, watchlist
+from tierwatch.operators.snapshots import Snapshots
 from tierwatch.plans.reports import resolve_codes, scan_report, watchlist_codes
 from tierwatch.sinks.csv import write_csv_per
 from tierwatch.storage import materialize
@@ -15,6 +19,13 @@ from tierwatch.storage import materialize
 log = logging.getLogger(__name__)
 
 
+class History(Protocol):
+    """Opens typed history for some securities, so that a job on ten of them does not read all."""
+
+    def __call__(self, *, codes: Codes) -> DataFrame:
+        """The rows of at least these securities."""
+
+
 def profile_history(history: DataFrame) -> DataFrame:
     """The profile of every security in date order, with a warning if any percent had to be capped."""
     reported = materialize(profile.reported_concentration(profile.dedupe_observations(history)))
@@ -23,24 +34,35 @@ def profile_history(history: DataFrame) -> DataFrame:
     return sort_series(profile.as_doubles(profile.repair_profile(reported)))
 
 
-def profile_watchlist(report_path: str, history: DataFrame, size: int = WATCHLIST_SIZE) -> DataFrame:
+def profile_watchlist(spark: SparkSession, report_path: str, history: History, size: int = WATCHLIST_SIZE) -> DataFrame:
     """The profile of the report's top securities, with their rank, name and change."""
-    report = scan_report(history.sparkSession, report_path)
+    report = scan_report(spark, report_path)
     wanted = watchlist(report, size).selectExpr(
         "stock_id", "curr_date AS report_date", "int(rank_no) AS rank_no", "stock_name", "diff_100"
     )
-    return profile.profile_securities(select_securities(history, watchlist_codes(report, size)), wanted)
+    return profile.profile_securities(history(codes=watchlist_codes(report, size)), wanted)
 
 
-def profile_requested(codes: Codes | None, history: DataFrame, report_path: str | None = None) -> DataFrame:
+def profile_requested(
+    spark: SparkSession, codes: Codes | None, history: History, report_path: str | None = None
+) -> DataFrame:
     """The profile of the given codes; or of the watchlist if the one code is ``all``, in any case.
 
     Raises ``ValueError`` with a usage message if there are no codes.
     """
-    if isinstance(codes, DataFrame):
-        return profile.profile_securities(history, codes)
-    named = resolve_codes(history.sparkSession, codes, report_path)
-    return profile.profile_securities(select_securities(history, named), code_table(history.sparkSession, named))
+    named = codes if isinstance(codes, DataFrame) else resolve_codes(spark, codes, report_path)
+    return profile.profile_securities(history(codes=named), code_table(spark, named))
+
+
+def trend_requested(snapshots: Snapshots, codes: Sequence[str] | None = None, tiers: Tiers = TIERS) -> DataFrame:
+    """The trend of the given codes, or of all, in date order. Codes that have none are named in a warning."""
+    trend = concentration_trend(snapshots.read(codes=codes), tiers=tiers)
+    if codes is None:
+        return trend
+    trend = materialize(trend)
+    if unknown := set(codes) - {row.stock_id for row in trend.select("stock_id").distinct().collect()}:
+        log.warning("no usable snapshots for %s", ", ".join(sorted(unknown)))
+    return trend
 
 
 def write_profiles(profiles: DataFrame, folder: str) -> DataFrame:

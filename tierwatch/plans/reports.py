@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tierwatch import storage
 from tierwatch.levels import SERIES_KEY
 from tierwatch.operators import movers
-from tierwatch.operators.concentration import Market, market_concentration, tier_sums
+from tierwatch.operators.concentration import Market, market_concentration
+from tierwatch.operators.joins import KeyFilter, salted_join
 from tierwatch.operators.snapshots import Snapshots
 from tierwatch.sinks.csv import read_csv, write_csv, write_csv_per
 from tierwatch.sinks.dated import DatedTable
 from tierwatch.sinks.tables import empty_table, write_table
-from tierwatch.sources.files import classify_files, coded_snapshot_rows, snapshot_catalog
-from tierwatch.sources.stored import scan_snapshots
+from tierwatch.sources.files import file_desk, file_tier_sums, snapshot_catalog
+from tierwatch.sources.stored import UnreadableSnapshot, scan_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +25,7 @@ _RANKED_SCHEMA = ", ".join(
 )
 REPORT_SCHEMA = f"{_RANKED_SCHEMA}, curr_date date, prev_date date"
 BACKFILL_SCHEMA = f"data_date date, prev_date date, {_RANKED_SCHEMA}"
+_MOVERS_SCHEMA = "rank_no int, stock_id string, stock_name string, pct_prev double, pct_curr double, diff double"
 
 
 def scan_report(spark: SparkSession, report_path: str) -> DataFrame:
@@ -54,24 +56,37 @@ def watchlist_codes(report: DataFrame, size: int = movers.WATCHLIST_SIZE) -> lis
 def publish_change_report(snapshots: Snapshots, securities: DataFrame | None, report_path: str) -> DataFrame:
     """Rank the securities by their change between the newest two dates, write that as CSV, and return it.
 
-    Only those two dates are read. With fewer than two, nothing is written.
+    Only those two dates are read. With fewer than two, or if the file of one cannot be read, a warning says so,
+    no rows are returned, and an earlier report stays as it is.
     """
-    market = Market.latest(snapshots)
+    try:
+        market = Market.latest(snapshots)
+    except UnreadableSnapshot as error:
+        return _no_report(SparkSession.active(), REPORT_SCHEMA, error)
     spark = market.sums.sparkSession
     if len(market.dates) < 2:
-        log.warning("no change report written: it needs two snapshot dates, and there are %d", len(market.dates))
-        return empty_table(spark, REPORT_SCHEMA)
+        return _no_report(spark, REPORT_SCHEMA, f"it needs two snapshot dates, and there are {len(market.dates)}")
     report = movers.change_reports(market, securities)
-    dated = report.selectExpr(*movers.REPORT_COLUMNS, "data_date AS curr_date", "prev_date")
-    write_csv(dated, report_path, order=["rank_no"])
+    write_csv(report.selectExpr(*movers.REPORT_COLUMNS, "data_date AS curr_date", "prev_date"), report_path)
     return scan_report(spark, report_path)
 
 
 def find_top_movers(
     spark: SparkSession, pattern: str, securities: DataFrame | None, min_level: int = 12, top_n: int = 10
 ) -> DataFrame:
-    """The ``top_n`` gainers from ``min_level`` up, among the snapshots that ``scan_snapshots`` finds."""
-    return movers.top_movers(scan_snapshots(spark, pattern), securities, min_level, top_n)
+    """The ``top_n`` gainers from ``min_level`` up, among the snapshots that ``scan_snapshots`` finds.
+
+    If one of the newest two files cannot be read, a warning names it and there are no rows.
+    """
+    try:
+        return movers.top_movers(scan_snapshots(spark, pattern), securities, min_level, top_n)
+    except UnreadableSnapshot as error:
+        return _no_report(spark, _MOVERS_SCHEMA, error)
+
+
+def _no_report(spark: SparkSession, schema: str, reason: object) -> DataFrame:
+    log.warning("no report: %s", reason)
+    return empty_table(spark, schema)
 
 
 def backfill_change_reports(market: Market, securities: DataFrame | None, path: str) -> DatedTable:
@@ -83,22 +98,22 @@ def backfill_change_reports(market: Market, securities: DataFrame | None, path:
 
 def _skipped_desks(files: DataFrame, newest_two: DataFrame) -> DataFrame:
     """``desk, reason, file_path`` for each desk with too few snapshots, and each unreadable one it needs."""
-    desks = files.select(F.substring_index("file_path", "/", 1).alias("desk")).distinct()
+    desks = files.select(file_desk()).distinct()
     too_few = desks.join(newest_two.where("recency = 2"), "desk", "left_anti")
     too_few = too_few.withColumn("reason", F.lit("too_few_files"))
     unreadable = newest_two.where("status <> 'ok'").selectExpr("desk", "status AS reason", "file_path")
     return too_few.unionByName(unreadable, allowMissingColumns=True)
 
 
-def _desk_changes(newest_two: DataFrame) -> DataFrame:
-    """Both periods of each security, for the desks whose two files are both readable."""
-    desk = Window.partitionBy("desk")
-    readable = newest_two.where("status = 'ok'").withColumns(
-        {"readable": F.count("*").over(desk), "prev_date": F.lag("file_date").over(desk.orderBy("file_date"))}
-    )
-    keys = ["desk", "prev_date", *SERIES_KEY]
-    sums = tier_sums(coded_snapshot_rows(readable.where("readable = 2")), keys=keys)
-    return movers.compare_periods(market_concentration(sums, keys=keys), by=["desk"])
+def desk_reports(file_sums: DataFrame, chosen: DataFrame, securities: DataFrame | None) -> DataFrame:
+    """Each desk's ranked report, from ``file_tier_sums`` and its two ``chosen`` files (``desk, file_date, file_path``)."""
+    earlier = F.lag("file_date").over(Window.partitionBy("desk").orderBy("file_date"))
+    periods = chosen.select("file_path", "desk", earlier.alias("prev_date"))
+    sums = salted_join(file_sums.dropna(subset="stock_id"), periods, ["file_path"])
+    compared = movers.compare_periods(market_concentration(sums, keys=["desk", "prev_date", *SERIES_KEY]), by=["desk"])
+    changes = movers.attach_names(storage.materialize(compared), securities, hot_codes=True)
+    ranked = movers.rank_by_change(changes, ["desk"], few_groups=False)
+    return ranked.selectExpr("desk", "data_date AS curr_date", "prev_date", *movers.REPORT_COLUMNS)
 
 
 def publish_desk_reports(files: DataFrame, securities: DataFrame | None, folder: str) -> DataFrame:
@@ -107,12 +122,11 @@ def publish_desk_reports(files: DataFrame, securities: DataFrame | None, folder:
     Reports go to ``<folder>/reports``. A desk without two readable files is listed in ``<folder>/skipped``
     instead; its older files never stand in.
     """
-    catalog = snapshot_catalog(files).where("recency <= 2")
-    newest_two = storage.materialize(classify_files(files.select("file_path", "file_bytes").join(catalog, "file_path")))
+    catalog = storage.materialize(snapshot_catalog(files).where("recency <= 2"))
+    sums = storage.materialize(file_tier_sums(KeyFilter(catalog.select("file_path")).possible(files, "file_path")))
+    newest_two = catalog.join(sums.where("stock_id IS NULL").select("file_path", "status"), "file_path")
     write_table(_skipped_desks(files, newest_two).hint("rebalance"), f"{folder}/skipped")
-    changes = movers.attach_names(storage.materialize(_desk_changes(newest_two)), securities, hot_codes=True)
-    report = movers.rank_by_change(changes, ["desk"], few_groups=False).selectExpr(
-        "desk", "data_date AS curr_date", "prev_date", *movers.REPORT_COLUMNS
-    )
+    readable = newest_two.withColumn("readable", F.count_if(F.col("status") == "ok").over(Window.partitionBy("desk")))
+    report = desk_reports(sums, readable.where("readable = 2"), securities)
     write_csv_per(report, f"{folder}/reports", "desk", ["rank_no"], split=True)
     return report

@@ -1,6 +1,7 @@
 """Fill the snapshot store and keep it current."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tierwatch.functions.dates import on_dates
 from tierwatch.levels import TOP_LEVEL
+from tierwatch.operators.calendar import distinct_dates
 from tierwatch.operators.ingest import accepted_lines, feed_snapshots, rejected_lines
+from tierwatch.plans.concurrency import side_by_side
 from tierwatch.sinks.dated import DatedTable
 from tierwatch.sinks.stores import snapshot_store
 from tierwatch.sinks.tables import write_table
 from tierwatch.sources.feed import Feed, parse_feed
-from tierwatch.storage import materialize
+from tierwatch.storage import shared_folder, staging_folder
 
 
 def load_snapshots(snapshots: DataFrame, store_path: str) -> DatedTable:
@@ -23,23 +26,32 @@ def load_snapshots(snapshots: DataFrame, store_path: str) -> DatedTable:
     return store
 
 
-def sift_feed(feed: Feed, quarantine_path: str) -> DataFrame:
-    """Parse the feed once, write the rejected lines with their reasons, and return the accepted ones."""
-    parsed = materialize(parse_feed(feed).withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)")))
-    write_table(rejected_lines(parsed).hint("rebalance"), quarantine_path)
-    return accepted_lines(parsed)
+@contextmanager
+def sifted_feed(feed: Feed, quarantine_path: str) -> Iterator[DataFrame]:
+    """Parse the feed once, write the rejected lines with their reasons, and lend out the accepted ones.
 
+    The parsed lines are staged as Parquet, so each later step reads only the columns that it needs.
+    """
+    spark = feed.lines.sparkSession
+    parsed = parse_feed(feed).withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
+    with staging_folder(spark, shared_folder(spark)) as staged:
+        parsed.write.parquet(staged)
+        parsed = spark.read.schema(parsed.schema).parquet(staged)
+        write_table(rejected_lines(parsed).hint("rebalance"), quarantine_path)
+        yield accepted_lines(parsed)
 
-def ingest_feed(feed: Feed, store_path: str, quarantine_path: str) -> DatedTable:
-    """Replace each date of the feed in the store, however late it comes. Other dates are not touched."""
-    store = snapshot_store(feed.lines.sparkSession, store_path)
-    store.replace(feed_snapshots(sift_feed(feed, quarantine_path)))
-    return store
+
+def ingest_feed(feed: Feed, store: DatedTable, quarantine_path: str) -> list[date]:
+    """Replace each date of the feed in the store, however late it comes, and return those dates."""
+    with sifted_feed(feed, quarantine_path) as accepted:
+        snapshots = feed_snapshots(accepted)
+        _, written = side_by_side(store.spark, lambda: store.replace(snapshots), lambda: distinct_dates(snapshots))
+    return written
 
 
-def describe_dates(store: DatedTable, dates_before: Iterable[date]) -> DataFrame:
-    """Control totals for each stored date, and whether the feed ``replaced`` it, ``added`` it or ``kept`` it."""
-    outcome = F.when(F.count("download_id") == 0, "kept").when(on_dates(dates_before), "replaced").otherwise("added")
+def describe_dates(store: DatedTable, before: Iterable[date], written: Iterable[date]) -> DataFrame:
+    """Control totals for each stored date, and whether the last ingest ``replaced`` it, ``added`` it or ``kept`` it."""
+    outcome = F.when(~on_dates(written), "kept").when(on_dates(before), "replaced").otherwise("added")
     return (
         store.read()
         .groupBy("data_date")

@@ -34,10 +34,10 @@ def run_week(
     spark = snapshots.spark
     report, profiles = f"{run_folder}/report", f"{run_folder}/profiles"
     stages: dict[str, Callable[[], object]] = {
-        "ingest": lambda: ingest_feed(feed, snapshots.path, f"{run_folder}/quarantine"),
+        "ingest": lambda: ingest_feed(feed, snapshots, f"{run_folder}/quarantine"),
         "report": lambda: publish_change_report(snapshots, securities, report),
         "refresh": lambda: write_table(refresh_watchlist(report, pages, history).unfilled, f"{run_folder}/unfilled"),
-        "profile": lambda: write_table(profile_watchlist(report, history.read()), profiles),
+        "profile": lambda: write_table(profile_watchlist(spark, report, history.read), profiles),
     }
     for name, run in stages.items():
         marker = f"{run_folder}/_finished/{name}"

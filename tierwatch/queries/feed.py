@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tierwatch.levels import FIGURES, SNAPSHOT_KEY
 from tierwatch.operators import ingest
 from tierwatch.plans.snapshots import describe_dates, ingest_feed, load_snapshots
+from tierwatch.sinks.stores import snapshot_store
 from tierwatch.sources.feed import parse_feed
 from tierwatch.sources.tables import Tables
 from tierwatch.storage import materialize, work_folder
@@ -18,7 +19,8 @@ def ingest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     rows. Lines that cannot be placed go to a quarantine table.
     """
     work = work_folder(spark, "ingest")
-    store = ingest_feed(Tables(spark, folder).feed(), f"{work}/snapshots", f"{work}/quarantine")
+    store = snapshot_store(spark, f"{work}/snapshots")
+    ingest_feed(Tables(spark, folder).feed(), store, f"{work}/quarantine")
     return store.read().select(*SNAPSHOT_KEY, *FIGURES, F.year("data_date").alias("data_year"))
 
 
@@ -30,8 +32,8 @@ def replace_snapshot_dates(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables, work = Tables(spark, folder), work_folder(spark, "replace")
     store = load_snapshots(tables.snapshots().read(), f"{work}/snapshots")
-    dates_before = store.dates()
-    return describe_dates(ingest_feed(tables.feed(), store.path, f"{work}/quarantine"), dates_before)
+    before = store.dates()
+    return describe_dates(store, before, ingest_feed(tables.feed(), store, f"{work}/quarantine"))
 
 
 def feed_line_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,9 +64,8 @@ def import_history_files(spark: SparkSession, folder: str) -> DataFrame:
 def desk_file_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Find the desks' snapshot files that have drifted from the central snapshots.
 
-    One row per file: how many of its securities agree, differ or are unknown, and the largest error in a
-    100-lot percent.
+    One row per file, also one that cannot be loaded: its ``status``, how many of its securities agree, differ or
+    are unknown, and the largest error in a 100-lot percent.
     """
     tables = Tables(spark, folder)
-    lines = files.coded_snapshot_rows(screen_files(files.of_kind(tables.scan("archive_files"), "snapshot")))
-    return file_drift(lines, tables.tier_sums())
+    return file_drift(materialize(files.file_tier_sums(tables.scan("archive_files"))), tables.tier_sums())

@@ -1,6 +1,6 @@
 """Queries on fetched pages and the history store that they fill."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwatch.levels import HISTORY_COLUMNS
@@ -9,17 +9,13 @@ from tierwatch.operators import worklists
 from tierwatch.operators.movers import watchlist
 from tierwatch.plans import history as jobs
 from tierwatch.plans.concurrency import side_by_side
-from tierwatch.plans.reports import publish_change_report
+from tierwatch.plans.reports import publish_change_report, watchlist_codes
 from tierwatch.sinks.tables import write_table
 from tierwatch.sources import pages
 from tierwatch.sources.tables import Tables
 from tierwatch.storage import materialize, work_folder
 
 
-def _origin() -> Column:
-    return F.expr("IF(page_id IS NULL, 'stored', 'page') AS origin")
-
-
 def _missing(tables: Tables, incremental: bool = True) -> DataFrame:
     calendar = pages.offered_dates(tables.pages())
     return worklists.missing_dates(tables.requested_codes(), calendar, tables.keys("history_rows"), incremental)
@@ -97,7 +93,7 @@ def refresh_history(spark: SparkSession, folder: str) -> DataFrame:
     store = jobs.load_history(tables.history(), f"{work}/history")
     refresh = jobs.refresh_history(tables.requested_codes(), tables.pages(), store)
     write_table(refresh.unfilled, f"{work}/unfilled")
-    return store.read().select(*HISTORY_COLUMNS, _origin())
+    return store.read().select(*HISTORY_COLUMNS, "origin")
 
 
 def reload_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,15 +118,17 @@ def refresh_watchlist(spark: SparkSession, folder: str) -> DataFrame:
         lambda: publish_change_report(tables.snapshots(), tables.securities(), f"{work}/report"),
         lambda: jobs.load_history(tables.history(), f"{work}/history"),
     )
-    jobs.refresh_watchlist(f"{work}/report", tables.pages(), store)
+    codes = watchlist_codes(report)
+    jobs.refresh_history(codes, tables.pages(), store)
     ranks = watchlist(report).selectExpr("stock_id", "int(rank_no) AS rank_no")
-    return store.read().join(F.broadcast(ranks), "stock_id").select(*HISTORY_COLUMNS, "rank_no", _origin())
+    return store.read(codes=codes).join(F.broadcast(ranks), "stock_id").select(*HISTORY_COLUMNS, "rank_no", "origin")
 
 
 def fill_history_from_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Close gaps in the history store with complete snapshots, which saves fetching their pages.
+    """Close gaps in the history store with sound snapshots, which saves fetching their pages.
 
-    Returns the rows that were added, labelled and numbered as a page would have them.
+    A snapshot with a missing level, a total of zero or figures that contradict each other is never used. Returns
+    the rows that were added, labelled and numbered as a page would have them; the store records their origin.
     """
     tables = Tables(spark, folder)
     store = jobs.load_history(tables.history(), work_folder(spark, "fill"))

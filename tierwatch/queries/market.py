@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwatch.levels import TIERS
 from tierwatch.operators import calendar, concentration, distribution, lookups, market, signals
 from tierwatch.operators.concentration import Tiers, trend_concentration
+from tierwatch.plans.profiles import trend_requested
 from tierwatch.sources.tables import Tables
 
 
@@ -18,7 +19,7 @@ def concentration_trend(
     Rows come in date order. ``codes`` limits the securities, and ``tiers`` maps each tier's name to its lowest
     level. Where a total row is missing, the sum of the levels is used.
     """
-    return concentration.concentration_trend(Tables(spark, folder).snapshots().read(), codes, tiers)
+    return trend_requested(Tables(spark, folder).snapshots(), codes, tiers)
 
 
 def market_concentration(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,7 @@ def requested_profile(spark: SparkSession, folder: str) -> DataFrame:
     holders never own anything.
     """
     tables = Tables(spark, folder)
-    return profile_requested(tables.requested_codes(), tables.history())
+    return profile_requested(spark, tables.requested_codes(), tables.history)
 
 
 def watchlist_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def watchlist_profile(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables, work = Tables(spark, folder), work_folder(spark, "profiles")
     publish_change_report(tables.snapshots(), tables.securities(), f"{work}/report")
-    profiles = write_profiles(profile_watchlist(f"{work}/report", tables.history()), f"{work}/series")
+    profiles = write_profiles(profile_watchlist(spark, f"{work}/report", tables.history), f"{work}/series")
     return profiles.drop("report_date", "diff_100")
 
 

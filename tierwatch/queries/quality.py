@@ -8,7 +8,7 @@ from tierwatch.operators import history, profile, quality, sketches
 from tierwatch.sinks.tables import write_table
 from tierwatch.sources import securities
 from tierwatch.sources.tables import Tables
-from tierwatch.storage import work_folder
+from tierwatch.storage import output_folder, work_folder
 
 
 def security_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,11 +108,12 @@ def history_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return history.history_coverage(Tables(spark, folder).keys("history_rows"))
 
 
-def approx_history_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def approx_history_coverage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Estimate how many securities and distinct rows history has, by month and in all.
 
-    The monthly sketches are stored, so that any longer period can be estimated without reading history again.
+    The monthly sketches are stored, so that any longer period can be estimated without reading history again. They
+    go to ``output``, or else to a new folder that the log names.
     """
     summaries = sketches.monthly_summaries(Tables(spark, folder).history())
     periods = F.explode(F.array(F.date_format("month_start", "yyyy-MM"), F.lit("all")))
-    return sketches.combine_summaries(write_table(summaries, work_folder(spark, "summaries")), periods)
+    return sketches.combine_summaries(write_table(summaries, output_folder(spark, "summaries", output)), periods)

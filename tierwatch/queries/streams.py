@@ -59,9 +59,9 @@ def stream_latest_profile(spark: SparkSession, folder: str) -> DataFrame:
     Returns one row per security. Backfill never displaces a newer date.
     """
     work = work_folder(spark, "stream")
-    rows = Tables(spark, folder).stream("history_rows")
-    history.stream_latest_profile(rows, f"{work}/latest", StreamRun(work)).awaitTermination()
-    return spark.read.parquet(f"{work}/latest")
+    rows, table = Tables(spark, folder).stream("history_rows"), history.latest_profile_table(spark, f"{work}/latest")
+    history.stream_latest_profile(rows, table, StreamRun(work)).awaitTermination()
+    return table.read()
 
 
 def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,9 +82,9 @@ def stream_page_freshness(spark: SparkSession, folder: str) -> DataFrame:
     failed.
     """
     work = work_folder(spark, "stream")
-    pages = Tables(spark, folder).stream("result_pages")
-    fetching.stream_page_freshness(pages, f"{work}/freshness", StreamRun(work)).awaitTermination()
-    return spark.read.parquet(f"{work}/freshness")
+    pages, table = Tables(spark, folder).stream("result_pages"), fetching.freshness_table(spark, f"{work}/freshness")
+    fetching.stream_page_freshness(pages, table, StreamRun(work)).awaitTermination()
+    return table.read()
 
 
 def stream_request_fulfilment(spark: SparkSession, folder: str) -> DataFrame:

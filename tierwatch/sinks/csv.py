@@ -28,9 +28,9 @@ def _write(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None
     marked.write.partitionBy(list(partition_by)).options(**_DIALECT).csv(path, mode="overwrite")
 
 
-def write_csv(rows: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Write a folder of CSV files that, taken by name, hold the rows in ``order``."""
-    _write(rows.orderBy(*order), path)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a folder of CSV files that, taken by name, hold the rows in the order in which they come."""
+    _write(rows, path)
 
 
 def _folder_name(key: str) -> Column:

@@ -5,25 +5,20 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tierwatch import storage
 from tierwatch.operators.calendar import distinct_dates
+from tierwatch.operators.cleaning import Codes, select_securities
+from tierwatch.sinks.partitioned import PartitionedTable
 from tierwatch.sinks.tables import empty_table
 
 
 @dataclass(frozen=True)
-class DatedTable:
-    """Plain Parquet under ``<path>/data_year=<year>/<date_column>=<date>/``, for one writer at a time.
+class DatedTable(PartitionedTable):
+    """Under ``<path>/data_year=<year>/<date_column>=<date>/``, each file holding a range of ``sort_by``."""
 
-    A table that does not exist yet reads as empty. Every write can be repeated after a stop.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
     sort_by: str = "stock_id"
     date_column: str = "data_date"
 
@@ -31,22 +26,12 @@ class DatedTable:
         """The dates that have rows, oldest first. No data is read."""
         return list(filter(self._has_files, self._folder_dates()))
 
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The whole table, or only the given dates without listing the files of the others."""
+    def read(self, dates: Iterable[date] | None = None, codes: Codes | None = None) -> DataFrame:
+        """The whole table, or only the given securities, or dates, without listing the files of other dates."""
         stored = self._folder_dates()
         wanted = stored if dates is None else sorted(set(dates) & set(stored))
-        if not wanted:
-            return empty_table(self.spark, self.schema)
-        folders = [self.path] if wanted == stored else [self._folder(day) for day in wanted]
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-        return rows.selectExpr(*self._columns())
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make each date that occurs in ``rows`` hold exactly its rows. Other dates are not touched.
-
-        ``rows`` must not depend on this table; ``rewrite`` is for those that do.
-        """
-        self._overwrite(self._balanced(rows))
+        folders = [self.path] if wanted and wanted == stored else [self._folder(day) for day in wanted]
+        return select_securities(self._read(folders), codes)
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> set[date]:
         """``replace``, and also empty those of ``dates`` for which ``rows`` has nothing. Returns these."""
@@ -65,41 +50,15 @@ class DatedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add files. Rows with the same date and ``sort_by`` value share one, so they arrive all or none."""
-        together = rows.selectExpr(*self._columns()).repartitionByRange(self.date_column, self.sort_by)
         # Under its own attempt number, this write cannot commit task files that a killed one left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        self._writer(together).options(**attempt).parquet(self.path, mode="append")
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """``replace`` with rows that were computed from this table.
-
-        Swapping folders is not atomic, and a stop halfway would lose the rows needed to try again. So the
-        new rows are staged in full first, and ``finish_rewrite`` can complete the swap from there.
-        """
-        with storage.staging_folder(self.spark, f"{self.path}/_staged") as staged:
-            self._balanced(rows).write.parquet(staged)
-            storage.touch(self.spark, f"{staged}/_PENDING")
-            self._publish(staged)
-
-    def finish_rewrite(self) -> None:
-        """Complete a ``rewrite`` that was stopped. A writer calls this before it reads the table."""
-        for name in storage.entries(self.spark, f"{self.path}/_staged"):
-            staged = f"{self.path}/_staged/{name}"
-            if storage.exists(self.spark, f"{staged}/_PENDING"):
-                self._publish(staged)
+        self._writer(self._balanced(rows)).options(**attempt).parquet(self.path, mode="append")
 
     def compact(self, dates: Iterable[date] | None = None) -> None:
         """Merge the small files that appends have left on the given dates, or on all. No row changes."""
         self.finish_rewrite()
         self.rewrite(self.read(dates))
 
-    def _publish(self, staged: str) -> None:
-        self._overwrite(self.spark.read.schema(self.schema).parquet(staged))
-        storage.rename(self.spark, f"{staged}/_PENDING", f"{staged}/_PUBLISHED")
-
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
     def _folder(self, day: date) -> str:
         return f"{self.path}/data_year={day.year}/{self.date_column}={day.isoformat()}"
 
@@ -113,14 +72,9 @@ class DatedTable:
         return any(not name.startswith(("_", ".")) for name in storage.entries(self.spark, self._folder(day)))
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Tasks of even size: a large date is split over many, and small dates share one."""
-        return rows.selectExpr(*self._columns()).hint("rebalance", self.date_column)
+        return rows.selectExpr(*self._columns()).repartitionByRange(self.date_column, self.sort_by)
 
     def _writer(self, rows: DataFrame, *subfolders: str) -> DataFrameWriter:
         folders = ["data_year", self.date_column, *subfolders]
         dated = rows.withColumn("data_year", F.year(self.date_column))
         return dated.sortWithinPartitions(*folders, self.sort_by).write.partitionBy(*folders)
-
-    def _overwrite(self, rows: DataFrame, *subfolders: str) -> None:
-        writer = self._writer(rows, *subfolders).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")

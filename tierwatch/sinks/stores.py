@@ -13,10 +13,11 @@ SNAPSHOT_SCHEMA = (
 
 # A row from a page names it in the last three columns, so that a stale page never replaces a newer one.
 # A compacted row has nulls there, and in ``versions`` the number of appended rows that it stands for.
+# ``origin`` is ``stored`` for a loaded row, ``page`` for a fetched one and ``snapshot`` for one filled in.
 HISTORY_SCHEMA = (
     "stock_id string, data_date date, level_label string, seq_no int, "
     "holders bigint, shares bigint, pct decimal(7,2), "
-    "versions bigint, fetched_at timestamp, page_id bigint, row_no int"
+    "origin string, versions bigint, fetched_at timestamp, page_id bigint, row_no int"
 )
 
 

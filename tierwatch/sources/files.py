@@ -5,7 +5,7 @@ Spark's CSV reader would apply one encoding to all of them and bind their column
 """
 
 import re
-from urllib.parse import unquote, urlparse
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +16,8 @@ from tierwatch.functions.cells import SPACE, parse_date, read_cells
 from tierwatch.functions.csv import BOM, split_fields, strip_bom
 from tierwatch.functions.evaluation import drop_null, once
 from tierwatch.functions.headers import HISTORY_HEADERS, SNAPSHOT_HEADERS, HeaderRules
-from tierwatch.levels import FIGURES
+from tierwatch.levels import FIGURES, SERIES_KEY
+from tierwatch.operators.concentration import tier_sums
 from tierwatch.sinks.tables import empty_table
 
 FILES_SCHEMA = "file_path string, modified_at timestamp, file_bytes binary"
@@ -27,41 +28,60 @@ HISTORY_NAME = r"(?U)(?:^|/){prefix}_\s*+([^/]*?)\s*+_history\.csv\z"
 HISTORY_PREFIX = "dep"
 
 
-def _as_path(uri: str) -> str:
-    """A listed file's URI in the form in which Spark gives the path of a file that it reads."""
-    parts = urlparse(uri)
-    return f"{parts.scheme}:{parts.netloc and '//'}{parts.netloc}{unquote(parts.path)}"
+def _listed_paths(found: DataFrame) -> DataFrame:
+    """Spark's own listing as a table, in the form in which it gives the path of a file. It never enters Python."""
+    spark, jvm = found.sparkSession, found.sparkSession._jvm
+    uris = jvm.scala.Predef.genericWrapArray(found._jdf.inputFiles()).toSeq()
+    listing = DataFrame(spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
+    return listing.select(_unquoted(F.regexp_replace("value", r"^(\w+):///", "$1:/")).alias("file_path"))
 
 
-def scan_files(spark: SparkSession, *patterns: str) -> DataFrame:
-    """The files that match a glob or lie at any depth of a folder, with full paths. None gives an empty table."""
+def _unquoted(uri: Column | str) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def scan_files(
+    spark: SparkSession, *patterns: str, codes: Sequence[str] | None = None, prefix: str = HISTORY_PREFIX
+) -> DataFrame:
+    """The files that match a glob or lie at any depth of a folder, with full paths. None gives an empty table.
+
+    With ``codes``, the history files of other securities are left out by name, and never opened.
+    """
     present = [pattern for pattern in patterns if storage.matches_any(spark, pattern)]
     if not present:
         return empty_table(spark, FILES_SCHEMA)
     found = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+    listed = _listed_paths(found)
+    if codes is not None:
+        found = found.where(file_code(prefix, _unquoted("_metadata.file_name")).isin("", *codes))
+        listed = listed.where(file_code(prefix).isin("", *codes))
     files = found.selectExpr("path AS file_path", "modificationTime AS modified_at", "content AS file_bytes")
     # Spark lists files of no bytes but gives no rows for them, and an empty newest snapshot must be noticed.
-    listed = pa.table({"file_path": pa.array(map(_as_path, found.inputFiles()), pa.string())})
-    hollow = spark.createDataFrame(listed).join(files, "file_path", "left_anti")
-    return files.unionByName(hollow, allowMissingColumns=True)
+    return files.unionByName(listed.join(files, "file_path", "left_anti"), allowMissingColumns=True)
 
 
-def scan_folder(spark: SparkSession, root: str) -> DataFrame:
+def scan_folder(spark: SparkSession, root: str, codes: Sequence[str] | None = None) -> DataFrame:
     """``scan_files`` with paths relative to ``root``, whose first segment names a desk."""
-    prefix = storage.qualified(spark, root).rstrip("/") + "/"
-    return scan_files(spark, root).withColumn("file_path", F.substr("file_path", F.lit(len(prefix) + 1)))
+    start = F.lit(len(storage.qualified(spark, root).rstrip("/")) + 2)
+    return scan_files(spark, root, codes=codes).withColumn("file_path", F.substr("file_path", start))
+
+
+def file_desk() -> Column:
+    """The desk of a file: the first segment of its relative path."""
+    return F.substring_index("file_path", "/", 1).alias("desk")
 
 
 def _file_date() -> Column:
     return parse_date(f"regexp_extract(file_path, r'{SNAPSHOT_NAME}', 1)")
 
 
-def _file_code(prefix: str) -> Column:
-    return F.regexp_extract("file_path", HISTORY_NAME.format(prefix=re.escape(prefix)), 1)
+def file_code(prefix: str = HISTORY_PREFIX, path: Column | str = "file_path") -> Column:
+    """The code in the name of a history file; empty for any other file."""
+    return F.regexp_extract(path, HISTORY_NAME.format(prefix=re.escape(prefix)), 1)
 
 
 def _kind(history_prefix: str) -> Column:
-    named = F.when(_file_date().isNotNull(), "snapshot").when(_file_code(history_prefix) != "", "history")
+    named = F.when(_file_date().isNotNull(), "snapshot").when(file_code(history_prefix) != "", "history")
     return named.otherwise("other")
 
 
@@ -75,9 +95,8 @@ def snapshot_catalog(files: DataFrame) -> DataFrame:
 
     ``recency`` numbers a desk's dates from 1, newest first.
     """
-    desk = F.substring_index("file_path", "/", 1)
     return (
-        files.select("file_path", desk.alias("desk"), once(_file_date()).alias("file_date"))
+        files.select("file_path", file_desk(), once(_file_date()).alias("file_date"))
         .dropna()
         .groupBy("desk", "file_date")
         .agg(F.max("file_path").alias("file_path"), F.count("*").alias("copies"))
@@ -145,17 +164,20 @@ def rejected_files(classified: DataFrame) -> DataFrame:
     return unreadable.selectExpr("file_path", "kind", "status AS reason")
 
 
-def _text_cells(classified: DataFrame, kind: str, rules: HeaderRules) -> DataFrame:
-    """A row of text cells for each non-empty line under a header. The header is ``line_no`` 1."""
-    readable = classified.where((F.col("kind") == kind) & (F.col("status") == "ok"))
-    carried = readable.drop("kind", "status", "encoding", "text").columns
-    lines = F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n")
+def _text_cells(classified: DataFrame, kind: str, rules: HeaderRules, keep_files: bool = False) -> DataFrame:
+    """A row of text cells for each non-empty line under a header. The header is ``line_no`` 1.
+
+    With ``keep_files``, every file of the kind, readable or not, also gives a row of null cells for its header.
+    """
+    files = classified.where(F.col("kind") == kind)
+    carried = files.drop("kind", "encoding", "text").columns
+    lines = F.split(F.replace(F.expr("IF(status = 'ok', text, '')"), F.lit("\r\n"), F.lit("\n")), "\n")
     return (
-        readable.withColumn("headers", split_fields(F.substring_index("text", "\n", 1)))
+        files.withColumn("headers", split_fields(F.substring_index("text", "\n", 1)))
         .withColumn("layout", rules.positions("headers"))
         .select(*carried, "layout", F.posexplode(lines).alias("index", "line"))
-        .where("index > 0 AND line <> ''")
-        .withColumn("fields", split_fields(F.col("line")))
+        .where(f"IF(index = 0, {keep_files}, line <> '')")
+        .withColumn("fields", F.when(F.col("index") > 0, split_fields(F.col("line"))))
         .select(
             *carried,
             (F.col("index") + 1).alias("line_no"),
@@ -164,8 +186,13 @@ def _text_cells(classified: DataFrame, kind: str, rules: HeaderRules) -> DataFra
     )
 
 
-def _snapshot_cells(classified: DataFrame) -> DataFrame:
-    return _text_cells(classified.withColumn("file_date", _file_date()), "snapshot", SNAPSHOT_HEADERS)
+def _snapshot_cells(classified: DataFrame, keep_files: bool = False) -> DataFrame:
+    return _text_cells(classified.withColumn("file_date", _file_date()), "snapshot", SNAPSHOT_HEADERS, keep_files)
+
+
+def _as_snapshot_rows(lines: DataFrame) -> DataFrame:
+    rows = lines.withColumns({"row_id": F.col("line_no").cast("bigint"), "data_date": F.col("file_date")})
+    return read_cells(rows, "level_no", *FIGURES)
 
 
 def snapshot_file_rows(classified: DataFrame) -> DataFrame:
@@ -175,9 +202,16 @@ def snapshot_file_rows(classified: DataFrame) -> DataFrame:
 
 def coded_snapshot_rows(classified: DataFrame) -> DataFrame:
     """The lines that have a code, as typed snapshot rows: dated by their file, and ordered by their line."""
-    coded = drop_null(read_cells(_snapshot_cells(classified), "stock_id"), ["stock_id"])
-    rows = coded.withColumns({"row_id": F.col("line_no").cast("bigint"), "data_date": F.col("file_date")})
-    return read_cells(rows, "level_no", *FIGURES)
+    return _as_snapshot_rows(drop_null(read_cells(_snapshot_cells(classified), "stock_id"), ["stock_id"]))
+
+
+def file_tier_sums(files: DataFrame) -> DataFrame:
+    """The ``tier_sums`` of each snapshot file, which is reduced where it is read, so its content is never shuffled.
+
+    Every file, readable or not, also has exactly one row without a code, which tells its ``status``.
+    """
+    lines = read_cells(_snapshot_cells(classify_files(of_kind(files, "snapshot")), keep_files=True), "stock_id")
+    return tier_sums(_as_snapshot_rows(lines), keys=["file_path", "modified_at", "status", *SERIES_KEY])
 
 
 def history_file_rows(classified: DataFrame, prefix: str = HISTORY_PREFIX) -> DataFrame:
@@ -185,7 +219,7 @@ def history_file_rows(classified: DataFrame, prefix: str = HISTORY_PREFIX) -> Da
 
     The code comes from the file's name, because spreadsheets strip leading zeros from the one inside.
     """
-    cells = _text_cells(classified.withColumn("file_code", _file_code(prefix)), "history", HISTORY_HEADERS)
+    cells = _text_cells(classified.withColumn("file_code", file_code(prefix)), "history", HISTORY_HEADERS)
     keyed = cells.withColumns({"stock_id": F.col("file_code"), "data_date": parse_date("data_date")})
     dated = drop_null(keyed.drop("file_code"), ["data_date"])
     return read_cells(dated, "level_label", "seq_no", *FIGURES)

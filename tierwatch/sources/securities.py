@@ -4,16 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwatch.functions.cells import read_cells
-from tierwatch.functions.csv import split_fields
+from tierwatch.functions.csv import split_fields, strip_bom
+from tierwatch.functions.headers import LIST_HEADERS
+from tierwatch.operators.joins import broadcast_if_small
 from tierwatch.sources.lines import scan_lines
+from tierwatch.storage import materialize
 
 
 def scan_securities(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file headed ``stock_id,stock_name`` as a lookup with one name per code."""
-    lines = scan_lines(spark, path).where("line_id > 0")
-    split = lines.select("line_id", split_fields(F.col("line_text")).alias("fields"))
-    cells = ["get(fields, 0) AS stock_id", "nullif(get(fields, 1), '') AS stock_name"]
-    return latest_names(split.selectExpr("line_id", *cells))
+    """A CSV list as a lookup with one name per code. Raises ``ValueError`` unless its header names both columns."""
+    lines = scan_lines(spark, path).withColumn("fields", split_fields(strip_bom("line_text")))
+    headers = lines.where("line_id = 0").select("file_path", "line_text", LIST_HEADERS.positions("fields").alias("layout"))
+    headers = materialize(headers)
+    worst = headers.withColumn("complete", LIST_HEADERS.complete("layout")).orderBy("complete").first()
+    if not (worst and worst.complete):
+        raise ValueError(f"{path} needs the columns stock_id and stock_name, and has {worst and worst.line_text!r}")
+    cells = ["get(fields, layout.stock_id) AS stock_id", "nullif(get(fields, layout.stock_name), '') AS stock_name"]
+    rows = lines.where("line_id > 0").join(broadcast_if_small(headers.drop("line_text")), "file_path")
+    return latest_names(rows.selectExpr("struct(file_path, line_id) AS line_id", *cells))
 
 
 def _coded(rows: DataFrame) -> DataFrame:

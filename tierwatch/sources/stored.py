@@ -2,27 +2,29 @@
 
 import logging
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwatch.levels import FIGURES, HISTORY_COLUMNS, SNAPSHOT_KEY
-from tierwatch.operators.cleaning import typed_history
-from tierwatch.operators.ranking import number_rows
+from tierwatch.operators.cleaning import select_securities, typed_history
 from tierwatch.operators.snapshots import Snapshots, TextSnapshots
 from tierwatch.sinks.stores import history_store, snapshot_store
 from tierwatch.sinks.tables import write_table
 from tierwatch.sources import files
-from tierwatch.storage import materialize
 
 log = logging.getLogger(__name__)
 
 
+class UnreadableSnapshot(ValueError):
+    """The file of a date that was asked for by name cannot be loaded."""
+
+
 def screen_files(found: DataFrame, quarantine_path: str | None = None, prefix: str = files.HISTORY_PREFIX) -> DataFrame:
-    """``classify_files``, decoded once, with the rejected files counted in the log or listed in a table."""
-    classified = materialize(files.classify_files(found, prefix))
+    """``classify_files``, with the rejected files counted in the log or listed in a table."""
+    classified = files.classify_files(found, prefix)
     rejected = files.rejected_files(classified)
     if quarantine_path:
         write_table(rejected, quarantine_path)
@@ -31,13 +33,11 @@ def screen_files(found: DataFrame, quarantine_path: str | None = None, prefix: s
     return classified
 
 
-def history_in_files(found: DataFrame, prefix: str = files.HISTORY_PREFIX) -> DataFrame:
-    """The history files' lines as typed history rows. ``row_id`` grows with the file's time, its path and the line."""
-    classified = screen_files(files.of_kind(found, "history", prefix), prefix=prefix)
-    order = ["modified_at", "file_path"]
-    numbered = classified.join(number_rows(classified.select(*order), order, name="file_no"), order)
-    lines = files.history_file_rows(numbered, prefix)
-    return lines.selectExpr("shiftleft(file_no, 31) + line_no AS row_id", *HISTORY_COLUMNS)
+def history_in_files(found: DataFrame, prefix: str = files.HISTORY_PREFIX, quarantine_path: str | None = None) -> DataFrame:
+    """The history files' lines as typed history rows. ``row_id`` is the file's time, its path and the line."""
+    classified = screen_files(files.of_kind(found, "history", prefix), quarantine_path, prefix)
+    lines = files.history_file_rows(classified, prefix)
+    return lines.selectExpr("struct(modified_at, file_path, line_no) AS row_id", *HISTORY_COLUMNS)
 
 
 class SnapshotFiles:
@@ -52,12 +52,17 @@ class SnapshotFiles:
         """The dates that have a file, readable or not, so that an older file never stands in for a broken one."""
         return sorted(self._paths)
 
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The typed rows of the given dates, or of all. Other files are not opened."""
+    def read(self, dates: Iterable[date] | None = None, codes: Sequence[str] | None = None) -> DataFrame:
+        """The typed rows of the given dates and securities, or of all. The files of other dates are not opened.
+
+        A broken file raises ``UnreadableSnapshot`` if its date is among ``dates``, and is else skipped with a warning.
+        """
         wanted = self._paths.keys() if dates is None else self._paths.keys() & set(dates)
-        exact_globs = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._paths[day]) for day in wanted]
-        lines = files.coded_snapshot_rows(screen_files(files.scan_files(self._spark, *exact_globs)))
-        return lines.select("row_id", *SNAPSHOT_KEY, *FIGURES)
+        found = files.scan_files(self._spark, *(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._paths[day]) for day in wanted))
+        classified = screen_files(found) if dates is None else files.classify_files(found)
+        if dates is not None and (broken := files.rejected_files(classified).collect()):
+            raise UnreadableSnapshot("; ".join(f"{file.file_path} cannot be read ({file.reason})" for file in broken))
+        return select_securities(files.coded_snapshot_rows(classified).select("row_id", *SNAPSHOT_KEY, *FIGURES), codes)
 
 
 def scan_snapshots(spark: SparkSession, pattern: str) -> Snapshots:
@@ -68,14 +73,17 @@ def scan_snapshots(spark: SparkSession, pattern: str) -> Snapshots:
     return TextSnapshots(spark.read.parquet(pattern)) if pattern.endswith(".parquet") else SnapshotFiles(spark, pattern)
 
 
-def scan_history(spark: SparkSession, pattern: str, prefix: str = files.HISTORY_PREFIX) -> DataFrame:
+def scan_history(
+    spark: SparkSession, pattern: str, prefix: str = files.HISTORY_PREFIX, codes: Sequence[str] | None = None
+) -> DataFrame:
     """Typed history rows from a store, from ``*.parquet`` of text, or from ``<prefix>_<code>_history.csv`` files.
 
-    Nothing at ``pattern`` gives no rows.
+    With ``codes`` only those securities are read, and the files of others are not opened. Nothing at ``pattern``
+    gives no rows.
     """
     store = history_store(spark, pattern)
     if store.dates():
-        return store.read().selectExpr("0L AS row_id", *HISTORY_COLUMNS)
+        return store.read(codes=codes).selectExpr("0L AS row_id", *HISTORY_COLUMNS)
     if pattern.endswith(".parquet"):
-        return typed_history(spark.read.parquet(pattern))
-    return history_in_files(files.scan_files(spark, pattern), prefix)
+        return typed_history(spark.read.parquet(pattern), codes)
+    return history_in_files(files.scan_files(spark, pattern, codes=codes, prefix=prefix), prefix)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwatch.levels import SERIES_KEY
-from tierwatch.operators.cleaning import drop_keyless, typed_history
+from tierwatch.operators.cleaning import Codes, drop_keyless, typed_history
 from tierwatch.operators.concentration import Market, text_tier_sums
 from tierwatch.operators.distribution import distributions
 from tierwatch.operators.snapshots import Snapshots, TextSnapshots
@@ -72,9 +72,9 @@ class Tables:
         """The snapshots reduced to one row of counts by level per security and date."""
         return distributions(self.snapshots().read())
 
-    def history(self) -> DataFrame:
+    def history(self, codes: Codes | None = None) -> DataFrame:
         """Typed history rows. Columns are bound by their headers, so a missing one is an error and not all nulls."""
-        return typed_history(self.spark.read.parquet(self._path("history_rows")))
+        return typed_history(self.spark.read.parquet(self._path("history_rows")), codes)
 
     def feed(self) -> Feed:
         """The landed downloads of the market-wide feed."""

@@ -11,7 +11,7 @@ from tierwatch.functions.cells import clean_text
 from tierwatch.functions.dates import on_dates, utc_day
 from tierwatch.operators.monitoring import fetch_health, page_freshness, request_fulfilment
 from tierwatch.sinks.dated import DatedTable
-from tierwatch.sinks.tables import write_table
+from tierwatch.sinks.partitioned import BucketedTable
 from tierwatch.sources.pages import PAGE_COLUMNS, page_yields
 from tierwatch.streaming.runner import StreamRun
 
@@ -19,6 +19,7 @@ _YIELD_SCHEMA = "day date, page_id bigint, stock_id string, fetched_at timestamp
 HEALTH_SCHEMA = (
     "fetch_day date, fetch_hour int, page_count bigint, failed_pages bigint, rows_extracted bigint, securities bigint"
 )
+_FRESHNESS_SCHEMA = "stock_id string, newest_asked date, newest_received date, last_fetch_failed boolean"
 
 _REQUEST_COLUMNS = ["day", "request_id", "requested_at", "stock_id", "wanted_date"]
 _REQUEST_SCHEMA = "day date, request_id bigint, requested_at timestamp, stock_id string, wanted_date date"
@@ -46,13 +47,17 @@ def stream_fetch_health(pages: DataFrame, table: DatedTable, run: StreamRun) ->
     return run.start(page_yields(pages).withColumn("day", utc_day("fetched_at")), count)
 
 
-def stream_page_freshness(pages: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
-    """Keep ``page_freshness`` as a table while pages land.
+def freshness_table(spark: SparkSession, path: str, buckets: int = BucketedTable.buckets) -> BucketedTable:
+    """The table that ``stream_page_freshness`` keeps."""
+    return BucketedTable(spark, path, _FRESHNESS_SCHEMA, buckets)
+
+
+def stream_page_freshness(pages: DataFrame, table: BucketedTable, run: StreamRun) -> StreamingQuery:
+    """Keep ``page_freshness`` as a table while pages land. A batch rewrites only the buckets of its securities.
 
     Repeats and late pages cannot spoil a maximum, so Spark's own state is enough: one row per security.
     """
-    freshness = page_freshness(page_yields(pages))
-    return run.start(freshness, lambda securities, _: write_table(securities, table_path), mode="complete")
+    return run.start(page_freshness(page_yields(pages)), lambda changed, _: table.upsert(changed), mode="update")
 
 
 def fulfilment_table(spark: SparkSession, path: str) -> DatedTable:

@@ -1,6 +1,6 @@
 """Streams of fetched pages and of scraped rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,11 +11,20 @@ from tierwatch.operators.history import newest_page_rows
 from tierwatch.operators.joins import salted_join
 from tierwatch.plans.history import apply_changes, pending_changes
 from tierwatch.sinks.dated import DatedTable
+from tierwatch.sinks.partitioned import BucketedTable
 from tierwatch.sinks.tables import write_table
 from tierwatch.sources.pages import empty_pages, page_rows
 from tierwatch.storage import materialize
 from tierwatch.streaming.runner import StreamRun
 
+_OBSERVATION_SCHEMA = (
+    "stock_id string, data_date date, level_label string, holders bigint, pct decimal(7,2), lower_bound bigint"
+)
+_PROFILE_SCHEMA = (
+    "stock_id string, data_date date, pct_100 double, pct_400 double, pct_1000 double, "
+    "holder_pct_100 double, holder_pct_400 double, holder_pct_1000 double, total_holders bigint"
+)
+
 
 def stream_history(pages: DataFrame, store: DatedTable, empty_pages_path: str, run: StreamRun) -> StreamingQuery:
     """Upsert the rows of landing pages into the history store, and record the pages that yield nothing."""
@@ -39,19 +48,25 @@ def _still_relevant(observations: DataFrame) -> DataFrame:
     return dated.where("newest IS NULL OR data_date >= newest").drop("newest")
 
 
-def stream_latest_profile(history_rows: DataFrame, table_path: str, run: StreamRun) -> StreamingQuery:
+def latest_profile_table(spark: SparkSession, path: str, buckets: int = BucketedTable.buckets) -> BucketedTable:
+    """The table that ``stream_latest_profile`` keeps."""
+    return BucketedTable(spark, path, _PROFILE_SCHEMA, buckets)
+
+
+def stream_latest_profile(history_rows: DataFrame, table: BucketedTable, run: StreamRun) -> StreamingQuery:
     """Keep a table with each security's newest profile while text history rows land.
 
     Repeats must count once however far apart they come, yet the state holds about one date per security
-    rather than every row seen. It alternates between two folders, so a replayed batch finds its input intact.
+    rather than every row seen. A batch reads and writes only the buckets of its own securities, and adding it
+    to the state twice changes nothing.
     """
+    state = BucketedTable(table.spark, f"{run.folder}/state", _OBSERVATION_SCHEMA, table.buckets)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, _: int) -> None:
         seen = materialize(profile.dedupe_observations(typed_history(batch)))
-        if batch_id > 0:
-            earlier = batch.sparkSession.read.schema(seen.schema).parquet(f"{run.folder}/state_{(batch_id - 1) % 2}")
-            seen = seen.unionByName(earlier)
-        state = write_table(_still_relevant(seen).distinct(), f"{run.folder}/state_{batch_id % 2}")
-        write_table(profile.as_doubles(profile.repair_profile(profile.reported_concentration(state))), table_path)
+        touched = state.buckets_of(seen)
+        state.finish_rewrite()
+        state.rewrite(_still_relevant(seen.unionByName(state.read(touched))).distinct())
+        table.replace(profile.as_doubles(profile.repair_profile(profile.reported_concentration(state.read(touched)))))
 
     return run.start(history_rows, update)

@@ -11,7 +11,7 @@ from tierwatch.operators.concentration import SUMS_SCHEMA, Market, merge_tier_su
 from tierwatch.operators.ingest import ACCEPTED_SCHEMA, feed_snapshots
 from tierwatch.operators.signals import change_alerts
 from tierwatch.plans.reports import publish_change_report
-from tierwatch.plans.snapshots import sift_feed
+from tierwatch.plans.snapshots import sifted_feed
 from tierwatch.sinks.dated import DatedTable
 from tierwatch.sinks.stores import snapshot_store
 from tierwatch.sources.feed import Feed
@@ -43,11 +43,11 @@ def stream_change_report(
     displaced = snapshot_store(store.spark, f"{run.folder}/displaced")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        accepted = sift_feed(Feed(feed.downloads, batch), f"{quarantine_path}/batch_id={batch_id}")
-        touched = set(distinct_dates(accepted))
-        if restated := touched.intersection(store.dates()).difference(lines.dates()):
-            displaced.replace(store.read(restated))
-        lines.replace_batch(accepted, batch_id)
+        with sifted_feed(Feed(feed.downloads, batch), f"{quarantine_path}/batch_id={batch_id}") as accepted:
+            touched = set(distinct_dates(accepted))
+            if restated := touched.intersection(store.dates()).difference(lines.dates()):
+                displaced.replace(store.read(restated))
+            lines.replace_batch(accepted, batch_id)
         if vacant := store.replace_dates(feed_snapshots(lines.read(touched)), touched):
             store.replace(displaced.read(vacant))
         publish_change_report(store, securities, report_path)
