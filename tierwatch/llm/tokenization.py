@@ -17,9 +17,10 @@ from tierwatch.llm.lattice import UNKNOWN, Lattice
 from tierwatch.llm.piece_model import SPACE_MARK, Kind, PieceModel
 from tierwatch.llm.ragged import Ragged, offsets_of, ranges
 
-# The more text is encoded at once, the more of it repeats. Its different stretches are matched in smaller lots.
-_BATCH_BYTES = 16 << 20
-_LATTICE_BYTES = 96 << 10
+# So much text is encoded at once. Its new stretches are matched in smaller lots, and remembered for later batches.
+_BATCH_BYTES = 4 << 20
+_LATTICE_BYTES = 64 << 10
+_REMEMBERED_BYTES = 12 << 20
 _UNKNOWN_TEXT = " ⁇ "
 
 
@@ -32,16 +33,20 @@ class Codec:
 
     def __init__(self, model: PieceModel):
         self._model = model
+        self._forget()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        cut = [self._stretches(texts[chunk]) for chunk in chunks(texts)]
-        numbered = pa.chunked_array([stretches for stretches, _ in cut]).dictionary_encode().combine_chunks()
-        different, numbers = numbered.dictionary.cast(pa.string()), numbered.indices.to_numpy()
-        lots = [self._match(different[lot]) for lot in chunks(different, _LATTICE_BYTES)]
-        known, encoded = Ragged.of_lists(pa.chunked_array(lots, pa.list_(pa.int32())).combine_chunks()), []
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        cut, seen = [self._stretches(texts[chunk]) for chunk in chunks(texts)], len(self._known)
+        numbered = pa.concat_arrays([self._known, *(stretches for stretches, _ in cut)]).dictionary_encode()
+        new, numbers = numbered.dictionary[seen:].cast(pa.string()), numbered.indices.to_numpy()[seen:]
+        matched = [self._match(new[lot]) for lot in chunks(new, _LATTICE_BYTES)]
+        self._known, self._known_ids = numbered.dictionary, pa.concat_arrays([self._known_ids, *matched])
+        known_ids, encoded = Ragged.of_lists(self._known_ids), []
         for stretches, firsts in cut:
-            ids, numbers = known.take(numbers[: len(stretches)]), numbers[len(stretches) :]
+            ids, numbers = known_ids.take(numbers[: len(stretches)]), numbers[len(stretches) :]
             encoded.append(Ragged(ids.values, ids.offsets[firsts]).to_lists())
         return pa.concat_arrays(encoded)
 
@@ -57,6 +62,9 @@ class Codec:
         joined = Ragged(surfaces.values, surfaces.offsets[ids.offsets]).to_binary()
         return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
 
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
     def _stretches(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The prepared texts cut into stretches that no piece crosses, and the first stretch of each text."""
         if self._model.squeezes_spaces:
