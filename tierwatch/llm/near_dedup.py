@@ -9,7 +9,8 @@ Only connectivity matters, so no step lists the pairs of a bucket:
    copies at a cost in proportion to its size.
 4. A table's bucket that still holds several components is open. Open buckets are pooled by their largest
    component, and everything outside that component is compared with the whole pool, in tiles of bounded size.
-   A tile returns one link for each merge. So no candidate is passed over unless it is connected already.
+   A tile returns one link for each merge. So a candidate is passed over only if it is connected already,
+   or an exact bound rules it out.
 """
 
 from collections.abc import Iterator
@@ -89,12 +90,31 @@ def _pools(candidates: DataFrame, components: DataFrame) -> DataFrame:
     return materialize(pooled.select("anchor", "id", "label", (F.col("n") + _ROW_COST).alias("cost")).distinct())
 
 
+def _without_loners(pools: DataFrame, candidates: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
+    """Leave out the members of large pools who have too many shingles to themselves to be linked with anyone there.
+
+    Texts that merely share a passage can fill a bucket. This finds them by counting, before any pair is compared.
+    """
+    large = materialize(pools.groupBy("anchor").agg((F.sum("cost") > tile_shingles).alias("large")).where("large"))
+    if not large.count():
+        return pools
+    marked = materialize(lookup_join(pools, large, "anchor", ["id"], "left"))
+    shingles = candidates.join(marked.where("large"), "id", "left_semi").selectExpr("id", "n", "explode(shingles) AS s")
+    holders = shingles.groupBy("s").agg(F.min("id").alias("id"), F.min("n").alias("n"), F.count("*").alias("holders"))
+    reach = F.col("n") - F.col("count")
+    counted = holders.where("holders = 1").groupBy("id", "n").count()
+    hopeless = counted.where(~_is_linked(reach, F.col("n"), reach, threshold))
+    loners = hopeless.selectExpr("id", f"n + {_ROW_COST} AS cost", "true AS large")
+    return materialize(marked.join(loners, ["id", "cost", "large"], "left_anti").drop("large"))
+
+
 def _tiles(pools: DataFrame, candidates: DataFrame, tile_shingles: int) -> DataFrame:
     """Lay a grid over each pool. Its rows divide the members outside the anchor, its columns all members."""
     height = F.expr(f"ceil(sum(IF(label = anchor, 0, cost)) / {tile_shingles}) AS height")
     width = F.expr(f"ceil(sum(cost) / {tile_shingles}) AS width")
-    sized = with_group_stats(pools, "anchor", "id", height, width).join(candidates.select("id", "shingles"), "id")
+    sized = with_group_stats(pools, "anchor", "id", height, width).where("height > 0")
     placed = sized.selectExpr("*", "pmod(xxhash64(id), height) AS own_y", "pmod(xxhash64(id), width) AS own_x")
+    placed = placed.join(candidates.select("id", "shingles"), "id")
     down = "transform(sequence(0L, height - 1), y -> named_struct('y', y, 'x', own_x))"
     across = "transform(sequence(0L, width - 1), x -> named_struct('y', own_y, 'x', x))"
     spread = placed.selectExpr("*", f"inline(IF(label = anchor, {down}, array_union({down}, {across})))")
@@ -171,7 +191,8 @@ def near_duplicates(
     sketches = _sketches(texts, shingle_words, banding)
     candidates = _candidates(texts, sketches, shingle_words)
     stars = _components(_star_links(candidates, ratio))
-    tiles = _tiles(_pools(candidates, stars), candidates, tile_shingles).groupBy("anchor", "y", "x")
+    pools = _without_loners(_pools(candidates, stars), candidates, ratio, tile_shingles)
+    tiles = _tiles(pools, candidates, tile_shingles).groupBy("anchor", "y", "x")
     further = tiles.applyInArrow(lambda tile: _tile_links(tile, ratio), "high bigint, low bigint")
     components = _components(stars.toDF("high", "low").union(further)).toDF("twin", "root")
     component = F.expr("IF(n = 0 OR id IS NULL, id, coalesce(root, twin))")
