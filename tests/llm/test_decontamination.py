@@ -19,18 +19,19 @@ from tierwatch.llm.decontamination import (
     weighted_shingles,
 )
 from tierwatch.llm.simhash import HammingIndex
-from tierwatch.llm.words import Words, folded
+from tierwatch.llm.words import Words
 
 ITEMS = "item_id bigint, text string"
 
 
 def shingles_of(content: str) -> list[tuple[int, int]]:
-    shingles, weights = weighted_shingles(Words.of(folded(pa.array([content]))), Matching.shingle_words)
+    shingles, weights = weighted_shingles(Words.alphanumeric(pa.array([content])), Matching.shingle_words)
     return list(zip(shingles.values.tolist(), weights.tolist()))
 
 
 def fingerprint(shingles: list[tuple[int, int]]) -> np.ndarray:
-    return sum(weight * (np.array([shingle >> bit & 1 for bit in range(64)]) * 2 - 1) for shingle, weight in shingles) > 0
+    votes = [[weight if shingle >> bit & 1 else -weight for bit in range(64)] for shingle, weight in shingles]
+    return np.sum(votes, axis=0) > 0
 
 
 def best_window(document: list, item: list) -> float:
@@ -57,10 +58,10 @@ def test_the_sample_is_flagged_where_it_holds_an_item(spark, sample):
 
 
 def test_skipping_windows_changes_no_match():
-    generator, items, texts = random.Random(0), [prose(size, size) for size in (8, 14, 14 + 1, 30, 55)], []
+    generator, items, texts = random.Random(0), [prose(size, size) for size in (8, 14, 15, 30, 55)], []
     for number in range(120):
         words = generator.choice(items)[generator.choice([0, 0, 3]) :]
-        words = [generator.choice(["x", "", f"{word} y"]) if generator.random() < number / 600 else word for word in words]
+        words = [generator.choice(["x", "", f"{w} y"]) if generator.random() < number / 600 else w for w in words]
         texts.append(" ".join([text(-number, number % 3 * 9), *words, text(-number - 999, number % 2 * 9)]))
     index = BenchmarkIndex(list("01234"), pa.array(map(" ".join, items)), Matching())
     found = {(row, int(match[0])): match[3] for row, own in enumerate(index.matches(pa.array(texts))) for match in own}
@@ -78,15 +79,20 @@ def test_odd_rows_and_where_matches_lie(spark, shard_bytes):
     first, second = text("first", 20, "bb"), text("second", 33)
     benchmark = frame(spark, ITEMS, [(1, first), (1, first), (2, second), (3, None), (4, ""), (5, "too short")])
     shouted = ",\n".join(first.upper().split())
-    texts = [None, "", "too short", f"İ字 “{shouted}” {first}", f"{text('long', 100_000)} {second}. {first}", text("clean")]
+    texts = [None, "", "too short", f"İ字 “{shouted}” {first}", f"{text(1, 100_000)} {second}. {first}", text(2)]
     docs = documents(spark, [(None, content) for content in texts])
     found = tuples(find_contamination(docs, benchmark, shard_bytes=shard_bytes), "text", "matches")
-    quoted = {content: [(m.item_id, content[m.start : m.end], m.similarity) for m in own] for content, own in found if own}
+    quoted = {whole: [(m.item_id, whole[m.start : m.end], m.similarity) for m in own] for whole, own in found if own}
     assert quoted == {texts[3]: [("1", shouted, 1)], texts[4]: [("1", first, 1), ("2", second, 1)]}
     kept = drop_contaminated(docs, benchmark)
     assert kept.dtypes == docs.dtypes and tuples(kept, "matches") == [("mine",)] * 4
 
 
+def test_an_item_is_found_in_text_without_spaces():
+    index = BenchmarkIndex(["1"], pa.array(["下列哪一個數字是質數"]), Matching())
+    assert index.matches(pa.array(["他問我ABC下列哪一個數字是質數之後就走了"])) == [[("1", 6, 16, 1, 0)]]
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, text(1))] * 2), frame(spark, ITEMS, [])).count() == 2
     assert drop_contaminated(documents(spark, []), frame(spark, ITEMS, [(None, text(1))])).isEmpty()

@@ -8,7 +8,7 @@ import pyarrow as pa
 from hypothesis import strategies as st
 
 from tierwatch.llm.batches import chunks
-from tierwatch.llm.words import Words, folded
+from tierwatch.llm.words import Words
 
 PIECES = ["a", "B", "É", "é", " ", "\t", "\n", "\x0b", "\xa0", "\0", "字", "abcdefgh", "😀"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=6)
@@ -27,10 +27,10 @@ def test_shingles_have_equal_hashes_exactly_if_they_have_equal_words(texts, widt
 
 
 def test_folding_drops_case_and_punctuation_but_no_letter():
-    text = "“Ünï”—ça\xa0VA? a_b 12,5 。字ア\u3000«Ωx»…"
-    words = Words.of(folded(pa.array([text])))
+    text = "“Ünï”—ça\xa0VA? a_b 12,5 。x字アy\u3000«Ωx»…"
+    words = Words.alphanumeric(pa.array([text]))
     found = [words.text.values[at : at + size].tobytes().decode() for at, size in zip(words.starts, words.lengths)]
-    assert found == re.findall(r"[^\W_]+", text.lower())
+    assert found == re.findall(r"[字ア]|[^\W_字ア]+", text.lower())
 
 
 def test_chunks_cover_all_values_and_stay_small_but_for_a_long_value():

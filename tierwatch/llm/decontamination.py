@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tierwatch.llm.batches import annotate, free_name, text_of
 from tierwatch.llm.ragged import Ragged, offsets_of, ranges
 from tierwatch.llm.simhash import BITS, HammingIndex, RunningVotes
-from tierwatch.llm.words import HashSieve, Words, code_points, folded
+from tierwatch.llm.words import HashSieve, Words, code_points
 from tierwatch.storage import materialize
 
 # A benchmark is searched for in shards of about this much text, each of which makes an index of some 100 MB.
@@ -74,7 +74,7 @@ class BenchmarkIndex:
     """The shingles of some items, and their fingerprints by number of shingles."""
 
     def __init__(self, ids: list[str], texts: pa.Array, matching: Matching):
-        words = Words.of(folded(texts))
+        words = Words.alphanumeric(texts)
         self._ids, self._matching = ids, matching
         self._shingles, weights = weighted_shingles(words, matching.shingle_words)
         self._weights, self._known = Ragged(weights, self._shingles.offsets), HashSieve(self._shingles.values)
@@ -88,7 +88,7 @@ class BenchmarkIndex:
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the best window of each item in it: item id, start, end, similarity and Hamming distance."""
-        words = Words.of(folded(texts))
+        words = Words.alphanumeric(texts)
         shingles, weights = weighted_shingles(words, self._matching.shingle_words)
         owners, best = shingles.owners, {}
         for start, end, item, distance in self._candidates(shingles, weights):
@@ -125,7 +125,8 @@ class BenchmarkIndex:
             votes = RunningVotes(shingles.values[needed], weights[needed])
             for size, (items, index) in self._by_size.items():
                 lengths = np.minimum(size, text_ends[starts] - starts)
-                tried = np.flatnonzero(((lengths == size) | opens_text) & (balance[starts + lengths] >= balance[starts]))
+                is_window = (lengths == size) | opens_text
+                tried = np.flatnonzero(is_window & (balance[starts + lengths] >= balance[starts]))
                 fingerprints = votes.fingerprints(places[tried], places[tried] + lengths[tried])
                 window, item, distance = index.within_radius(fingerprints)
                 first, length = starts[tried[window]], lengths[tried[window]]

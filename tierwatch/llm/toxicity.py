@@ -18,7 +18,7 @@ from tierwatch.llm.batches import annotate, chunks, count_features, text_of
 from tierwatch.llm.blockmax import BlockMaxIndex
 from tierwatch.llm.grouping import bounded_sample
 from tierwatch.llm.ragged import Ragged
-from tierwatch.llm.words import HashSieve, Words, folded, mix
+from tierwatch.llm.words import HashSieve, Words, mix
 from tierwatch.storage import materialize
 
 _STEM_BYTES = (5, 7)
@@ -33,7 +33,7 @@ _EVIDENCE = "array<struct<example_id: bigint, toxic: boolean, cosine: double>>"
 
 def _terms(texts: pa.Array) -> Ragged:
     """The hashes of each word and of its stems. A word too short for a stem has 0 in that place."""
-    words = Words.of(folded(texts))
+    words = Words.alphanumeric(texts)
     stems = [mix(words.heads(width)) * (words.lengths >= width) for width in _STEM_BYTES]
     return Ragged(np.column_stack([words.hashes().values, *stems]).ravel(), words.offsets * (1 + len(stems)))
 
@@ -102,7 +102,7 @@ def _g_statistic(toxic_with: Column, clean_with: Column, toxic: Column, clean: C
 
 
 def _examples(texts: DataFrame, marks: DataFrame, max_examples: int) -> DataFrame:
-    """The labelled sample. Of texts with one label and one least shingle, as copies and most near copies have, one stays.
+    """The labelled sample. Of texts with one label and one least shingle, as most near copies have, one stays.
 
     Otherwise every word of a text that is often copied would seem to tell its label.
     """

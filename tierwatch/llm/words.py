@@ -60,10 +60,12 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, text: Ragged) -> "Words":
-        """The runs between the spaces of what ``spaced`` or ``folded`` gave."""
+    def of(cls, text: Ragged, cuts: np.ndarray | None = None) -> "Words":
+        """The runs between the spaces of what ``spaced`` gave, divided further at the distinct offsets ``cuts``."""
         inside = text.values != SPACE
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        if cuts is not None and cuts.size:
+            edges = np.sort(np.append(edges, np.tile(cuts[inside[cuts - 1] & inside[cuts]], 2)))
         starts = edges[::2].copy()
         return cls(text, starts, edges[1::2] - starts, np.searchsorted(starts, text.offsets))
 
@@ -72,6 +74,14 @@ class Words:
         """The runs of anything but ASCII white space, with A to Z in lower case."""
         return cls.of(spaced(texts, _AT_WHITE_SPACE))
 
+    @classmethod
+    def alphanumeric(cls, texts: pa.Array) -> "Words":
+        """The words of the ``folded`` texts. Chinese and Japanese have no spaces, so each character is a word."""
+        text = folded(texts)
+        # The first UTF-8 bytes of U+3000 to U+9FFF.
+        leads = np.flatnonzero(text.values - np.uint8(0xE3) <= 0xE9 - 0xE3)
+        return cls.of(text, np.union1d(leads, leads + 3))
+
     def heads(self, width: int) -> np.ndarray:
         """The first ``width`` bytes of each word, eight at most, as a number."""
         return self._read(self.starts, np.minimum(self.lengths, width))
