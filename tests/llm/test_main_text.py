@@ -11,7 +11,7 @@ from tierwatch.llm import queries
 from tierwatch.llm.main_text import extract_main_text, main_blocks
 
 LONG = [f"Paragraph {n} runs on, clause after clause, as articles do. It has a second sentence, too." for n in range(3)]
-ARTICLE = f"<h1>Title</h1><p>{LONG[0]}<p>Yes.</p><h2>More</h2><ul><li>One<li>Two</ul><p>{LONG[1]}</p><p>{LONG[2]}</p>"
+ARTICLE = f"<h1>Title</h1><p>{LONG[0]}<p>Yes.<h2 id=social>More</h2><ul><li>One<li>Two</ul><p>{LONG[1]}<p>{LONG[2]}</p>"
 EXPECTED = ["Title", LONG[0], "Yes.", "More", "One", "Two", LONG[1], LONG[2]]
 MENU = "<ul>" + "<li><a href='/x'>A section of the site, with a long name.</a></li>" * 12 + "</ul>"
 NOTICE = "We use cookies, as everyone does. By reading on, you agree."
@@ -21,7 +21,7 @@ LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{ARTICLE}</article>"
     f"<section id=comments>{COMMENTS}</section></main><aside><p>{NOTICE * 9}</aside><footer>{NOTICE}</footer>",
     "named classes": f"<body class=sidebar><div class='page has-sidebar'><div class=cookie-bar>{NOTICE * 9}</div>"
-    f"<div class=post>{ARTICLE}<div class=ad>{NOTICE}</div></div><form><p>{NOTICE}</p></form></div>",
+    f"<div class='post comments-open'>{ARTICLE}<div class=ad>{NOTICE}</div></div><form><p>{NOTICE}</p></form></div>",
     "meaningless classes": f"<div class=a>{MENU}</div><div class=b><p>{NOTICE}</div><div class=w><div class=x>{ARTICLE}"
     f"</div><div class=y>{COMMENTS}</div></div><div class=z>© A site, 2025.</div>",
     "table": f"<table><tr><td class=l>{MENU}<p>See also.<td class=m>{ARTICLE}<tr><td class=f>© A site, 2025.</table>",
@@ -37,7 +37,8 @@ def texts(page: str) -> list[str]:
 def test_the_sample_gives_the_blocks_of_its_articles(spark, sample):
     expected = []
     for page_id, url, page in read_rows(sample, "pages"):
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
+        article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1|br)>", article.replace("<b>", ""))
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((page_id, url, text, len(text)))
     assert sorted(tuples(queries.page_texts(spark, sample))) == expected

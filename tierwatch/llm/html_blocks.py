@@ -72,15 +72,21 @@ class Block:
 def _describe(tag: str, markup: str) -> tuple[str, str]:
     """What an element is by its own account (furniture, header, content or nothing), and its class without numbers."""
     attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup.lower())}
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    words = set(re.findall("[a-z]+", " ".join(name for name in names if not name.startswith(_LAYOUT_PREFIXES))))
-    style = re.sub(r"\d+", "", attributes.get("class", ""))
+    # The id of a heading is made from its text, and says nothing about its part in the page.
+    sources = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
+    names = " ".join(attributes.get(source, "") for source in sources).split()
+    names = [set(re.findall("[a-z]+", name)) for name in names if not name.startswith(_LAYOUT_PREFIXES)]
+    words, style = set().union(*names), re.sub(r"\d+", "", attributes.get("class", ""))
     is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    if tag in _FURNITURE_TAGS or is_hidden or (words & _FURNITURE_WORDS and tag != "main" and tag not in _INLINE):
+    if tag in _FURNITURE_TAGS or is_hidden:
+        return "furniture", style
+    if tag == "main" or any(name and name <= _CONTENT_WORDS for name in names):
+        return "content", style
+    if words & _FURNITURE_WORDS and tag not in _INLINE:
         return "furniture", style
     if tag == "header" or "header" in words:
         return "header", style
-    return "content" if tag in ("article", "main") or words & _CONTENT_WORDS else "", style
+    return "content" if tag == "article" or words & _CONTENT_WORDS else "", style
 
 
 class _Reader:

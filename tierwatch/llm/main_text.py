@@ -34,7 +34,8 @@ def _fused_ratios(path: TagPath, blocks: list[Block]) -> float:
     chars = len(text) - sum(block.link_chars for block in blocks)
     marks = 1 + sum(map(text.count, _PUNCTUATION)) * chars / len(text)
     containers = path.parent.elements if path.parent else 1
-    return cbrt(chars / len(blocks) * chars / containers * marks / containers) * (_CONTENT_BONUS if path.in_content else 1)
+    fused = cbrt(chars / len(blocks) * chars / containers * marks / containers)
+    return fused * _CONTENT_BONUS if path.in_content else fused
 
 
 def _is_link_list(path: TagPath, blocks: list[Block]) -> bool:
@@ -76,7 +77,8 @@ def main_blocks(html: str, threshold: float = THRESHOLD) -> list[Block]:
         if not (paths[number].is_barred or _is_link_list(paths[number], own))
     }
     smoothed, least = _smoothed(paths, values), threshold * max(values.values(), default=0)
-    chosen = [at for at, block in enumerate(blocks) if block.path.number in values and smoothed[block.path.number] >= least]
+    content = {number for number in values if smoothed[number] >= least}
+    chosen = [at for at, block in enumerate(blocks) if block.path.number in content]
     if chosen and chosen[0] and (before := blocks[chosen[0] - 1].path).tag == "h1" and before.number in values:
         chosen.insert(0, chosen[0] - 1)
     return [blocks[at] for at in chosen]
