@@ -117,8 +117,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn the languages in ``lang_col`` from about ``examples_per_language`` whole texts of each.
 
-    The examples are chosen by a hash of the text, so the model does not depend on partitioning. Rows without a
-    language are left out. Without any, the model knows no language; more than ``MAX_LANGUAGES`` are an error.
+    The examples are chosen by a hash of the text, so the model does not depend on partitioning, and copies count
+    once. Rows without a language are left out. Without any, the model knows no language; more than
+    ``MAX_LANGUAGES`` are an error.
     """
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
     labelled = labelled.where("lang IS NOT NULL")
@@ -127,14 +128,17 @@ def train_language_model(
         raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} different values")
     label = (F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("lang")) - 1).cast("int")
     shares = F.lit([examples_per_language / size for size in sizes.values()]).cast("array<double>")
-    sample = materialize(labelled.where(draw("text") < F.get(shares, label)).select(label.alias("label"), "text"))
+    drawn = labelled.where(draw("text") < F.get(shares, label))
+    sample = materialize(drawn.select(label.alias("label"), "text").distinct())
     counts = count_features(sample, lambda texts: _ngrams(texts).values, (len(sizes), 1 << _BUCKET_BITS))
     code = codewords(len(sizes))
     model = LanguageModel(tuple(sizes), code, _bit_weights(counts, code), np.ones(code.shape))
     return replace(model, reliability=_reliability(sample, model))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", min_lead: float = 0.2) -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel, text_col: str = "text", min_lead: float = 0.2
+) -> DataFrame:
     """Add ``lang_pred``, its probability ``lang_score``, and ``ambiguous``, judging each whole text on its own.
 
     A text is ambiguous if the next best language is less than ``min_lead`` behind; in a tie the first name
@@ -145,7 +149,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     return annotate(docs, text_of(text_col), lambda texts: model.identify(texts, min_lead), schema)
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, text_col: str = "text", min_lead: float = 0.2) -> DataFrame:
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, text_col: str = "text", min_lead: float = 0.2
+) -> DataFrame:
     """The rows that ``identify_language`` does not find ambiguous, unchanged.
 
     A model that knows no language has no grounds to doubt a text, and drops only those without a letter.

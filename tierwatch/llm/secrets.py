@@ -106,7 +106,7 @@ def corpus_samples(docs: DataFrame, text_col: str = "text", documents: int = 2_0
     is all that no pattern finds, as it stands and joined up in the usual styles of identifiers and rulers.
     """
     texts = docs.select(text_of(text_col).alias("text"))
-    texts = materialize(texts.where(draw("text") < documents / max(docs.count(), 1)))
+    texts = materialize(texts.where(draw("text") < documents / max(docs.count(), 1)).distinct())
     found = [F.regexp_extract_all("text", F.lit(PATTERNS[kind][0]), 0) for kind in ("access", "hex")]
     random = texts.select(F.explode(F.concat(*found)).alias("text")).union(random_keys(docs.sparkSession, keys))
     rest = F.regexp_replace("text", "|".join(f"(?:{pattern})" for pattern, _, _ in PATTERNS.values()), " ")
@@ -125,8 +125,8 @@ def corpus_samples(docs: DataFrame, text_col: str = "text", documents: int = 2_0
 
 def train_secret_model(samples: DataFrame) -> SecretModel:
     """Train on all tokens in the ``text`` of ``samples``, by ``is_random``. Rows with a null are left out."""
-    labelled = samples.select(F.col("is_random").cast("boolean").cast("int").alias("label"), text_of("text").alias("text"))
-    counts = count_features(labelled.dropna(subset="label"), lambda texts: _tokens(texts, 1)[2].values, (2, _SYMBOLS**3))
+    labelled = samples.select(F.expr("int(boolean(is_random)) AS label"), text_of("text").alias("text")).dropna()
+    counts = count_features(labelled, lambda texts: _tokens(texts, 1)[2].values, (2, _SYMBOLS**3))
     ordinary, random = map(_log_probabilities, counts)
     return SecretModel((random - ordinary).astype(np.float32))
 
