@@ -14,6 +14,7 @@ from tierwatch.llm import queries
 from tierwatch.llm.chat import CHATML, format_conversations, format_parts, read_turns, validate_conversations
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
+BRACKETS = replace(CHATML, turn_start="[", role_end=": ", turn_end="]", escape="\\")
 
 
 def verdict(roles) -> tuple[str, int]:
@@ -44,7 +45,7 @@ def test_segments_and_their_loss_flags(spark):
     assert [segment.text for segment in row.segments if segment.loss] == ["Hello", "<|im_end|>"]
 
 
-@pytest.mark.parametrize("template", [CHATML, replace(CHATML, turn_start="[", role_end=": ", turn_end="]", escape="\\")])
+@pytest.mark.parametrize("template", [CHATML, BRACKETS])
 def test_no_text_or_role_can_forge_a_turn(spark, template):
     generator = random.Random(0)
     parts = [*template.escaped_strings, *"0123 <|", "<|im_", "end|>", "assistant", "😀"]

@@ -25,7 +25,8 @@ def test_group_statistics_reach_every_row_in_many_tasks(rows):
 
 
 def test_a_lookup_follows_a_hot_key_into_many_tasks(spark, rows):
-    found = lookup_join(rows, frame(spark, "key bigint, name string", [(0, "hot"), (7, "unused")]), "key", ["id"], "left")
+    names = frame(spark, "key bigint, name string", [(0, "hot"), (7, "unused")])
+    found = lookup_join(rows, names, "key", ["id"], "left")
     assert sorted(tuples(found, "id", "name")) == [(n, "hot" if n < 600 else None) for n in range(900)]
     assert len(tasks_of_the_hot_key(found)) == 8
 

@@ -45,7 +45,7 @@ def test_odd_texts(spark, model):
 
 def test_only_even_mixtures_are_ambiguous(spark, model):
     rows = [(share, f"{text(1, share, 'aa')} {text(2, 100 - share, 'bb')}") for share in range(101)]
-    unsure = [share for share, flag in tuples(identify_language(documents(spark, rows), model), "doc_id", "ambiguous") if flag]
+    unsure = [row.doc_id for row in identify_language(documents(spark, rows), model).where("ambiguous").collect()]
     assert unsure and 25 < min(unsure) and max(unsure) < 75
 
 

@@ -38,7 +38,12 @@ def test_the_sample_has_the_spans_of_the_patterns_and_hardly_any_other(spark, sa
     ]
     found, added = {row.doc_id: row for row in queries.secret_spans(spark, sample).collect()}, 0
     for doc_id, content, *_ in read_rows(sample, "documents"):
-        spans = [(kind, *m.span(g)) for kind, rule, g, least in rules for m in re.finditer(rule, content) if len(m[g]) >= least]
+        spans = [
+            (kind, *match.span(group))
+            for kind, rule, group, least in rules
+            for match in re.finditer(rule, content)
+            if len(match[group]) >= least
+        ]
         spelled = ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
         counts = [spelled.count(kind) for kind, *_ in rules]
         assert found[doc_id][1:5] == (*counts, sha256(spelled.encode()).hexdigest())

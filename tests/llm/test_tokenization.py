@@ -35,7 +35,7 @@ def field(number: int, content: bytes) -> bytes:
 def model_file(scores: dict[str, float], model_type: int, normalizer: bytes = b"") -> bytes:
     entries = [field(1, b"<unk>") + b"\x18\x02"]
     entries += [field(1, piece.encode()) + b"\x15" + struct.pack("<f", score) for piece, score in scores.items()]
-    return b"".join([*(field(1, entry) for entry in entries), field(2, bytes([0x18, model_type])), field(3, normalizer)])
+    return b"".join(field(1, entry) for entry in entries) + field(2, bytes([0x18, model_type])) + field(3, normalizer)
 
 
 def test_the_sample_gets_the_ids_of_the_library_and_decodes_to_itself(spark, sample, library):
@@ -52,7 +52,7 @@ def test_odd_rows_there_and_back(spark, model, library):
 
 
 def test_odd_ids(spark, model):
-    ids = spark.sql("SELECT * FROM VALUES (NULL), (array()), (array(1, 264, 2)), (array(NULL, 99999)), (array(258)) t(ids)")
+    ids = spark.sql("VALUES (NULL), (array()), (array(1, 264, 2)), (array(NULL, 99999)), (array(258)) t(ids)")
     assert [row.decoded for row in decode(ids, model, "ids").collect()] == ["", "", "a", " ⁇  ⁇ ", "\ufffd"]
 
 
@@ -72,7 +72,8 @@ def test_small_models_without_byte_pieces(model_type, seed):
     generator = random.Random(seed)
     longer = ["".join(letters) for size in (2, 3, 4) for letters in product("ab▁é", repeat=size)]
     pieces = [*"ab▁é", *generator.sample(longer[:16], 11), *generator.sample(longer[16:], 120)]
-    scores = {piece: -generator.randrange(1, 12) if model_type == 2 else -generator.randrange(4096, 40960) / 4096 for piece in pieces}
+    steps = 1 if model_type == 2 else 4096
+    scores = {piece: -generator.randrange(steps, 12 * steps) / steps for piece in pieces}
     content = model_file(scores, model_type)
     texts = ["".join(generator.choices("aaabbé  ?字", k=generator.randrange(30))) for _ in range(1_000)]
     codec, library = Codec(PieceModel.parse(content)), SentencePieceProcessor(model_proto=content)

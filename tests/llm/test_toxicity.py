@@ -28,7 +28,8 @@ def test_held_out_documents_of_the_sample(spark, data_dir):
 def test_odd_rows_and_the_evidence(spark):
     rows = [(n, text(n) + (f" {INSULTS[n % 3]}!" if n % 4 == 0 else "")) for n in range(200)]
     labels = [(n, int(n % 4 == 0)) for n in range(200)] + [(0, 0), (1, None), (None, 1), (999, 1), (300, 0)]
-    model = train_toxicity_model(documents(spark, [*rows, rows[0], (300, None), (None, "x")]), frame(spark, LABELS, labels))
+    docs = documents(spark, [*rows, rows[0], (300, None), (None, "x")])
+    model = train_toxicity_model(docs, frame(spark, LABELS, labels))
     texts = [None, "", text("clean"), "SNARFWITS", text("long", 100_000) + " grubnoodle", "SNARFWITS"]
     found = tuples(score_toxicity(documents(spark, [(None, text) for text in texts]), model), "toxicity", "evidence")
     assert [round(score) for score, _ in found] == [0, 0, 0, 1, 1, 1] and found[3] == found[5]
@@ -36,6 +37,15 @@ def test_odd_rows_and_the_evidence(spark):
     assert all(example.toxic and "snarfwit" in rows[example.example_id][1] for example in found[3][1])
 
 
+def test_the_words_of_a_much_copied_text_do_not_take_on_its_label(spark):
+    rows = [(n, text(n) + " blorgface" * (n < 20)) for n in range(200)]
+    rows += [(n, f"{text('copied', 300)} blorgface {n}") for n in range(200, 300)]
+    labels = frame(spark, LABELS, [(n, int("blorgface" in content)) for n, content in rows])
+    model = train_toxicity_model(documents(spark, rows), labels)
+    scores = tuples(score_toxicity(documents(spark, [(1, text("copied", 200)), (2, "blorgface")]), model), "toxicity")
+    assert [round(score) for (score,) in scores] == [0, 1]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = train_toxicity_model(documents(spark, []), frame(spark, LABELS, []))
     assert tuples(score_toxicity(documents(spark, [(1, "blorgface")]), model), "toxicity")[0][0] < 0.1

@@ -15,7 +15,8 @@ OUTCOMES = "url string, bad int"
 
 def outcomes(spark, records: dict[str, tuple[int, int]]):
     """For each host, so many bad pages of so many."""
-    return frame(spark, OUTCOMES, [(f"http://{h}/", int(n < bad)) for h, (bad, of) in records.items() for n in range(of)])
+    rows = [(f"http://{host}/", int(page < bad)) for host, (bad, pages) in records.items() for page in range(pages)]
+    return frame(spark, OUTCOMES, rows)
 
 
 def test_the_sample_matches_its_sql_and_runs_no_python(spark, sample):
@@ -39,7 +40,8 @@ def test_rules_on_odd_urls(spark):
         "x://net#/es/": ("net", "", None, "allow"),
         "://net/es/a://b\n" + "c" * 100_000: ("net", "/es/a://b\n" + "c" * 100_000, "net/es/", "block"),
     }
-    pages = documents(spark, [(None, url) for url in [*expected] * 2], PAGES).selectExpr("*", "1 AS host", "1 AS bad_rate")
+    pages = documents(spark, [(None, url) for url in [*expected] * 2], PAGES)
+    pages = pages.selectExpr("*", "1 AS host", "1 AS bad_rate")
     found = tuples(judge_urls(pages, outcomes(spark, {}), queries.URL_RULES), "url", "host", "path", "rule", "verdict")
     assert_same_rows(found, [(url, *parts) for url, parts in expected.items()] * 2)
     assert judge_urls(pages.limit(0), outcomes(spark, {})).isEmpty()

@@ -61,7 +61,9 @@ def annotate(
     return rows.withColumn(result, once(in_chunks(value))).withColumns(added).drop(result)
 
 
-def count_features(samples: DataFrame, features: Callable[[pa.Array], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+def count_features(
+    samples: DataFrame, features: Callable[[pa.Array], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
     """A matrix of counts by class and feature, from rows of a ``text`` and its class number ``label``.
 
     ``features`` gives the feature numbers that occur in some texts. Each task sums its own counts first, and

@@ -43,7 +43,7 @@ class ChatTemplate:
         marks = self.escaped_strings[1:]
         is_unfit = any(not mark or self.escape in mark or mark[0].isdigit() for mark in marks)
         if len(self.escape) != 1 or self.escape.isdigit() or len(marks) > 9 or is_unfit:
-            raise ValueError("need one escape character, and up to nine marks that neither hold it nor start with a digit")
+            raise ValueError("need one escape character, and up to nine marks without it or a leading digit")
 
     @property
     def escaped_strings(self) -> tuple[str, ...]:

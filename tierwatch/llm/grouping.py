@@ -29,7 +29,9 @@ def with_group_stats(rows: DataFrame, key: str, spread_by: str, *stats: Column,
     return salted.join(dealt, [key, "salt"]).drop("salt", "members")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner or left join in which the rows of one key are spread over salts, and the lookup follows them."""
     name = free_name(rows, "salt")
     salted = rows.withColumn(name, salt(*spread_by))

@@ -9,6 +9,7 @@ from pathlib import Path
 
 DEFAULT_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
+_UNIGRAM, _BPE = 1, 2
 
 
 class Kind(IntEnum):
@@ -72,14 +73,15 @@ class PieceModel:
         entries = [_fields(entry) for entry in model[1]]
         trainer, normalizer = (_fields(b"".join(model[number])) for number in (2, 3))
         kinds = tuple(_last(entry, 3, Kind.NORMAL.value) for entry in entries)
-        model_type, space_is_suffix, character_map = _last(trainer, 3, 1), _last(trainer, 24, 0), _last(normalizer, 2, b"")
-        if model_type not in (1, 2) or space_is_suffix or character_map or {Kind.USER_DEFINED, Kind.UNUSED} & set(kinds):
-            raise ValueError("only BPE and unigram models with identity normalization and ordinary pieces are supported")
+        model_type, space_is_suffix = _last(trainer, 3, _UNIGRAM), _last(trainer, 24, 0)
+        has_character_map, has_odd_pieces = _last(normalizer, 2, b""), {Kind.USER_DEFINED, Kind.UNUSED} & set(kinds)
+        if model_type not in (_UNIGRAM, _BPE) or space_is_suffix or has_character_map or has_odd_pieces:
+            raise ValueError("need a BPE or unigram model with identity normalization and ordinary pieces")
         return cls(
             pieces=tuple(entry[1][0].decode().replace(SPACE_MARK, " ") for entry in entries),
             scores=tuple(struct.unpack("<f", _last(entry, 2, bytes(4)))[0] for entry in entries),
             kinds=kinds,
-            is_bpe=model_type == 2,
+            is_bpe=model_type == _BPE,
             adds_leading_space=bool(_last(normalizer, 3, 1)),
             squeezes_spaces=bool(_last(normalizer, 4, 1)),
         )

@@ -132,17 +132,16 @@ class Codec:
         return Ragged.of_bytes(pa.array(inner + first))
 
 
-def encode(
-    docs: DataFrame, model: PieceModel, text_col: str = "text", check_round_trip: bool = False
-) -> DataFrame:
+def encode(docs: DataFrame, model: PieceModel, text_col: str = "text", check_round_trip: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for each whole text, without start or end pieces.
 
     A null or empty text has no ids, and repeated rows get the same. With ``check_round_trip``, the ids are decoded
     in the same pass and ``round_trips`` says whether that gives the text back. With byte pieces it does, unless
     the text holds U+2581, which SentencePiece reads as a space, or the model squeezes spaces.
     """
+    codec = Codec(model)
 
-    def compute(texts: pa.Array, codec: Codec = Codec(model)) -> list:
+    def compute(texts: pa.Array) -> list:
         ids = codec.encode(texts)
         columns = [ids, pc.list_value_length(ids)]
         if check_round_trip:
