@@ -39,7 +39,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def sentencepiece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each document with the model in TOKENIZER_DIR, and check that its ids decode to the text."""
-    return encode(docs, PieceModel.load(), check_round_trip=True).select("doc_id", "token_ids", "n_tokens", "round_trips")
+    encoded = encode(docs, PieceModel.load(), check_round_trip=True)
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trips")
 
 
 STAGES = [
