@@ -10,8 +10,8 @@ MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 50_000
 # A key that is not among this many most frequent ones holds at most a 10,000th of the rows.
 MAX_HOT_KEYS = 10_000
-# With 16 million keys, a filter of this many words lets 3 percent of the other rows through.
-FILTER_WORDS = 1 << 21
+# With 8 million keys, a filter of this many words lets 3 percent of the other rows through.
+FILTER_WORDS = 1 << 20
 
 
 def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
