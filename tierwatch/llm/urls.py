@@ -114,6 +114,7 @@ def judge_urls(
     id_col: str = "page_id",
     url_col: str = "url",
     max_bad_rate: float = 0.5,
+    suffixes: Sequence[str] = TWO_LABEL_SUFFIXES,
 ) -> DataFrame:
     """Add ``host``, ``path``, the columns of ``host_reputation``, the ``rule`` that fits, and the ``verdict``.
 
@@ -127,7 +128,7 @@ def judge_urls(
         raise ValueError(f"a rule must say {ALLOW!r} or {BLOCK!r}")
     url = F.col(url_col)
     unlabelled = pages.select(url.alias("url"), F.lit(None).alias("bad"))
-    reputation = host_reputation(outcomes.select("url", "bad").union(unlabelled))
+    reputation = host_reputation(outcomes.select("url", "bad").union(unlabelled), suffixes=suffixes)
     located = pages.drop(*reputation.columns).withColumns({"host": url_host(url), "path": url_path(url)})
     if fits_broadcast(reputation):
         rated = located.join(F.broadcast(reputation), "host")
