@@ -12,7 +12,7 @@ The search is exact by default, but does not compare all pairs:
 
 Patterns get longer as the market grows, which keeps the number of securities per home steady, but each
 vector then has more patterns to visit. Where a rare miss is acceptable, banded hashing by random planes (Charikar,
-2002) takes the place of these steps, and its work grows little faster than the market. Correlations are exact either way.
+2002) takes the place of these steps, and its work grows little faster than the market. Correlations stay exact.
 """
 
 from math import acos, ceil, log, log2, pi
@@ -24,7 +24,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwatch.functions.evaluation import once
 from tierwatch.functions.percents import CHANGE_DECIMALS
 from tierwatch.models.components import connected_components, local_roots
 from tierwatch.models.matrices import as_matrix
@@ -79,7 +78,7 @@ class _SignSearch(NamedTuple):
                           p -> named_struct('cell', 2 * p.cell + int(r < 0), 'spent', p.spent + r * r)))))""")
         return (
             rankings.withColumnRenamed("ranking", "stock_id")
-            .withColumn("allowance", once(allowance))
+            .withColumn("allowance", F.explode(F.array(allowance)))
             .withColumn("paths", paths)
             .selectExpr("* EXCEPT (paths)", "transform(paths, p -> p[0].cell) AS home", "flatten(paths).cell AS visits")
         )
@@ -180,7 +179,7 @@ def find_co_movement(
 ) -> CoMovement:
     """Prepare to link the securities that have ``min_moves`` non-zero changes and correlate by ``min_correlation``.
 
-    With a ``miss_rate``, that is the chance of missing a pair right at the threshold; a closer pair is missed less often.
+    ``miss_rate`` is the chance of missing a pair right at the threshold; a closer pair is missed less often.
     """
     ranked = materialize(_ranked_changes(market, min_moves))
     named = ranked.groupBy("ranks").agg(F.min("stock_id").alias("ranking"), F.count("*").alias("copies"))
