@@ -66,6 +66,16 @@ def test_loading_and_querying_tables(run, messy_folder):
     assert max(versions) > (2000,)
 
 
+def test_looking_up_and_loading_one_security_from_a_folder(run, tmp_path):
+    (tmp_path / "desks/one").mkdir(parents=True)
+    for code in ("0056", "9"):
+        (tmp_path / f"desks/one/dep_{code}_history.csv").write_text("date,級,人數,比例\n20250103,1000001以上,7,50", "utf-8")
+    answers = run("lookup @desks 0056 --out @rejected", "source", "desk", "pct_100", "status")
+    assert answers == [("history", "one", 50, "ok"), ("snapshots", None, None, "no_data")]
+    assert run("load-history 9 --source @desks --history @history", "stock_id") == [("9",)]
+    assert run("load-history 0056 --source @desks --history @history", "stock_id") == [("0056",), ("9",)]
+
+
 def test_a_profile_without_codes_prints_usage(run, capsys):
     with pytest.raises(SystemExit):
         run("profile --history @history --out @series")

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import messy, plain, samples
-from tests.support.frames import assert_same_rows, data_files, read_rows, stated, tuples
+from tests.support.frames import assert_same_rows, data_files, read_rows, stated, tuples, write_tables
 from tests.support.samples import SNAPSHOT_HEADER, split, week
 from tierwatch.plans.reports import find_top_movers, publish_change_report, publish_desk_reports
 from tierwatch.plans.snapshots import ingest_feed
@@ -66,6 +66,46 @@ def test_import_history_files(spark, folder):
     assert_same_rows(tuples(queries.import_history_files(spark, folder)), expected)
 
 
+def test_merge_history_files(spark, folder):
+    stored = {row[:3]: row[3:7] for row in stated(folder, "compact_history")[1]}
+    merged = {key: (*values, None, "kept") for key, values in stored.items()}
+    for path, _, content in sorted(read_rows(folder, "archive_files"), key=lambda file: (file[1], file[0])):
+        for key, values in ((row[2:5], row[5:]) for row in plain.File(path, content).history_rows()):
+            outcome = "inserted" if key not in stored else "unchanged" if stored[key] == values else "updated"
+            merged[key] = (*values, path, outcome)
+    assert_same_rows(tuples(queries.merge_history_files(spark, folder)), [key + row for key, row in merged.items()])
+
+
+def test_folder_lookup(spark, folder, files, tmp_path):
+    """Each security in each file is given to the SQL for trends and profiles under a code of its own."""
+    codes = {code for (code,) in stated(folder, "requested_codes")[1]}
+    chosen = {path for _, _, path, *_ in stated(folder, "snapshot_catalog")[1]}
+    histories = sorted((file.path, file.code) for file in files if file.code)
+    chosen.update({(path.split("/")[0], code): path for path, code in histories}.values())
+    used = [file for file in files if file.path in chosen]
+
+    def as_text(path, line_no, code, *cells) -> tuple:
+        return line_no, f"{code}|{path}", *(None if cell is None else str(cell) for cell in cells)
+
+    own = write_tables(
+        tmp_path,
+        snapshot_rows=[as_text(*r[:2], r[3], r[2], *r[4:]) for f in used for r in f.snapshot_rows() if r[3] in codes],
+        history_rows=[as_text(*r[:4], r[5], r[4], *r[6:]) for f in used for r in f.history_rows() if r[2] in codes],
+    )
+    expected = []
+    for source, name in (("snapshots", "concentration_trend"), ("history", "history_profile")):
+        rows = stated(own, name)[1]
+        has_signal = {key for key, _, percent, *_ in rows if percent or source == "snapshots"}
+        for key, day, *measures in rows:
+            code, path = key.split("|")
+            status = "ok" if key in has_signal else "all_zero"
+            expected.append((code, source, path.split("/")[0], day, path, *[*measures, *[None] * 4][:7], status))
+        expected += [(code, source, *[None] * 10, "no_data") for code in codes - {r[0].split("|")[0] for r in rows}]
+    found = tuples(queries.folder_lookup(spark, folder))
+    assert_same_rows(found, expected)
+    assert found == sorted(found, key=lambda row: row[:4])
+
+
 def test_desk_file_drift(spark, folder, files):
     central = {row[:2]: list(row[2:]) for row in stated(folder, "market_concentration")[1]}
     expected = []

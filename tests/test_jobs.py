@@ -88,7 +88,8 @@ def test_loading_history_keeps_other_securities_and_fetched_rows_and_survives_a_
         load_history(rows, store.path)
     for lost in data_files(f"{store.path}/data_year=2024/data_date={week(0)}"):
         lost.unlink()
-    assert held(load_history(rows, store.path)) == [("01", 0, 15), ("B", 0, 20), ("B", 1, 21), ("C", 0, 30), ("C", 1, 31)]
+    load_history(rows, store.path)
+    assert held(store) == [("01", 0, 15), ("B", 0, 20), ("B", 1, 21), ("C", 0, 30), ("C", 1, 31)]
 
     written = data_files(store.path)
     load_history(rows, store.path)

@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from tests.support import samples
-from tests.support.frames import assert_same_rows, frame, numbered, stated, tuples
+from tests.support.frames import assert_same_rows, frame, numbered, stated, tuples, write_tables
 from tests.support.samples import LEVELS, week
 from tierwatch.levels import SERIES_KEY
 from tierwatch.models import anomalies, clusters, forecast, thresholds
@@ -235,3 +235,20 @@ def test_repeats_and_partitioning_do_not_move_an_estimate(spark):
     )
     assert once[0] == date(2025, 1, 1)
     assert once[2:] == repeated[2:] == pytest.approx((45_000, 90_000), rel=0.03)
+
+
+def test_hidden_tiers_are_estimated_about_as_well_as_the_limits_allow(spark, data_dir):
+    found = keyed(models.tier_estimate_backtest(spark, str(data_dir / "sf0.01")))
+    assert found.estimate_pct.between(found.lower_pct, found.upper_pct).all()
+    assert found.true_pct.between(found.lower_pct, found.upper_pct).mean() > 0.99
+    for _, rows in found.groupby("threshold_lots"):
+        midpoint = (rows.lower_pct + rows.upper_pct) / 2
+        assert (rows.estimate_pct - rows.true_pct).abs().mean() <= 1.25 * (midpoint - rows.true_pct).abs().mean()
+
+
+def test_the_back_test_sees_nothing_of_the_split_that_it_hides(spark, tmp_path):
+    splits = {"A": {11: (2, 750_000), 12: (1, 450_000)}, "B": {11: (1, 300_000), 12: (2, 900_000)}}
+    rows = [row for code, counts in splits.items() for row in samples.snapshot(code, week(0), counts)]
+    tables = write_tables(tmp_path, snapshot_rows=numbered(rows), holding_levels=LEVELS)
+    a, b = sorted(tuples(models.tier_estimate_backtest(spark, tables).where("threshold_lots = 400")))
+    assert (a[3], b[3]) == (37.5, 75) and a[4:] == b[4:]

@@ -1,5 +1,6 @@
 """Streams over shuffled batches, with a crash and a restart, against the result over all rows at once."""
 
+import math
 import random
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import messy, samples
+from tests.support import messy, plain, samples
 from tests.support.frames import arrow_table, assert_same_rows, data_files, frame, numbered, stated, tuples
 from tests.support.samples import FEED_HEADER, NOON, split, week
 from tests.support.stops import stopping
@@ -20,7 +21,7 @@ from tierwatch.sinks.dated import DatedTable
 from tierwatch.sinks.partitioned import BucketedTable
 from tierwatch.sources.feed import Feed
 from tierwatch.sources.tables import Tables, stream_table
-from tierwatch.streaming import fetching, history, snapshots
+from tierwatch.streaming import desks, fetching, history, snapshots
 from tierwatch.streaming.runner import StreamRun
 
 
@@ -155,7 +156,8 @@ def test_fetch_health(spark, tmp_path, run, assert_final):
 
 def test_page_freshness(spark, tmp_path, run, assert_final):
     pages, table = Landing(spark, tmp_path, "result_pages"), fetching.freshness_table(spark, f"{tmp_path}/freshness", 4)
-    deliver(lambda: fetching.stream_page_freshness(pages.stream, table, run), stopping(BucketedTable, "_publish"), pages)
+    crash = stopping(BucketedTable, "_publish")
+    deliver(lambda: fetching.stream_page_freshness(pages.stream, table, run), crash, pages)
     assert_final(table.read(), "stream_page_freshness")
 
     before = set(table.read().inputFiles())
@@ -175,3 +177,45 @@ def test_request_fulfilment(spark, tmp_path, run, assert_final):
         pages,
     )
     assert_final(table.read(), "stream_request_fulfilment")
+
+
+def standing(files: list[tuple], listed: set[str]) -> tuple:
+    """One desk's status, bad file and standing report, by running the report at every time at which a file changed."""
+    report = None, None, None, None
+    for moment in sorted({time for _, time, _ in files}):
+        seen = [plain.File(path, content) for path, time, content in sorted(files) if time <= moment]
+        newest = [file for _, file in sorted({file.date: file for file in seen if file.date}.items(), reverse=True)[:2]]
+        if succeeded := [file.status for file in newest] == ["ok", "ok"]:
+            now, then = (file.concentration() for file in newest)
+            order = sorted(now.keys() & listed, key=lambda c: (then[c][4] - now[c][4] if c in then else math.inf, c))
+            report = newest[0].date, newest[1].date, len(order), ",".join(order[:10])
+    status = "current" if succeeded else "held" if report[0] else "none"
+    return status, next((file.path for file in newest if file.status != "ok"), None), *report
+
+
+def test_desk_reports(spark, tmp_path, messy_folder, run):
+    files, table = Landing(spark, tmp_path, "archive_files"), desks.standing_table(spark, f"{tmp_path}/standing", 4)
+    securities, lines = Tables(spark, messy_folder).securities(), samples.snapshot("7777", week(0), split(10))
+    readable = "\n".join([samples.SNAPSHOT_HEADER, *map(messy.csv_line, lines)]).encode()
+    rows = messy.tables()["archive_files"] + [
+        (f"late_damage/stock_dist_{week(number):%Y%m%d}.csv", NOON.replace(minute=number), content)
+        for number, content in enumerate([readable, readable, b"\xff\xff", readable])
+    ]
+
+    def start():
+        return desks.stream_desk_reports(files.stream, securities, table, f"{tmp_path}/reports", run)
+
+    files.land(rows[::2] * 2)
+    with stopping(BucketedTable, "upsert"), pytest.raises(StreamingQueryException, match="Stop"):
+        start().awaitTermination()
+    files.land(rows[1::2] + rows[:20])
+    start().awaitTermination()
+
+    listed = {code for code, *_ in stated(messy_folder, "security_names")[1]}
+    names = {desk for desk, *_ in stated(messy_folder, "snapshot_catalog")[1]} | {"late_damage"}
+    expected = [(desk, *standing([row for row in rows if row[0].split("/")[0] == desk], listed)) for desk in names]
+    assert {row[1] for row in expected} == {"current", "held", "none"}
+    assert_same_rows(tuples(table.read()), expected)
+    written = {file.parent.name: file.read_bytes() for file in data_files(tmp_path / "reports")}
+    assert written.keys() == {f"name={desk}" for desk, status, *_ in expected if status != "none"}
+    assert all(content.startswith(b"\xef\xbb\xbfdesk,") for content in written.values())

@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from inspect import signature
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwatch.levels import TIERS
 from tierwatch.operators import movers
 from tierwatch.operators.history import compact_history
-from tierwatch.plans import history, profiles, reports, snapshots, weekly
+from tierwatch.plans import history, lookups, profiles, reports, snapshots, weekly
 from tierwatch.queries import catalog
 from tierwatch.session import build_session
 from tierwatch.sinks.stores import history_store, snapshot_store
@@ -22,12 +23,14 @@ from tierwatch.sources.files import HISTORY_PREFIX, scan_folder
 from tierwatch.sources.securities import scan_securities
 from tierwatch.sources.stored import scan_history, scan_snapshots
 from tierwatch.sources.tables import SCHEMAS, stream_table
+from tierwatch.streaming import desks
 from tierwatch.streaming.history import stream_history
 from tierwatch.streaming.runner import StreamRun
 
 _OPTIONS = {
     "--feed": {"required": True, "help": "landed feed files: a CSV file, folder or glob"},
     "--pages": {"required": True, "help": "fetched pages, as Parquet"},
+    "--files": {"required": True, "help": "landed desk files, as Parquet of file_path, modified_at and file_bytes"},
     "--snapshots": {"required": True, "help": "snapshot store; to read, also *.parquet of text or CSV files"},
     "--history": {"required": True, "help": "history store; to read, also *.parquet of text or CSV files"},
     "--source": {"required": True, "help": "*.parquet of text, or a folder or glob of CSV files"},
@@ -35,12 +38,13 @@ _OPTIONS = {
     "--report": {"help": "folder of a published change report"},
     "--out": {"required": True, "help": "folder to write to"},
     "--save": {"help": "also write the whole result to this folder"},
+    "--output": {"help": "folder for the model, sketches or repaired store that the query keeps"},
     "--prefix": {"default": HISTORY_PREFIX, "help": "history files are named <prefix>_<code>_history.csv"},
     "--tier": {"nargs": 2, "type": int, "action": "append", "metavar": ("LOTS", "LEVEL"), "help": "a tier to show"},
     "--min-level": {"type": int, "default": 12, "help": "lowest level of a large holder"},
     "--top-n": {"type": int, "default": 10, "help": "number of securities to list"},
     "--full": {"action": "store_true", "help": "load all offered dates again, not only the missing ones"},
-    "--every": {"help": "keep running and look for pages this often, such as '10 minutes'"},
+    "--every": {"help": "keep running and look for input this often, such as '10 minutes'"},
     "--since": {"type": date.fromisoformat, "default": date.min, "help": "first date to take, as yyyy-mm-dd"},
     "codes": {"nargs": "*", "help": "security codes"},
     "folder": {"help": "folder to read"},
@@ -85,6 +89,20 @@ def _desk_reports(spark: SparkSession, args: Namespace) -> DataFrame:
     return reports.publish_desk_reports(scan_folder(spark, args.folder), _securities(spark, args), args.out)
 
 
+def _watch_desks(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring each desk's report in --out up to date with the files that have landed since the last run."""
+    files, table = stream_table(spark, "archive_files", args.files), desks.standing_table(spark, f"{args.out}/standing")
+    run = StreamRun(args.out, args.every)
+    desks.stream_desk_reports(files, _securities(spark, args), table, f"{args.out}/reports", run).awaitTermination()
+    return table.read()
+
+
+def _lookup(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show what each desk's files hold on the codes, and list the files that cannot be loaded in --out."""
+    codes = reports.resolve_codes(spark, args.codes, args.report)
+    return lookups.lookup_in_folders(scan_folder(spark, args.folder, codes), codes, args.out)
+
+
 def _top_movers(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the largest gains from a chosen level up."""
     return reports.find_top_movers(spark, args.snapshots, _securities(spark, args), args.min_level, args.top_n)
@@ -131,7 +149,10 @@ def _week(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run any query on a folder of input tables."""
-    return catalog()[args.name](spark, args.folder)
+    query = catalog()[args.name]
+    if args.output and "output" not in signature(query).parameters:
+        raise ValueError(f"{args.name} keeps no model or store; use --save for its rows")
+    return query(spark, args.folder, **({"output": args.output} if args.output else {}))
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], str]] = {
@@ -141,6 +162,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], str]]
     "trend": (_trend, "codes --snapshots --tier"),
     "report": (_report, "--snapshots --securities --out"),
     "desk-reports": (_desk_reports, "folder --securities --out"),
+    "watch-desks": (_watch_desks, "--files --securities --out --every"),
+    "lookup": (_lookup, "folder codes --report --out"),
     "top-movers": (_top_movers, "--snapshots --securities --min-level --top-n"),
     "refresh": (_refresh, "codes --pages --history --report --full"),
     "stream-history": (_stream_history, "--pages --history --out --every"),
@@ -148,7 +171,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], str]]
     "profile": (_profile, "codes --history --prefix --report --out"),
     "export": (_export, "--history --prefix --out"),
     "week": (_week, "--feed --pages --securities --snapshots --history --out"),
-    "query": (_query, "name folder"),
+    "query": (_query, "name folder --output"),
 }
 
 

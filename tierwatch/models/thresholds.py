@@ -6,15 +6,18 @@ The level's counts also set hard limits on the answer, whatever the curve, and t
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwatch.functions.percents import percent
-from tierwatch.levels import SERIES_KEY, SHARES_PER_LOT
+from tierwatch.levels import BUCKET_LEVELS, SERIES_KEY, SHARES_PER_LOT, TIERS
 from tierwatch.operators.distribution import Scale, level_sum
 
 CUSTOM_LOTS = (250, 500, 2000, 5000)
+# For two published tiers, the levels that must be merged to hide where the tier begins.
+HIDDEN_LEVELS = {400: range(11, 13), 1000: range(12, 16)}
 
 # The formulas speak of one level: n holders with s shares, each holding from lo to hi, and the threshold t.
 _FITS_BOUNDS = "n > 0 AND s >= n * lo AND (hi IS NULL OR s <= n * hi)"
@@ -41,7 +44,9 @@ def _divided_level(scale: Scale, lots: int) -> str:
     return ", ".join([str(lots), "bigint(NULL)", *["double(NULL)"] * 5])
 
 
-def estimate_custom_tiers(distributions: DataFrame, scale: Scale, lots: Sequence[int] = CUSTOM_LOTS) -> DataFrame:
+def estimate_custom_tiers(
+    distributions: DataFrame, scale: Scale, lots: Sequence[int] = CUSTOM_LOTS, carried: Sequence[str] = ()
+) -> DataFrame:
     """For each distribution and threshold, the percent of shares in holdings of more than that many lots.
 
     ``pct_estimate`` lies between ``pct_low`` and ``pct_high``, and so does the truth. The three are equal
@@ -51,16 +56,49 @@ def estimate_custom_tiers(distributions: DataFrame, scale: Scale, lots: Sequence
     levels = ", ".join(_divided_level(scale, each) for each in lots)
     return (
         distributions.where("total_shares > 0")
-        .selectExpr(*SERIES_KEY, "total_shares", f"stack({len(lots)}, {levels}) AS (lots, above, n, s, lo, hi, t)")
+        .selectExpr("*", f"stack({len(lots)}, {levels}) AS (lots, above, n, s, lo, hi, t)")
         .selectExpr("*", f"{_FITS_BOUNDS} AS fits", f"{_FEWEST_ABOVE} AS fewest", f"{_MOST_ABOVE} AS most")
         .selectExpr("*", f"{_LOW} AS low", f"{_HIGH} AS high", f"{_MEAN} AS mean")
         .selectExpr("*", f"least(greatest(s * {_FRACTION_ABOVE}, low), high) AS estimate")
         .select(
             *SERIES_KEY,
             "lots",
+            *carried,
             *(
                 percent(F.col("above") + F.col(part), "total_shares").alias(f"pct_{part}")
                 for part in ("estimate", "low", "high")
             ),
         )
     )
+
+
+def _estimate_hidden_tier(distributions: DataFrame, scale: Scale, lots: int) -> DataFrame:
+    levels = HIDDEN_LEVELS[lots]
+    first, last = levels[0], levels[-1]
+
+    def merged(counts: str) -> Column:
+        cells = {level: "0L" if level in levels else f"{counts}[{level - 1}]" for level in BUCKET_LEVELS}
+        cells[last] = level_sum(counts, first, last)
+        return F.expr(f"array({', '.join(cells.values())}) AS {counts}")
+
+    coarse = {level: bounds for level, bounds in scale.items() if level not in levels}
+    if first in scale and last in scale:
+        coarse[last] = scale[last]._replace(min_shares=scale[first].min_shares)
+    truth = percent(F.expr(level_sum("shares", TIERS[lots])), "total_shares").alias("true_pct")
+    hidden = distributions.select(*SERIES_KEY, "total_shares", truth, merged("holders"), merged("shares"))
+    return estimate_custom_tiers(hidden, coarse, [lots], ["true_pct"])
+
+
+def backtest_estimates(distributions: DataFrame, scale: Scale) -> DataFrame:
+    """Estimate published tiers as if their boundary were not published, and set the true percent beside each."""
+    estimates = reduce(DataFrame.union, (_estimate_hidden_tier(distributions, scale, lots) for lots in HIDDEN_LEVELS))
+    return estimates.toDF(*SERIES_KEY, "threshold_lots", "true_pct", "estimate_pct", "lower_pct", "upper_pct")
+
+
+def backtest_errors(backtest: DataFrame) -> DataFrame:
+    """Per threshold, the mean signed and absolute error in points, and how often the limits hold the truth."""
+    return backtest.groupBy("threshold_lots").agg(
+        F.expr("avg(estimate_pct - true_pct) AS mean_error"),
+        F.expr("avg(abs(estimate_pct - true_pct)) AS mean_absolute_error"),
+        F.expr("avg(int(true_pct BETWEEN lower_pct AND upper_pct)) AS within_limits"),
+    )

@@ -104,11 +104,11 @@ def market_concentration(sums: DataFrame, tiers: Tiers = TIERS, keys: Sequence[s
     )
 
 
-def trend_concentration(sums: DataFrame, tiers: Tiers = TIERS) -> DataFrame:
+def trend_concentration(sums: DataFrame, tiers: Tiers = TIERS, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """Tier percents as the trend has them. A zero total drops the date and an unreadable one gives nulls."""
     total = total_shares(fallback=True)
     return sums.where(~total.eqNullSafe(0)).select(
-        *SERIES_KEY, *(percent(f"shares_{tier}", total).alias(f"pct_{tier}") for tier in tiers)
+        *keys, *(percent(f"shares_{tier}", total).alias(f"pct_{tier}") for tier in tiers)
     )
 
 

@@ -33,7 +33,8 @@ def as_store_rows(rows: DataFrame, origin: str, *carried: str) -> DataFrame:
 
 def compact_history(history: DataFrame, *carried: str) -> DataFrame:
     """Store rows from appended history: the newest row of each key, and how many ``versions`` it had."""
-    return as_store_rows(keep_last(history, HISTORY_KEY, ["row_id"], F.count("*").alias("versions")), "stored", *carried)
+    newest = keep_last(history, HISTORY_KEY, ["row_id"], F.count("*").alias("versions"))
+    return as_store_rows(newest, "stored", *carried)
 
 
 def newest_page_rows(rows: DataFrame) -> DataFrame:
@@ -73,10 +74,10 @@ def upsert_history(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(changes.selectExpr(*stored.columns))
 
 
-def with_outcomes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def with_outcomes(stored: DataFrame, changes: DataFrame, *carried: str, untouched: str = "unchanged") -> DataFrame:
     """The rows of a store after a merge, each with the ``outcome`` that the merge had for it."""
-    outcomes = broadcast_if_small(changes.select(*HISTORY_KEY, "outcome"))
-    return _join_on_key(stored, outcomes, "left").fillna({"outcome": "unchanged"})
+    outcomes = broadcast_if_small(changes.select(*HISTORY_KEY, "outcome", *carried))
+    return _join_on_key(stored, outcomes, "left").fillna({"outcome": untouched})
 
 
 def stored_dates(history: DataFrame) -> DataFrame:
@@ -89,8 +90,8 @@ def history_from_snapshots(snapshots: DataFrame, history: DataFrame, holding_lev
 
     The first stored row of each level counts. ``quality.is_sound`` says what is asked of them.
     """
-    first = keep_last(select_levels(snapshots.withColumn("age", -F.col("row_id")), STORED_LEVELS), SNAPSHOT_KEY, ["age"])
-    sound = level_facts(first, holding_levels).where(is_sound())
+    aged = select_levels(snapshots, STORED_LEVELS).withColumn("age", -F.col("row_id"))
+    sound = level_facts(keep_last(aged, SNAPSHOT_KEY, ["age"]), holding_levels).where(is_sound())
     lacking = level_rows(sound.join(stored_dates(history), SERIES_KEY, "left_anti"))
     label = F.when(F.col("level_no") == TOTAL_LEVEL, TOTAL_LABEL).otherwise(bucket_label("min_shares", "max_shares"))
     labelled = (

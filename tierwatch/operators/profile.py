@@ -88,7 +88,8 @@ def flag_over_100(reported: DataFrame) -> DataFrame:
     )
 
 
-def _status(summed_percent: Column) -> Column:
+def signal_status(summed_percent: Column) -> Column:
+    """``no_data``, ``all_zero`` or ``ok``, by the sum of a series' 100-lot percents."""
     return F.when(summed_percent.isNull(), "no_data").when(summed_percent == 0, "all_zero").otherwise("ok")
 
 
@@ -96,7 +97,7 @@ def flag_no_signal(profile: DataFrame, codes: DataFrame) -> DataFrame:
     """For each code, its number of profile dates and a ``status`` of ``no_data``, ``all_zero`` or ``ok``."""
     totals = profile.groupBy("stock_id").agg(F.count("*").alias("dates"), F.sum("pct_100").alias("summed"))
     return codes.join(totals, "stock_id", "left").select(
-        "stock_id", F.zeroifnull("dates").alias("date_count"), _status(F.col("summed")).alias("status")
+        "stock_id", F.zeroifnull("dates").alias("date_count"), signal_status(F.col("summed")).alias("status")
     )
 
 
@@ -106,7 +107,7 @@ def profile_securities(history: DataFrame, wanted: DataFrame) -> DataFrame:
     A security without history keeps one row, so that nothing asked for goes unanswered.
     """
     profile = select_securities(history_profile(history), wanted)
-    status = _status(F.sum("pct_100").over(Window.partitionBy("stock_id")))
+    status = signal_status(F.sum("pct_100").over(Window.partitionBy("stock_id")))
     answered = wanted.join(profile, "stock_id", "left")
     carried = wanted.drop("stock_id").columns
     return as_doubles(answered.select(*SERIES_KEY, *carried, *PROFILE_MEASURES, status.alias("status")))

@@ -36,7 +36,7 @@ class TextSnapshots:
         return distinct_dates(read_cells(spellings.where("coded > 0"), "data_date"))
 
     def read(self, dates: Iterable[date] | None = None, codes: Sequence[str] | None = None) -> DataFrame:
-        """The typed rows of the given dates and securities, or of all. Row groups that spell none of them are skipped."""
+        """The typed rows of the given dates and securities, or of all. Row groups without them are skipped."""
         if dates is None:
             return typed_snapshots(self.rows, codes)
         dates = list(dates)

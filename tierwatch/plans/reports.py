@@ -25,6 +25,7 @@ _RANKED_SCHEMA = ", ".join(
 )
 REPORT_SCHEMA = f"{_RANKED_SCHEMA}, curr_date date, prev_date date"
 BACKFILL_SCHEMA = f"data_date date, prev_date date, {_RANKED_SCHEMA}"
+_FILE_VERSION = ["file_path", "modified_at"]
 _MOVERS_SCHEMA = "rank_no int, stock_id string, stock_name string, pct_prev double, pct_curr double, diff double"
 
 
@@ -106,10 +107,10 @@ def _skipped_desks(files: DataFrame, newest_two: DataFrame) -> DataFrame:
 
 
 def desk_reports(file_sums: DataFrame, chosen: DataFrame, securities: DataFrame | None) -> DataFrame:
-    """Each desk's ranked report, from ``file_tier_sums`` and its two ``chosen`` files (``desk, file_date, file_path``)."""
+    """Each desk's ranked report, from ``file_tier_sums`` and its two ``chosen`` files with their ``file_date``."""
     earlier = F.lag("file_date").over(Window.partitionBy("desk").orderBy("file_date"))
-    periods = chosen.select("file_path", "desk", earlier.alias("prev_date"))
-    sums = salted_join(file_sums.dropna(subset="stock_id"), periods, ["file_path"])
+    periods = chosen.select(*_FILE_VERSION, "desk", earlier.alias("prev_date"))
+    sums = salted_join(file_sums.dropna(subset="stock_id"), periods, _FILE_VERSION)
     compared = movers.compare_periods(market_concentration(sums, keys=["desk", "prev_date", *SERIES_KEY]), by=["desk"])
     changes = movers.attach_names(storage.materialize(compared), securities, hot_codes=True)
     ranked = movers.rank_by_change(changes, ["desk"], few_groups=False)
@@ -124,7 +125,7 @@ def publish_desk_reports(files: DataFrame, securities: DataFrame | None, folder:
     """
     catalog = storage.materialize(snapshot_catalog(files).where("recency <= 2"))
     sums = storage.materialize(file_tier_sums(KeyFilter(catalog.select("file_path")).possible(files, "file_path")))
-    newest_two = catalog.join(sums.where("stock_id IS NULL").select("file_path", "status"), "file_path")
+    newest_two = catalog.join(sums.where("stock_id IS NULL").select(*_FILE_VERSION, "status"), "file_path")
     write_table(_skipped_desks(files, newest_two).hint("rebalance"), f"{folder}/skipped")
     readable = newest_two.withColumn("readable", F.count_if(F.col("status") == "ok").over(Window.partitionBy("desk")))
     report = desk_reports(sums, readable.where("readable = 2"), securities)

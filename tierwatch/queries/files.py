@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwatch.levels import FIGURES, HISTORY_COLUMNS
+from tierwatch.operators.history import with_outcomes
 from tierwatch.operators.quality import file_drift
-from tierwatch.plans.history import load_history
+from tierwatch.plans.history import load_history, merge_history
+from tierwatch.plans.lookups import lookup_in_folders
 from tierwatch.sinks.tables import write_table
 from tierwatch.sources import files
 from tierwatch.sources.stored import history_in_files, screen_files
@@ -61,6 +63,29 @@ def import_history_files(spark: SparkSession, folder: str) -> DataFrame:
     return store.read().select(*HISTORY_COLUMNS, "versions")
 
 
+def merge_history_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the desks' history files to a store of the existing history, without touching what no file repeats.
+
+    Returns the whole store. A row that a file gave names it, and has the ``outcome`` inserted, updated or
+    unchanged; all others are ``kept``. Files that cannot be loaded go to a quarantine table.
+    """
+    tables, work = Tables(spark, folder), work_folder(spark, "merge")
+    store = load_history(tables.history(), f"{work}/history")
+    lines = history_in_files(tables.scan("archive_files"), quarantine_path=f"{work}/quarantine")
+    changes = merge_history(lines, store, "row_id.file_path")
+    merged = with_outcomes(store.read(), changes, "file_path", untouched="kept")
+    return merged.select(*HISTORY_COLUMNS, "file_path", "outcome")
+
+
+def folder_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer users' requests from the desks' own files: each code's trend and its history profile, desk by desk.
+
+    Each row names the file that it comes from. A code that no desk has in a source gets one row that says so.
+    """
+    tables = Tables(spark, folder)
+    return lookup_in_folders(tables.scan("archive_files"), tables.requested_codes(), work_folder(spark, "rejected"))
+
+
 def desk_file_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Find the desks' snapshot files that have drifted from the central snapshots.
 

@@ -1,5 +1,7 @@
 """Searches and learned models. A model is saved to ``output``, or else to a new folder that the log names."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwatch.models import anomalies, clusters, comovement, forecast, outlook, peers, segments, thresholds
@@ -8,6 +10,8 @@ from tierwatch.operators.profile import history_profile
 from tierwatch.sources.tables import Tables
 from tierwatch.storage import materialize, output_folder
 
+log = logging.getLogger(__name__)
+
 
 def _all_shapes(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(shapes(Tables(spark, folder).distributions()))
@@ -110,3 +114,17 @@ def custom_tier_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = Tables(spark, folder)
     return thresholds.estimate_custom_tiers(tables.distributions(), size_scale(tables.scan("holding_levels")))
+
+
+def tier_estimate_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure ``custom_tier_estimate`` against the truth, by hiding the boundaries at 400 and 1000 lots.
+
+    One row per security, date and threshold, with the true percent, the estimate and its limits. The mean errors
+    go to the log.
+    """
+    tables = Tables(spark, folder)
+    scale = size_scale(tables.scan("holding_levels"))
+    backtest = thresholds.backtest_estimates(materialize(tables.distributions()), scale)
+    for errors in thresholds.backtest_errors(backtest).collect():
+        log.info("back-test of the tier estimate: %s", errors.asDict())
+    return backtest

@@ -1,10 +1,11 @@
-"""Audits of the input tables."""
+"""Audits and repairs of the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwatch.levels import FIGURES
+from tierwatch.levels import FIGURES, HISTORY_COLUMNS
 from tierwatch.operators import history, profile, quality, sketches
+from tierwatch.plans import repairs
 from tierwatch.sinks.tables import write_table
 from tierwatch.sources import securities
 from tierwatch.sources.tables import Tables
@@ -117,3 +118,25 @@ def approx_history_coverage(spark: SparkSession, folder: str, output: str | None
     summaries = sketches.monthly_summaries(Tables(spark, folder).history())
     periods = F.explode(F.array(F.date_format("month_start", "yyyy-MM"), F.lit("all")))
     return sketches.combine_summaries(write_table(summaries, output_folder(spark, "summaries", output)), periods)
+
+
+def repair_snapshots(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write a snapshot store in which every distribution is sound, taking copies from history or the desks' files.
+
+    Sixteen rows per security and date with their ``origin``, or a single one that says ``quarantined`` where no
+    source has a sound copy. The store and what was set aside go to ``output``, or to a folder that the log names.
+    """
+    tables, path = Tables(spark, folder), output_folder(spark, "repaired-snapshots", output)
+    rows, files, levels = map(tables.scan, ("snapshot_rows", "archive_files", "holding_levels"))
+    return repairs.repair_snapshots(rows, tables.history(), files, levels, path)
+
+
+def repair_history_codes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write a history store in which a code that lost its leading zeros is joined to its security again.
+
+    Rows move only where the snapshots' totals single out one security. Returns the store, with ``moved_from`` on
+    the rows that moved. It goes to ``output`` with the evidence, or to a folder that the log names.
+    """
+    tables, path = Tables(spark, folder), output_folder(spark, "repaired-history", output)
+    store = repairs.repair_history_codes(tables.history(), tables.snapshots().read(), path)
+    return store.read().select(*HISTORY_COLUMNS, "moved_from")

@@ -10,7 +10,7 @@ from tierwatch.plans.snapshots import load_snapshots
 from tierwatch.sources.feed import Feed
 from tierwatch.sources.tables import Tables
 from tierwatch.storage import work_folder
-from tierwatch.streaming import fetching, history, snapshots
+from tierwatch.streaming import desks, fetching, history, snapshots
 from tierwatch.streaming.runner import StreamRun
 
 
@@ -41,6 +41,18 @@ def stream_change_report(spark: SparkSession, folder: str) -> DataFrame:
     return scan_report(spark, f"{work}/report").selectExpr("curr_date", "prev_date", *REPORT_COLUMNS)
 
 
+def stream_desk_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep every desk's change report current from a stream of its files, and tell which report stands.
+
+    One row per desk. While one of its newest two snapshots is unreadable, that file is named and the last good
+    report and watchlist are ``held``.
+    """
+    tables, work = Tables(spark, folder), work_folder(spark, "stream")
+    files, table = tables.stream("archive_files"), desks.standing_table(spark, f"{work}/standing")
+    desks.stream_desk_reports(files, tables.securities(), table, f"{work}/reports", StreamRun(work)).awaitTermination()
+    return table.read()
+
+
 def stream_change_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Watch a stream of snapshot rows for weekly moves of two points or more in the 100-lot share.
 

@@ -21,11 +21,12 @@ _DIALECT = {
 _NULL_MARKER = "\uffff"
 
 
-def _write(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str] = (), keep_others: bool = False) -> None:
     claim_output(rows.sparkSession, path)
     first = rows.columns[0]
     marked = rows.withColumnRenamed(first, BOM + first)
-    marked.write.partitionBy(list(partition_by)).options(**_DIALECT).csv(path, mode="overwrite")
+    options = {**_DIALECT, "partitionOverwriteMode": "dynamic" if keep_others else "static"}
+    marked.write.partitionBy(list(partition_by)).options(**options).csv(path, mode="overwrite")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -38,16 +39,19 @@ def _folder_name(key: str) -> Column:
     return F.when(F.col(key).rlike(r"^[A-Za-z0-9][\w.-]{0,59}\z"), F.col(key)).otherwise(F.sha2(key, 256))
 
 
-def write_csv_per(rows: DataFrame, path: str, key: str, order: Sequence[str], split: bool = False) -> None:
+def write_csv_per(
+    rows: DataFrame, path: str, key: str, order: Sequence[str], split: bool = False, keep_others: bool = False
+) -> None:
     """Write each value of ``key`` to a folder ``name=<value>`` of its own, its rows in ``order``.
 
     A folder holds one file. Pass ``split`` where one value may have more rows than a task should write.
+    With ``keep_others``, the folders of values that are not among the rows stay as they are.
     """
     # Opening files costs more than writing rows here, so Spark must not merge the tasks by size.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     named = rows.withColumn("name", _folder_name(key))
     spread = named.repartitionByRange(tasks, "name", *order) if split else named.repartition(tasks, "name")
-    _write(spread.sortWithinPartitions("name", *order), path, ["name"])
+    _write(spread.sortWithinPartitions("name", *order), path, ["name"], keep_others)
 
 
 @contextmanager

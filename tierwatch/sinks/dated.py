@@ -42,9 +42,8 @@ class DatedTable(PartitionedTable):
             self._writer(empty_table(self.spark, self.schema)).parquet(self._folder(day), mode="overwrite")
         return vacant
 
-    def replace_batch(self, rows: DataFrame, batch_id: int) -> set[date]:
-        """Keep a stream's batch in subfolders of its dates, and return these. A replay rewrites the same ones."""
-        self._overwrite(self._balanced(rows).withColumn("batch_id", F.lit(batch_id)), "batch_id")
+    def dates_of_batch(self, batch_id: int) -> set[date]:
+        """The dates for which ``replace_batch`` has kept rows of that batch."""
         subfolders = {day: f"{self._folder(day)}/batch_id={batch_id}" for day in self._folder_dates()}
         return {day for day, folder in subfolders.items() if storage.exists(self.spark, folder)}
 

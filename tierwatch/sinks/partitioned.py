@@ -31,6 +31,10 @@ class PartitionedTable(ABC):
         """
         self._overwrite(self._balanced(rows))
 
+    def replace_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Keep a stream's batch in subfolders of its own. A replay rewrites the same ones."""
+        self._overwrite(self._balanced(storage.materialize(rows)).withColumn("batch_id", F.lit(batch_id)), "batch_id")
+
     def rewrite(self, rows: DataFrame) -> None:
         """``replace`` with rows that were computed from this table.
 
@@ -77,9 +81,10 @@ class PartitionedTable(ABC):
 
 @dataclass(frozen=True)
 class BucketedTable(PartitionedTable):
-    """Under ``<path>/bucket=<n>/`` by a hash of the code. The number of ``buckets`` must never change."""
+    """Under ``<path>/bucket=<n>/`` by a hash of ``key``. The number of ``buckets`` must never change."""
 
     buckets: int = 32
+    key: str = "stock_id"
 
     def buckets_of(self, rows: DataFrame) -> set[int]:
         """The buckets that ``rows`` fall into."""
@@ -91,17 +96,17 @@ class BucketedTable(PartitionedTable):
         return self._read([f"{self.path}/{name}" for name in storage.entries(self.spark, self.path) if name in wanted])
 
     def upsert(self, rows: DataFrame) -> None:
-        """Put ``rows`` in place of all that their securities had."""
+        """Put ``rows`` in place of all that their keys had."""
         self.finish_rewrite()
         rows = storage.materialize(rows)
-        self.rewrite(self.read(self.buckets_of(rows)).join(rows, "stock_id", "left_anti").unionByName(rows))
+        self.rewrite(self.read(self.buckets_of(rows)).join(rows, self.key, "left_anti").unionByName(rows))
 
     def _bucket(self) -> Column:
-        return F.pmod(F.hash("stock_id"), F.lit(self.buckets))
+        return F.pmod(F.hash(self.key), F.lit(self.buckets))
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self._columns()).repartitionByRange(self._bucket(), *self._columns())
 
     def _writer(self, rows: DataFrame, *subfolders: str) -> DataFrameWriter:
         placed = rows.withColumn("bucket", self._bucket())
-        return placed.sortWithinPartitions("bucket", *subfolders, "stock_id").write.partitionBy("bucket", *subfolders)
+        return placed.sortWithinPartitions("bucket", *subfolders, self.key).write.partitionBy("bucket", *subfolders)

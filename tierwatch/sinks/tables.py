@@ -9,7 +9,9 @@ from pyspark.sql.types import StructType
 from tierwatch import storage
 
 # What Spark's writers leave: data files, markers and checksums, also in the folder of a stopped task or of a key.
-_WRITER_FILE = re.compile(r"(_temporary/.*/)?(name=[^/]*/)?\.?(part-\d+-[0-9a-f-]{36}[^/]*\.(csv|parquet)|_SUCCESS)(\.crc)?")
+_WRITER_FILE = re.compile(
+    r"((_temporary|\.spark-staging-).*/)?(name=[^/]*/)?\.?(part-\d+-[0-9a-f-]{36}[^/]*\.(csv|parquet)|_SUCCESS)(\.crc)?"
+)
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:

@@ -32,8 +32,9 @@ def _listed_paths(found: DataFrame) -> DataFrame:
     """Spark's own listing as a table, in the form in which it gives the path of a file. It never enters Python."""
     spark, jvm = found.sparkSession, found.sparkSession._jvm
     uris = jvm.scala.Predef.genericWrapArray(found._jdf.inputFiles()).toSeq()
-    listing = DataFrame(spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
-    return listing.select(_unquoted(F.regexp_replace("value", r"^(\w+):///", "$1:/")).alias("file_path"))
+    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    path = _unquoted(F.regexp_replace("value", r"^(\w+):///", "$1:/"))
+    return DataFrame(listing, spark).select(path.alias("file_path"))
 
 
 def _unquoted(uri: Column | str) -> Column:
@@ -205,13 +206,16 @@ def coded_snapshot_rows(classified: DataFrame) -> DataFrame:
     return _as_snapshot_rows(drop_null(read_cells(_snapshot_cells(classified), "stock_id"), ["stock_id"]))
 
 
-def file_tier_sums(files: DataFrame) -> DataFrame:
+def file_tier_sums(files: DataFrame, once_each: bool = False) -> DataFrame:
     """The ``tier_sums`` of each snapshot file, which is reduced where it is read, so its content is never shuffled.
 
-    Every file, readable or not, also has exactly one row without a code, which tells its ``status``.
+    Every file, readable or not, also has exactly one row without a code, which tells its ``status``. Pass
+    ``once_each`` where a file may be delivered twice; its typed lines are then shuffled to drop the repeats.
     """
     lines = read_cells(_snapshot_cells(classify_files(of_kind(files, "snapshot")), keep_files=True), "stock_id")
-    return tier_sums(_as_snapshot_rows(lines), keys=["file_path", "modified_at", "status", *SERIES_KEY])
+    keys = ["file_path", "modified_at", "status", *SERIES_KEY]
+    rows = _as_snapshot_rows(lines).select(*keys, "row_id", "level_no", "shares")
+    return tier_sums(rows.distinct() if once_each else rows, keys=keys)
 
 
 def history_file_rows(classified: DataFrame, prefix: str = HISTORY_PREFIX) -> DataFrame:

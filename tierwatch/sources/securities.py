@@ -14,8 +14,8 @@ from tierwatch.storage import materialize
 def scan_securities(spark: SparkSession, path: str) -> DataFrame:
     """A CSV list as a lookup with one name per code. Raises ``ValueError`` unless its header names both columns."""
     lines = scan_lines(spark, path).withColumn("fields", split_fields(strip_bom("line_text")))
-    headers = lines.where("line_id = 0").select("file_path", "line_text", LIST_HEADERS.positions("fields").alias("layout"))
-    headers = materialize(headers)
+    layout = LIST_HEADERS.positions("fields").alias("layout")
+    headers = materialize(lines.where("line_id = 0").select("file_path", "line_text", layout))
     worst = headers.withColumn("complete", LIST_HEADERS.complete("layout")).orderBy("complete").first()
     if not (worst and worst.complete):
         raise ValueError(f"{path} needs the columns stock_id and stock_name, and has {worst and worst.line_text!r}")

@@ -33,7 +33,9 @@ def screen_files(found: DataFrame, quarantine_path: str | None = None, prefix: s
     return classified
 
 
-def history_in_files(found: DataFrame, prefix: str = files.HISTORY_PREFIX, quarantine_path: str | None = None) -> DataFrame:
+def history_in_files(
+    found: DataFrame, prefix: str = files.HISTORY_PREFIX, quarantine_path: str | None = None
+) -> DataFrame:
     """The history files' lines as typed history rows. ``row_id`` is the file's time, its path and the line."""
     classified = screen_files(files.of_kind(found, "history", prefix), quarantine_path, prefix)
     lines = files.history_file_rows(classified, prefix)
@@ -58,7 +60,8 @@ class SnapshotFiles:
         A broken file raises ``UnreadableSnapshot`` if its date is among ``dates``, and is else skipped with a warning.
         """
         wanted = self._paths.keys() if dates is None else self._paths.keys() & set(dates)
-        found = files.scan_files(self._spark, *(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._paths[day]) for day in wanted))
+        exact_globs = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._paths[day]) for day in wanted]
+        found = files.scan_files(self._spark, *exact_globs)
         classified = screen_files(found) if dates is None else files.classify_files(found)
         if dates is not None and (broken := files.rejected_files(classified).collect()):
             raise UnreadableSnapshot("; ".join(f"{file.file_path} cannot be read ({file.reason})" for file in broken))

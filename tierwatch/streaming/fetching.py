@@ -41,8 +41,8 @@ def stream_fetch_health(pages: DataFrame, table: DatedTable, run: StreamRun) ->
     seen = DatedTable(table.spark, f"{run.folder}/pages", _YIELD_SCHEMA, date_column="day")
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        days = seen.replace_batch(batch, batch_id)
-        table.replace(fetch_health(seen.read(days)))
+        seen.replace_batch(batch, batch_id)
+        table.replace(fetch_health(seen.read(seen.dates_of_batch(batch_id))))
 
     return run.start(page_yields(pages).withColumn("day", utc_day("fetched_at")), count)
 
@@ -83,7 +83,8 @@ def stream_request_fulfilment(
     fetched = page_yields(pages).where("row_count > 0").select(*PAGE_COLUMNS, utc_day("fetched_at").alias("day"))
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        days = _widened(events.replace_batch(batch, batch_id), -1)
+        events.replace_batch(batch, batch_id)
+        days = _widened(events.dates_of_batch(batch_id), -1)
         known = events.read(_widened(days, +1))
         affected = known.where(F.col("request_id").isNotNull() & on_dates(days, "day")).select(*_REQUEST_COLUMNS)
         table.replace(request_fulfilment(affected.distinct(), known.dropna(subset="page_id")))

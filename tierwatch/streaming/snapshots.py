@@ -71,8 +71,8 @@ def stream_change_alerts(
     sums = DatedTable(alerts.spark, f"{run.folder}/sums", SUMS_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        touched = sums.replace_batch(text_tier_sums(batch), batch_id)
-        calendar = sums.dates()
+        sums.replace_batch(text_tier_sums(batch), batch_id)
+        touched, calendar = sums.dates_of_batch(batch_id), sums.dates()
         weeks = {curr: prev for prev, curr in pairwise(calendar) if touched & {prev, curr}}
         market = Market(merge_tier_sums(sums.read({*weeks, *weeks.values()})), calendar)
         alerts.replace_dates(change_alerts(market, points).where(on_dates(weeks)), weeks)
