@@ -9,7 +9,7 @@ nothing when summed. There the right path is the only one on which each two neig
 give those two pieces again (Berglund and van der Merwe, 2023), so the result is exactly that of merging.
 """
 
-from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable
 from math import inf
 
@@ -18,6 +18,7 @@ import numpy as np
 from tierwatch.llm.piece_model import Kind, PieceModel
 from tierwatch.llm.ragged import ranges
 
+# In place of an id: a character that is no piece, and the start of a stretch. They index from the end of a list.
 UNKNOWN = -1
 _START = -2
 # Symbols for the end of a stretch of text and for a character that no piece has. Letters follow them.
@@ -94,6 +95,7 @@ class Lattice:
         return starts[by_position], ends[by_position], ids[by_position]
 
     def _relax_merges(self, edges: Iterable[tuple[int, int, int]], last: list[int]) -> list[int]:
+        """Give each position the one edge that survives beside the last piece before it."""
         stable, settled, size = self._stable_pairs, 0, len(self._model.pieces)
         if len(stable) > _MAX_REMEMBERED_PAIRS:
             stable.clear()
@@ -119,13 +121,13 @@ class Lattice:
         return parts == wanted
 
     def _relax_scores(self, edges: Iterable[tuple[int, int, int]], last: list[int]) -> list[int]:
-        edges, scores = list(edges), self._model.scores
-        unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        best, first = [0.0] * len(last), 0
+        """Viterbi's recursion. A character that is no piece is passed at a cost, and ties go to the longer piece."""
+        arriving = defaultdict(dict)
+        for start, end, piece in edges:
+            arriving[end][start] = piece
+        scores, best = [*self._model.scores, min(self._scores.values()) - _UNKNOWN_PENALTY], [0.0] * len(last)
         for end in (position for position, piece in enumerate(last) if piece != _START):
-            arriving = edges[first : (first := bisect_left(edges, end + 1, first, key=lambda edge: edge[1]))]
-            totals = [(best[start] + scores[piece], piece) for start, _, piece in arriving]
-            if not arriving or arriving[-1][0] != end - 1:
-                totals.append((best[end - 1] + unknown_score, UNKNOWN))
+            arriving[end].setdefault(end - 1, UNKNOWN)
+            totals = ((best[start] + scores[piece], piece) for start, piece in arriving.pop(end).items())
             best[end], last[end] = max(totals, key=lambda total: total[0])
         return last
