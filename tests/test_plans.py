@@ -97,7 +97,9 @@ def test_a_large_list_of_securities_is_not_broadcast(tables, as_if_large):
     assert "BroadcastExchange" not in operators(attach_names(tables.tier_sums(), tables.securities()))
 
 
-@pytest.mark.parametrize("name", ["refresh_history", "reload_history", "folder_change_report", "import_history_files"])
+@pytest.mark.parametrize(
+    "name", ["refresh_history", "reload_history", "folder_change_report", "import_history_files", "folder_lookup"]
+)
 def test_pages_and_files_are_never_shuffled(spark, messy_folder, as_if_large, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     with recorded_steps() as steps:

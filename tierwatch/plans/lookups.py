@@ -22,8 +22,8 @@ def _only(found: DataFrame, chosen: DataFrame) -> DataFrame:
 def _trends(found: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The wanted securities' trend in each desk's snapshot files, and the ``status`` of those files."""
     chosen = materialize(files.snapshot_catalog(found).select("file_path", "desk"))
-    sums = materialize(files.file_tier_sums(_only(found, chosen)))
-    likely = trend_concentration(KeyFilter(wanted).possible(sums, "stock_id"), keys=["file_path", *SERIES_KEY])
+    sums = materialize(files.file_tier_sums(_only(found, chosen), wanted))
+    likely = trend_concentration(sums.dropna(subset="stock_id"), keys=["file_path", *SERIES_KEY])
     trends = salted_join(salted_join(likely, wanted, ["stock_id"]), chosen, ["file_path"])
     return trends, sums.where("stock_id IS NULL").join(chosen, "file_path").select("file_path", "status")
 

@@ -18,6 +18,7 @@ from tierwatch.functions.evaluation import drop_null, once
 from tierwatch.functions.headers import HISTORY_HEADERS, SNAPSHOT_HEADERS, HeaderRules
 from tierwatch.levels import FIGURES, SERIES_KEY
 from tierwatch.operators.concentration import tier_sums
+from tierwatch.operators.joins import KeyFilter
 from tierwatch.sinks.tables import empty_table
 
 FILES_SCHEMA = "file_path string, modified_at timestamp, file_bytes binary"
@@ -206,13 +207,17 @@ def coded_snapshot_rows(classified: DataFrame) -> DataFrame:
     return _as_snapshot_rows(drop_null(read_cells(_snapshot_cells(classified), "stock_id"), ["stock_id"]))
 
 
-def file_tier_sums(files: DataFrame, once_each: bool = False) -> DataFrame:
+def file_tier_sums(files: DataFrame, codes: DataFrame | None = None, once_each: bool = False) -> DataFrame:
     """The ``tier_sums`` of each snapshot file, which is reduced where it is read, so its content is never shuffled.
 
-    Every file, readable or not, also has exactly one row without a code, which tells its ``status``. Pass
-    ``once_each`` where a file may be delivered twice; its typed lines are then shuffled to drop the repeats.
+    Every file, readable or not, also has exactly one row without a code, which tells its ``status``. With
+    ``codes``, nearly all lines of other securities are dropped first.
+
+    Pass ``once_each`` where a file may be delivered twice; its typed lines are then shuffled to drop the repeats.
     """
     lines = read_cells(_snapshot_cells(classify_files(of_kind(files, "snapshot")), keep_files=True), "stock_id")
+    if codes is not None:
+        lines = KeyFilter(codes).mark(lines, "wanted", "stock_id").where("wanted OR stock_id IS NULL")
     keys = ["file_path", "modified_at", "status", *SERIES_KEY]
     rows = _as_snapshot_rows(lines).select(*keys, "row_id", "level_no", "shares")
     return tier_sums(rows.distinct() if once_each else rows, keys=keys)
