@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwatch.operators.joins import KeyFilter
+
 TURNS_PER_PART = 1_000
 
 
@@ -118,15 +120,22 @@ def _moves(turns: Column, template: ChatTemplate) -> Column:
     return _map({state: F.aggregate(turns, _progress(F.lit(state), F.lit(0)), step) for state in template.transitions})
 
 
+def _number() -> Column:
+    return F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
+
+
+def _part(turns_per_part: int) -> Column:
+    return F.call_function("div", _number(), F.lit(turns_per_part))
+
+
 def format_parts(turns: DataFrame, template: ChatTemplate = CHATML, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """One row for each ``turns_per_part`` turn numbers of a conversation, however long that is.
 
     It has ``conv_id``, ``part``, ``n_turns``, the ``segments`` (``text``, ``loss``) and the machine's ``moves``.
     """
-    number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.call_function("div", number, F.lit(turns_per_part)).alias("part")
-    narrow = turns.select("conv_id", part, F.struct(number.alias("number"), role, text).alias("turn"))
+    turn = F.struct(_number().alias("number"), role, text)
+    narrow = turns.select("conv_id", _part(turns_per_part).alias("part"), turn.alias("turn"))
     return narrow.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns")).select(
         "conv_id",
         "part",
@@ -172,8 +181,11 @@ def format_conversations(
 ) -> DataFrame:
     """The rows of ``validate_conversations`` with their ``segments``, and those joined as ``formatted``.
 
-    A row holds a whole conversation. For conversations too long for that, use ``format_parts``.
+    A conversation of one part is shuffled once. A longer one is formatted part by part and only then joined up, as
+    its row must hold all of it. For conversations too long for that, use ``format_parts``.
     """
-    chained = _chain(format_parts(turns, template, turns_per_part), template, "segments")
-    joined = chained.withColumn("segments", F.flatten("segments"))
+    several_parts = KeyFilter(turns.where(_part(turns_per_part) != 0).select("conv_id"))
+    routes = several_parts.impossible(turns, "conv_id").repartition("conv_id"), several_parts.possible(turns, "conv_id")
+    short, long = (_chain(format_parts(route, template, turns_per_part), template, "segments") for route in routes)
+    joined = short.union(long).withColumn("segments", F.flatten("segments"))
     return joined.withColumn("formatted", F.array_join(F.col("segments.text"), ""))
