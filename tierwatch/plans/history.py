@@ -1,6 +1,7 @@
 """Fill the history store, bring it up to date from fetched pages, and export it."""
 
 from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -96,14 +97,17 @@ def apply_changes(store: DatedTable, changes: DataFrame, rewrite_for: Sequence[s
         store.append(changes.where(on_dates(extended) & (F.col("outcome") == "inserted")))
 
 
-def refresh_history(codes: Codes, pages: DataFrame, store: DatedTable, incremental: bool = True) -> Refresh:
+def refresh_history(
+    codes: Codes, pages: DataFrame, store: DatedTable, incremental: bool = True, calendar: Sequence[date] | None = None
+) -> Refresh:
     """Add the offered dates that the store lacks for ``codes``, from whichever pages have been fetched.
 
     Without ``incremental`` all offered dates are loaded again, and corrected figures replace stored ones.
-    A Bloom filter drops the unwanted pages where they are read, so no HTML is ever shuffled.
+    A Bloom filter drops the unwanted pages where they are read, so no HTML is ever shuffled. A caller who knows
+    the offered dates can pass them as ``calendar``, and saves a pass over the pages.
     """
     store.finish_rewrite()
-    calendar = offered_dates(pages)
+    calendar = offered_dates(pages) if calendar is None else calendar
     wanted = materialize(missing_dates(codes, calendar, store.read(calendar), incremental))
     likely = KeyFilter(wanted.select(*SERIES_KEY)).possible(read_cells(pages, "stock_id"), *SERIES_KEY)
     incoming = materialize(merge.newest_page_rows(page_rows(likely)).join(wanted, SERIES_KEY))

@@ -12,6 +12,7 @@ from tierwatch.operators import movers
 from tierwatch.operators.concentration import Market, market_concentration
 from tierwatch.operators.joins import KeyFilter, salted_join
 from tierwatch.operators.snapshots import Snapshots
+from tierwatch.plans.concurrency import side_by_side
 from tierwatch.sinks.csv import read_csv, write_csv, write_csv_per
 from tierwatch.sinks.dated import DatedTable
 from tierwatch.sinks.tables import empty_table, write_table
@@ -126,8 +127,11 @@ def publish_desk_reports(files: DataFrame, securities: DataFrame | None, folder:
     catalog = storage.materialize(snapshot_catalog(files).where("recency <= 2"))
     sums = storage.materialize(file_tier_sums(KeyFilter(catalog.select("file_path")).possible(files, "file_path")))
     newest_two = catalog.join(sums.where("stock_id IS NULL").select(*_FILE_VERSION, "status"), "file_path")
-    write_table(_skipped_desks(files, newest_two).hint("rebalance"), f"{folder}/skipped")
     readable = newest_two.withColumn("readable", F.count_if(F.col("status") == "ok").over(Window.partitionBy("desk")))
-    report = desk_reports(sums, readable.where("readable = 2"), securities)
+    report, _ = side_by_side(
+        files.sparkSession,
+        lambda: desk_reports(sums, readable.where("readable = 2"), securities),
+        lambda: write_table(_skipped_desks(files, newest_two).hint("rebalance"), f"{folder}/skipped"),
+    )
     write_csv_per(report, f"{folder}/reports", "desk", ["rank_no"], split=True)
     return report

@@ -1,5 +1,7 @@
 """Queries on fetched pages and the history store that they fill."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,12 @@ def _missing(tables: Tables, incremental: bool = True) -> DataFrame:
     return worklists.missing_dates(tables.requested_codes(), calendar, tables.keys("history_rows"), incremental)
 
 
+def _store_and_calendar(tables: Tables, work: str, *others: Callable[[], object]) -> list:
+    """A store of the existing history and the offered dates, and the results of any other steps, side by side."""
+    steps = lambda: jobs.load_history(tables.history(), f"{work}/history"), lambda: pages.offered_dates(tables.pages())
+    return side_by_side(tables.spark, *steps, *others)
+
+
 def _attempts(tables: Tables) -> DataFrame:
     return worklists.fetch_attempts(pages.page_rows(tables.pages(), keep_empty=True))
 
@@ -90,8 +98,8 @@ def refresh_history(spark: SparkSession, folder: str) -> DataFrame:
     from pages. Wanted dates that no page filled are written to a table.
     """
     tables, work = Tables(spark, folder), work_folder(spark, "refresh")
-    store = jobs.load_history(tables.history(), f"{work}/history")
-    refresh = jobs.refresh_history(tables.requested_codes(), tables.pages(), store)
+    store, calendar = _store_and_calendar(tables, work)
+    refresh = jobs.refresh_history(tables.requested_codes(), tables.pages(), store, calendar=calendar)
     write_table(refresh.unfilled, f"{work}/unfilled")
     return store.read().select(*HISTORY_COLUMNS, "origin")
 
@@ -102,8 +110,8 @@ def reload_history(spark: SparkSession, folder: str) -> DataFrame:
     Returns the whole store, with each row's ``outcome``: inserted, updated or unchanged.
     """
     tables = Tables(spark, folder)
-    store = jobs.load_history(tables.history(), work_folder(spark, "reload"))
-    reload = jobs.refresh_history(tables.requested_codes(), tables.pages(), store, incremental=False)
+    store, calendar = _store_and_calendar(tables, work_folder(spark, "reload"))
+    reload = jobs.refresh_history(tables.requested_codes(), tables.pages(), store, incremental=False, calendar=calendar)
     return merge.with_outcomes(store.read(), reload.changes).select(*HISTORY_COLUMNS, "outcome")
 
 
@@ -113,13 +121,11 @@ def refresh_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     Returns those securities' stored rows, with their rank and each row's ``origin``.
     """
     tables, work = Tables(spark, folder), work_folder(spark, "watchlist")
-    report, store = side_by_side(
-        spark,
-        lambda: publish_change_report(tables.snapshots(), tables.securities(), f"{work}/report"),
-        lambda: jobs.load_history(tables.history(), f"{work}/history"),
+    store, calendar, report = _store_and_calendar(
+        tables, work, lambda: publish_change_report(tables.snapshots(), tables.securities(), f"{work}/report")
     )
     codes = watchlist_codes(report)
-    jobs.refresh_history(codes, tables.pages(), store)
+    jobs.refresh_history(codes, tables.pages(), store, calendar=calendar)
     ranks = watchlist(report).selectExpr("stock_id", "int(rank_no) AS rank_no")
     return store.read(codes=codes).join(F.broadcast(ranks), "stock_id").select(*HISTORY_COLUMNS, "rank_no", "origin")
 
