@@ -16,12 +16,13 @@ LABELS = "doc_id bigint, toxic int"
 INSULTS = ["blorgface", "snarfwit", "grubnoodle"]
 
 
-def test_held_out_documents_of_the_sample(spark, data_dir):
-    folder = str(data_dir / "sf0.1")
+@pytest.mark.parametrize(("scale", "recall"), [("sf0.01", 0.8), ("sf0.1", 0.9)])
+def test_held_out_documents_of_the_sample(spark, data_dir, scale, recall):
+    folder = str(data_dir / scale)
     truth = {doc_id: toxic for doc_id, _, toxic in read_rows(folder, "labels")}
     found = tuples(queries.toxicity_scores(spark, folder), "doc_id", "held_out", "score", "predicted")
     toxic, score, predicted = np.array([(truth[n], *rest) for n, held_out, *rest in found if held_out and n in truth]).T
-    assert toxic[predicted == 1].mean() >= 0.9 and predicted[toxic == 1].mean() >= 0.8
+    assert toxic[predicted == 1].mean() >= 0.95 and predicted[toxic == 1].mean() >= recall
     assert score.mean() == pytest.approx(toxic.mean(), abs=0.02) and 0 <= score.min() and score.max() <= 1
 
 
@@ -46,6 +47,16 @@ def test_the_words_of_a_much_copied_text_do_not_take_on_its_label(spark):
     assert [round(score) for (score,) in scores] == [0, 1]
 
 
+def test_a_tirade_is_told_from_a_passing_mention_however_much_text_surrounds_it(spark):
+    mentions = [8 if n % 10 == 0 else int(n % 10 == 1) for n in range(100)]
+    rows = [(n, text(n, 300) + " blorgface" * times) for n, times in enumerate(mentions)]
+    labels = frame(spark, LABELS, [(n, int(times > 1)) for n, times in enumerate(mentions)])
+    model = train_toxicity_model(documents(spark, rows), labels)
+    texts = [(None, text("new", words) + " blorgface" * times) for words in (300, 50_000) for times in (1, 8)]
+    scores = tuples(score_toxicity(documents(spark, texts), model), "toxicity")
+    assert [round(score) for (score,) in scores] == [0, 1, 0, 1]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = train_toxicity_model(documents(spark, []), frame(spark, LABELS, []))
     assert tuples(score_toxicity(documents(spark, [(1, "blorgface")]), model), "toxicity")[0][0] < 0.1

@@ -74,15 +74,15 @@ class Ragged:
         result[filled] = folded
         return result
 
-    def distinct(self) -> "Ragged":
-        """Each row sorted and without repeats."""
+    def distinct(self, times: int = 1) -> "Ragged":
+        """Each row sorted, with no value more than so many ``times``."""
         values = self.values.copy()
         for start, end in pairwise(self.offsets.tolist()):
             values[start:end].sort()
-        is_new = np.ones(len(values) + 1, bool)
-        is_new[1:-1] = values[1:] != values[:-1]
-        is_new[self.offsets] = True
-        return Ragged(values, self.offsets).where(is_new[:-1])
+        is_new = np.ones(len(values) + times, bool)
+        is_new[times:-times] = values[times:] != values[:-times]
+        is_new[self.offsets[:, None] + np.arange(times)] = True
+        return Ragged(values, self.offsets).where(is_new[:-times])
 
     def to_lists(self) -> pa.Array:
         """An Arrow array of lists."""

@@ -2,12 +2,14 @@
 
 A few words make a text toxic, and over all words its neighbours would merely share its topic. So the vectors
 span only the terms that go with the toxic label, found by a likelihood-ratio test. Terms are words and word stems,
-which lets one form of a word stand for its others. Neighbours vote by their nearness, and a logistic curve
+which lets one form of a word stand for its others. Neighbours vote by their nearness. A cosine cannot tell a passing
+mention from a tirade, so those that use the terms about as densely as the text does have more say. A logistic curve
 fitted to leave-one-out votes turns the toxic share into a probability. The neighbours are the evidence.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +19,22 @@ from pyspark.sql import functions as F
 from tierwatch.llm.batches import annotate, chunks, count_features, text_of
 from tierwatch.llm.blockmax import BlockMaxIndex
 from tierwatch.llm.grouping import bounded_sample
-from tierwatch.llm.ragged import Ragged
+from tierwatch.llm.ragged import Ragged, offsets_of
 from tierwatch.llm.words import HashSieve, Words, mix
 from tierwatch.storage import materialize
 
-_STEM_BYTES = (5, 7)
-# The G statistic that a term needs. Chance reaches it once in 250,000 terms.
-_MIN_EVIDENCE = 21.3
+_STEM_BYTES = range(4, 9)
+_TERMS_PER_WORD = 1 + len(_STEM_BYTES)
+# In the test of a term, one text speaks for at most this many occurrences, and never suffices alone.
+_MAX_REPEATS = 4
+# The G statistic that a term needs. Chance reaches it once in 16,000 terms.
+_MIN_EVIDENCE = 16.0
 # It must also be this many times as common in toxic texts, as in a large sample even a slight lean is significant.
 _MIN_LIFT = 4
 # An abstention of this weight joins every vote, so that a few distant neighbours decide little.
 _ABSTENTION = 0.5
+# Density is that of the densest run of this many words, so that clean text around a passage does not hide it.
+_PASSAGE_WORDS = 400
 _EVIDENCE = "array<struct<example_id: bigint, toxic: boolean, cosine: double>>"
 
 
@@ -35,7 +42,21 @@ def _terms(texts: pa.Array) -> Ragged:
     """The hashes of each word and of its stems. A word too short for a stem has 0 in that place."""
     words = Words.alphanumeric(texts)
     stems = [mix(words.heads(width)) * (words.lengths >= width) for width in _STEM_BYTES]
-    return Ragged(np.column_stack([words.hashes().values, *stems]).ravel(), words.offsets * (1 + len(stems)))
+    return Ragged(np.column_stack([words.hashes().values, *stems]).ravel(), words.offsets * _TERMS_PER_WORD)
+
+
+class Vectors(NamedTuple):
+    """For each text, the numbers of its terms, their weights in a unit vector, and how densely they occur."""
+
+    terms: Ragged
+    weights: Ragged
+    densities: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table) -> "Vectors":
+        """From the columns of the same names."""
+        terms, weights = (Ragged.of_lists(table[name].combine_chunks()) for name in ("terms", "weights"))
+        return cls(terms, weights, table["densities"].to_numpy())
 
 
 class Vocabulary:
@@ -47,46 +68,61 @@ class Vocabulary:
     def __len__(self) -> int:
         return len(self._hashes)
 
-    def count(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        """The numbers of the terms in each text, and in the same layout how often they occur there."""
+    def find(self, texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
+        """The terms of each text by number, the word of all the texts at which each occurs, and the words per text."""
         terms = _terms(texts)
-        terms = terms.where(self._sieve.passes(terms.values))
-        numbers = np.searchsorted(self._hashes, terms.values).clip(max=len(self) - 1)
-        known = self._hashes[numbers] == terms.values
-        cells, counts = np.unique(terms.owners[known] << 32 | numbers[known], return_counts=True)
-        return Ragged(cells & 0xFFFFFFFF, np.searchsorted(cells >> 32, np.arange(len(texts) + 1))), counts
-
-    def vectors(self, texts: pa.Array, idf: np.ndarray) -> tuple[Ragged, np.ndarray]:
-        """As ``count``, with the weights of unit vectors: ``(1 + ln count) * idf``, scaled."""
-        terms, counts = self.count(texts)
+        at = np.flatnonzero(self._sieve.passes(terms.values))
+        numbers = np.searchsorted(self._hashes, terms.values[at]).clip(max=len(self) - 1)
+        known = self._hashes[numbers] == terms.values[at]
+        hits = Ragged(numbers[known], np.searchsorted(at[known], terms.offsets))
+        return hits, at[known] // _TERMS_PER_WORD, terms.lengths // _TERMS_PER_WORD
+
+    def vectors(self, texts: pa.Array, idf: np.ndarray) -> Vectors:
+        """Weights are ``(1 + ln count) * idf``, scaled. Density is a passage's sum of IDF over its length's root."""
+        hits, places, words = self.find(texts)
+        cells, counts = np.unique(hits.owners << 32 | hits.values, return_counts=True)
+        terms = Ragged(cells & 0xFFFFFFFF, np.searchsorted(cells >> 32, np.arange(len(texts) + 1)))
         weights = (1 + np.log(counts)) * idf[terms.values]
-        return terms, weights / np.sqrt(terms.reduce(np.add, weights**2))[terms.owners]
+        weights /= np.sqrt(terms.reduce(np.add, weights**2))[terms.owners]
+        # Whole numbers keep the running sum exact, so that a text's density does not depend on the texts before it.
+        running = offsets_of(np.rint(100 * idf[hits.values]).astype(np.int64))
+        ends = np.minimum(np.searchsorted(places, places + _PASSAGE_WORDS), hits.offsets[1:][hits.owners])
+        densest = hits.reduce(np.maximum, running[ends] - running[:-1])
+        return Vectors(terms, Ragged(weights, terms.offsets), densest / np.sqrt(words.clip(1, _PASSAGE_WORDS)))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The indexed examples with their ``ids`` and labels, and the intercept and slope of the calibration."""
+    """The indexed examples with their ``ids``, labels and densities, and the calibration's intercept and slope."""
 
     vocabulary: Vocabulary
     idf: np.ndarray
     index: BlockMaxIndex
     ids: np.ndarray
     toxic: np.ndarray
+    densities: np.ndarray
     neighbours: int
     calibration: tuple[float, float] = (-3.0, 6.0)
 
-    def vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
-        """The toxic share of the neighbours' votes, each of which weighs its squared cosine."""
-        votes = cosines**2
-        return votes[self.toxic[found]].sum() / (votes.sum() + _ABSTENTION)
+    def vote(self, found: np.ndarray, cosines: np.ndarray, density: float) -> float:
+        """The toxic share of the neighbours' votes.
+
+        Together they weigh the sum of their squared cosines. Within that, a neighbour whose density is twice or half
+        the text's has a quarter of the say.
+        """
+        nearness, ratios = cosines**2, self.densities[found] / density
+        say = nearness * np.minimum(ratios, 1 / ratios) ** 2
+        if not say.any():
+            return 0.0
+        return np.average(self.toxic[found], weights=say) * nearness.sum() / (nearness.sum() + _ABSTENTION)
 
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, list]:
         """The probability that each text is toxic, and its neighbours."""
-        terms, weights = self.vocabulary.vectors(texts, self.idf)
-        weights, shares, evidence = Ragged(weights, terms.offsets), np.zeros(len(texts)), [[]] * len(texts)
+        terms, weights, densities = self.vocabulary.vectors(texts, self.idf)
+        shares, evidence = np.zeros(len(texts)), [[]] * len(texts)
         for row in np.flatnonzero(terms.lengths):
             found, cosines = self.index.nearest(terms[row], weights[row], self.neighbours)
-            shares[row] = self.vote(found, cosines)
+            shares[row] = self.vote(found, cosines, densities[row])
             evidence[row] = list(zip(self.ids[found].tolist(), self.toxic[found].tolist(), cosines.tolist()))
         intercept, slope = self.calibration
         return 1 / (1 + np.exp(-intercept - slope * shares)), evidence
@@ -122,19 +158,20 @@ def _choose_terms(examples: DataFrame, max_terms: int) -> Vocabulary:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch["toxic"].to_numpy(zero_copy_only=False)
-            for chunk in chunks(batch["text"], 2 << 20):
-                terms = _terms(batch["text"][chunk]).distinct()
+            for chunk in chunks(batch["text"], 1 << 20):
+                terms = _terms(batch["text"][chunk]).distinct(_MAX_REPEATS)
                 for label in (False, True):
                     chosen = (labels[chunk][terms.owners] == label) & (terms.values != 0)
                     hashes, n = np.unique(terms.values[chosen].view(np.int64), return_counts=True)
                     yield pa.record_batch({"term": hashes, "toxic": n * label, "clean": n * (not label)})
 
-    sizes = dict(examples.groupBy("toxic").count().collect())
     tallies = examples.select("toxic", "text").mapInArrow(tally, "term bigint, toxic bigint, clean bigint")
-    toxic, clean = (F.lit(sizes.get(label, 0)) for label in (True, False))
-    is_telling = F.sum("toxic") * clean >= _MIN_LIFT * F.sum("clean") * toxic
-    evidence = F.when(is_telling, _g_statistic(F.sum("toxic"), F.sum("clean"), toxic, clean))
-    tested = tallies.groupBy("term").agg(evidence.alias("evidence")).where(F.col("evidence") >= _MIN_EVIDENCE)
+    sums = [F.sum(name).cast("double").alias(name) for name in ("toxic", "clean")]
+    counted, toxic_with, clean_with = materialize(tallies.groupBy("term").agg(*sums)), F.col("toxic"), F.col("clean")
+    toxic, clean = (F.lit(total or 0.0) for total in counted.agg(*sums).first())
+    is_telling = (toxic_with > _MAX_REPEATS) & (toxic_with * clean >= _MIN_LIFT * clean_with * toxic)
+    evidence = _g_statistic(toxic_with, clean_with, toxic, clean).alias("evidence")
+    tested = counted.where(is_telling).select("term", evidence).where(F.col("evidence") >= _MIN_EVIDENCE)
     return Vocabulary(tested.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()["term"].to_numpy())
 
 
@@ -142,7 +179,7 @@ def _inverse_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray
     """The smoothed IDF of each term over all of ``texts``. One more feature, which every text has, counts them."""
 
     def present(chunk: pa.Array) -> np.ndarray:
-        return np.append(vocabulary.count(chunk)[0].values, np.full(len(chunk), len(vocabulary)))
+        return np.append(vocabulary.find(chunk)[0].distinct().values, np.full(len(chunk), len(vocabulary)))
 
     (counts,) = count_features(texts.withColumn("label", F.lit(0)), present, (1, len(vocabulary) + 1))
     return 1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))
@@ -153,12 +190,12 @@ def _calibrate(vectors: DataFrame, model: ToxicityModel) -> tuple[float, float]:
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms, weights = Ragged.of_lists(batch["terms"]), Ragged.of_lists(batch["weights"])
+            terms, weights, densities = Vectors.of(pa.table(batch))
             ids, shares = batch["id"].to_numpy(), np.zeros(len(batch))
             for row in np.flatnonzero(terms.lengths):
                 found, cosines = model.index.nearest(terms[row], weights[row], model.neighbours + 1)
                 others = np.flatnonzero(model.ids[found] != ids[row])[: model.neighbours]
-                shares[row] = model.vote(found[others], cosines[others])
+                shares[row] = model.vote(found[others], cosines[others], densities[row])
             yield pa.record_batch({"share": shares.round(3), "toxic": batch["toxic"]})
 
     shares = vectors.mapInArrow(votes, "share double, toxic boolean")
@@ -196,18 +233,19 @@ def train_toxicity_model(
     idf = _inverse_frequencies(texts, vocabulary)
 
     def vectorize(chunk: pa.Array) -> tuple:
-        terms, weights = vocabulary.vectors(chunk, idf)
-        return terms.to_lists(), Ragged(weights, terms.offsets).to_lists()
+        terms, weights, densities = vocabulary.vectors(chunk, idf)
+        return terms.to_lists(), weights.to_lists(), densities
 
-    vectors = annotate(examples, F.col("text"), vectorize, "terms array<int>, weights array<double>").drop("text")
-    vectors = materialize(vectors)
+    vectors = annotate(examples, F.col("text"), vectorize, "terms array<int>, weights array<double>, densities double")
+    vectors = materialize(vectors.drop("text"))
     # Examples with the same heaviest term share blocks, which keeps the bounds of all other blocks low.
     heaviest = F.expr("get(terms, array_position(weights, array_max(weights)) - 1) AS heaviest")
     table = vectors.where("size(terms) > 0").select("*", heaviest).toArrow()
     table = table.sort_by([("heaviest", "ascending"), ("id", "ascending")])
-    terms, weights = (Ragged.of_lists(table[name].combine_chunks()) for name in ("terms", "weights"))
+    terms, weights, densities = Vectors.of(table)
     index = BlockMaxIndex(terms, weights.values, len(vocabulary))
-    model = ToxicityModel(vocabulary, idf, index, table["id"].to_numpy(), table["toxic"].to_numpy(), neighbours)
+    ids, toxic = table["id"].to_numpy(), table["toxic"].to_numpy()
+    model = ToxicityModel(vocabulary, idf, index, ids, toxic, densities, neighbours)
     return replace(model, calibration=_calibrate(vectors, model))
 
 
