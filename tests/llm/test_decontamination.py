@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.support import documents, prose, text
 from tests.support.frames import frame, read_rows, tuples
-from tierwatch.llm import queries
+from tierwatch.llm import decontamination, queries
 from tierwatch.llm.decontamination import (
     BenchmarkIndex,
     Matching,
@@ -20,6 +20,7 @@ from tierwatch.llm.decontamination import (
 )
 from tierwatch.llm.simhash import HammingIndex
 from tierwatch.llm.words import Words
+from tierwatch.storage import materialize
 
 ITEMS = "item_id bigint, text string"
 
@@ -88,6 +89,21 @@ def test_odd_rows_and_where_matches_lie(spark, shard_bytes):
     assert kept.dtypes == docs.dtypes and tuples(kept, "matches") == [("mine",)] * 4
 
 
+def test_a_sharded_benchmark_does_not_copy_the_clean_documents(spark, monkeypatch):
+    saved = []
+
+    def recorded(rows):
+        saved.append(materialize(rows))
+        return saved[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", recorded)
+    items = [(n, text(f"item {n}", 20)) for n in range(6)]
+    docs = documents(spark, [(n, f"{text(n)} {items[n][1] if n < 6 else ''}") for n in range(300)])
+    found = find_contamination(docs, frame(spark, ITEMS, items), shard_bytes=1_000).select("doc_id", "matches.item_id")
+    assert sorted(tuples(found)) == [(n, [str(n)] * (n < 6)) for n in range(300)]
+    assert saved and max(rows.count() for rows in saved) <= 6
+
+
 def test_an_item_is_found_in_text_without_spaces():
     index = BenchmarkIndex(["1"], pa.array(["下列哪一個數字是質數"]), Matching())
     assert index.matches(pa.array(["他問我ABC下列哪一個數字是質數之後就走了"])) == [[("1", 6, 16, 1, 0)]]

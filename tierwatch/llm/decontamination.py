@@ -9,6 +9,7 @@ which spares nearly all of a clean corpus and changes no result. Documents are n
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from tierwatch.llm.batches import annotate, free_name, text_of
 from tierwatch.llm.ragged import Ragged, offsets_of, ranges
 from tierwatch.llm.simhash import BITS, HammingIndex, RunningVotes
 from tierwatch.llm.words import HashSieve, Words, code_points
+from tierwatch.operators.joins import KeyFilter
 from tierwatch.storage import materialize
 
 # A benchmark is searched for in shards of about this much text, each of which makes an index of some 100 MB.
@@ -133,14 +135,36 @@ class BenchmarkIndex:
                 yield from zip(first.tolist(), (first + length).tolist(), items[item].tolist(), distance.tolist())
 
 
-def _shards(benchmark: DataFrame, matching: Matching, shard_bytes: int) -> Iterator[BenchmarkIndex]:
+def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
+    """The distinct items, dealt into at least one shard of about ``shard_bytes``."""
     items = benchmark.select(F.col("item_id").cast("string"), text_of("text").alias("text")).distinct()
-    total = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 0
+    total = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 1
     shards = -(-total // shard_bytes)
-    for shard in range(shards):
-        table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
-        if len(table):
-            yield BenchmarkIndex(table["item_id"].to_pylist(), table["text"].combine_chunks(), matching)
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard) for shard in range(shards)]
+
+
+def _search(docs: DataFrame, shards: list[DataFrame], text_col: str, found: str, matching: Matching) -> DataFrame:
+    """Add the matches with all ``shards`` as ``found``. Rows are saved between shards, so a task holds one index."""
+    further = free_name(docs, "further")
+    rows = docs.withColumn(found, F.array().cast(_MATCHES))
+    for number, shard in enumerate(shards):
+        if len(items := shard.toArrow()):
+            index = BenchmarkIndex(items["item_id"].to_pylist(), items["text"].combine_chunks(), matching)
+            rows = materialize(rows) if number else rows
+            rows = annotate(rows, text_of(text_col), lambda texts, i=index: [i.matches(texts)], f"{further} {_MATCHES}")
+            rows = rows.withColumn(found, F.concat(found, further)).drop(further)
+    return rows
+
+
+def _search_suspects(
+    docs: DataFrame, shards: list[DataFrame], text_col: str, found: str, matching: Matching
+) -> DataFrame:
+    """As ``_search``, but saves only the texts that match. Their hashes come from a scan for each shard."""
+    text = text_of(text_col)
+    scans = (_search(docs, [shard], text_col, found, matching).where(F.size(found) > 0) for shard in shards)
+    suspects = KeyFilter(reduce(lambda a, b: a.union(b), (materialize(own.select(F.xxhash64(text))) for own in scans)))
+    clean = _search(suspects.impossible(docs, F.xxhash64(text)), [], text_col, found, matching)
+    return clean.union(_search(suspects.possible(docs, F.xxhash64(text)), shards, text_col, found, matching))
 
 
 def find_contamination(
@@ -158,14 +182,11 @@ def find_contamination(
     shorter than an item is one window. Null and empty texts match nothing, on either side, and neither does an
     empty benchmark. A repeated item counts once, and repeated documents get the same matches.
 
-    A benchmark of more than ``shard_bytes`` takes one pass over the documents for each shard.
+    A benchmark of more than ``shard_bytes`` takes one scan of the documents for each shard. Clean documents are
+    never written or shuffled.
     """
-    found, further = free_name(docs, "found"), free_name(docs, "further")
-    rows = docs.withColumn(found, F.array().cast(_MATCHES))
-    for shard, index in enumerate(_shards(benchmark, matching, shard_bytes)):
-        rows = materialize(rows) if shard else rows
-        rows = annotate(rows, text_of(text_col), lambda texts, i=index: [i.matches(texts)], f"{further} {_MATCHES}")
-        rows = rows.withColumn(found, F.concat(found, further)).drop(further)
+    found, shards = free_name(docs, "found"), _shards(benchmark, shard_bytes)
+    rows = (_search if len(shards) == 1 else _search_suspects)(docs, shards, text_col, found, matching)
     return rows.withColumn(found, F.sort_array(found)).drop(output_col).withColumnRenamed(found, output_col)
 
 
