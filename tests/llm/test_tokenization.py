@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.support import documents, text
 from tests.support.frames import read_rows, tuples
-from tierwatch.llm import queries
+from tierwatch.llm import queries, tokenization
 from tierwatch.llm.lattice import suffix_array
 from tierwatch.llm.piece_model import DEFAULT_FILE, PieceModel
 from tierwatch.llm.tokenization import Codec, decode, encode
@@ -66,6 +66,14 @@ def test_random_strings_of_pieces(model, library):
     assert codec.encode(pa.array(["", ""])).to_pylist() == [[], []]
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 5_000, 1 << 20])
+def test_ids_do_not_depend_on_what_earlier_batches_left_behind(model, library, monkeypatch, remembered_bytes):
+    monkeypatch.setattr(tokenization, "_REMEMBERED_BYTES", remembered_bytes)
+    codec = Codec(model)
+    for texts in ([text(n % 4, 200), text(n, 50, "bb")] for n in range(8)):
+        assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 @pytest.mark.parametrize("model_type", [pytest.param(1, id="unigram"), pytest.param(2, id="bpe with tied ranks")])
 @pytest.mark.parametrize("seed", range(3))
 def test_small_models_without_byte_pieces(model_type, seed):

@@ -55,6 +55,8 @@ def annotate(
             for chunk in chunks(batch, size):
                 columns = zip(compute(batch[chunk]), fields, strict=True)
                 yield pa.StructArray.from_arrays([pa.array(data, field.type) for data, field in columns], fields=fields)
+            # Workers outlive their tasks, and Arrow's allocator would hold on to the most that any of them needed.
+            pa.default_memory_pool().release_unused()
 
     result = free_name(rows, "result")
     added = {name: F.col(result)[name] for name in result_type.names}

@@ -37,13 +37,9 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        if self._known.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        cut, seen = [self._stretches(texts[chunk]) for chunk in chunks(texts)], len(self._known)
-        numbered = pa.concat_arrays([self._known, *(stretches for stretches, _ in cut)]).dictionary_encode()
-        new, numbers = numbered.dictionary[seen:].cast(pa.string()), numbered.indices.to_numpy()[seen:]
-        matched = [self._match(new[lot]) for lot in chunks(new, _LATTICE_BYTES)]
-        self._known, self._known_ids = numbered.dictionary, pa.concat_arrays([self._known_ids, *matched])
+        cut = [self._stretches(texts[chunk]) for chunk in chunks(texts)]
+        numbered = pa.concat_arrays([stretches for stretches, _ in cut]).dictionary_encode()
+        numbers = self._remember(numbered.dictionary)[numbered.indices.to_numpy()]
         known_ids, encoded = Ragged.of_lists(self._known_ids), []
         for stretches, firsts in cut:
             ids, numbers = known_ids.take(numbers[: len(stretches)]), numbers[len(stretches) :]
@@ -62,6 +58,22 @@ class Codec:
         joined = Ragged(surfaces.values, surfaces.offsets[ids.offsets]).to_binary()
         return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
 
+    def _remember(self, stretches: pa.Array) -> np.ndarray:
+        """The place of each distinct stretch among the known ones, once the new ones are matched and added.
+
+        The known stretches are looked up among these and not the other way round, which keeps the hash table small.
+        """
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        recurring, places = pc.index_in(self._known, stretches), np.full(len(stretches), -1, np.int32)
+        places[recurring.drop_null().to_numpy()] = np.flatnonzero(recurring.is_valid())
+        new = stretches.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        matched = [self._match(new[lot].cast(pa.string())) for lot in chunks(new, _LATTICE_BYTES)]
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, *matched])
+        return places
+
     def _forget(self) -> None:
         self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
