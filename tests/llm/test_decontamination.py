@@ -1,4 +1,4 @@
-"""Benchmark leaks, against fingerprinting every window. The items and their garbled copies are made up."""
+"""Benchmark leaks, against comparing every window. The items and their garbled copies are made up."""
 
 import random
 import re
@@ -42,7 +42,7 @@ def best_window(document: list, item: list) -> float:
         window = document[start : start + len(item)]
         bag = Counter(shingle for shingle, weight in window for _ in range(weight))
         similarity = (bag & wanted).total() / (bag | wanted).total()
-        if similarity >= Matching.threshold and (fingerprint(window) != fingerprint(item)).sum() <= Matching.radius:
+        if similarity >= Matching.threshold:
             best = max(best, similarity)
     return best
 
@@ -75,6 +75,35 @@ def test_skipping_windows_changes_no_match():
     assert found == pytest.approx(expected) and 60 < len(found) < 120
 
 
+def test_an_edited_item_is_found_however_far_its_fingerprint_lies():
+    items = [prose(f"item {n}", 15) for n in range(100)]
+    copies = [" ".join("x" if place in (4, 10) else word for place, word in enumerate(item)) for item in items]
+    index = BenchmarkIndex([str(n) for n in range(100)], pa.array(map(" ".join, items)), Matching())
+    expected = []
+    for number, (item, copy) in enumerate(zip(items, copies)):
+        window, wanted = shingles_of(copy), shingles_of(" ".join(item))
+        similarity, distance = best_window(window, wanted), (fingerprint(window) != fingerprint(wanted)).sum()
+        expected.append([(str(number), 0, len(copy), similarity, distance)] if similarity else [])
+    assert index.matches(pa.array(copies)) == expected and sum(map(len, expected)) > 50
+
+
+@pytest.mark.parametrize("windows_at_once", [7, 1 << 20])
+def test_items_that_share_and_repeat_their_shingles(monkeypatch, windows_at_once):
+    monkeypatch.setattr(decontamination, "_WINDOWS_AT_ONCE", windows_at_once)
+    generator, words = random.Random(1), ["a", "of", "kalomi", "sowahikeputena"]
+    items = [" ".join(generator.choices(words, k=generator.randint(6, 20))) for _ in range(15)]
+    texts = [" ".join(generator.choices(words, k=generator.randint(1, 40))) for _ in range(60)]
+    index = BenchmarkIndex([str(n) for n in range(15)], pa.array(items), Matching())
+    found = {(row, int(match[0])): match[3] for row, own in enumerate(index.matches(pa.array(texts))) for match in own}
+    expected = {
+        (row, number): similarity
+        for row, content in enumerate(texts)
+        for number, item in enumerate(items)
+        if (similarity := best_window(shingles_of(content), shingles_of(item)))
+    }
+    assert found == expected and len(found) > 30
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 700])
 def test_odd_rows_and_where_matches_lie(spark, shard_bytes):
     first, second = text("first", 20, "bb"), text("second", 33)

@@ -1,15 +1,16 @@
 """Find benchmark items in documents, also where they were reformatted or lightly edited.
 
-For each length that an item has, a window of that length slides over the document. Windows whose SimHash lies
-within a radius of an item's are candidates, and the weighted Jaccard similarity of their shingles decides. A
-window is not fingerprinted if too little of its weight occurs anywhere in the benchmark for that test to pass,
-which spares nearly all of a clean corpus and changes no result. Documents are never shuffled.
+A window of an item's length slides over the document, and the weighted Jaccard similarity of their shingles decides.
+Only windows that cannot reach the threshold are skipped, so no match is lost: those with none of the item's rarest
+shingles (a prefix filter, Chaudhuri et al., 2006), and those with too little weight in shingles that the item has.
+That spares nearly all of a clean corpus. Documents are never shuffled.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,37 +20,34 @@ from pyspark.sql import functions as F
 
 from tierwatch.llm.batches import annotate, free_name, text_of
 from tierwatch.llm.ragged import Ragged, offsets_of, ranges
-from tierwatch.llm.simhash import BITS, HammingIndex, RunningVotes
+from tierwatch.llm.simhash import RunningVotes
 from tierwatch.llm.words import HashSieve, Words, code_points
 from tierwatch.operators.joins import KeyFilter
 from tierwatch.storage import materialize
 
 # A benchmark is searched for in shards of about this much text, each of which makes an index of some 100 MB.
 SHARD_BYTES = 4 << 20
-# Each item counts for this many bytes more, as it has some hundreds of entries in the index however short it is.
+# Each item counts for this many bytes more, as its id and its entries take room in the index however short it is.
 _ITEM_BYTES = 200
 _MAX_WORD_WEIGHT = 12
-_WINDOWS_AT_ONCE = 4_096
+_WINDOWS_AT_ONCE = 65_536
 _MATCHES = "array<struct<item_id: string, start: bigint, end: bigint, similarity: double, distance: int>>"
 
 
 @dataclass(frozen=True)
 class Matching:
-    """When a window matches an item: within ``radius`` of 64 bits, and at least ``threshold`` similar.
+    """When a window matches an item: whenever it is at least ``threshold`` similar.
 
-    With the defaults, a window that is 0.8 similar lies within the radius 19 times in 20, and a verbatim copy
-    always. Items of fewer than ``min_words`` words would match by chance, and are not searched for.
+    Items of fewer than ``min_words`` words would match by chance, and are not searched for.
     """
 
     shingle_words: int = 2
     threshold: float = 0.6
-    radius: int = 14
-    blocks: int = 5
     min_words: int = 6
 
     def __post_init__(self):
-        if not (3 <= self.blocks <= BITS and 0 < self.threshold <= 1 and 1 <= self.shingle_words <= self.min_words):
-            raise ValueError("need 3 to 64 blocks, a threshold in (0, 1], and shingles no longer than min_words")
+        if not (0 < self.threshold <= 1 and 1 <= self.shingle_words <= self.min_words):
+            raise ValueError("need a threshold in (0, 1], and shingles no longer than min_words")
 
 
 def weighted_shingles(words: Words, width: int) -> tuple[Ragged, np.ndarray]:
@@ -72,67 +70,110 @@ def _similarity(window: Counter, item: Counter) -> float:
     return common / (window.total() + item.total() - common)
 
 
+def _fingerprint(hashes: np.ndarray, weights: np.ndarray) -> int:
+    return RunningVotes(hashes, weights).fingerprints([0], [len(hashes)]).item()
+
+
+def _anchors(shingles: Ragged, weights: np.ndarray, threshold: float) -> Ragged:
+    """Each item's rarest shingles, so many that the rest weigh too little to reach ``threshold`` without one."""
+    _, kinds, counts = np.unique(shingles.values, return_inverse=True, return_counts=True)
+    owners = shingles.owners
+    order = np.lexsort((-weights, counts[kinds], owners))
+    running = offsets_of(weights[order])
+    start, end = running[shingles.offsets[owners]], running[shingles.offsets[owners + 1]]
+    is_needed = (end - running[:-1]) / (end - start) >= threshold
+    return Ragged(shingles.values[order], shingles.offsets).where(is_needed).distinct()
+
+
 class BenchmarkIndex:
-    """The shingles of some items, and their fingerprints by number of shingles."""
+    """The shingles of some items, and the items by their anchors: the shingles of which every match must have one."""
 
     def __init__(self, ids: list[str], texts: pa.Array, matching: Matching):
         words = Words.alphanumeric(texts)
         self._ids, self._matching = ids, matching
         self._shingles, weights = weighted_shingles(words, matching.shingle_words)
         self._weights, self._known = Ragged(weights, self._shingles.offsets), HashSieve(self._shingles.values)
-        sizes = self._shingles.lengths * (np.diff(words.offsets) >= matching.min_words)
-        self._by_size: dict[int, tuple[np.ndarray, HammingIndex]] = {}
-        for size in np.unique(sizes[sizes > 0]).tolist():
-            items = np.flatnonzero(sizes == size)
-            votes = (RunningVotes(self._shingles[item], self._weights[item]) for item in items)
-            fingerprints = np.concatenate([vote.fingerprints([0], [size]) for vote in votes])
-            self._by_size[size] = items, HammingIndex(fingerprints, matching.radius, matching.blocks)
+        self._sizes, self._totals = self._shingles.lengths, self._shingles.reduce(np.add, weights)
+        self._pairs = np.unique(self._shingles.values + self._shingles.owners.view(np.uint64))
+        anchors = _anchors(self._shingles, weights, matching.threshold)
+        anchors = anchors.where(np.diff(words.offsets)[anchors.owners] >= matching.min_words)
+        order = np.argsort(anchors.values)
+        self._anchors, self._anchor_items = anchors.values[order], anchors.owners[order]
+        self._anchor_windows = offsets_of(self._sizes[self._anchor_items])
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the best window of each item in it: item id, start, end, similarity and Hamming distance."""
         words = Words.alphanumeric(texts)
-        shingles, weights = weighted_shingles(words, self._matching.shingle_words)
-        owners, best = shingles.owners, {}
-        for start, end, item, distance in self._candidates(shingles, weights):
-            window = _bag(shingles.values[start:end], weights[start:end])
-            similarity = _similarity(window, _bag(self._shingles[item], self._weights[item]))
-            key = owners[start], self._ids[item]
-            if similarity >= self._matching.threshold and (key not in best or (-similarity, start) < best[key][:2]):
-                best[key] = -similarity, start, end, distance
         found = [[] for _ in range(len(texts))]
-        for (row, item_id), (negated, start, end, distance) in best.items():
-            first = words.offsets[row] + start - shingles.offsets[row]
-            last = min(first + end - start + self._matching.shingle_words - 1, words.offsets[row + 1]) - 1
+        for (row, item_id), (negated, first, last, distance) in self._best_windows(words).items():
             span = np.array([words.starts[first], words.starts[last] + words.lengths[last]]) - words.text.offsets[row]
             lowered = Ragged.of_bytes(pc.utf8_lower(texts[row : row + 1])).values
             found[row].append((item_id, *code_points(lowered, span - 1).tolist(), -negated, distance))
         return found
 
-    def _candidates(self, shingles: Ragged, weights: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Every window within the radius of an item of its size: its first and end shingle, the item, the distance."""
-        if not self._by_size:
-            return
-        # A window can reach the threshold only if this sum does not fall from its start to its end.
-        gains = weights * (1000 * self._known.passes(shingles.values) - int(1000 * self._matching.threshold))
-        balance = offsets_of(gains)
-        highest_ahead = np.maximum.accumulate(balance[::-1])[::-1]
-        text_ends = np.repeat(shingles.offsets[1:], shingles.lengths)
-        nearest_ends = np.minimum(np.arange(len(weights)) + min(self._by_size), text_ends)
-        hopeful = np.flatnonzero(highest_ahead[nearest_ends] >= balance[:-1])
-        for skip in range(0, len(hopeful), _WINDOWS_AT_ONCE):
-            starts = hopeful[skip : skip + _WINDOWS_AT_ONCE]
-            opens_text = np.isin(starts, shingles.offsets)
-            covered = np.minimum(np.diff(starts, append=len(weights)), max(self._by_size))
-            places, needed = offsets_of(covered), ranges(starts, covered)
-            votes = RunningVotes(shingles.values[needed], weights[needed])
-            for size, (items, index) in self._by_size.items():
-                lengths = np.minimum(size, text_ends[starts] - starts)
-                is_window = (lengths == size) | opens_text
-                tried = np.flatnonzero(is_window & (balance[starts + lengths] >= balance[starts]))
-                fingerprints = votes.fingerprints(places[tried], places[tried] + lengths[tried])
-                window, item, distance = index.within_radius(fingerprints)
-                first, length = starts[tried[window]], lengths[tried[window]]
-                yield from zip(first.tolist(), (first + length).tolist(), items[item].tolist(), distance.tolist())
+    def _best_windows(self, words: Words) -> dict[tuple, tuple]:
+        """By text and item id: the negated similarity, the first and last word, and the distance of the best match."""
+        shingles, weights = weighted_shingles(words, self._matching.shingle_words)
+        owners, best = shingles.owners, {}
+        for start, end, item, bound in self._candidates(shingles, weights):
+            row = owners[start]
+            first = words.offsets[row] + start - shingles.offsets[row]
+            last = min(first + end - start + self._matching.shingle_words - 1, words.offsets[row + 1]) - 1
+            key = row, self._ids[item]
+            if key in best and (-bound, first) > best[key][:2]:
+                continue
+            window = shingles.values[start:end], weights[start:end]
+            wanted = self._shingles[item], self._weights[item]
+            if (similarity := _similarity(_bag(*window), _bag(*wanted))) >= self._matching.threshold:
+                match = -similarity, first, last, (_fingerprint(*window) ^ _fingerprint(*wanted)).bit_count()
+                best[key] = min(match, best.get(key, match))
+        return best
+
+    def _candidates(self, shingles: Ragged, weights: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """Every window that may match an item: its first and end shingle, the item, and a bound on their similarity."""
+        is_known = self._known.passes(shingles.values)
+        running, known = offsets_of(weights), offsets_of(weights * is_known)
+        for starts, ends, items in self._anchored_windows(shingles, np.flatnonzero(is_known)):
+            both = running[ends] - running[starts] + self._totals[items]
+            # The weight that occurs anywhere in the benchmark gives a looser bound than the item's own, but cheaply.
+            common = np.minimum(known[ends] - known[starts], self._totals[items])
+            hopeful = common / (both - common) >= self._matching.threshold
+            starts, ends, items, both = starts[hopeful], ends[hopeful], items[hopeful], both[hopeful]
+            common = np.minimum(self._weight_in_item(shingles, weights, starts, ends, items), self._totals[items])
+            bounds = common / (both - common)
+            order = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds >= self._matching.threshold)]
+            yield from zip(*(column[order].tolist() for column in (starts, ends, items, bounds)))
+
+    def _anchored_windows(self, shingles: Ragged, at: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of windows around anchors among the shingles ``at``: starts, ends and items, by item and start."""
+        first, end = (np.searchsorted(self._anchors, shingles.values[at], side) for side in ("left", "right"))
+        batches = np.cumsum(self._anchor_windows[end] - self._anchor_windows[first]) // _WINDOWS_AT_ONCE
+        for low, high in pairwise([*np.flatnonzero(np.diff(batches, prepend=-1)).tolist(), len(at)]):
+            counts = end[low:high] - first[low:high]
+            items = self._anchor_items[ranges(first[low:high], counts)]
+            order = np.argsort(items, kind="stable")
+            items, places = items[order], np.repeat(at[low:high], counts)[order]
+            rows = np.searchsorted(shingles.offsets, places, "right") - 1
+            text_starts, text_ends = shingles.offsets[rows], shingles.offsets[rows + 1]
+            sizes = np.minimum(self._sizes[items], text_ends - text_starts)
+            earliest, latest = np.maximum(places - sizes + 1, text_starts), np.minimum(places, text_ends - sizes)
+            # A window with several anchors of one item comes with the first of them only.
+            earliest[1:] = np.maximum(earliest[1:], (latest[:-1] + 1) * (items[1:] == items[:-1]))
+            windows = latest - earliest + 1
+            starts = ranges(earliest, windows)
+            yield starts, starts + np.repeat(sizes, windows), np.repeat(items, windows)
+
+    def _weight_in_item(
+        self, shingles: Ragged, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray, items: np.ndarray
+    ) -> np.ndarray:
+        """The weight of each window's shingles that its item has. Overlapping windows of an item share lookups."""
+        covered = ends - starts
+        covered[:-1] = np.where(items[1:] == items[:-1], np.minimum(np.diff(starts), covered[:-1]), covered[:-1])
+        places, needed = offsets_of(covered)[:-1], ranges(starts, covered)
+        pairs = shingles.values[needed] + np.repeat(items, covered).view(np.uint64)
+        is_shared = self._pairs.take(np.searchsorted(self._pairs, pairs), mode="clip") == pairs
+        shared = offsets_of(weights[needed] * is_shared)
+        return shared[places + ends - starts] - shared[places]
 
 
 def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
@@ -178,9 +219,10 @@ def find_contamination(
     """Add the items of ``benchmark`` (``item_id``, ``text``) that each whole text holds, ordered by id.
 
     A match has the ``item_id`` as text, the ``start`` and ``end`` in code points of the most similar window (the
-    first, in a tie), its ``similarity`` and its Hamming ``distance``. Case and punctuation do not count. A text
-    shorter than an item is one window. Null and empty texts match nothing, on either side, and neither does an
-    empty benchmark. A repeated item counts once, and repeated documents get the same matches.
+    first, in a tie), its ``similarity``, and the Hamming ``distance`` of its SimHash from the item's, which decides
+    nothing. Case and punctuation do not count. A text shorter than an item is one window. Null and empty texts match
+    nothing, on either side, and neither does an empty benchmark. A repeated item counts once, and repeated documents
+    get the same matches.
 
     A benchmark of more than ``shard_bytes`` takes one scan of the documents for each shard. Clean documents are
     never written or shuffled.
