@@ -113,9 +113,13 @@ def test_odd_rows_and_where_matches_lie(spark, shard_bytes):
     docs = documents(spark, [(None, content) for content in texts])
     found = tuples(find_contamination(docs, benchmark, shard_bytes=shard_bytes), "text", "matches")
     quoted = {whole: [(m.item_id, whole[m.start : m.end], m.similarity) for m in own] for whole, own in found if own}
-    assert quoted == {texts[3]: [("1", shouted, 1)], texts[4]: [("1", first, 1), ("2", second, 1)]}
+    assert quoted == {
+        texts[2]: [("5", "too short", 1)],
+        texts[3]: [("1", shouted, 1)],
+        texts[4]: [("1", first, 1), ("2", second, 1)],
+    }
     kept = drop_contaminated(docs, benchmark)
-    assert kept.dtypes == docs.dtypes and tuples(kept, "matches") == [("mine",)] * 4
+    assert kept.dtypes == docs.dtypes and tuples(kept, "matches") == [("mine",)] * 3
 
 
 def test_a_sharded_benchmark_does_not_copy_the_clean_documents(spark, monkeypatch):
@@ -138,6 +142,21 @@ def test_an_item_is_found_in_text_without_spaces():
     assert index.matches(pa.array(["他問我ABC下列哪一個數字是質數之後就走了"])) == [[("1", 6, 16, 1, 0)]]
 
 
+@pytest.mark.parametrize("length", range(1, Matching.min_words))
+def test_a_short_item_is_found_alone_and_within_a_text(length):
+    item, before = text("short", length, "bb"), text("before")
+    index = BenchmarkIndex(["1", "2", "3"], pa.array([item, f"{item}?", "?!"]), Matching())
+    found = index.matches(pa.array(["", item, f"{before} {item.upper()}, {item}", before, "?!"]))
+    alone, within = ([(n, at, at + len(item), 1, 0) for n in "12"] for at in (0, len(before) + 1))
+    assert found == [[], alone, within, [], []]
+
+
+def test_a_short_item_matches_only_word_for_word():
+    index = BenchmarkIndex(["1"], pa.array(["kalo mina pute sowa hi"]), Matching())
+    texts = ["kalo mina pute sowa", "hi", "kalo mina pute sowa hike", "mina kalo pute sowa hi"]
+    assert index.matches(pa.array(texts)) == [[]] * 4
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, text(1))] * 2), frame(spark, ITEMS, [])).count() == 2
     assert drop_contaminated(documents(spark, []), frame(spark, ITEMS, [(None, text(1))])).isEmpty()

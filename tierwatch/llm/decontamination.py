@@ -38,7 +38,8 @@ _MATCHES = "array<struct<item_id: string, start: bigint, end: bigint, similarity
 class Matching:
     """When a window matches an item: whenever it is at least ``threshold`` similar.
 
-    Items of fewer than ``min_words`` words would match by chance, and are not searched for.
+    Parts of an item of fewer than ``min_words`` words would match by chance, so it matches only word for word,
+    anywhere in a text. An item of one word thus matches every text that has the word.
     """
 
     shingle_words: int = 2
@@ -85,6 +86,27 @@ def _anchors(shingles: Ragged, weights: np.ndarray, threshold: float) -> Ragged:
     return Ragged(shingles.values[order], shingles.offsets).where(is_needed).distinct()
 
 
+class _Phrases:
+    """The items that have exactly ``length`` words, by the hash of their word sequence."""
+
+    def __init__(self, ids: list[str], words: Words, length: int):
+        items = np.flatnonzero(np.diff(words.offsets) == length)
+        hashes = words.shingles(length).take(items).values
+        self._length, self._known, self._ids = length, HashSieve(hashes), {}
+        for phrase, item in zip(hashes.tolist(), items.tolist()):
+            self._ids.setdefault(phrase, []).append(ids[item])
+
+    def occurrences(self, words: Words) -> Iterator[tuple[int, str, int, int]]:
+        """Each place where a text has an item word for word: the text, the item id, and the first and last word."""
+        runs = words.shingles(self._length)
+        at = np.flatnonzero(self._known.passes(runs.values))
+        rows = runs.owners[at]
+        firsts = words.offsets[rows] + at - runs.offsets[rows]
+        for phrase, row, first in zip(runs.values[at].tolist(), rows.tolist(), firsts.tolist()):
+            for item_id in self._ids.get(phrase, ()):
+                yield row, item_id, first, first + self._length - 1
+
+
 class BenchmarkIndex:
     """The shingles of some items, and the items by their anchors: the shingles of which every match must have one."""
 
@@ -95,8 +117,10 @@ class BenchmarkIndex:
         self._weights, self._known = Ragged(weights, self._shingles.offsets), HashSieve(self._shingles.values)
         self._sizes, self._totals = self._shingles.lengths, self._shingles.reduce(np.add, weights)
         self._pairs = np.unique(self._shingles.values + self._shingles.owners.view(np.uint64))
+        lengths = np.diff(words.offsets)
+        self._phrases = [_Phrases(ids, words, n) for n in np.unique(lengths).tolist() if 0 < n < matching.min_words]
         anchors = _anchors(self._shingles, weights, matching.threshold)
-        anchors = anchors.where(np.diff(words.offsets)[anchors.owners] >= matching.min_words)
+        anchors = anchors.where(lengths[anchors.owners] >= matching.min_words)
         order = np.argsort(anchors.values)
         self._anchors, self._anchor_items = anchors.values[order], anchors.owners[order]
         self._anchor_windows = offsets_of(self._sizes[self._anchor_items])
@@ -104,8 +128,13 @@ class BenchmarkIndex:
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the best window of each item in it: item id, start, end, similarity and Hamming distance."""
         words = Words.alphanumeric(texts)
+        best = self._best_windows(words)
+        for phrases in self._phrases:
+            for row, item_id, first, last in phrases.occurrences(words):
+                match = -1.0, first, last, 0
+                best[row, item_id] = min(match, best.get((row, item_id), match))
         found = [[] for _ in range(len(texts))]
-        for (row, item_id), (negated, first, last, distance) in self._best_windows(words).items():
+        for (row, item_id), (negated, first, last, distance) in best.items():
             span = np.array([words.starts[first], words.starts[last] + words.lengths[last]]) - words.text.offsets[row]
             lowered = Ragged.of_bytes(pc.utf8_lower(texts[row : row + 1])).values
             found[row].append((item_id, *code_points(lowered, span - 1).tolist(), -negated, distance))
