@@ -1,6 +1,7 @@
 """Toxicity scores on held-out texts, and the index against comparing with every example. The insults are made up."""
 
 import random
+import string
 
 import numpy as np
 import pytest
@@ -57,6 +58,17 @@ def test_a_tirade_is_told_from_a_passing_mention_however_much_text_surrounds_it(
     assert [round(score) for (score,) in scores] == [0, 1, 0, 1]
 
 
+def test_a_rare_insult_counts_however_many_others_are_more_common(spark):
+    generator = random.Random(0)
+    # Random letters, made up to stand for a large vocabulary of insults.
+    common = ["".join(generator.choices(string.ascii_lowercase, k=10)) for _ in range(500)]
+    rows = [(n, " ".join(generator.sample(common, len(common)))) for n in range(20)]
+    rows += [(n, text(n, 200) + " snarfwit" * (n < 28)) for n in range(20, 400)]
+    model = train_toxicity_model(documents(spark, rows), frame(spark, LABELS, [(n, int(n < 28)) for n in range(400)]))
+    ((score, evidence),) = tuples(score_toxicity(documents(spark, [(1, "snarfwit")]), model), "toxicity", "evidence")
+    assert score > 0.5 and sorted(example.example_id for example in evidence) == list(range(20, 28))
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = train_toxicity_model(documents(spark, []), frame(spark, LABELS, []))
     assert tuples(score_toxicity(documents(spark, [(1, "blorgface")]), model), "toxicity")[0][0] < 0.1

@@ -154,7 +154,7 @@ def _examples(texts: DataFrame, marks: DataFrame, max_examples: int) -> DataFram
     return labelled.join(F.broadcast(materialize(firsts)), "id").drop("family")
 
 
-def _choose_terms(examples: DataFrame, max_terms: int) -> Vocabulary:
+def _choose_terms(examples: DataFrame) -> Vocabulary:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch["toxic"].to_numpy(zero_copy_only=False)
@@ -170,9 +170,9 @@ def _choose_terms(examples: DataFrame, max_terms: int) -> Vocabulary:
     counted, toxic_with, clean_with = materialize(tallies.groupBy("term").agg(*sums)), F.col("toxic"), F.col("clean")
     toxic, clean = (F.lit(total or 0.0) for total in counted.agg(*sums).first())
     is_telling = (toxic_with > _MAX_REPEATS) & (toxic_with * clean >= _MIN_LIFT * clean_with * toxic)
-    evidence = _g_statistic(toxic_with, clean_with, toxic, clean).alias("evidence")
-    tested = counted.where(is_telling).select("term", evidence).where(F.col("evidence") >= _MIN_EVIDENCE)
-    return Vocabulary(tested.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()["term"].to_numpy())
+    evidence = _g_statistic(toxic_with, clean_with, toxic, clean)
+    passed = counted.where(is_telling & (evidence >= _MIN_EVIDENCE)).select("term")
+    return Vocabulary(passed.toArrow()["term"].to_numpy())
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
@@ -218,18 +218,18 @@ def train_toxicity_model(
     label_col: str = "toxic",
     neighbours: int = 15,
     max_examples: int = 30_000,
-    max_terms: int = 2_000,
 ) -> ToxicityModel:
     """Index up to ``max_examples`` of the documents that ``labels`` marks 0 or 1, chosen by a hash of the integer id.
 
-    Inverse document frequencies are counted over all of ``docs``. The model is bounded by ``max_examples`` and
-    ``max_terms``. Labels without an id, a value or a document are ignored. Rows with one id are one example,
-    which is toxic if any of its labels says so, and copies count once. Without examples every text scores 0.05.
+    Inverse document frequencies are counted over all of ``docs``. Every term that goes with the toxic label is kept,
+    so the examples alone bound the model. Labels without an id, a value or a document are ignored. Rows with one id
+    are one example, which is toxic if any of its labels says so, and copies count once. Without examples every text
+    scores 0.05.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), text_of(text_col).alias("text"))
     marks = labels.select(F.col(id_col).cast("bigint").alias("id"), F.col(label_col).cast("boolean").alias("toxic"))
     examples = _examples(texts, marks, max_examples)
-    vocabulary = _choose_terms(examples, max_terms)
+    vocabulary = _choose_terms(examples)
     idf = _inverse_frequencies(texts, vocabulary)
 
     def vectorize(chunk: pa.Array) -> tuple:
