@@ -39,7 +39,7 @@ def test_the_sample_has_the_spans_of_the_patterns_and_hardly_any_other(spark, sa
     found, added = {row.doc_id: row for row in queries.secret_spans(spark, sample).collect()}, 0
     for doc_id, content, *_ in read_rows(sample, "documents"):
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, rule, group, least in rules
             for match in re.finditer(rule, content)
             if len(match[group]) >= least
@@ -51,6 +51,17 @@ def test_the_sample_has_the_spans_of_the_patterns_and_hardly_any_other(spark, sa
     assert added <= 2 and any(row.n_hex for row in found.values())
 
 
+def test_a_listed_assignment_spans_its_name_and_value(spark, tmp_path):
+    expected = {
+        "😀 PassWord' : \"abcdefgh\" token=abcdefg": (1, 0, 0, "assign:2:23"),
+        f"apikey={HEX} {ACCESS}": (1, 1, 1, "assign:0:39,hex:7:39,access:40:56"),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, list(enumerate(expected))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = [row[1:] for row in sorted(tuples(queries.secret_spans(spark, str(tmp_path))))]
+    assert found == [(*counts, sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected.values()]
+
+
 def test_patterns_at_their_limits_and_odd_rows(spark, model):
     expected = {
         None: [],

@@ -131,13 +131,14 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
     return SecretModel((random - ordinary).astype(np.float32))
 
 
-def _pattern_spans(texts: pa.Array) -> list[list[tuple[str, int, int]]]:
+def _pattern_spans(texts: pa.Array, whole_matches: bool) -> list[list[tuple[str, int, int]]]:
     """Each kind's leftmost matches that do not overlap. Python searches only the texts in which Arrow finds one."""
     spans = [[] for _ in range(len(texts))]
     for kind, (pattern, group, least) in PATTERNS.items():
+        spanned = 0 if whole_matches else group
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
-            spans[row] += [(kind, *match.span(group)) for match in matches if len(match[group]) >= least]
+            spans[row] += [(kind, *match.span(spanned)) for match in matches if len(match[group]) >= least]
     return spans
 
 
@@ -152,16 +153,24 @@ def _merged(known: list[tuple[str, int, int]], random: list[tuple[int, int]]) ->
 
 
 def find_secrets(
-    docs: DataFrame, model: SecretModel, text_col: str = "text", min_length: int = 16, min_ratio: float = 12.0
+    docs: DataFrame,
+    model: SecretModel,
+    text_col: str = "text",
+    min_length: int = 16,
+    min_ratio: float = 12.0,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` in code points of every secret in each whole text.
 
     They are ordered by start, and then by kind as in ``KINDS``. Spans of the patterns may overlap each other. A
     ``random`` span is a token of at least ``min_length`` characters with a log-likelihood ratio of at least
     ``min_ratio``, unless a pattern covers it. A null or empty text has no secrets; repeated rows have the same.
+
+    An ``assign`` span is the assigned value. With ``whole_matches`` it starts at the name, as in ``token = "value``.
     """
 
     def scan(texts: pa.Array) -> list:
-        return [list(map(_merged, _pattern_spans(texts), model.random_spans(texts, min_length, min_ratio)))]
+        known = _pattern_spans(texts, whole_matches)
+        return [list(map(_merged, known, model.random_spans(texts, min_length, min_ratio)))]
 
     return annotate(docs, text_of(text_col), scan, "secrets array<struct<kind: string, start: bigint, end: bigint>>")
