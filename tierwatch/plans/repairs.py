@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tierwatch.levels import FIGURES, SERIES_KEY, SNAPSHOT_KEY
 from tierwatch.operators import repair
+from tierwatch.operators.calendar import distinct_dates
 from tierwatch.operators.cleaning import keyless_rows, typed_snapshots
 from tierwatch.operators.history import compact_history
 from tierwatch.operators.joins import KeyFilter, salted_join
@@ -27,11 +28,13 @@ def repair_snapshots(
     """
     snapshots = typed_snapshots(snapshot_rows)
     file_rows = coded_snapshot_rows(classify_files(of_kind(files, "snapshot")))
-    chosen = materialize(repair.best_copies(snapshots, history, file_rows, holding_levels))
+    chosen = repair.best_copies(snapshots, history, file_rows, holding_levels)
     is_lost = F.col("origin") == repair.QUARANTINED
     store = DatedTable(snapshots.sparkSession, f"{folder}/snapshots", f"{SNAPSHOT_SCHEMA}, origin string")
     ids = {"row_id": F.expr("bigint(level_no)"), "download_id": F.expr("bigint(NULL)")}
-    store.replace_dates(level_rows(chosen.where(~is_lost), "origin").withColumns(ids), store.dates())
+    sound = chosen.where(~is_lost)
+    store.replace(level_rows(sound, "origin").withColumns(ids))
+    store.clear(set(store.dates()) - set(distinct_dates(sound)))
 
     damaged = chosen.dropna(subset="reasons").selectExpr(*SERIES_KEY, "origin AS replaced_by", "reasons")
     originals = KeyFilter(damaged.select(*SERIES_KEY)).possible(snapshots, *SERIES_KEY)

@@ -38,10 +38,14 @@ class DatedTable(PartitionedTable):
         rows = storage.materialize(rows)
         self.replace(rows)
         vacant = set(dates) - set(distinct_dates(rows, self.date_column))
-        for day in filter(self._has_files, vacant):
-            self._writer(empty_table(self.spark, self.schema)).parquet(self._folder(day), mode="overwrite")
+        self.clear(vacant)
         return vacant
 
+    def clear(self, dates: Iterable[date]) -> None:
+        """Replace the rows of the given dates with none."""
+        for day in filter(self._has_files, dates):
+            self._writer(empty_table(self.spark, self.schema)).parquet(self._folder(day), mode="overwrite")
+
     def dates_of_batch(self, batch_id: int) -> set[date]:
         """The dates for which ``replace_batch`` has kept rows of that batch."""
         subfolders = {day: f"{self._folder(day)}/batch_id={batch_id}" for day in self._folder_dates()}
