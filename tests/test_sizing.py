@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import samples
-from tests.support.frames import assert_same_rows, frame, numbered, tuples, write_tables
+from tests.support.frames import assert_same_rows, frame, numbered, stated, tuples, write_tables
 from tests.support.messy import csv_line
 from tests.support.samples import NOON, displayed, rendered, split, week
 from tests.support.steps import recorded_steps
@@ -98,3 +98,13 @@ def test_a_snapshot_repair_shuffles_only_the_history_of_damaged_distributions(st
     assert compacting
     for step, shuffle in compacting:
         assert "Join type: LeftSemi" in step[step.index("history_rows") : shuffle.start()]
+
+
+def test_history_with_very_frequent_keys_is_compacted_as_stated(spark, messy_folder, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 400)
+    rows = tuples(catalog()["compact_history"](spark, messy_folder))
+    assert_same_rows(rows, stated(messy_folder, "compact_history")[1])
+
+
+def test_history_is_compacted_and_stored_in_small_tasks(steps_of):
+    assert_levels_are_dealt_by_their_number(steps_of("compact_history"))

@@ -19,6 +19,7 @@ from tierwatch.operators.cleaning import keep_last, select_levels, typed_history
 from tierwatch.operators.joins import broadcast_if_small
 from tierwatch.operators.ordered import block_borders, changed_rows
 from tierwatch.operators.quality import is_sound, level_facts, level_rows
+from tierwatch.operators.sizing import per_key
 from tierwatch.storage import materialize
 
 # Of two page rows for one key, the greater in these columns wins, in whatever order they arrive.
@@ -33,7 +34,8 @@ def as_store_rows(rows: DataFrame, origin: str, *carried: str) -> DataFrame:
 
 def compact_history(history: DataFrame, *carried: str) -> DataFrame:
     """Store rows from appended history: the newest row of each key, and how many ``versions`` it had."""
-    newest = keep_last(history, HISTORY_KEY, ["row_id"], F.count("*").alias("versions"))
+    versions = F.count("*").alias("versions")
+    newest = per_key(history, SERIES_KEY, lambda rows: keep_last(rows, HISTORY_KEY, ["row_id"], versions))
     return as_store_rows(newest, "stored", *carried)
 
 

@@ -62,7 +62,7 @@ def load_history(history: DataFrame, store_path: str) -> DatedTable:
     if store.dates():
         merge_history(history, store)
     else:
-        store.replace(merge.compact_history(history))
+        store.replace(merge.compact_history(history), max_rows=history.count())
     return store
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tierwatch import storage
 from tierwatch.operators.calendar import distinct_dates
 from tierwatch.operators.cleaning import Codes, select_securities
+from tierwatch.operators.sizing import by_range
 from tierwatch.sinks.partitioned import PartitionedTable
 from tierwatch.sinks.tables import empty_table
 
@@ -74,8 +75,9 @@ class DatedTable(PartitionedTable):
     def _has_files(self, day: date) -> bool:
         return any(not name.startswith(("_", ".")) for name in storage.entries(self.spark, self._folder(day)))
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self._columns()).repartitionByRange(self.date_column, self.sort_by)
+    def _balanced(self, rows: DataFrame, max_rows: int | None = None) -> DataFrame:
+        row_count = rows.count() if max_rows is None else max_rows
+        return by_range(rows.selectExpr(*self._columns()), row_count, self.date_column, self.sort_by)
 
     def _writer(self, rows: DataFrame, *subfolders: str) -> DataFrameWriter:
         folders = ["data_year", self.date_column, *subfolders]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierwatch import storage
+from tierwatch.operators.sizing import by_range
 from tierwatch.sinks.tables import empty_table
 
 
@@ -24,12 +25,13 @@ class PartitionedTable(ABC):
     path: str
     schema: str
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, max_rows: int | None = None) -> None:
         """Make each folder that ``rows`` fall into hold exactly its rows. Other folders are not touched.
 
-        ``rows`` must not depend on this table; ``rewrite`` is for those that do.
+        ``rows`` must not depend on this table; ``rewrite`` is for those that do. A caller who knows an upper bound
+        on their number can pass it as ``max_rows``. It only sizes the tasks, and saves counting the rows.
         """
-        self._overwrite(self._balanced(rows))
+        self._overwrite(self._balanced(rows, max_rows))
 
     def replace_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Keep a stream's batch in subfolders of its own. A replay rewrites the same ones."""
@@ -71,7 +73,7 @@ class PartitionedTable(ABC):
         writer.parquet(self.path, mode="overwrite")
 
     @abstractmethod
-    def _balanced(self, rows: DataFrame) -> DataFrame:
+    def _balanced(self, rows: DataFrame, max_rows: int | None = None) -> DataFrame:
         """The table's columns in tasks of even size, each of which writes to few folders."""
 
     @abstractmethod
@@ -104,8 +106,8 @@ class BucketedTable(PartitionedTable):
     def _bucket(self) -> Column:
         return F.pmod(F.hash(self.key), F.lit(self.buckets))
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self._columns()).repartitionByRange(self._bucket(), *self._columns())
+    def _balanced(self, rows: DataFrame, max_rows: int | None = None) -> DataFrame:
+        return by_range(rows.selectExpr(*self._columns()), max_rows or 0, self._bucket(), *self._columns())
 
     def _writer(self, rows: DataFrame, *subfolders: str) -> DataFrameWriter:
         placed = rows.withColumn("bucket", self._bucket())
