@@ -108,3 +108,7 @@ def test_history_with_very_frequent_keys_is_compacted_as_stated(spark, messy_fol
 
 def test_history_is_compacted_and_stored_in_small_tasks(steps_of):
     assert_levels_are_dealt_by_their_number(steps_of("compact_history"))
+
+
+def test_history_files_are_merged_in_small_tasks(steps_of):
+    assert_levels_are_dealt_by_their_number(steps_of("merge_history_files"))

@@ -1,6 +1,6 @@
 """Merge history to one row per security, date and label, and tell how it came about."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwatch.functions.labels import TOTAL_LABEL, bucket_label
@@ -16,10 +16,10 @@ from tierwatch.levels import (
 )
 from tierwatch.operators.calendar import distinct_dates, with_calendar
 from tierwatch.operators.cleaning import keep_last, select_levels, typed_history
-from tierwatch.operators.joins import broadcast_if_small
+from tierwatch.operators.joins import broadcast_or_deal
 from tierwatch.operators.ordered import block_borders, changed_rows
 from tierwatch.operators.quality import is_sound, level_facts, level_rows
-from tierwatch.operators.sizing import per_key
+from tierwatch.operators.sizing import by_hash, per_key
 from tierwatch.storage import materialize
 
 # Of two page rows for one key, the greater in these columns wins, in whatever order they arrive.
@@ -45,10 +45,17 @@ def newest_page_rows(rows: DataFrame) -> DataFrame:
     return newest.selectExpr(*HISTORY_COLUMNS, "'page' AS origin", "bigint(NULL) AS versions", *PRECEDENCE)
 
 
+def _key_parts(prefix: str = "") -> list[Column]:
+    """The history key as values that are never null, so that a join and a shuffle can go by the same ones."""
+    blanks = {"stock_id": "''", "data_date": "DATE '1970-01-01'", "level_label": "''"}
+    filled = [F.expr(f"coalesce({prefix}{column}, {blank})") for column, blank in blanks.items()]
+    return [*filled, *(F.isnull(prefix + column) for column in blanks)]
+
+
 def _join_on_key(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     """Join on the history key, in which a null label is a value like any other."""
     renamed = {column: f"_{column}" for column in HISTORY_KEY}
-    same_key = F.expr(" AND ".join(f"{column} <=> {other}" for column, other in renamed.items()))
+    same_key = [own == other for own, other in zip(_key_parts(), _key_parts("_"))]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
@@ -62,7 +69,7 @@ def history_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     precedence = f"struct({', '.join(PRECEDENCE)})"
     old = stored.selectExpr(*HISTORY_KEY, f"{values} AS old_values", f"{precedence} AS old_precedence")
     beats_old = f"old_precedence.page_id IS NULL OR {precedence} > old_precedence"
-    winners = _join_on_key(incoming, old, "left").where(beats_old)
+    winners = _join_on_key(incoming, by_hash(old, 2 * incoming.count(), *_key_parts()), "left").where(beats_old)
     return winners.selectExpr(
         *incoming.columns,
         f"""CASE WHEN old_values IS NULL THEN 'inserted'
@@ -72,13 +79,13 @@ def history_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def upsert_history(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored rows with ``changes`` in place of those with the same key, or added."""
-    kept = _join_on_key(stored, broadcast_if_small(changes.select(*HISTORY_KEY)), "left_anti")
+    kept = _join_on_key(stored, broadcast_or_deal(changes.select(*HISTORY_KEY), stored, *_key_parts()), "left_anti")
     return kept.unionByName(changes.selectExpr(*stored.columns))
 
 
 def with_outcomes(stored: DataFrame, changes: DataFrame, *carried: str, untouched: str = "unchanged") -> DataFrame:
     """The rows of a store after a merge, each with the ``outcome`` that the merge had for it."""
-    outcomes = broadcast_if_small(changes.select(*HISTORY_KEY, "outcome", *carried))
+    outcomes = broadcast_or_deal(changes.select(*HISTORY_KEY, "outcome", *carried), stored, *_key_parts())
     return _join_on_key(stored, outcomes, "left").fillna({"outcome": untouched})
 
 

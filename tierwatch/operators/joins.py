@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwatch.operators.sizing import by_hash
+
 MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 50_000
 # A key that is not among this many most frequent ones holds at most a 10,000th of the rows.
@@ -30,6 +32,14 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFra
     return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
 
 
+def broadcast_or_deal(lookup: DataFrame, rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """``lookup`` ready for a join to ``rows`` on ``keys``: broadcast if small, else in enough tasks for both sides.
+
+    Spark shuffles ``rows`` to match. Both are counted, so they should be cheap, stored or materialized.
+    """
+    return F.broadcast(lookup) if fits_broadcast(lookup) else by_hash(lookup, rows.count() + lookup.count(), *keys)
+
+
 class KeyFilter:
     """A Bloom filter of the rows of ``keys``, to drop wide rows where they are read and not after a shuffle.
 

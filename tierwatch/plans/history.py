@@ -13,7 +13,7 @@ from tierwatch.levels import SERIES_KEY
 from tierwatch.operators import history as merge
 from tierwatch.operators.calendar import distinct_dates
 from tierwatch.operators.cleaning import Codes, keyless_rows, typed_history
-from tierwatch.operators.joins import KeyFilter, broadcast_if_small
+from tierwatch.operators.joins import KeyFilter, broadcast_or_deal
 from tierwatch.operators.movers import WATCHLIST_SIZE
 from tierwatch.operators.worklists import missing_dates
 from tierwatch.plans.concurrency import side_by_side
@@ -78,9 +78,9 @@ def compact_history_rows(rows: DataFrame, store_path: str, quarantine_path: str)
 
 def pending_changes(store: DatedTable, incoming: DataFrame) -> DataFrame:
     """``history_changes`` for materialized store rows, compared with only their own securities and dates."""
-    pairs = broadcast_if_small(merge.stored_dates(incoming))
-    stored = store.read(distinct_dates(incoming)).join(pairs, SERIES_KEY, "left_semi")
-    return materialize(merge.history_changes(stored, incoming))
+    stored = store.read(distinct_dates(incoming))
+    pairs = broadcast_or_deal(merge.stored_dates(incoming), stored, *SERIES_KEY)
+    return materialize(merge.history_changes(stored.join(pairs, SERIES_KEY, "left_semi"), incoming))
 
 
 def apply_changes(store: DatedTable, changes: DataFrame, rewrite_for: Sequence[str] = ("updated",)) -> None:

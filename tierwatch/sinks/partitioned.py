@@ -44,7 +44,7 @@ class PartitionedTable(ABC):
         new rows are staged in full first, and ``finish_rewrite`` can complete the swap from there.
         """
         with storage.staging_folder(self.spark, f"{self.path}/_staged") as staged:
-            self._balanced(rows).write.parquet(staged)
+            rows.selectExpr(*self._columns()).write.parquet(staged)
             storage.touch(self.spark, f"{staged}/_PENDING")
             self._publish(staged)
 
@@ -56,7 +56,7 @@ class PartitionedTable(ABC):
                 self._publish(staged)
 
     def _publish(self, staged: str) -> None:
-        self._overwrite(self.spark.read.schema(self.schema).parquet(staged))
+        self._overwrite(self._balanced(self.spark.read.schema(self.schema).parquet(staged)))
         storage.rename(self.spark, f"{staged}/_PENDING", f"{staged}/_PUBLISHED")
 
     def _columns(self) -> list[str]:
