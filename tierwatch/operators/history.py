@@ -40,8 +40,8 @@ def compact_history(history: DataFrame, *carried: str) -> DataFrame:
 
 
 def newest_page_rows(rows: DataFrame) -> DataFrame:
-    """Store rows from the rows of fetched pages: the one with the highest precedence for each key."""
-    newest = keep_last(rows, HISTORY_KEY, PRECEDENCE)
+    """Store rows from the materialized rows of fetched pages: the one with the highest precedence for each key."""
+    newest = per_key(rows, SERIES_KEY, lambda part: keep_last(part, HISTORY_KEY, PRECEDENCE))
     return newest.selectExpr(*HISTORY_COLUMNS, "'page' AS origin", "bigint(NULL) AS versions", *PRECEDENCE)
 
 

@@ -110,7 +110,7 @@ def refresh_history(
     calendar = offered_dates(pages) if calendar is None else calendar
     wanted = materialize(missing_dates(codes, calendar, store.read(calendar), incremental))
     likely = KeyFilter(wanted.select(*SERIES_KEY)).possible(read_cells(pages, "stock_id"), *SERIES_KEY)
-    incoming = materialize(merge.newest_page_rows(page_rows(likely)).join(wanted, SERIES_KEY))
+    incoming = materialize(merge.newest_page_rows(materialize(page_rows(likely))).join(wanted, SERIES_KEY))
     if incremental:
         changes = incoming.withColumn("outcome", F.lit("inserted"))
         store.append(changes)
