@@ -116,3 +116,7 @@ def test_history_files_are_merged_in_small_tasks(steps_of):
 
 def test_history_is_refreshed_in_small_tasks(steps_of):
     assert_levels_are_dealt_by_their_number(steps_of("refresh_history"))
+
+
+def test_the_watchlist_is_refreshed_in_small_tasks(steps_of):
+    assert_levels_are_dealt_by_their_number(steps_of("refresh_watchlist"))
