@@ -124,3 +124,7 @@ def test_the_watchlist_is_refreshed_in_small_tasks(steps_of):
 
 def test_history_is_reloaded_in_small_tasks(steps_of):
     assert_levels_are_dealt_by_their_number(steps_of("reload_history"))
+
+
+def test_streamed_pages_are_merged_in_small_tasks(steps_of):
+    assert_levels_are_dealt_by_their_number(steps_of("stream_history"))
