@@ -6,9 +6,10 @@ A date has a whole market of lines, so what is decided per date is aggregated fi
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwatch.levels import ADJUSTMENT_LEVEL, FIGURES, SNAPSHOT_KEY
+from tierwatch.levels import ADJUSTMENT_LEVEL, FIGURES, SERIES_KEY, SNAPSHOT_KEY
 from tierwatch.operators.cleaning import drop_adjustment_level, drop_bonds, is_bond, keep_last
 from tierwatch.operators.ranking import top_rows
+from tierwatch.operators.sizing import per_key
 
 ACCEPTED_SCHEMA = (
     "download_id bigint, line_id bigint, stock_id string, data_date date, level_no int, "
@@ -33,8 +34,8 @@ def feed_snapshots(accepted: DataFrame) -> DataFrame:
     """
     last_per_date = accepted.groupBy("data_date").agg(F.max("download_id").alias("download_id"))
     current = accepted.join(F.broadcast(last_per_date), ["data_date", "download_id"], "left_semi")
-    rows = drop_adjustment_level(drop_bonds(current))
-    return keep_last(rows.withColumnRenamed("line_id", "row_id"), SNAPSHOT_KEY, ["row_id"])
+    rows = drop_adjustment_level(drop_bonds(current)).withColumnRenamed("line_id", "row_id")
+    return per_key(rows, SERIES_KEY, lambda part: keep_last(part, SNAPSHOT_KEY, ["row_id"]))
 
 
 def feed_line_audit(parsed: DataFrame) -> DataFrame:

@@ -45,7 +45,9 @@ def ingest_feed(feed: Feed, store: DatedTable, quarantine_path: str) -> list[dat
     """Replace each date of the feed in the store, however late it comes, and return those dates."""
     with sifted_feed(feed, quarantine_path) as accepted:
         snapshots = feed_snapshots(accepted)
-        _, written = side_by_side(store.spark, lambda: store.replace(snapshots), lambda: distinct_dates(snapshots))
+        _, written = side_by_side(
+            store.spark, lambda: store.replace(snapshots, max_rows=accepted.count()), lambda: distinct_dates(snapshots)
+        )
     return written
 
 
