@@ -133,3 +133,7 @@ def test_streamed_pages_are_merged_in_small_tasks(steps_of):
 def test_the_week_is_run_in_small_tasks(steps_of):
     whole_market = [step for step in steps_of("weekly_run") if "In(stock_id, " not in step]
     assert_levels_are_dealt_by_their_number(whole_market)
+
+
+def test_history_is_exported_in_small_tasks(steps_of):
+    assert_levels_are_dealt_by_their_number(steps_of("export_history_csv"))

@@ -133,11 +133,15 @@ def fill_from_snapshots(snapshots: DataFrame, holding_levels: DataFrame, store:
     return added
 
 
-def export_history(history: DataFrame, folder: str) -> DataFrame:
-    """Write merged history as one CSV file per security, and return a manifest of the files as read back."""
+def export_history(history: DataFrame, folder: str, max_rows: int | None = None) -> DataFrame:
+    """Write merged history as one CSV file per security, and return a manifest of the files as read back.
+
+    ``max_rows`` is an upper bound on the number of rows. It only sizes the tasks, and saves counting the rows.
+    """
+    max_rows = history.count() if max_rows is None else max_rows
     headers = {column: header for column, (header, _) in EXPORT_COLUMNS.items()}
     shown = history.withColumn("data_date", date_key("data_date")).select(*headers).withColumnsRenamed(headers)
-    write_csv_per(shown, folder, "stock_id", [headers["data_date"], headers["seq_no"]])
+    write_csv_per(shown, folder, "stock_id", [headers["data_date"], headers["seq_no"]], max_rows=max_rows)
 
     schema = ", ".join(f"`{header}` {kind}" for header, kind in EXPORT_COLUMNS.values())
     lines = read_cells(read_csv(history.sparkSession, folder, schema).toDF(*headers), "data_date")

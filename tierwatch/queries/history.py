@@ -148,4 +148,5 @@ def export_history_csv(spark: SparkSession, folder: str) -> DataFrame:
     Returns one row of counts and sums per security, taken from the files as read back, so that a recipient can
     check them.
     """
-    return jobs.export_history(merge.compact_history(Tables(spark, folder).history()), work_folder(spark, "export"))
+    history = Tables(spark, folder).history()
+    return jobs.export_history(merge.compact_history(history), work_folder(spark, "export"), max_rows=history.count())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierwatch.functions.csv import BOM
+from tierwatch.operators.sizing import task_count
 from tierwatch.sinks.tables import claim_output
 
 _DIALECT = {
@@ -40,15 +41,23 @@ def _folder_name(key: str) -> Column:
 
 
 def write_csv_per(
-    rows: DataFrame, path: str, key: str, order: Sequence[str], split: bool = False, keep_others: bool = False
+    rows: DataFrame,
+    path: str,
+    key: str,
+    order: Sequence[str],
+    split: bool = False,
+    keep_others: bool = False,
+    max_rows: int = 0,
 ) -> None:
     """Write each value of ``key`` to a folder ``name=<value>`` of its own, its rows in ``order``.
 
     A folder holds one file. Pass ``split`` where one value may have more rows than a task should write.
-    With ``keep_others``, the folders of values that are not among the rows stay as they are.
+    With ``keep_others``, the folders of values that are not among the rows stay as they are. ``max_rows`` is an
+    upper bound on the number of rows, and only adds tasks where the session's would be too large.
     """
     # Opening files costs more than writing rows here, so Spark must not merge the tasks by size.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(tasks, task_count(rows.sparkSession, max_rows))
     named = rows.withColumn("name", _folder_name(key))
     spread = named.repartitionByRange(tasks, "name", *order) if split else named.repartition(tasks, "name")
     _write(spread.sortWithinPartitions("name", *order), path, ["name"], keep_others)
