@@ -137,3 +137,7 @@ def test_the_week_is_run_in_small_tasks(steps_of):
 
 def test_history_is_exported_in_small_tasks(steps_of):
     assert_levels_are_dealt_by_their_number(steps_of("export_history_csv"))
+
+
+def test_codes_are_moved_in_small_tasks(steps_of):
+    assert_levels_are_dealt_by_their_number(steps_of("repair_history_codes"))

@@ -7,7 +7,7 @@ from tierwatch.functions.labels import is_total
 from tierwatch.levels import FIGURES, HISTORY_KEY, SERIES_KEY, SNAPSHOT_KEY, TOTAL_LEVEL
 from tierwatch.operators.cleaning import keep_last
 from tierwatch.operators.history import as_store_rows, compact_history, stored_dates
-from tierwatch.operators.joins import KeyFilter
+from tierwatch.operators.joins import KeyFilter, broadcast_or_deal
 from tierwatch.operators.quality import broken_checks, classify_labels, is_sound, level_facts
 from tierwatch.operators.sizing import per_key
 from tierwatch.storage import materialize
@@ -88,7 +88,9 @@ def code_candidates(history: DataFrame, snapshots: DataFrame) -> DataFrame:
 def move_codes(compacted: DataFrame, candidates: DataFrame) -> DataFrame:
     """Store rows with each moved code replaced and kept as ``moved_from``. Where rows meet, the newer wins."""
     moves = candidates.where("decision = 'moved'").selectExpr("stock_id", "candidate", "stock_id AS moved_from")
+    moves = broadcast_or_deal(moves, compacted, "stock_id")
     moved = compacted.join(moves, "stock_id", "left").withColumn("stock_id", F.coalesce("candidate", "stock_id"))
     versions = F.sum("own_versions").alias("versions")
-    merged = keep_last(moved.withColumnRenamed("versions", "own_versions"), HISTORY_KEY, ["row_id"], versions)
+    counted = moved.withColumnRenamed("versions", "own_versions")
+    merged = per_key(counted, SERIES_KEY, lambda rows: keep_last(rows, HISTORY_KEY, ["row_id"], versions))
     return as_store_rows(merged, "stored", "moved_from")
