@@ -141,3 +141,7 @@ def test_history_is_exported_in_small_tasks(steps_of):
 
 def test_codes_are_moved_in_small_tasks(steps_of):
     assert_levels_are_dealt_by_their_number(steps_of("repair_history_codes"))
+
+
+def test_sources_are_compared_in_small_tasks(steps_of):
+    assert_levels_are_dealt_by_their_number(steps_of("source_disagreements"))

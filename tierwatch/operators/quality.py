@@ -25,6 +25,7 @@ from tierwatch.levels import (
 from tierwatch.operators.cleaning import select_levels
 from tierwatch.operators.concentration import market_concentration
 from tierwatch.operators.joins import salted_join
+from tierwatch.operators.sizing import per_key
 
 _TOTAL = "element_at(shares, -1)"
 
@@ -140,7 +141,12 @@ def source_disagreements(snapshots: DataFrame, history: DataFrame, holding_level
     counts = ["holders", "shares"]
     from_snapshots = snapshots.selectExpr(*SNAPSHOT_KEY, *counts, "row_id AS snapshot_id")
     from_history = classify_labels(history, holding_levels).selectExpr(*SNAPSHOT_KEY, *counts, "row_id AS history_id")
-    rows = select_levels(from_snapshots.unionByName(from_history, allowMissingColumns=True), STORED_LEVELS)
+    rows = from_snapshots.unionByName(from_history, allowMissingColumns=True)
+    return per_key(rows, SERIES_KEY, lambda part: _disagreeing_levels(select_levels(part, STORED_LEVELS), counts))
+
+
+def _disagreeing_levels(rows: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Compare ``counts`` between the rows that have a ``snapshot_id`` and those that have a ``history_id``."""
     levels = rows.groupBy(*SNAPSHOT_KEY).agg(
         F.expr("count(snapshot_id) > 0 AS in_snapshot"),
         F.expr("count(history_id) > 0 AS in_history"),
