@@ -145,3 +145,7 @@ def test_codes_are_moved_in_small_tasks(steps_of):
 
 def test_sources_are_compared_in_small_tasks(steps_of):
     assert_levels_are_dealt_by_their_number(steps_of("source_disagreements"))
+
+
+def test_history_is_filled_from_snapshots_in_small_tasks(steps_of):
+    assert_levels_are_dealt_by_their_number(steps_of("fill_history_from_snapshots"))

@@ -100,8 +100,8 @@ def history_from_snapshots(snapshots: DataFrame, history: DataFrame, holding_lev
     The first stored row of each level counts. ``quality.is_sound`` says what is asked of them.
     """
     aged = select_levels(snapshots, STORED_LEVELS).withColumn("age", -F.col("row_id"))
-    sound = level_facts(keep_last(aged, SNAPSHOT_KEY, ["age"]), holding_levels).where(is_sound())
-    lacking = level_rows(sound.join(stored_dates(history), SERIES_KEY, "left_anti"))
+    facts = per_key(aged, SERIES_KEY, lambda rows: level_facts(keep_last(rows, SNAPSHOT_KEY, ["age"]), holding_levels))
+    lacking = level_rows(facts.where(is_sound()).join(stored_dates(history), SERIES_KEY, "left_anti"))
     label = F.when(F.col("level_no") == TOTAL_LEVEL, TOTAL_LABEL).otherwise(bucket_label("min_shares", "max_shares"))
     labelled = (
         lacking.join(F.broadcast(select_levels(holding_levels, BUCKET_LEVELS)), "level_no", "left")
