@@ -126,6 +126,14 @@ def test_history_is_reloaded_in_small_tasks(steps_of):
     assert_levels_are_dealt_by_their_number(steps_of("reload_history"))
 
 
+def test_a_reload_does_not_copy_the_wanted_dates_to_every_task(steps_of, settings):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        steps = steps_of("reload_history")
+    (choosing,) = [step for step in steps if re.search(r"max_by\(page_id", step)]
+    assert "BroadcastExchange" not in choosing
+    assert [int(tasks) > SESSION_TASKS for _, tasks in SHUFFLE.findall(choosing)] == [True, True]
+
+
 def test_streamed_pages_are_merged_in_small_tasks(steps_of):
     assert_levels_are_dealt_by_their_number(steps_of("stream_history"))
 

@@ -15,6 +15,7 @@ from tierwatch.operators.calendar import distinct_dates
 from tierwatch.operators.cleaning import Codes, keyless_rows, typed_history
 from tierwatch.operators.joins import KeyFilter, broadcast_or_deal
 from tierwatch.operators.movers import WATCHLIST_SIZE
+from tierwatch.operators.sizing import by_hash
 from tierwatch.operators.worklists import missing_dates
 from tierwatch.plans.concurrency import side_by_side
 from tierwatch.plans.reports import scan_report, watchlist_codes
@@ -110,7 +111,10 @@ def refresh_history(
     calendar = offered_dates(pages) if calendar is None else calendar
     wanted = materialize(missing_dates(codes, calendar, store.read(calendar), incremental))
     likely = KeyFilter(wanted.select(*SERIES_KEY)).possible(read_cells(pages, "stock_id"), *SERIES_KEY)
-    incoming = materialize(merge.newest_page_rows(materialize(page_rows(likely))).join(wanted, SERIES_KEY))
+    rows = materialize(page_rows(likely))
+    # Spark takes the wanted pairs to be as few as their codes, and left to itself would broadcast millions of them.
+    dealt = by_hash(wanted, rows.count() + wanted.count(), *SERIES_KEY).hint("merge")
+    incoming = materialize(merge.newest_page_rows(rows).join(dealt, SERIES_KEY))
     if incremental:
         changes = incoming.withColumn("outcome", F.lit("inserted"))
         store.append(changes)
